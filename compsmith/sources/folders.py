@@ -1,0 +1,11 @@
+"""Listing paths on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a Hadoop glob pattern; none if nothing exists there."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or ())

@@ -1,0 +1,34 @@
+"""Shared scratch space, for intermediate results that must outlive any one executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path under ``spark.checkpoint.dir``.
+
+    Where that is unset, a local session falls back to a temporary folder. On a cluster no such
+    folder is shared between machines, so the setting is required.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="compsmith-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/compsmith-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them in scratch space and read them back.
+
+    This cuts the lineage, and tells Spark the rows' true size, which it checks before it chooses
+    to broadcast them.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
