@@ -116,6 +116,11 @@ def load_star(lake: Lake, marts: DataFrame, industries: DataFrame) -> None:
         lambda: load_metrics(lake),
     )
     load_fact(lake, staged, load_date)
+    register_star(lake)
+
+
+def register_star(lake: Lake) -> None:
+    """Make the fact, the dimensions and the serving views available to SQL by name."""
     lake.register(
         tables.FACT, tables.DIM_INDUSTRY, tables.DIM_BRACKET, tables.DIM_YEAR, tables.DIM_METRIC
     )

@@ -62,13 +62,18 @@ def mart_measures(cells: DataFrame) -> DataFrame:
         F.when(by_year, tables.TREND_MART.name),
         F.when(by_year & F.col("median_ev_ebitda").isNotNull(), tables.RANKING_MART.name),
     )
-    has_quartiles = F.col("mart") == tables.BENCHMARK_MART.name
+    is_benchmark = F.col("mart") == tables.BENCHMARK_MART.name
+    is_ranking = F.col("mart") == tables.RANKING_MART.name
     return (
         side_by_side(cells)
         .withColumn("mart", F.explode(marts))
         .where(F.col("mart").isNotNull())
         .withColumns(
-            {name: F.when(has_quartiles, F.col(name)) for name in ("p25_ev_ebitda", "p75_ev_ebitda")}
+            {
+                "p25_ev_ebitda": F.when(is_benchmark, F.col("p25_ev_ebitda")),
+                "p75_ev_ebitda": F.when(is_benchmark, F.col("p75_ev_ebitda")),
+                "median_ev_revenue": F.when(~is_ranking, F.col("median_ev_revenue")),
+            }
         )
     )
 
