@@ -3,13 +3,16 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from compsmith.queries.statements import statement
+from compsmith.sources.lake import Lake
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -86,7 +89,8 @@ def records(rows):
 
 def values(rows, *columns):
     """The named columns of a DataFrame as sorted tuples, nulls first."""
-    return sorted((tuple(row.values()) for row in records(rows.select(*columns))), key=_sort_key)
+    found = (tuple(row.values()) for row in records(rows.select(*columns)))
+    return sorted(found, key=_nulls_first)
 
 
 def database(data_dir):
@@ -126,16 +130,42 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+class Outage(RuntimeError):
+    """A storage failure that a test brings about."""
+
+
+@contextmanager
+def outage(table, after=0):
+    """Within the block, writes to ``table`` fail once ``after`` of them have succeeded."""
+    writes = count()
+
+    def failing(write):
+        def guarded(lake, target, rows):
+            if target.name == table.name and next(writes) >= after:
+                raise Outage(f"Cannot write {table.name}.")
+            return write(lake, target, rows)
+
+        return guarded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("replace", "replace_partitions", "append"):
+            patch.setattr(Lake, method, failing(getattr(Lake, method)))
+        yield
+
+
 def _kind(column):
     return "timestamp" if pa.types.is_timestamp(column.type) else str(column.type)
 
 
 def _sorted_rows(table):
-    return sorted(zip(*table.to_pydict().values(), strict=True), key=_sort_key)
+    def without_noise(row):
+        return _nulls_first(round(value, 7) if isinstance(value, float) else value for value in row)
+
+    return sorted(zip(*table.to_pydict().values(), strict=True), key=without_noise)
 
 
-def _sort_key(row):
-    return [(value is not None, round(value, 7) if isinstance(value, float) else value) for value in row]
+def _nulls_first(row):
+    return [(value is not None, value) for value in row]
 
 
 def _same_value(found, wanted):
