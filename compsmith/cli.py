@@ -61,7 +61,14 @@ def _backfill(lake: Lake, options: Namespace) -> None:
         in_range = F.col("ingestion_date").between(options.start, options.end)
         sources = active_sources(lake.read(tables.SOURCE_REGISTRY))
         land(lake, run, _deliveries(lake, options.inbox).where(in_range), sources)
-        backfill(lake, run, options.start, options.end, dates_per_step=options.dates_per_step)
+        backfill(
+            lake,
+            run,
+            options.start,
+            options.end,
+            dates_per_step=options.dates_per_step,
+            redo=options.redo,
+        )
         publish_marts(lake)
 
 
@@ -134,6 +141,7 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--start", type=date.fromisoformat, default=date.min)
     replay.add_argument("--end", type=date.fromisoformat, default=date.max)
     replay.add_argument("--dates-per-step", type=int, default=31)
+    replay.add_argument("--redo", action="store_true", help="also merge dates that are done")
 
     serve = command("serve", _serve)
 

@@ -16,12 +16,12 @@ from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import load_star
 from compsmith.operators.rows import literal_rows, with_row_id
 from compsmith.plans import quality
-from compsmith.plans.calendar import newest_date
+from compsmith.plans.calendar import dates_covered, newest_date
 from compsmith.plans.documents import flatten
 from compsmith.plans.lookups import industry_table
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
+from compsmith.scratch import materialize
 from compsmith.sources.lake import Lake
-from compsmith.sources.scratch import materialize
 from compsmith.sources.tables import (
     BACKFILLED_DATES,
     CANONICAL_CELLS,
@@ -37,16 +37,20 @@ def backfill(
     end: date = date.max,
     *,
     dates_per_step: int = 31,
+    redo: bool = False,
     policy: QualityPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Merge the landed dates from ``start`` to ``end`` that are not done yet; returns the table.
 
     Each step rewrites the canonical table once for ``dates_per_step`` dates and then records them
     as done. Larger steps are cheaper; smaller ones lose less work to a stop. A step that is
-    repeated changes nothing, and older dates never overwrite newer cells.
+    repeated changes nothing, and older dates never overwrite newer cells. With ``redo``, dates that
+    are done are merged again, to take in documents that have landed since.
     """
-    done = {row.ingestion_date for row in lake.read_or_empty(BACKFILLED_DATES).collect()}
-    pending = [day for day in lake.dates(LANDED_DOCUMENTS) if start <= day <= end and day not in done]
+    pending = [day for day in lake.dates(LANDED_DOCUMENTS) if start <= day <= end]
+    if not redo:
+        done = {day for (day,) in dates_covered(lake.read_or_empty(BACKFILLED_DATES)).collect()}
+        pending = [day for day in pending if day not in done]
     for days in batched(pending, dates_per_step):
         _replay(lake, run, days, policy)
     return lake.read_or_empty(CANONICAL_CELLS)

@@ -15,8 +15,8 @@ from compsmith.plans import quality
 from compsmith.plans.calendar import calendar_of
 from compsmith.plans.history import CELL_UPSERT, merge_newer, merge_trace
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
+from compsmith.scratch import materialize
 from compsmith.sources.lake import Lake
-from compsmith.sources.scratch import materialize
 from compsmith.sources.tables import (
     CANONICAL_CELLS,
     HELD_BATCHES,

@@ -14,9 +14,9 @@ from compsmith.jobs.concurrency import run_together
 from compsmith.operators.rows import stack
 from compsmith.plans import dashboard, lookups, star, views
 from compsmith.plans.star import Dimensions
+from compsmith.scratch import materialize
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
-from compsmith.sources.scratch import materialize
 
 INDUSTRY_VIEW = "vw_IndustryValuationSummary"
 SIZE_VIEW = "vw_CompanySizeValuationSummary"
@@ -53,12 +53,11 @@ def read_star(lake: Lake) -> tuple[DataFrame, Dimensions]:
 
 def load_industries(lake: Lake, staged: DataFrame) -> DataFrame:
     """Type 2 load of dated industry lists. A name with two groups in one load is set aside."""
-    agreed, conflicts = star.INDUSTRY.split_conflicts(staged)
-    groups = {f"{side}_group": F.col(f"{side}_value.industry_group") for side in ("one", "other")}
+    agreed, conflicts = star.split_industry_lists(staged)
     loads, _ = run_together(
         lake.spark,
         lambda: lake.replace(tables.INDUSTRY_STAGING, agreed),
-        lambda: lake.replace(tables.INDUSTRY_CONFLICTS, conflicts.withColumns(groups)),
+        lambda: lake.replace(tables.INDUSTRY_CONFLICTS, conflicts),
     )
     stored = lake.read_or_empty(tables.DIM_INDUSTRY)
     return lake.replace(tables.DIM_INDUSTRY, star.INDUSTRY.merge(stored, loads))

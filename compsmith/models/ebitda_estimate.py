@@ -13,7 +13,7 @@ from compsmith.domain import EBITDA, MEASURES, REVENUE
 from compsmith.models.holdout import TRAIN, compare_on_test, split_by_name
 from compsmith.plans.industry_groups import with_current_group
 from compsmith.plans.quality import DEFAULT_POLICY
-from compsmith.sources.scratch import materialize
+from compsmith.scratch import materialize
 
 _SEGMENT = ("sub_vertical", "ev_bracket", "source_year")
 _CATEGORY_SLOTS = 256

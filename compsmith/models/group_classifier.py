@@ -1,4 +1,8 @@
-"""Learning an industry's group from the words in its name, with naive Bayes."""
+"""Learning an industry's group from the words in its name.
+
+The model is complement naive Bayes (Rennie et al., 2003). It trains in one pass, and unlike plain
+naive Bayes it does not favour the large groups when there are few examples.
+"""
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -7,11 +11,10 @@ from pyspark.sql import functions as F
 
 from compsmith.models.holdout import TRAIN, compare_on_test, split_by_name
 from compsmith.plans.star import current_industries
-from compsmith.sources.scratch import materialize
+from compsmith.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_SLOTS = 2**16
-_SMOOTHING = 0.1
 
 
 def predict_groups(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def predict_groups(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
         return names.withColumn("predicted_group", F.lit(None).cast("string"))
 
     groups = StringIndexer(inputCol="stored_group", outputCol="label").fit(train)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(groups.transform(train))
+    model = NaiveBayes(modelType="complement").fit(groups.transform(train))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels)
     return naming.transform(model.transform(examples)).select(*names.columns, "predicted_group")
 

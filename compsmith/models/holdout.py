@@ -1,19 +1,11 @@
-"""Holding industries out of training, and reporting how a model does on them."""
-
-import logging
+"""Holding industries out of training, and measuring how a model does on them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from compsmith.jobs.runs import Run
-from compsmith.sources.lake import Lake
-from compsmith.sources.tables import MODEL_SCORES
-
 TRAIN = "train"
 TEST = "test"
 
-_log = logging.getLogger(__name__)
-
 
 def split_by_name(label: str, unlabelled: str) -> Column:
     """``test`` for one industry name in five, else ``train``; ``unlabelled`` if ``label`` is null.
@@ -36,11 +28,3 @@ def compare_on_test(rows: DataFrame, measure: str, model: Column, baseline: Colu
             for score in ("model_score", "baseline_score")
         ),
     )
-
-
-def report_scores(lake: Lake, run: Run, model: str, scores: DataFrame) -> None:
-    """Append a model's test scores to the registered score table, and log them."""
-    lake.append(MODEL_SCORES, run.stamp(scores).withColumn("model", F.lit(model)))
-    lake.register(MODEL_SCORES)
-    if _log.isEnabledFor(logging.INFO):
-        _log.info("Held-out scores: %s", run.rows_in(lake, MODEL_SCORES).first().asDict())

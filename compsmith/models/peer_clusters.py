@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.domain import EBITDA, REVENUE
-from compsmith.sources.scratch import materialize
+from compsmith.scratch import materialize
 
 Point = tuple[float, float]
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from compsmith.domain import BASE_YEAR
-from compsmith.sources.scratch import materialize
+from compsmith.scratch import materialize
 
 
 def year_index(cells: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:

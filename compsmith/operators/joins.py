@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.functions.predicates import all_of
+from compsmith.scratch import materialize
 
-HOT_KEYS = 2_000
+MAX_BROADCAST_KEYS = 200_000
 
 
 def null_safe_join(
@@ -20,17 +21,26 @@ def null_safe_join(
 
 
 def join_back(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, hot_keys: int = HOT_KEYS
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    max_broadcast: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Left-join a one-row-per-key ``summary`` onto the rows that it was aggregated from.
 
-    The summary's column ``size`` counts each key's rows. The ``hot_keys`` largest keys are looked
-    up in a broadcast of that many rows, and their rows are salted so that they stay spread out in
-    the shuffle join that serves all other keys. No other key can hold more than one part in
-    ``hot_keys`` of the rows. The result is the same for any ``hot_keys``.
+    The summary, whose column ``size`` counts each key's rows, is computed at once and measured. With
+    at most ``max_broadcast`` keys it is broadcast. Otherwise only the hot keys are: those with more
+    than one part in ``max_broadcast`` of the rows, of which there cannot be that many. Their rows
+    are then salted, so that they stay spread out in the shuffle join that serves the other keys.
     """
+    summary = materialize(summary)
+    key_count, row_count = summary.agg(F.count("*"), F.sum(size)).first()
+    if key_count <= max_broadcast:
+        return null_safe_join(rows, F.broadcast(summary), keys, "left")
+
     values = F.struct(*(column for column in summary.columns if column not in keys))
-    hot = summary.orderBy(F.desc(size), *keys).limit(hot_keys).select(*keys, values.alias("_hot"))
+    hot = summary.where(F.col(size) > row_count / max_broadcast).select(*keys, values.alias("_hot"))
     others = summary.select(*keys, F.lit(-1).alias("_salt"), values.alias("_other"))
 
     # Unlike a random salt, the partition number is the same when a lost task is run again.

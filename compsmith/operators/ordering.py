@@ -1,9 +1,9 @@
-"""Exact running totals, ranks and quantiles over groups of any size.
+"""Exact running totals, ranks, lags and quantiles over groups of any size.
 
 A plain window sorts each group in one task, and ``percentile`` holds each group in one task's
-memory. Here the ordered range is cut into *slices* instead. Slices are summed in parallel, a window
-over those sums alone gives each slice its starting offset, and each slice then counts on from its
-offset. No task sees more than one slice of a group, or one sum per slice.
+memory. Here the ordered range is cut into *slices*, which are worked on in parallel and tied
+together through one summary row each. No task sees more than one slice of a group, or one row per
+slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,12 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from compsmith.operators.joins import join_back
+from compsmith.functions.predicates import any_of
+from compsmith.operators.joins import join_back, null_safe_join
 from compsmith.operators.rows import stack
+from compsmith.scratch import materialize
 
-# A slice of numbers is about 0.01 percent wide. All numbers from 0 to a million fall into 113,000
+# A slice of numbers is about 0.1 percent wide. All numbers from 0 to a million fall into 14,000
 # slices, however many rows there are.
-_SLICES_PER_LOG_UNIT = 8_192
+_SLICES_PER_LOG_UNIT = 1_024
 _HASH_SLICES = 16_384
 
 
@@ -78,10 +80,13 @@ def with_rank(
     """Add ``rank``: 1 plus the number of the group's rows whose numeric ``value`` comes first.
 
     Ties share a rank and leave a gap. A null value has a null rank. If ``group_size`` is given, a
-    column of that name counts the group's rows.
+    column of that name counts the group's rows. The distinct values are ranked at once, and the
+    rows are then read a second time, so materialize them first if they are costly to compute.
     """
     valued = rows.withColumn("_value", value)
-    ranks = _value_positions(valued, by, descending).select(
+    counts = valued.groupBy(*by, "_value").agg(F.count("*").alias("_rows"))
+    placed = running_totals(counts, by, ["_value"], _number_slice("_value"), ["_rows"], descending)
+    ranks = placed.select(
         *by,
         "_value",
         "_rows",
@@ -91,30 +96,75 @@ def with_rank(
     return join_back(valued, ranks, [*by, "_value"], size="_rows").drop("_value", "_rows")
 
 
+def with_previous(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_of: Column, value: Column
+) -> DataFrame:
+    """Add ``previous``: the ``value`` of the group's preceding row, or null in its first.
+
+    Within each ``by`` group, rows are ordered by ``slice_of``, never null, and then by ``order``.
+    """
+    is_first = F.col("_is_first")
+    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only the first rows of a group's slices meet, each bringing its slice's last value.
+    first_rows = Window.partitionBy(*by, F.when(~is_first, F.col("_slice"))).orderBy("_slice")
+    previous = F.when(is_first, F.lag("_last").over(first_rows)).otherwise(F.col("previous"))
+    return (
+        rows.withColumn("_slice", slice_of)
+        .withColumns(
+            {
+                "previous": F.lag(value).over(in_slice),
+                "_is_first": F.row_number().over(in_slice) == 1,
+                "_last": F.last(value).over(whole_slice),
+            }
+        )
+        .withColumn("previous", previous)
+        .drop("_slice", "_is_first", "_last")
+    )
+
+
 def exact_quantiles(
     rows: DataFrame, value: Column, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per group: ``group_size``, its number n of non-null values, and the named quantiles.
 
-    Quantile q is interpolated linearly at position q * (n - 1) of the sorted values.
+    Quantile q is interpolated linearly at position q * (n - 1) of the sorted values. A first pass,
+    which runs at once, counts the rows per slice to find the slices that hold those positions. The
+    second shuffles and sorts only the distinct values of these few slices.
     """
-    valued = rows.select(*by, value.alias("_value")).where(F.col("_value").isNotNull())
+    valued = (
+        rows.select(*by, value.alias("_value"))
+        .where(F.col("_value").isNotNull())
+        .withColumn("_slice", _number_slice("_value"))
+    )
+    count, before = F.col("count"), F.col("_before")
+    positions = {name: (F.col("group_size") - 1) * share for name, share in quantiles.items()}
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("_rows_before") <= position, F.col("_value")))
+    def holds(position: Column) -> Column:
+        return (before <= F.ceil(position)) & (F.floor(position) < before + count)
 
-    def interpolated(quantile: float) -> Column:
-        position = (F.col("_rows_all") - 1) * quantile
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    def interpolated(position: Column) -> Column:
+        lower = F.max(F.when(before <= F.floor(position), F.col("_value")))
+        upper = F.max(F.when(before <= F.ceil(position), F.col("_value")))
         return lower + (upper - lower) * F.max(position % 1)
 
+    group = Window.partitionBy(*by)
+    wanted_slices = (
+        valued.groupBy(*by, "_slice")
+        .count()
+        .withColumn("_before", F.sum(count).over(group.orderBy("_slice")) - count)
+        .withColumn("group_size", F.sum(count).over(group))
+        .where(any_of(map(holds, positions.values())))
+        .drop("count")
+    )
+    in_slice = Window.partitionBy(*by, "_slice").orderBy("_value")
     return (
-        _value_positions(valued, by)
-        .groupBy(*by)
-        .agg(
-            F.max("_rows_all").alias("group_size"),
-            *(interpolated(quantile).alias(name) for name, quantile in quantiles.items()),
-        )
+        null_safe_join(valued, materialize(wanted_slices), [*by, "_slice"])
+        .groupBy(*wanted_slices.columns, "_value")
+        .count()
+        .withColumn("_before", before + F.sum(count).over(in_slice) - count)
+        .groupBy(*by, "group_size")
+        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
     )
 
 
@@ -125,9 +175,7 @@ def with_sequence_number(rows: DataFrame, unique_key: Sequence[str], name: str)
     return counted.select(*rows.columns, (F.col("_one_before") + 1).alias(name))
 
 
-def _value_positions(valued: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
-    """One row per group and distinct ``_value``: its rows, the rows before it and all rows."""
-    number = F.col("_value").cast("double")
-    slice_of = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_LOG_UNIT)
-    counts = valued.groupBy(*by, "_value").agg(F.count("*").alias("_rows"))
-    return running_totals(counts, by, ["_value"], slice_of, ["_rows"], descending)
+def _number_slice(column: str) -> Column:
+    """A slice number that never falls as the column's value rises."""
+    number = F.col(column).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_LOG_UNIT)

@@ -1 +1,5 @@
-"""The valuation logic, as lazy functions from DataFrames to DataFrames. Nothing here does I/O."""
+"""The valuation logic, as functions from DataFrames to DataFrames.
+
+Plans neither read nor write tables. They are lazy, except that those which need two passes over
+their input store the result of the first in scratch space.
+"""

@@ -10,12 +10,14 @@ from compsmith.domain import BUSINESS_KEY, EBITDA
 from compsmith.functions.industries import FALLBACK_GROUP, GROUP_KEYWORDS, Keywords, matching_groups
 from compsmith.functions.numbers import comparable, weighted_mean
 from compsmith.operators.joins import null_safe_join
-from compsmith.operators.ordering import exact_quantiles
+from compsmith.operators.ordering import exact_quantiles, with_previous
 from compsmith.plans.star import current_industries
+from compsmith.scratch import materialize
 
 _PEERS = ("industry_group", "metric_type", "ev_bracket", "source_year")
 # An outlier lies more than this many interquartile ranges outside its peers' quartiles.
 _FENCE = 1.5
+_VERSIONS_PER_SLICE = 100_000
 
 
 def with_current_group(cells: DataFrame, dim_industry: DataFrame, how: str = "inner") -> DataFrame:
@@ -46,14 +48,16 @@ def doubtful_groups(dim_industry: DataFrame, keywords: Keywords = GROUP_KEYWORDS
 def reclassifications(dim_industry: DataFrame) -> DataFrame:
     """Per month and pair of groups: the industries that moved, and how long they had stayed."""
     since = F.col("effective_from")
-    versions = Window.partitionBy("sub_vertical").orderBy(since, "industry_key")
+    slice_of = F.struct(since, F.floor(F.col("industry_key") / _VERSIONS_PER_SLICE))
+    version = F.struct("industry_group", since)
     return (
-        dim_industry.select(
+        with_previous(dim_industry, ["sub_vertical"], ["industry_key"], slice_of, version)
+        .select(
             "sub_vertical",
             F.trunc(since, "month").alias("change_month"),
-            F.lag("industry_group").over(versions).alias("from_group"),
+            F.col("previous.industry_group").alias("from_group"),
             F.col("industry_group").alias("to_group"),
-            F.datediff(since, F.lag(since).over(versions)).alias("days_before"),
+            F.datediff(since, "previous.effective_from").alias("days_before"),
         )
         .where("from_group <> to_group")
         .groupBy("change_month", "from_group", "to_group")
@@ -90,46 +94,53 @@ def restated_benchmarks(cells: DataFrame, dim_industry: DataFrame, days: Sequenc
     )
 
 
-def peer_quartiles(grouped_cells: DataFrame) -> DataFrame:
-    """The exact quartiles of the medians per industry group, metric and bracket or year."""
-    quartiles = {"peer_q1": 0.25, "peer_q3": 0.75}
-    found = exact_quantiles(grouped_cells, F.col("median_multiple"), _PEERS, quartiles)
-    return found.withColumnRenamed("group_size", "peers")
-
-
-def peer_outliers(grouped_cells: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """The cells that lie beyond the box-plot fences around their ``peer_quartiles``."""
-    median, q1, q3 = comparable(F.col("median_multiple")), F.col("peer_q1"), F.col("peer_q3")
-    fences = quartiles.withColumns(
-        {"low": comparable(q1 - _FENCE * (q3 - q1)), "high": comparable(q3 + _FENCE * (q3 - q1))}
+def peer_outliers(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
+    """The cells beyond the box-plot fences of their group's cells of that metric and segment."""
+    grouped = with_current_group(cells.select(*BUSINESS_KEY, "median_multiple"), dim_industry)
+    grouped = materialize(grouped)
+    median, q1, q3 = F.col("median_multiple"), F.col("peer_q1"), F.col("peer_q3")
+    reach = _FENCE * (q3 - q1)
+    fences = exact_quantiles(grouped, median, _PEERS, {"peer_q1": 0.25, "peer_q3": 0.75}).withColumns(
+        {"low": comparable(q1 - reach), "high": comparable(q3 + reach)}
     )
-    side = F.when(median < F.col("low"), "low").when(median > F.col("high"), "high")
+    side = F.when(comparable(median) < F.col("low"), "low").when(comparable(median) > F.col("high"), "high")
     return (
-        null_safe_join(grouped_cells, fences, _PEERS)
-        .select(*BUSINESS_KEY, "industry_group", "median_multiple", "peers", q1, q3, side.alias("side"))
+        null_safe_join(grouped, materialize(fences), _PEERS)
+        .select(*BUSINESS_KEY, "industry_group", median, F.col("group_size").alias("peers"), q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )
 
 
-def market_overview(grouped_cells: DataFrame) -> DataFrame:
+def market_overview(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
     """Multiples and deals per industry group and bracket or year, with subtotals and totals.
 
     Metrics and grains are never mixed. ``detail`` names the level; summed-over columns are null.
     """
     detail, median = F.col("detail"), F.col("median_multiple")
-    segment = F.coalesce("ev_bracket", F.col("source_year").cast("string"))
-    levels = grouped_cells.withColumn(
-        "detail", F.explode(F.lit(["group_segment", "group", "segment", "total"]))
-    ).withColumns(
-        {
-            "grain": F.when(F.col("ev_bracket").isNotNull(), "bracket").otherwise("year"),
-            "industry_group": F.when(detail.isin("group_segment", "group"), F.col("industry_group")),
-            "segment": F.when(detail.isin("group_segment", "segment"), segment),
-        }
+    segmented = with_current_group(cells, dim_industry).select(
+        "sub_vertical",
+        "metric_type",
+        F.when(F.col("ev_bracket").isNotNull(), "bracket").otherwise("year").alias("grain"),
+        "industry_group",
+        F.coalesce("ev_bracket", F.col("source_year").cast("string")).alias("segment"),
+        median,
+        "deal_count",
+    )
+    # An industry has one cell per segment. Counting just one of its cells at the levels that sum
+    # over segments replaces a distinct count of names on all four levels.
+    own_cells = Window.partitionBy("sub_vertical", "metric_type", "grain").orderBy("segment")
+    marked = segmented.withColumn("is_delegate", F.row_number().over(own_cells) == 1)
+
+    by_group, by_segment = detail.isin("group_segment", "group"), detail.isin("group_segment", "segment")
+    levels = (
+        materialize(marked.drop("sub_vertical"))
+        .withColumn("detail", F.explode(F.lit(["group_segment", "group", "segment", "total"])))
+        .withColumn("industry_group", F.when(by_group, F.col("industry_group")))
+        .withColumn("segment", F.when(by_segment, F.col("segment")))
     )
     key = ["metric_type", "grain", "detail", "industry_group", "segment"]
     totals = levels.groupBy(key).agg(
-        F.count_distinct("sub_vertical").alias("industries"),
+        F.count_if(by_segment | F.col("is_delegate")).alias("industries"),
         F.count("*").alias("cells"),
         F.sum("deal_count").alias("total_deals"),
         weighted_mean(median, F.col("deal_count")).alias("weighted_multiple"),

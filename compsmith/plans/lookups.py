@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from compsmith.domain import BRACKETS, METRIC_NAMES
 from compsmith.functions.industries import GROUP_KEYWORDS, Keywords, keyword_group
-from compsmith.operators.rows import literal_rows, stack, with_row_id
+from compsmith.operators.joins import null_safe_join
+from compsmith.operators.rows import literal_rows, with_row_id
 
 _BRACKET_COLUMNS = {
     "ev_bracket": "string",
@@ -45,22 +46,25 @@ def industry_table(cells: DataFrame, keywords: Keywords = GROUP_KEYWORDS) -> Dat
 def bracket_drift(staged: DataFrame) -> DataFrame:
     """Per batch and bracket: its cells, and whether it is matched, missing or unexpected."""
     bracket, cells = F.col("ev_bracket"), F.col("cells")
-    seen = staged.groupBy("ingestion_date", bracket).agg(F.count("*").alias("cells"))
-    codes = F.lit([code for code, *_ in BRACKETS])
-    expected = seen.select("ingestion_date").distinct().withColumn("ev_bracket", F.explode(codes))
+    # Whatever a batch has seen also stands in for the expected brackets, with no cells.
+    seen_and_expected = F.array_union(F.array("seen"), F.lit([code for code, *_ in BRACKETS]))
     drift = (
         F.when(F.col("bracket_order").isNull(), "unexpected")
         .when(cells == 0, "missing")
         .otherwise("matched")
     )
     compared = (
-        stack([seen.where(bracket.isNotNull()), expected])
+        staged.groupBy("ingestion_date", bracket.alias("seen"))
+        .count()
+        .withColumn("ev_bracket", F.explode(seen_and_expected))
+        .where(bracket.isNotNull())
         .groupBy("ingestion_date", bracket)
-        .agg(F.zeroifnull(F.sum(cells)).alias("cells"))
+        .agg(F.sum(F.when(bracket == F.col("seen"), F.col("count")).otherwise(0)).alias("cells"))
         .join(bracket_table(staged.sparkSession), "ev_bracket", "left")
-        .select("ingestion_date", bracket, "ev_bracket_label", "bracket_order", cells, drift.alias("drift"))
+        .select("ingestion_date", bracket, "ev_bracket_label", "bracket_order", cells)
+        .withColumn("drift", drift)
     )
     verdicts = compared.groupBy("ingestion_date").agg(
         F.bool_and(F.col("drift") == "matched").alias("batch_matches")
     )
-    return compared.join(verdicts, "ingestion_date", "left")
+    return null_safe_join(compared, verdicts, ["ingestion_date"], "left")

@@ -1,8 +1,9 @@
 """The four business marts: benchmark, size premium, trend and ranking.
 
 They are built from canonical cells, which are unique per business key. An industry therefore has at
-most two cells per bracket and year, and partitioning by industry cannot be skewed. A year can hold
-any share of the cells, so rankings go through the distributed rank operator.
+most two cells per bracket and year, so a single shuffle by industry, which cannot be skewed, serves
+both a pivot and the window after it. A year can hold any share of the cells, so rankings go through
+the distributed rank operator.
 """
 
 from collections.abc import Mapping
@@ -50,8 +51,6 @@ def side_by_side(cells: DataFrame) -> DataFrame:
 
     return (
         cells.where(F.col("metric_type").isin(EBITDA, REVENUE))
-        # This one shuffle serves the pivot and the per-industry windows that follow it.
-        .repartition("sub_vertical")
         .groupBy("sub_vertical", "ev_bracket", F.col("source_year").alias("year"))
         .agg(
             of(EBITDA, "median_multiple").alias("median_ev_ebitda"),
@@ -72,7 +71,7 @@ def bracket_analysis(cells: DataFrame) -> DataFrame:
     """Size mart: each bracket's EV/EBITDA premium over the plain mean of its industry's brackets."""
     median = F.col("median_ev_ebitda")
     premium = percent_change(median, F.avg(median).over(Window.partitionBy("sub_vertical")))
-    return industry_valuation(cells).select(
+    return industry_valuation(cells.repartition("sub_vertical")).select(
         "ev_bracket",
         "sub_vertical",
         median,
@@ -99,7 +98,7 @@ def valuation_trend(cells: DataFrame, same_metric: bool = False) -> DataFrame:
     else:
         yoy_change = change(F.coalesce(ebitda, revenue))
     return (
-        side_by_side(cells)
+        side_by_side(cells.repartition("sub_vertical"))
         .where(F.col("year").isNotNull())
         .select("year", "sub_vertical", ebitda, revenue, "deal_count", F.round(yoy_change, 2).alias("yoy_change"))
     )

@@ -25,7 +25,13 @@ from compsmith.domain import (
     REVENUE,
     YEARLY_LAYOUT,
 )
-from compsmith.functions.predicates import all_of, all_positive, has_required, in_order, within_bounds
+from compsmith.functions.predicates import (
+    all_of,
+    all_positive,
+    has_required,
+    in_order,
+    within_bounds,
+)
 from compsmith.operators.joins import with_key_count
 from compsmith.operators.rules import apply_rules, failed_rules, failing_rows, rule_outcomes
 from compsmith.sources.tables import CELL_COLUMNS
@@ -168,6 +174,23 @@ def with_score(counts: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> Dat
     )
 
 
+def out_of_range(staged: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The rows whose median fails the range rule, to tell wrong units from too narrow bounds.
+
+    ``bound`` is the limit that the median crosses, or null if its metric has no range.
+    """
+    median = F.col("median_multiple")
+    crossed = (
+        F.when(F.col("metric_type") == metric, F.when(median < low, low).otherwise(high))
+        for metric, (low, high) in policy.median_bounds.items()
+    )
+    return (
+        staged.where(median.isNotNull() & ~policy.row_rules()["range"])
+        .select(*BATCH_KEY, median, F.coalesce(*crossed).cast("double").alias("bound"))
+        .withColumn("ratio_to_bound", F.try_divide(median, "bound"))
+    )
+
+
 def duplicate_keys(staged: DataFrame) -> DataFrame:
     """The business keys that repeat within a batch; one ``variants`` means the copies agree."""
     return (

@@ -8,6 +8,7 @@ from compsmith.domain import BASE_YEAR, EBITDA
 from compsmith.functions.numbers import comparable
 from compsmith.operators.ordering import exact_quantiles, with_rank
 from compsmith.plans.views import INDUSTRY
+from compsmith.scratch import materialize
 
 # A median's 95 percent margin of error is about this many interquartile ranges over the square root
 # of the sample size (McGill, Tukey and Larsen, "Variations of Box Plots", 1978).
@@ -21,8 +22,9 @@ def league_table(view: DataFrame, column: str, descending: bool) -> DataFrame:
     """
     is_computed = view.schema[column].dataType == DoubleType()
     value = comparable(F.col(column)) if is_computed else F.col(column)
-    ranked = with_rank(view, value, descending=descending).select("rank", *view.columns)
-    return ranked.orderBy(F.asc_nulls_last("rank"), *view.columns)
+    ranked = with_rank(materialize(view), value, descending=descending)
+    # Sorting by the other columns too lets Spark split a large tie between tasks.
+    return ranked.select("rank", *view.columns).orderBy(F.asc_nulls_last("rank"), *view.columns)
 
 
 def trend_since(trend_summary: DataFrame, year: int = BASE_YEAR) -> DataFrame:

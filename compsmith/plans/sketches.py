@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compsmith.domain import BUSINESS_KEY
 from compsmith.functions.numbers import percentile_from_top
 from compsmith.operators.joins import null_safe_join
+from compsmith.scratch import materialize
 
 _QUANTILES = {"q01": 0.01, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 # A quantile's position is off by at most one part in this many.
@@ -77,25 +78,27 @@ def flooding_names(staged: DataFrame, share: float = 0.015) -> DataFrame:
     )
 
 
-def field_cuts(cells: DataFrame) -> DataFrame:
-    """Per *field* (a metric and a bracket or year): its size and medians that cut it evenly."""
+def field_percentiles(cells: DataFrame) -> DataFrame:
+    """Every cell's percentile in its *field*, the cells of one metric and bracket or year.
+
+    A first pass finds the medians that cut each field into equal parts. Each cell is then placed
+    between its field's cuts where it lies, unsorted. Fields of up to 256 cells come out exact.
+    """
     parts = 2**_CUT_BITS
     fractions = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts + 1))})")
-    return cells.groupBy(*_FIELD).agg(
+    fields = cells.groupBy(*_FIELD).agg(
         F.count("*").alias("field_size"),
         F.percentile_approx("median_multiple", fractions, _QUANTILE_ACCURACY).alias("cuts"),
     )
+    placed = null_safe_join(cells, materialize(fields), _FIELD, "left")
 
-
-def place_in_field(cells: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Every cell's percentile in its field from ``field_cuts``; exact in fields of up to 256."""
     passed, size = F.col("cuts_passed"), F.col("field_size")
-    placed = null_safe_join(cells, cuts, _FIELD, "left").withColumn("cuts_passed", F.lit(0))
+    placed = placed.withColumn("cuts_passed", F.lit(0))
     # A binary search, unrolled so that it is compiled with the rest of the stage.
     for step in (*(2**bit for bit in reversed(range(_CUT_BITS))), 1):
         reached = F.element_at("cuts", passed + step) <= F.col("median_multiple")
         placed = placed.withColumn("cuts_passed", F.when(reached, passed + step).otherwise(passed))
-    greater = size - F.ceil(passed * size / 2**_CUT_BITS)
+    greater = size - F.ceil(passed * size / parts)
     return placed.select(
         *BUSINESS_KEY, "median_multiple", size, percentile_from_top(greater, size).alias("percentile")
     )

@@ -44,6 +44,17 @@ def current_industries(dim_industry: DataFrame, *also: str) -> DataFrame:
     return dim_industry.where("is_current").select(*columns)
 
 
+def split_industry_lists(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per name and load: its one group, or in the second frame the first and last of several."""
+    agreed, conflicts = INDUSTRY.split_conflicts(staged)
+    return agreed, conflicts.select(
+        "sub_vertical",
+        "load_date",
+        F.col("one_value.industry_group").alias("one_group"),
+        F.col("other_value.industry_group").alias("other_group"),
+    )
+
+
 def once_per_cell(fact: DataFrame) -> DataFrame:
     """The facts from the benchmark and trend marts. The other two marts only repeat their cells."""
     marts = (tables.BENCHMARK_MART.name, tables.TREND_MART.name)

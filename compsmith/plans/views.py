@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compsmith.domain import EBITDA
 from compsmith.functions.numbers import percent_change
+from compsmith.operators.ordering import with_previous
 from compsmith.operators.rows import repeat_rows
 from compsmith.plans.star import Dimensions, current_industries, once_per_cell
 from compsmith.sources.tables import BENCHMARK_MART, TREND_MART
@@ -81,32 +82,28 @@ def size_summary_by_metric(fact: DataFrame, dimensions: Dimensions) -> DataFrame
 def trend_summary(fact: DataFrame, dimensions: Dimensions, metric: str = EBITDA) -> DataFrame:
     """Every yearly fact with the median of the industry's preceding fact, by year and median.
 
-    The change is given only if that fact is exactly one year older. Equal facts pass through the
-    window as one counted row, so its size is bounded by an industry's distinct years and medians.
+    The change is given only if that fact is exactly one year older. Equal facts are put in order as
+    one counted row, and an industry's rows in slices of one year and whole multiple.
     """
     median, year = F.col("median_value"), F.col("calendar_year")
-    in_order = Window.partitionBy("sub_vertical").orderBy(year, median, "industry_key")
     points = (
         _labelled_sums(fact, dimensions, ["year_key", "median_value"])
         .where(F.col("metric_code") == metric)
         .join(dimensions.year, "year_key")
-        .select(
-            *INDUSTRY,
-            year,
-            median,
-            "facts",
-            F.lag(median).over(in_order).alias("prior_median"),
-            F.lag(year).over(in_order).alias("prior_year"),
-        )
+        .select(*INDUSTRY, year, median, "facts")
     )
-    is_first, prior = F.col("copy") == 0, F.col("prior_median")
+    slice_of, point = F.struct(year, F.floor(median)), F.struct(year, median)
+    ordered = with_previous(points, ["sub_vertical"], ["median_value"], slice_of, point)
+
+    is_first_copy, prior = F.col("copy") == 0, F.col("previous.median_value")
+    follows_a_year_on = is_first_copy & (F.col("previous.calendar_year") == year - 1)
     change = percent_change(median.cast("double"), prior.cast("double"))
-    return repeat_rows(points, times="facts", index="copy").select(
+    return repeat_rows(ordered, times="facts", index="copy").select(
         *INDUSTRY,
         year.alias("year"),
         median.alias(f"median_{metric}"),
-        F.when(is_first, prior).otherwise(median).alias("prior_year_median"),
-        F.when(is_first & (F.col("prior_year") == year - 1), change).alias("yoy_change_pct"),
+        F.when(is_first_copy, prior).otherwise(median).alias("prior_year_median"),
+        F.when(follows_a_year_on, change).alias("yoy_change_pct"),
     )
 
 

@@ -11,8 +11,8 @@ from compsmith.plans import history
 from compsmith.plans.calendar import calendar_of, dates_covered, newest_date
 from compsmith.plans.marts import ranking_shift, select_cells
 from compsmith.plans.quality import tally_keys, valid_cells
+from compsmith.scratch import materialize
 from compsmith.sources.lake import Lake
-from compsmith.sources.scratch import materialize
 from compsmith.sources.tables import (
     CANONICAL_CELLS,
     CELL_COLUMNS,

@@ -8,35 +8,39 @@ from pyspark.sql import functions as F
 from compsmith.jobs.bronze import land, validate_landing
 from compsmith.jobs.runs import Run
 from compsmith.jobs.staging import stage_cells
-from compsmith.plans import document_profiles, landing
+from compsmith.plans import document_profiles, landing, registry
 from compsmith.plans.calendar import newest_date
 from compsmith.plans.documents import with_parse_status
-from compsmith.plans.registry import active_sources, copy_decisions
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import DELIVERIES, SOURCE_REGISTRY
 from compsmith.streaming.documents import STREAMED_CELLS, flatten_continuously
 from compsmith.streaming.runner import finish, read_stream
 
 
+def active_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources to ingest, with the registry's defaults filled in and its conflicts resolved."""
+    return registry.active_sources(Lake(spark, data_dir).read(SOURCE_REGISTRY))
+
+
 def sources_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which active sources a rerun of the latest date must copy, and which it skips."""
-    lake = Lake(spark, data_dir)
-    deliveries = lake.read(DELIVERIES)
+    deliveries = _deliveries(spark, data_dir)
     latest = deliveries.where(F.col("ingestion_date") == newest_date(deliveries))
-    return copy_decisions(_sources(lake), latest)
+    return registry.copy_decisions(active_sources(spark, data_dir), latest)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Land the active sources' documents in dated folders, and list what was stored."""
     lake = Lake.scratch(spark, data_dir)
-    return landing.manifest(land(lake, Run(), lake.read(DELIVERIES), _sources(lake), day))
+    landed = land(lake, Run(), lake.read(DELIVERIES), active_sources(spark, data_dir), day)
+    return landing.manifest(landed)
 
 
 def ingestion_validation(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Land each source's last copies, and check per date that all active sources are readable."""
     lake, run = Lake.scratch(spark, data_dir), Run()
     land(lake, run, lake.read(DELIVERIES), day=day)
-    return validate_landing(lake, run, _sources(lake), day)
+    return validate_landing(lake, run, active_sources(spark, data_dir), day)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -55,19 +59,17 @@ def stream_bronze_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and source: whether a file was expected, whether it exists, and its size."""
-    lake = Lake(spark, data_dir)
-    return landing.inventory(lake.read(DELIVERIES), _sources(lake))
+    return landing.inventory(_deliveries(spark, data_dir), active_sources(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active source's latest good load, its lag, its longest gap and its late copies."""
-    lake = Lake(spark, data_dir)
-    return landing.freshness(lake.read(DELIVERIES), _sources(lake))
+    return landing.freshness(_deliveries(spark, data_dir), active_sources(spark, data_dir))
 
 
 def snapshot_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered copy: whether it parses, and its number of fields and industries."""
-    checked = with_parse_status(Lake(spark, data_dir).read(DELIVERIES))
+    checked = with_parse_status(_deliveries(spark, data_dir))
     return checked.drop("source_file", "landed_at", "payload")
 
 
@@ -91,9 +93,9 @@ def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_profiles.field_usage(_last_copies(spark, data_dir))
 
 
-def _sources(lake: Lake) -> DataFrame:
-    return active_sources(lake.read(SOURCE_REGISTRY))
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Lake(spark, data_dir).read(DELIVERIES)
 
 
 def _last_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.last_copies(Lake(spark, data_dir).read(DELIVERIES))
+    return landing.last_copies(_deliveries(spark, data_dir))

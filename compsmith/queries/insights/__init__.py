@@ -5,17 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from compsmith.jobs.model_scores import report_scores
 from compsmith.jobs.runs import Run
 from compsmith.models.ebitda_estimate import estimate_ebitda, estimate_errors
 from compsmith.models.group_classifier import predict_groups, prediction_accuracy
-from compsmith.models.holdout import report_scores
 from compsmith.models.peer_clusters import cluster_industries
 from compsmith.models.year_index import year_index
 from compsmith.plans import industry_groups, sketches, trends
 from compsmith.plans.lookups import industry_table
 from compsmith.plans.questions import confidence_by_sample_size
 from compsmith.sources.lake import Lake
-from compsmith.sources.scratch import materialize
 from compsmith.sources.tables import CANONICAL_CELLS, DIM_INDUSTRY, INDUSTRIES, STAGED_CELLS
 
 _QUARTER_ENDS = (date(2025, 6, 30), date(2025, 9, 30), date(2025, 12, 31), date(2026, 3, 31))
@@ -29,31 +28,30 @@ def industry_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industries whose keyword group is ambiguous or differs from the dimension's."""
-    return industry_groups.doubtful_groups(Lake(spark, data_dir).read(DIM_INDUSTRY))
+    return industry_groups.doubtful_groups(_industries(spark, data_dir))
 
 
 def reclassification_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the industries that moved from one group to another."""
-    return industry_groups.reclassifications(Lake(spark, data_dir).read(DIM_INDUSTRY))
+    return industry_groups.reclassifications(_industries(spark, data_dir))
 
 
 def group_benchmark_as_of(
     spark: SparkSession, data_dir: str, days: Sequence[date] = _QUARTER_ENDS
 ) -> DataFrame:
     """Today's EV/EBITDA benchmarks under earlier groupings, to isolate reclassification."""
-    lake = Lake(spark, data_dir)
-    return industry_groups.restated_benchmarks(lake.read(CANONICAL_CELLS), lake.read(DIM_INDUSTRY), days)
+    cells, industries = _cells(spark, data_dir), _industries(spark, data_dir)
+    return industry_groups.restated_benchmarks(cells, industries, days)
 
 
 def peer_outlier_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmarks that pass the range rule yet lie far outside those of their group."""
-    cells = _grouped_cells(spark, data_dir)
-    return industry_groups.peer_outliers(cells, materialize(industry_groups.peer_quartiles(cells)))
+    return industry_groups.peer_outliers(_cells(spark, data_dir), _industries(spark, data_dir))
 
 
 def market_overview_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiples and deal counts by industry group and bracket or year, with subtotals."""
-    return industry_groups.market_overview(_grouped_cells(spark, data_dir))
+    return industry_groups.market_overview(_cells(spark, data_dir), _industries(spark, data_dir))
 
 
 def sample_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +61,7 @@ def sample_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_industry_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark's percentile among all industries', within a point, without sorting them."""
-    cells = _cells(spark, data_dir)
-    return sketches.place_in_field(cells, materialize(sketches.field_cuts(cells)))
+    return sketches.field_percentiles(_cells(spark, data_dir))
 
 
 def trend_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +104,5 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, data_dir).read(CANONICAL_CELLS)
 
 
-def _grouped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake(spark, data_dir)
-    return industry_groups.with_current_group(lake.read(CANONICAL_CELLS), lake.read(DIM_INDUSTRY))
+def _industries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Lake(spark, data_dir).read(DIM_INDUSTRY)

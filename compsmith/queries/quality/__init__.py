@@ -18,6 +18,16 @@ def quality_flag_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flag_cells(_staged(spark, data_dir))
 
 
+def valid_staged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged cells that pass all six rules, and so may be merged."""
+    return quality.valid_cells(_staged(spark, data_dir))
+
+
+def out_of_range_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged medians that the range rule rejects, with how far off they are."""
+    return quality.out_of_range(_staged(spark, data_dir))
+
+
 def data_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged cells, and add a scored report per batch to the quality history."""
     return check_quality(Lake.scratch(spark, data_dir), Run())

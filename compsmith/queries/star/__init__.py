@@ -59,6 +59,12 @@ def dim_industry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.load_industries(lake, lake.read(tables.STAGED_INDUSTRIES)).drop("load_date")
 
 
+def industry_group_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that a Type 2 load skips because one list gives them different groups."""
+    _, conflicts = star.split_industry_lists(Lake(spark, data_dir).read(tables.STAGED_INDUSTRIES))
+    return conflicts
+
+
 def stream_industry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry dimension after applying the staged classifications as a stream."""
     lake = Lake.scratch(spark, data_dir)
@@ -72,6 +78,12 @@ def fact_staging_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.stage_facts(lake, _marts(lake))
 
 
+def fact_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows that are too long or too large for fact staging, each with the reason."""
+    _, rejects = star.split_by_fit(star.unpivot_marts(_marts(Lake(spark, data_dir))))
+    return rejects
+
+
 def fact_rebuild(spark: SparkSession, data_dir: str, load_date: date = date(2026, 3, 1)) -> DataFrame:
     """Replace the fact table, resolving its keys against the dimensions as they are stored."""
     lake = Lake.scratch(spark, data_dir)

@@ -1,26 +1,9 @@
-WITH cells AS (
-    SELECT *,
-           first_value(deal_count)
-               OVER (PARTITION BY sub_vertical, ev_bracket, source_year ORDER BY metric_type) AS deals,
-           CASE WHEN ev_bracket IS NOT NULL THEN ['gold_industry_valuation', 'gold_ev_bracket_analysis']
-                WHEN metric_type = 'ev_ebitda' THEN ['gold_valuation_trend', 'gold_industry_ranking']
-                ELSE ['gold_valuation_trend'] END AS marts
-    FROM valuation_cells
-), rounded AS (
-    SELECT *,
-           [
-               round(least(measure, 1e7)::VARCHAR::DECIMAL(38, 20), 4)
-               FOR measure IN if(
-                   mart = 'gold_industry_valuation' AND metric_type = 'ev_ebitda',
-                   [median_multiple, p25, p75],
-                   [median_multiple]
-               )
-           ] AS measures
-    FROM (SELECT *, unnest(marts) AS mart FROM cells)
+-- Doubles are rounded by way of their decimal text, as Spark rounds them.
+-- uses: unpivoted_cells
+SELECT * EXCLUDE (reject_reason) REPLACE (
+    p25::VARCHAR::DECIMAL(10, 4) AS p25,
+    median_value::VARCHAR::DECIMAL(10, 4) AS median_value,
+    p75::VARCHAR::DECIMAL(10, 4) AS p75
 )
-SELECT sub_vertical, ev_bracket, source_year AS year, metric_type AS metric_code,
-       measures[2]::DECIMAL(10, 4) AS p25, measures[1]::DECIMAL(10, 4) AS median_value,
-       measures[3]::DECIMAL(10, 4) AS p75, deals AS deal_count, mart AS source_gold_table
-FROM rounded
-WHERE length(sub_vertical) <= 100 AND coalesce(length(ev_bracket), 0) <= 50
-  AND list_max(measures) < 1000000
+FROM unpivoted_cells
+WHERE reject_reason = ''

@@ -17,8 +17,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from compsmith.operators.rows import literal_rows
+from compsmith.scratch import scratch_folder
 from compsmith.sources.folders import glob
-from compsmith.sources.scratch import scratch_folder
 from compsmith.sources.table import Storage, Table
 
 _VERSION_DIGITS = 8
@@ -136,9 +136,13 @@ class Lake:
     def _register_in_catalog(self, table: Table) -> None:
         name = f"`{self.database}`.`{table.sql_name}`"
         location = self._locate(table)[0].replace("'", r"\'")
+        partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) "
+            f"USING parquet {partitions} LOCATION '{location}'"
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)

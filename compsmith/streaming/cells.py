@@ -69,9 +69,10 @@ def merge_continuously(
         new = ledger.file_entry(lake, _MERGE_LEDGER, batch_id, quality.tally_keys(batch, policy))
         touched = new.select(*BUSINESS_KEY).distinct()
         same_keys = null_safe_join(earlier, touched, BUSINESS_KEY, "left_semi")
+        tallies = quality.combine_tallies(new.unionByName(same_keys).repartition(*BUSINESS_KEY))
         decided = merge_newer(
             null_safe_join(before_stream, touched, BUSINESS_KEY, "left_semi"),
-            quality.accepted(quality.combine_tallies(new.unionByName(same_keys))),
+            quality.accepted(tallies),
         )
         others = null_safe_join(lake.read_or_empty(CANONICAL_CELLS), touched, BUSINESS_KEY, "left_anti")
         lake.replace(CANONICAL_CELLS, others.unionByName(decided.drop("outcome")))

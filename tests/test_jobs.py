@@ -19,7 +19,16 @@ from compsmith.plans.star import mart_measures, unpivot_marts
 from compsmith.queries.monitoring import run_health
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
-from tests.support import Outage, assert_same_rows, cell, export_tables, frame, march, outage, values
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    cell,
+    export_tables,
+    frame,
+    march,
+    outage,
+    values,
+)
 from tests.worked_example import delivery, document, example_tables, quartiles
 
 
@@ -152,6 +161,13 @@ def test_backfilling_an_older_range_keeps_the_newer_values(lake):
     assert revised_cell(lake) == (9, march(1), march(2))
 
 
+def test_backfill_takes_in_a_late_document_only_when_redone(spark, lake):
+    for file_id, median, redo, expected in ((1, 7, False, 7), (2, 9, False, 7), (2, 9, True, 9)):
+        land(lake, Run(), frame(spark, tables.DELIVERIES, [revision(file_id, march(1), median)]))
+        backfill(lake, Run(), redo=redo)
+        assert revised_cell(lake) == (expected, march(1), march(1))
+
+
 def test_quality_history_keeps_earlier_runs(lake):
     export_tables(lake.base, {tables.STAGED_CELLS: [cell(), cell(), cell(ingestion_date=march(2))]})
     for _ in range(2):

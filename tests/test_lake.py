@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from compsmith.scratch import materialize, scratch_folder
 from compsmith.sources.json_folders import read_json_folders
-from compsmith.sources.scratch import materialize, scratch_folder
 from compsmith.sources.table import Storage, Table
 from tests.support import export_tables, frame, march, values
 
@@ -61,6 +61,9 @@ def test_replacing_a_partition_keeps_the_others(spark, lake):
     lake.empty_dates(DATED, [march(3)])
     assert values(lake.read(DATED), "day", "id") == [(march(1), 1), (march(2), 20)]
 
+    replace(lake, database="valuation").register(DATED)
+    assert values(spark.table("valuation.dated"), "day", "id") == [(march(1), 1), (march(2), 20)]
+
 
 @pytest.mark.parametrize("database", [None, "valuation"])
 def test_registered_name_follows_each_new_version(spark, lake, database):

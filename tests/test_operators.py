@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from compsmith.operators.constraints import orphan_keys, repeated_keys
 from compsmith.operators.dimensions import Dimension, VersionedDimension
-from compsmith.operators.joins import join_back, with_key_count
-from compsmith.operators.ordering import exact_quantiles, with_rank, with_sequence_number
+from compsmith.operators.joins import MAX_BROADCAST_KEYS, join_back, with_key_count
+from compsmith.operators.ordering import (
+    exact_quantiles,
+    with_previous,
+    with_rank,
+    with_sequence_number,
+)
 from compsmith.operators.rows import literal_rows, repeat_rows
 from compsmith.operators.upsert import Upsert
 from tests.support import march, records, to_arrow, values
@@ -87,22 +92,38 @@ def test_sequence_numbers_have_no_gaps_and_ignore_partitioning(spark):
     assert [number for number, _ in numberings[0]] == list(range(1, 30_001))
 
 
-@pytest.mark.parametrize("hot_keys", [0, 1, 2, 100])
-def test_join_back_serves_hot_and_other_keys_alike(spark, hot_keys):
-    keys = [None] * 5 + [""] * 3 + ["a"] * 3 + ["b"]
+@few_examples
+@given(rows=st.lists(st.tuples(KEYS, st.integers(-20, 20)), min_size=12, unique=True))
+def test_previous_value_crosses_slices_but_not_groups(spark, rows):
+    value = F.col("value")
+    numbers = table(spark, {"key": "string", "value": "int"}, rows)
+
+    found = with_previous(numbers, ["key"], ["value"], F.floor(value / 6), value)
+
+    def previous(key, number):
+        return max((n for group, n in rows if group == key and n < number), default=None)
+
+    assert set(values(found, "*")) == {(*row, previous(*row)) for row in rows}
+
+
+@pytest.mark.parametrize("max_broadcast", [1, 3, 5, 100])
+def test_join_back_serves_hot_and_other_keys_alike(spark, max_broadcast):
+    keys = [None] * 8 + [""] * 5 + ["a"] * 3 + list("bcde")
     rows = table(spark, {"key": "string"}, zip(keys))
 
-    joined = join_back(rows, rows.groupBy("key").count(), ["key"], "count", hot_keys)
+    joined = join_back(rows, rows.groupBy("key").count(), ["key"], "count", max_broadcast)
+
+    assert Counter(values(joined, "*")) == Counter((key, keys.count(key)) for key in keys)
+
 
-    assert Counter(values(joined, "key", "count")) == Counter((key, keys.count(key)) for key in keys)
+def test_key_count_is_exact_with_too_many_repeated_keys_to_broadcast(spark):
+    pairs, number = MAX_BROADCAST_KEYS + 1, F.col("id")
+    key = F.when(number < 2 * pairs, number % pairs).when(number < 2 * pairs + 5, number)
 
+    counted = with_key_count(spark.range(3 * pairs).select(key.alias("key")), ["key"], "copies")
 
-def test_key_count_is_exact_beyond_the_hot_keys(spark):
-    rows = spark.range(12_000).select(F.least(F.col("id") % 7_000, F.lit(6_000)).alias("key"))
-    counted = values(with_key_count(rows, ["key"], "copies"), "key", "copies")
-    sizes = Counter(key for key, _ in counted)
-    assert len(counted) == 12_000
-    assert all(copies == sizes[key] for key, copies in counted)
+    sizes = values(counted.groupBy("copies").count(), "*")
+    assert sizes == [(1, 5), (2, 2 * pairs), (pairs - 5, pairs - 5)]
 
 
 def test_repeated_rows_are_numbered_across_pieces(spark):
