@@ -15,6 +15,7 @@ from compsmith.jobs.gold import publish_marts, read_marts
 from compsmith.jobs.registry import register_sources
 from compsmith.jobs.runs import audited
 from compsmith.jobs.serving import load_star, refresh_dashboard, register_star
+from compsmith.plans.calendar import between_dates
 from compsmith.plans.lookups import industry_table
 from compsmith.plans.registry import active_sources
 from compsmith.queries.catalog import QUERIES
@@ -58,9 +59,8 @@ def _daily(lake: Lake, options: Namespace) -> None:
 def _backfill(lake: Lake, options: Namespace) -> None:
     """Land and merge a range of dates, resuming where an earlier backfill stopped."""
     with audited(lake, "backfill") as run:
-        in_range = F.col("ingestion_date").between(options.start, options.end)
-        sources = active_sources(lake.read(tables.SOURCE_REGISTRY))
-        land(lake, run, _deliveries(lake, options.inbox).where(in_range), sources)
+        deliveries = between_dates(_deliveries(lake, options.inbox), options.start, options.end)
+        land(lake, run, deliveries, active_sources(lake.read(tables.SOURCE_REGISTRY)))
         backfill(
             lake,
             run,

@@ -40,5 +40,5 @@ def parse_number(text: Column) -> Column:
 
 
 def percentile_from_top(greater: Column, size: Column) -> Column:
-    """Where a member stands that ``greater`` of ``size`` exceed: 100 at the top or alone, 0 last."""
+    """The standing of one that ``greater`` of ``size`` exceed: 100 first or alone, 0 last."""
     return 100 - F.zeroifnull(F.try_divide(greater, size - 1)) * 100

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from compsmith.jobs.bronze import land
 from compsmith.jobs.concurrency import run_together
 from compsmith.jobs.gold import publish_marts
-from compsmith.jobs.merge import merge_late_batches
 from compsmith.jobs.quality import as_reports
 from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import load_star
@@ -18,9 +17,10 @@ from compsmith.operators.rows import literal_rows, with_row_id
 from compsmith.plans import quality
 from compsmith.plans.calendar import dates_covered, newest_date
 from compsmith.plans.documents import flatten
+from compsmith.plans.history import merge_newer
 from compsmith.plans.lookups import industry_table
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
-from compsmith.scratch import materialize
+from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import (
     BACKFILLED_DATES,
@@ -72,14 +72,16 @@ def first_load(lake: Lake, run: Run, deliveries: DataFrame) -> None:
 def _replay(lake: Lake, run: Run, days: Sequence[date], policy: QualityPolicy) -> None:
     documents = lake.read(LANDED_DOCUMENTS).where(F.col("ingestion_date").isin(*days))
     cells = with_row_id(flatten(documents), "valuation_id")
-    tallies = materialize(quality.tally_keys(cells, policy))
-
+    canonical = lake.read_or_empty(CANONICAL_CELLS)
     dates = literal_rows(lake.spark, {"ingestion_date": "date"}, [(day,) for day in days])
     unreported = dates.join(lake.read_or_empty(QUALITY_REPORTS), "ingestion_date", "left_anti")
-    counts = unreported.join(quality.count_tallied(tallies), "ingestion_date", "left")
-    run_together(
-        lake.spark,
-        lambda: merge_late_batches(lake, quality.accepted(tallies)),
-        lambda: lake.append(QUALITY_REPORTS, as_reports(run, counts, policy)),
-    )
+
+    with materialized(quality.tally_keys(cells, policy)) as tallies:
+        valid = quality.accepted(tallies)
+        counts = unreported.join(quality.count_tallied(tallies), "ingestion_date", "left")
+        run_together(
+            lake.spark,
+            lambda: lake.replace(CANONICAL_CELLS, merge_newer(canonical, valid)),
+            lambda: lake.append(QUALITY_REPORTS, as_reports(run, counts, policy)),
+        )
     lake.append(BACKFILLED_DATES, run.stamp(dates))

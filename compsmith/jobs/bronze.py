@@ -3,11 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from compsmith.jobs.runs import Run
 from compsmith.plans import landing
-from compsmith.plans.calendar import calendar_of, dates_covered, on_date
+from compsmith.plans.calendar import dates_covered, on_date, on_dates_of
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import LANDED_DOCUMENTS, LANDING_REPORTS
 
@@ -25,17 +24,17 @@ def land(
     ``sources``, whatever was delivered lands as FULL. Other dates are never touched.
     """
     deliveries = on_date(deliveries, day)
-    landed = lake.read_or_empty(LANDED_DOCUMENTS).where(
-        F.array_contains(calendar_of(deliveries), F.col("ingestion_date"))
-    )
+    landed = on_dates_of(lake.read_or_empty(LANDED_DOCUMENTS), deliveries)
     chosen = landing.skip_landed(landing.choose_copies(deliveries, sources), landed)
     copied = run.stamp(landing.fetch_copies(deliveries, chosen)).fillna({"payload": ""})
     kept = landed.join(chosen, landing.SLOT, "left_anti")
     lake.replace_partitions(LANDED_DOCUMENTS, copied.unionByName(kept))
-    return run.rows_in(lake, LANDED_DOCUMENTS).transform(on_date, day)
+    return on_date(run.rows_in(lake, LANDED_DOCUMENTS), day)
 
 
-def validate_landing(lake: Lake, run: Run, sources: DataFrame, day: date | None = None) -> DataFrame:
+def validate_landing(
+    lake: Lake, run: Run, sources: DataFrame, day: date | None = None
+) -> DataFrame:
     """Record and return a verdict on the landed documents of ``day``, or of every date.
 
     Missing, empty and corrupt documents make the verdict FAILED; they raise no error.

@@ -36,8 +36,8 @@ def run_daily(
 ) -> Run:
     """Land, validate, flatten, score and merge the documents of ``day``, then rebuild the marts.
 
-    ``day`` defaults to today in UTC, and ``deliveries`` to the lake's table of them. All output goes
-    under the lake's root. Any day can be run again, also after a failure, without duplicating cells.
+    ``day`` defaults to today in UTC, and ``deliveries`` to the lake's table of them. The lake's
+    root is the output root. Any day can be run again, also after a failure, and duplicates nothing.
 
     Missing or unreadable documents are recorded and do not stop the run; nor does a FAILED quality
     score unless ``enforce_quality`` is set. ``before_merge`` is a last check of the caller's own,

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.domain import PASSED
-from compsmith.jobs.concurrency import run_together
 from compsmith.jobs.quality import as_reports
 from compsmith.jobs.runs import Run
 from compsmith.plans import quality
-from compsmith.plans.calendar import calendar_of
+from compsmith.plans.calendar import on_dates_of
 from compsmith.plans.history import CELL_UPSERT, merge_newer, merge_trace
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
-from compsmith.scratch import materialize
+from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import (
     CANONICAL_CELLS,
     HELD_BATCHES,
     MERGE_HISTORY,
+    MERGE_OUTCOMES,
     QUALITY_REPORTS,
     STAGED_CELLS,
 )
@@ -39,32 +39,28 @@ def merge_batches(lake: Lake, run: Run, valid: DataFrame, dates: DataFrame) -> D
 
     A match always overwrites, even a newer cell. Merging the same batches again changes nothing.
     """
-    trace = materialize(merge_trace(lake.read_or_empty(CANONICAL_CELLS), valid))
-    merged = lake.replace(CANONICAL_CELLS, CELL_UPSERT.merged(trace))
-    record_merges(lake, run, trace, dates)
+    with materialized(merge_trace(lake.read_or_empty(CANONICAL_CELLS), valid)) as trace:
+        merged = lake.replace(CANONICAL_CELLS, CELL_UPSERT.merged(trace))
+        record_merges(lake, run, trace, dates)
     lake.register(CANONICAL_CELLS)
     return merged
 
 
-def merge_passing_batches(lake: Lake, run: Run, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+def merge_passing_batches(
+    lake: Lake, run: Run, policy: QualityPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Score the staged batches, hold back the failing ones whole, and merge the others."""
-    tallies = materialize(quality.tally_keys(lake.read(STAGED_CELLS), policy))
-    lake.append(QUALITY_REPORTS, as_reports(run, quality.count_tallied(tallies), policy))
-    reports, passed = run.rows_in(lake, QUALITY_REPORTS), F.col("quality_status") == PASSED
-    valid = quality.accepted(tallies).where(
-        F.array_contains(calendar_of(reports.where(passed)), F.col("ingestion_date"))
-    )
-    merged, _ = run_together(
-        lake.spark,
-        lambda: merge_batches(lake, run, valid, reports.where(passed)),
-        lambda: lake.append(HELD_BATCHES, reports.where(~passed)),
-    )
-    return merged
+    with materialized(quality.tally_keys(lake.read(STAGED_CELLS), policy)) as tallies:
+        lake.append(QUALITY_REPORTS, as_reports(run, quality.count_tallied(tallies), policy))
+        reports, passed = run.rows_in(lake, QUALITY_REPORTS), F.col("quality_status") == PASSED
+        lake.append(HELD_BATCHES, reports.where(~passed))
+        passing = reports.where(passed)
+        return merge_batches(lake, run, on_dates_of(quality.accepted(tallies), passing), passing)
 
 
 def merge_late_batches(lake: Lake, valid: DataFrame) -> DataFrame:
-    """Merge cells of any dates without overwriting newer ones; returns each key's ``outcome``."""
-    outcomes = materialize(merge_newer(lake.read_or_empty(CANONICAL_CELLS), valid))
+    """Merge cells of any dates without overwriting newer ones; stores and returns the outcomes."""
+    outcomes = lake.replace(MERGE_OUTCOMES, merge_newer(lake.read_or_empty(CANONICAL_CELLS), valid))
     lake.replace(CANONICAL_CELLS, outcomes)
     lake.register(CANONICAL_CELLS)
     return outcomes

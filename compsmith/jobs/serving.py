@@ -14,7 +14,7 @@ from compsmith.jobs.concurrency import run_together
 from compsmith.operators.rows import stack
 from compsmith.plans import dashboard, lookups, star, views
 from compsmith.plans.star import Dimensions
-from compsmith.scratch import materialize
+from compsmith.scratch import materialized
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
 
@@ -135,9 +135,9 @@ def register_views(lake: Lake, *names: str) -> None:
 
 def refresh_dashboard(lake: Lake) -> DataFrame:
     """Overwrite and register each page's dataset; returns them stacked, named in ``page``."""
-    benchmarks = materialize(dashboard.benchmarks(*read_star(lake)))
-    writes = (partial(lake.replace, page, build(benchmarks)) for page, build in PAGES.items())
-    stored = run_together(lake.spark, *writes)
+    with materialized(dashboard.benchmarks(*read_star(lake))) as benchmarks:
+        writes = (partial(lake.replace, page, build(benchmarks)) for page, build in PAGES.items())
+        stored = run_together(lake.spark, *writes)
     lake.register(*PAGES)
     return stack(
         rows.select(F.lit(page.name).alias("page"), "*")

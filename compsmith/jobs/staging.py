@@ -14,7 +14,9 @@ from compsmith.sources import tables
 from compsmith.sources.lake import Lake
 
 
-def stage_cells(lake: Lake, day: date | None = None, keywords: Keywords = GROUP_KEYWORDS) -> DataFrame:
+def stage_cells(
+    lake: Lake, day: date | None = None, keywords: Keywords = GROUP_KEYWORDS
+) -> DataFrame:
     """Overwrite staging with the cells of ``day``, or of every landed date, and return them.
 
     Also writes the industry and bracket tables, and a report on whether the brackets seen are the

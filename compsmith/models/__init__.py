@@ -1 +1 @@
-"""Fitted models. Unlike plans, these run Spark jobs when called; only coefficients are collected."""
+"""Fitted models. Spark fits them when they are called; only coefficients are collected."""

@@ -32,7 +32,8 @@ def estimate_ebitda(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
     if train.isEmpty():
         predicted = examples.withColumn("prediction", F.log(F.lit(low * high)) / 2)
     else:
-        predicted = LinearRegression(solver="normal", regParam=_RIDGE).fit(train).transform(examples)
+        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(train)
+        predicted = model.transform(examples)
     estimate = F.least(F.greatest(F.exp("prediction"), F.lit(low)), F.lit(high))
     return predicted.select(
         *_SEGMENT,
@@ -70,7 +71,9 @@ def _examples(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
 def _with_features(examples: DataFrame) -> DataFrame:
     logs = {f"log_{name}": F.zeroifnull(F.log(name)) for name in MEASURES}
     categories = FeatureHasher(
-        inputCols=["industry_group", "ev_bracket"], outputCol="categories", numFeatures=_CATEGORY_SLOTS
+        inputCols=["industry_group", "ev_bracket"],
+        outputCol="categories",
+        numFeatures=_CATEGORY_SLOTS,
     )
     features = VectorAssembler(inputCols=[*logs, "categories"], outputCol="features")
     return features.transform(categories.transform(examples.withColumns(logs)))

@@ -23,8 +23,9 @@ def predict_groups(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
     Only ``train`` rows are learned from; without any, the prediction is null.
     """
     names = materialize(_names(cells, dim_industry))
-    words = names.withColumn("words", F.regexp_extract_all(F.lower("sub_vertical"), F.lit(_WORD), 0))
-    examples = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS).transform(words)
+    words = F.regexp_extract_all(F.lower("sub_vertical"), F.lit(_WORD), 0)
+    counting = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS)
+    examples = counting.transform(names.withColumn("words", words))
     train = examples.where(F.col("split") == TRAIN)
     if train.isEmpty():
         return names.withColumn("predicted_group", F.lit(None).cast("string"))
@@ -41,7 +42,10 @@ def prediction_accuracy(predictions: DataFrame) -> DataFrame:
     train = predictions.where(F.col("split") == TRAIN)
     commonest = train.agg(F.mode(stored, deterministic=True)).scalar()
     return compare_on_test(
-        predictions, "accuracy", model=F.col("predicted_group") == stored, baseline=commonest == stored
+        predictions,
+        "accuracy",
+        model=F.col("predicted_group") == stored,
+        baseline=commonest == stored,
     )
 
 

@@ -27,8 +27,8 @@ def cluster_industries(cells: DataFrame, clusters: int = 8, seed: int = 0) -> Da
     points = materialize(_points(cells))
     cluster_id = F.lit(0)
     if not points.isEmpty():
-        k_means = KMeans(k=clusters, seed=seed, tol=_SETTLED, maxIter=_MAX_PASSES)
-        model = k_means.fit(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points))
+        vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+        model = KMeans(k=clusters, seed=seed, tol=_SETTLED, maxIter=_MAX_PASSES).fit(vectors)
         start = [tuple(centre.tolist()) for centre in model.clusterCenters()]
         cluster_id = _nearest(_settle(points, start, clusters))["cluster_id"]
     return points.select(
@@ -57,7 +57,8 @@ def _nearest(centres: Sequence[Point]) -> Column:
     """A struct of the ``distance`` to the nearest centre and that centre's ``cluster_id``."""
     candidates = (
         F.struct(
-            F.hypot(F.col("x") - x, F.col("y") - y).alias("distance"), F.lit(index).alias("cluster_id")
+            F.hypot(F.col("x") - x, F.col("y") - y).alias("distance"),
+            F.lit(index).alias("cluster_id"),
         )
         for index, (x, y) in enumerate(centres)
     )
@@ -80,11 +81,12 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
             .collect()
         )
         found.sort()
+        in_use = [centres[cluster.cluster_id] for cluster in found]
         means = [tuple(cluster.mean) for cluster in found]
         worst = max(cluster.farthest for cluster in found)
         if len(found) < clusters and worst.distance > 10**-_POINT_DECIMALS:
             means.append((worst.x, worst.y))
-        elif all(math.dist(cluster.mean, centres[cluster.cluster_id]) <= _SETTLED for cluster in found):
-            return [centres[cluster.cluster_id] for cluster in found]
+        elif max(map(math.dist, in_use, means)) <= _SETTLED:
+            return in_use
         centres = means
     raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")

@@ -35,7 +35,7 @@ def year_index(cells: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
 
 
 def _year_equations(yearly: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Per metric and year: how strongly it ``links`` to each of the years, and its ``deviation``."""
+    """Per metric and year: how strongly it ``links`` to each year, and its ``deviation``."""
     weight, value = F.col("deal_count"), F.log("median_multiple")
     industry = Window.partitionBy("metric_type", "sub_vertical")
 

@@ -78,7 +78,9 @@ class VersionedDimension(Dimension):
         """
         is_stored, load_date = F.col(self.key).isNotNull(), F.col("load_date")
         values = F.struct(*self.tracked)
-        timeline = Window.partitionBy(self.natural_key).orderBy(F.desc_nulls_last(self.key), load_date)
+        timeline = Window.partitionBy(self.natural_key).orderBy(
+            F.desc_nulls_last(self.key), load_date
+        )
 
         already_applied = load_date < F.max(F.when(is_stored, load_date)).over(timeline)
         unchanged = F.lag(values).over(timeline).eqNullSafe(values)

@@ -29,10 +29,10 @@ def join_back(
 ) -> DataFrame:
     """Left-join a one-row-per-key ``summary`` onto the rows that it was aggregated from.
 
-    The summary, whose column ``size`` counts each key's rows, is computed at once and measured. With
-    at most ``max_broadcast`` keys it is broadcast. Otherwise only the hot keys are: those with more
-    than one part in ``max_broadcast`` of the rows, of which there cannot be that many. Their rows
-    are then salted, so that they stay spread out in the shuffle join that serves the other keys.
+    The summary, whose column ``size`` counts each key's rows, is computed at once and measured.
+    With at most ``max_broadcast`` keys it is broadcast. Otherwise only the hot keys are: those with
+    more than one part in ``max_broadcast`` of the rows, of which there cannot be that many. Their
+    rows are then salted, so that they stay spread out in the shuffle join for the other keys.
     """
     summary = materialize(summary)
     key_count, row_count = summary.agg(F.count("*"), F.sum(size)).first()

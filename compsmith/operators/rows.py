@@ -1,4 +1,4 @@
-"""Making, stacking, numbering and repeating rows."""
+"""Making, stacking, numbering, spreading and repeating rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -35,6 +35,12 @@ def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     return rows.select((F.monotonically_increasing_id() + 1).alias(name), "*")
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan over the cores before costly work, if it has too few splits for them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
     """Undo a count: give each row ``times`` (at least 1) copies, numbered from 0 in ``index``.
 

@@ -66,7 +66,8 @@ class Upsert:
         ``batches`` has the batch column and names the batches to report even if they are empty.
         """
         action = F.col("action")
-        actions = trace.select(F.when(action != "stored", F.col(self.batch)).alias(self.batch), action)
+        merged_in = F.when(action != "stored", F.col(self.batch))
+        actions = trace.select(merged_in.alias(self.batch), action)
         per_batch = (
             stack([actions, batches.select(self.batch)])
             .groupBy(self.batch)

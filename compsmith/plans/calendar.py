@@ -1,4 +1,4 @@
-"""The ingestion dates that a table covers. Their number is bounded by the calendar, not the data."""
+"""The ingestion dates that a table covers, whose number is bounded by the calendar."""
 
 from datetime import date
 
@@ -13,6 +13,16 @@ def on_date(rows: DataFrame, day: date | None) -> DataFrame:
     return rows if day is None else rows.where(F.col("ingestion_date") == day)
 
 
+def between_dates(rows: DataFrame, start: date, end: date) -> DataFrame:
+    """The rows from ingestion date ``start`` to ``end``, which may be ``date.min`` and ``max``."""
+    return rows.where(F.col("ingestion_date").between(start.isoformat(), end.isoformat()))
+
+
+def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose ingestion date occurs in ``other``. As a filter, this prunes partitions."""
+    return rows.where(F.array_contains(calendar_of(other), F.col("ingestion_date")))
+
+
 def dates_covered(rows: DataFrame, day: date | None = None) -> DataFrame:
     """The dates to report on: ``day`` even if it has no rows, or else every date in ``rows``."""
     if day is None:

@@ -12,6 +12,8 @@ from compsmith.operators.ordering import with_rank
 from compsmith.plans.star import Dimensions, once_per_cell
 from compsmith.plans.views import labelled_facts
 
+_GROUP = ("metric_name", "industry_group")
+
 
 def benchmarks(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """What every page starts from: the facts with a median, each cell once, with their labels."""
@@ -35,25 +37,24 @@ def overview(benchmarks: DataFrame) -> DataFrame:
     """Headline figures per industry group, and with a null group for the whole market."""
     return (
         _by_bracket(benchmarks)
-        .groupingSets([["metric_name", "industry_group"], ["metric_name"]], "metric_name", "industry_group")
+        .groupingSets([list(_GROUP), ["metric_name"]], *_GROUP)
         .agg(*_figures(), F.count_distinct("sub_vertical").alias("industries"))
     )
 
 
 def industry_benchmarking(benchmarks: DataFrame) -> DataFrame:
     """Each industry's figures across brackets, and its rank by mean multiple within its group."""
-    group = ["metric_name", "industry_group"]
-    industries = _by_bracket(benchmarks).groupBy(*group, "sub_vertical").agg(*_figures())
-    return with_rank(industries, comparable(F.col("avg_multiple")), group, descending=True)
+    industries = _by_bracket(benchmarks).groupBy(*_GROUP, "sub_vertical").agg(*_figures())
+    return with_rank(industries, comparable(F.col("avg_multiple")), _GROUP, descending=True)
 
 
 def valuation_trends(benchmarks: DataFrame) -> DataFrame:
     """Each group's figures per year, with the change of its mean multiple from the year before."""
-    year_before = Window.partitionBy("metric_name", "industry_group").orderBy("year").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*_GROUP).orderBy("year").rangeBetween(-1, -1)
     mean = F.col("avg_multiple")
     return (
         benchmarks.where(F.col("year").isNotNull())
-        .groupBy("metric_name", "industry_group", "year")
+        .groupBy(*_GROUP, "year")
         .agg(*_figures())
         .withColumn("yoy_change_pct", percent_change(mean, F.max(mean).over(year_before)))
     )
@@ -61,10 +62,10 @@ def valuation_trends(benchmarks: DataFrame) -> DataFrame:
 
 def deal_market(benchmarks: DataFrame) -> DataFrame:
     """Each group's figures per size bracket, with the bracket's share of the group's deals."""
-    group_deals = F.sum("deals").over(Window.partitionBy("metric_name", "industry_group"))
+    group_deals = F.sum("deals").over(Window.partitionBy(*_GROUP))
     return (
         _by_bracket(benchmarks)
-        .groupBy("metric_name", "industry_group", "ev_bracket", "bracket_order")
+        .groupBy(*_GROUP, "ev_bracket", "bracket_order")
         .agg(*_figures())
         .withColumn("deal_share_pct", F.try_divide("deals", group_deals) * 100)
     )

@@ -1,6 +1,7 @@
 """What readable documents hold besides cells: metadata, names, deal volumes and field names.
 
-Each function takes one document per source and ingestion date.
+Only a source's last delivery for a date counts. Each document is summarised where it lies and the
+superseded ones are dropped afterwards, which is cheaper than shuffling the payloads to choose.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,20 +9,21 @@ from pyspark.sql import functions as F
 
 from compsmith.domain import EBITDA, REVENUE, YEARLY_LAYOUT
 from compsmith.functions.industries import is_catch_all
-from compsmith.functions.numbers import parse_integer, parse_number, weighted_mean
+from compsmith.functions.numbers import parse_integer, parse_number
 from compsmith.plans.documents import KEYS, YEARLY_DOCUMENT, read_documents
+from compsmith.plans.landing import from_last_copies
 
 # The top-level text fields of the two layouts.
-_TEXT_FIELDS = ("generated_at", "schema_version", "license", "methodology", "source_window", "source")
+_TEXTS = ("generated_at", "schema_version", "license", "methodology", "source_window", "source")
 _METADATA = (
     f"struct<data: {KEYS}, min_cell_n: string, min_n_per_cell: string, year_range: array<string>, "
-    f"{', '.join(f'{name}: string' for name in _TEXT_FIELDS)}>"
+    f"{', '.join(f'{name}: string' for name in _TEXTS)}>"
 )
 _NAMES_AND_ENTRIES = f"struct<data: map<string, {KEYS}>>"
 _ALL_KEYS = f"map<string, map<string, map<string, map<string, {KEYS}>>>>"
 
 
-def publishing_metadata(documents: DataFrame) -> DataFrame:
+def publishing_metadata(deliveries: DataFrame) -> DataFrame:
     """Per document: who published it, how, for which years and with what minimum sample size."""
     document = F.col("document")
 
@@ -31,40 +33,40 @@ def publishing_metadata(documents: DataFrame) -> DataFrame:
     minimum = F.coalesce(
         parse_integer(document["min_cell_n"]), parse_integer(document["min_n_per_cell"])
     )
-    return read_documents(documents, _METADATA).select(
+    metadata = read_documents(deliveries, _METADATA).select(
+        "file_id",
         "ingestion_date",
         "source_name",
         "source_file",
-        *(f"document.{name}" for name in _TEXT_FIELDS),
+        *(f"document.{name}" for name in _TEXTS),
         minimum.alias("min_cell_n"),
         year_at(1).alias("year_from"),
         year_at(-1).alias("year_to"),
     )
+    return from_last_copies(metadata, deliveries).drop("file_id")
 
 
-def name_census(documents: DataFrame) -> DataFrame:
+def name_census(deliveries: DataFrame) -> DataFrame:
     """Per date, layout and industry, catch-alls included: its documents and brackets or years."""
     return (
-        read_documents(documents, _NAMES_AND_ENTRIES)
+        read_documents(deliveries, _NAMES_AND_ENTRIES)
         .select("*", F.explode("document.data").alias("sub_vertical", "segments"))
+        .withColumn("entries", F.zeroifnull(F.array_size(F.map_keys("segments"))))
+        .transform(from_last_copies, deliveries)
         .groupBy("ingestion_date", "source_file", "sub_vertical")
-        .agg(
-            F.count("*").alias("documents"),
-            F.sum(F.array_size(F.map_keys("segments"))).alias("entries"),
-            is_catch_all(F.col("sub_vertical")).alias("is_catch_all"),
-        )
-        .fillna({"entries": 0})
+        .agg(F.count("*").alias("documents"), F.sum("entries").alias("entries"))
+        .withColumn("is_catch_all", is_catch_all(F.col("sub_vertical")))
     )
 
 
-def deal_activity(documents: DataFrame) -> DataFrame:
+def deal_activity(deliveries: DataFrame) -> DataFrame:
     """Per date and year: deal volume and typical deal size, from the yearly documents."""
-    entry, deals = F.col("entry"), F.col("deals")
+    entry, deals, deal_value = F.col("entry"), F.col("deals"), F.col("deal_value")
     entries = (
-        read_documents(documents.where(F.col("source_file") == YEARLY_LAYOUT), YEARLY_DOCUMENT)
-        .select("ingestion_date", F.explode("document.data").alias("sub_vertical", "years"))
+        read_documents(deliveries.where(F.col("source_file") == YEARLY_LAYOUT), YEARLY_DOCUMENT)
+        .select("*", F.explode("document.data").alias("sub_vertical", "years"))
         .where(~is_catch_all(F.col("sub_vertical")))
-        .select("ingestion_date", F.explode("years").alias("year", "entry"))
+        .select("*", F.explode("years").alias("year", "entry"))
         .withColumns(
             {
                 "year": parse_integer(F.col("year")),
@@ -74,16 +76,27 @@ def deal_activity(documents: DataFrame) -> DataFrame:
         )
         .where(entry.isNotNull() & F.col("year").isNotNull())
     )
-    without_multiples = entry[EBITDA].isNull() & entry[REVENUE].isNull()
-    return entries.groupBy("ingestion_date", "year").agg(
+    valued_deals = F.when((deals > 0) & deal_value.isNotNull(), deals)
+    per_document = entries.groupBy("file_id", "ingestion_date", "year").agg(
         F.count("*").alias("entries"),
-        F.count_if(without_multiples).alias("entries_without_multiples"),
-        F.zeroifnull(F.sum(deals)).try_cast("bigint").alias("total_deals"),
-        weighted_mean(F.col("deal_value"), F.when(deals > 0, deals)).alias("avg_deal_value_m"),
+        F.count_if(entry[EBITDA].isNull() & entry[REVENUE].isNull()).alias("without_multiples"),
+        F.zeroifnull(F.sum(deals)).alias("total_deals"),
+        F.sum(valued_deals).alias("valued_deals"),
+        F.sum(valued_deals * deal_value).alias("total_value"),
+    )
+    return (
+        from_last_copies(per_document, deliveries)
+        .groupBy("ingestion_date", "year")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum("without_multiples").alias("entries_without_multiples"),
+            F.sum("total_deals").try_cast("bigint").alias("total_deals"),
+            F.try_divide(F.sum("total_value"), F.sum("valued_deals")).alias("avg_deal_value_m"),
+        )
     )
 
 
-def field_usage(documents: DataFrame) -> DataFrame:
+def field_usage(deliveries: DataFrame) -> DataFrame:
     """Per layout, level (top, entry or cell) and field name: how widely and when it was used."""
 
     def members(objects: Column) -> Column:
@@ -97,12 +110,13 @@ def field_usage(documents: DataFrame) -> DataFrame:
     names_by_level = F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
     field = ("source_file", "field_level", "field_name")
     return (
-        read_documents(documents, _ALL_KEYS)
+        read_documents(deliveries, _ALL_KEYS)
         .withColumn("entries", members(members(F.array(document["data"]))))
         .select("*", F.explode(names_by_level).alias("field_level", "names"))
         .withColumn("field_name", F.explode("names"))
-        .groupBy(*field, "source_name", "ingestion_date")
+        .groupBy(*field, "file_id", "source_name", "ingestion_date")
         .count()
+        .transform(from_last_copies, deliveries)
         .groupBy(*field)
         .agg(
             F.sum("count").alias("occurrences"),

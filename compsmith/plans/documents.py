@@ -16,7 +16,9 @@ from compsmith.functions.json_text import parse_json
 from compsmith.functions.numbers import parse_integer, parse_number
 
 _CELL = "struct<n: string, p25: string, p50: string, p75: string>"
-_YEAR = f"struct<ev_ebitda: {_CELL}, ev_revenue: {_CELL}, n_deals: string, median_deal_value_m: string>"
+_YEAR = (
+    f"struct<ev_ebitda: {_CELL}, ev_revenue: {_CELL}, n_deals: string, median_deal_value_m: string>"
+)
 BRACKET_DOCUMENT = f"struct<data: map<string, map<string, map<string, {_CELL}>>>>"
 YEARLY_DOCUMENT = f"struct<data: map<string, map<string, {_YEAR}>>>"
 

@@ -108,11 +108,12 @@ def unconfirmed(canonical: DataFrame, tallies: DataFrame, newest: Column) -> Dat
     stored_on = F.when(F.col("is_valid").isNull(), day)
     staged_on = F.when(F.col("is_valid").isNotNull(), day)
     valid_on = F.when(F.col("is_valid"), day)
+    served = F.coalesce(F.max_by(median, valid_on), F.max_by(median, stored_on))
     keys = (
         stack([canonical, tallies])
         .groupBy(*BUSINESS_KEY)
         .agg(
-            F.coalesce(F.max_by(median, valid_on), F.max_by(median, stored_on)).alias("median_multiple"),
+            served.alias("median_multiple"),
             F.coalesce(F.max(valid_on), F.max(stored_on)).alias("last_confirmed"),
             F.max(valid_on).alias("last_valid"),
             F.max(staged_on).alias("last_staged"),

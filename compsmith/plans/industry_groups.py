@@ -69,7 +69,9 @@ def reclassifications(dim_industry: DataFrame) -> DataFrame:
     )
 
 
-def restated_benchmarks(cells: DataFrame, dim_industry: DataFrame, days: Sequence[date]) -> DataFrame:
+def restated_benchmarks(
+    cells: DataFrame, dim_industry: DataFrame, days: Sequence[date]
+) -> DataFrame:
     """Today's EV/EBITDA cells per group, under the grouping in force on each of the ``days``."""
     day, each_day = F.col("as_of_date"), F.explode(F.lit(sorted(set(days))))
     closed_by_then = (F.col("effective_to") <= day).eqNullSafe(True)
@@ -99,14 +101,16 @@ def peer_outliers(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
     grouped = with_current_group(cells.select(*BUSINESS_KEY, "median_multiple"), dim_industry)
     grouped = materialize(grouped)
     median, q1, q3 = F.col("median_multiple"), F.col("peer_q1"), F.col("peer_q3")
+    quartiles = exact_quantiles(grouped, median, _PEERS, {"peer_q1": 0.25, "peer_q3": 0.75})
     reach = _FENCE * (q3 - q1)
-    fences = exact_quantiles(grouped, median, _PEERS, {"peer_q1": 0.25, "peer_q3": 0.75}).withColumns(
+    fences = quartiles.withColumnRenamed("group_size", "peers").withColumns(
         {"low": comparable(q1 - reach), "high": comparable(q3 + reach)}
     )
-    side = F.when(comparable(median) < F.col("low"), "low").when(comparable(median) > F.col("high"), "high")
+    value = comparable(median)
+    side = F.when(value < F.col("low"), "low").when(value > F.col("high"), "high")
     return (
         null_safe_join(grouped, materialize(fences), _PEERS)
-        .select(*BUSINESS_KEY, "industry_group", median, F.col("group_size").alias("peers"), q1, q3, side.alias("side"))
+        .select(*BUSINESS_KEY, "industry_group", median, "peers", q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )
 
@@ -131,7 +135,8 @@ def market_overview(cells: DataFrame, dim_industry: DataFrame) -> DataFrame:
     own_cells = Window.partitionBy("sub_vertical", "metric_type", "grain").orderBy("segment")
     marked = segmented.withColumn("is_delegate", F.row_number().over(own_cells) == 1)
 
-    by_group, by_segment = detail.isin("group_segment", "group"), detail.isin("group_segment", "segment")
+    by_group = detail.isin("group_segment", "group")
+    by_segment = detail.isin("group_segment", "segment")
     levels = (
         materialize(marked.drop("sub_vertical"))
         .withColumn("detail", F.explode(F.lit(["group_segment", "group", "segment", "total"])))

@@ -22,7 +22,7 @@ _CHECK_COLUMNS = {"table_name": "string", "column_name": "string", "check_type":
 
 
 def column_violations(staged: DataFrame, registry: DataFrame, events: DataFrame) -> DataFrame:
-    """Per not-null, length and allowed-value constraint: the rows checked and those that break it."""
+    """Per not-null, length and allowed-value constraint: the rows checked and the violations."""
     staged_checks = [
         not_null("sub_vertical"),
         not_null("metric_type"),
@@ -49,7 +49,8 @@ def column_violations(staged: DataFrame, registry: DataFrame, events: DataFrame)
         tables.RUN_EVENTS: count_violations(events, event_checks),
     }
     return stack(
-        counts.select(F.lit(table.name).alias("table_name"), "*") for table, counts in counted.items()
+        counts.select(F.lit(table.name).alias("table_name"), "*")
+        for table, counts in counted.items()
     )
 
 
@@ -92,14 +93,16 @@ def key_violations(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def load_losses(cells: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The values that the dimensions lack, and the cells a fact load would drop or leave keyless."""
+    """The values that dimensions lack, and the cells a fact load would drop or leave keyless."""
 
     def missing(name: str, column: str, known: DataFrame, effect: str) -> DataFrame:
         return (
             cells.where(F.col(column).isNotNull())
             .join(known.toDF(column), column, "left_anti")
             .groupBy(column)
-            .agg(F.count("*").alias("cells"), F.count_distinct("sub_vertical").alias("sub_verticals"))
+            .agg(
+                F.count("*").alias("cells"), F.count_distinct("sub_vertical").alias("sub_verticals")
+            )
             .select(
                 F.lit(name).alias("dimension_name"),
                 F.col(column).cast("string").alias("missing_value"),

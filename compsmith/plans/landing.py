@@ -1,8 +1,8 @@
 """Choosing among delivered copies, and checking them against the sources that were expected.
 
 A source has one *slot* per ingestion date, for which it may deliver any number of copies. The copy
-that counts is chosen from the small columns alone, and its payload is then fetched by the unique
-file id, so a source that floods its slot never piles its documents up in one task.
+that counts is chosen from the small columns alone and then matched by its unique file id, so a
+source that floods its slot never piles its documents up in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from compsmith.domain import BRACKET_LAYOUT, FAILED, FULL, INCREMENTAL, PASSED,
 from compsmith.functions.json_text import parse_json
 from compsmith.functions.times import arrived_late
 from compsmith.plans.calendar import calendar_of
-from compsmith.plans.documents import OUTLINE, read_documents
+from compsmith.plans.documents import OUTLINE
 
 SLOT = ["ingestion_date", "source_name"]
 
@@ -23,7 +23,9 @@ def choose_copies(deliveries: DataFrame, sources: DataFrame | None = None) -> Da
     Only the given ``sources`` land. Without them, every source does and counts as FULL.
     """
     slots = deliveries.groupBy(SLOT).agg(
-        F.min(_arrival()).alias("first"), F.max(_arrival()).alias("last"), F.count("*").alias("copies")
+        F.min(_arrival()).alias("first"),
+        F.max(_arrival()).alias("last"),
+        F.count("*").alias("copies"),
     )
     if sources is None:
         slots = slots.withColumn("load_type", F.lit(FULL))
@@ -49,9 +51,9 @@ def fetch_copies(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
     return deliveries.join(chosen.drop(*SLOT).hint("shuffle_hash"), "file_id")
 
 
-def last_copies(deliveries: DataFrame) -> DataFrame:
-    """The last delivery of each slot."""
-    return fetch_copies(deliveries, choose_copies(deliveries)).select(*deliveries.columns)
+def from_last_copies(findings: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``findings`` whose ``file_id`` is the last delivery of its slot."""
+    return findings.join(choose_copies(deliveries).select("file_id"), "file_id")
 
 
 def manifest(landed: DataFrame) -> DataFrame:
@@ -73,13 +75,16 @@ def inventory(deliveries: DataFrame, sources: DataFrame) -> DataFrame:
         "source_name",
         F.lit(True).alias("expected"),
     )
-    delivered = deliveries.groupBy(SLOT).agg(
-        F.count("*").alias("copies"), F.max_by(_size_in_bytes(), _arrival()).alias("size_bytes")
+    delivered = (
+        deliveries.withColumn("size", _size_in_bytes())
+        .groupBy(SLOT)
+        .agg(F.count("*").alias("copies"), F.max_by("size", _arrival()).alias("size_bytes"))
     )
     return (
         expected.join(delivered, SLOT, "full")
         .fillna({"expected": False, "copies": 0, "size_bytes": 0})
-        .select(*SLOT, "expected", "copies", (F.col("size_bytes") > 0).alias("file_exists"), "size_bytes")
+        .withColumn("file_exists", F.col("size_bytes") > 0)
+        .select(*SLOT, "expected", "copies", "file_exists", "size_bytes")
     )
 
 
@@ -127,14 +132,19 @@ def landing_summary(landed: DataFrame, sources: DataFrame, dates: DataFrame) ->
 
 
 def freshness(deliveries: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source: its dates with a readable last copy, how far it lags, its gaps and late copies."""
-    good = (
-        read_documents(last_copies(deliveries))
-        .groupBy("source_name")
-        .agg(F.sort_array(F.collect_list("ingestion_date")).alias("good"))
+    """Per source: its dates with a readable last copy, its lag, its gaps and its late copies."""
+    slots = (
+        deliveries.withColumn("readable", parse_json(F.col("payload"), OUTLINE)["data"].isNotNull())
+        .groupBy(SLOT)
+        .agg(
+            F.max_by("readable", _arrival()).alias("is_good"),
+            F.count_if(arrived_late("landed_at", "ingestion_date")).alias("late_copies"),
+        )
     )
-    late = deliveries.groupBy("source_name").agg(
-        F.count_if(arrived_late("landed_at", "ingestion_date")).alias("late_copies")
+    good_date = F.when(F.col("is_good"), F.col("ingestion_date"))
+    delivered = slots.groupBy("source_name").agg(
+        F.sort_array(F.collect_list(good_date)).alias("good"),
+        F.sum("late_copies").alias("late_copies"),
     )
 
     calendar, good_dates = F.col("calendar"), F.coalesce("good", F.array())
@@ -146,8 +156,7 @@ def freshness(deliveries: DataFrame, sources: DataFrame) -> DataFrame:
     )
     return (
         sources.select("source_name")
-        .join(good, "source_name", "left")
-        .join(late, "source_name", "left")
+        .join(delivered, "source_name", "left")
         .withColumn("calendar", calendar_of(deliveries))
         .select(
             "source_name",

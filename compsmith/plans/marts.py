@@ -68,7 +68,7 @@ def industry_valuation(cells: DataFrame) -> DataFrame:
 
 
 def bracket_analysis(cells: DataFrame) -> DataFrame:
-    """Size mart: each bracket's EV/EBITDA premium over the plain mean of its industry's brackets."""
+    """Size mart: each bracket's EV/EBITDA premium over the mean of its industry's brackets."""
     median = F.col("median_ev_ebitda")
     premium = percent_change(median, F.avg(median).over(Window.partitionBy("sub_vertical")))
     return industry_valuation(cells.repartition("sub_vertical")).select(
@@ -100,7 +100,8 @@ def valuation_trend(cells: DataFrame, same_metric: bool = False) -> DataFrame:
     return (
         side_by_side(cells.repartition("sub_vertical"))
         .where(F.col("year").isNotNull())
-        .select("year", "sub_vertical", ebitda, revenue, "deal_count", F.round(yoy_change, 2).alias("yoy_change"))
+        .select("year", "sub_vertical", ebitda, revenue, "deal_count")
+        .withColumn("yoy_change", F.round(yoy_change, 2))
     )
 
 

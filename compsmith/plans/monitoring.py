@@ -102,10 +102,11 @@ def report_history(reports: DataFrame, trailing: timedelta = timedelta(weeks=1))
     """
     distinct = reports.distinct().withColumn("instant", F.unix_micros("execution_timestamp"))
     instant, sign = F.col("instant"), F.col("sign")
+    expiry = instant + (trailing // _MICROSECOND + 1)
     weights = ["reports", "total", "valid"]
     steps = (
         distinct.withColumn("sign", F.explode(F.lit([1, -1])))
-        .withColumn("instant", F.when(sign > 0, instant).otherwise(instant + (trailing // _MICROSECOND + 1)))
+        .withColumn("instant", F.when(sign > 0, instant).otherwise(expiry))
         .groupBy("dataset_name", instant)
         .agg(
             F.count_if(sign > 0).alias("reports"),

@@ -45,7 +45,7 @@ def average_by_bracket(bracket_means: DataFrame, metric: str = EBITDA) -> DataFr
 
 
 def size_patterns(bracket_means: DataFrame, metric: str = EBITDA) -> DataFrame:
-    """Per industry with two or more brackets: whether its multiple rises with every step in size."""
+    """Per industry with two or more brackets: whether its multiple rises with each of them."""
     mean, size = F.col("avg_median"), F.struct("bracket_order", "ev_bracket_key")
     by_size = Window.partitionBy(*INDUSTRY).orderBy(size)
     steps = F.count("*") - 1
@@ -81,7 +81,10 @@ def confidence_by_sample_size(cells: DataFrame) -> DataFrame:
     banded = cells.withColumns({"deal_band": band, **measures})
 
     group = ["metric_type", "deal_band"]
-    sizes = banded.groupBy(group).agg(F.count("*").alias("cells"), F.avg(deals).alias("avg_deal_count"))
+    sizes = banded.groupBy(group).agg(
+        F.count("*").alias("cells"), F.avg(deals).alias("avg_deal_count")
+    )
     values = banded.unpivot(group, list(measures), "measure", "value")
     medians = exact_quantiles(values, F.col("value"), [*group, "measure"], {"median": 0.5})
-    return sizes.join(medians.groupBy(group).pivot("measure", list(measures)).max("median"), group, "left")
+    side_by_side = medians.groupBy(group).pivot("measure", list(measures)).max("median")
+    return sizes.join(side_by_side, group, "left")

@@ -16,7 +16,7 @@ from compsmith.scratch import materialize
 _QUANTILES = {"q01": 0.01, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
-# A distinct count keeps the 2 ** 14 smallest hashes: exact up to there, then within about 0.8 percent.
+# A distinct count keeps the 2 ** 14 smallest hashes: exact up to there, then off by about 1 in 130.
 _DISTINCT_SKETCH_BITS = 14
 # A frequent name's count is off by at most about 0.1 percent of its batch.
 _NAMES_TRACKED = 2_000
@@ -67,7 +67,8 @@ def flooding_names(staged: DataFrame, share: float = 0.015) -> DataFrame:
     """The names that are estimated to hold at least ``share`` of their batch's rows."""
     # No more than 1 / share names can reach that share, so the top list misses none of them.
     candidates = int(1 / share) + 1
-    frequent = F.expr(f"approx_top_k(sub_vertical, {candidates}, {max(candidates, _NAMES_TRACKED)})")
+    tracked = max(candidates, _NAMES_TRACKED)
+    frequent = F.call_function("approx_top_k", "sub_vertical", F.lit(candidates), F.lit(tracked))
     return (
         staged.groupBy("ingestion_date")
         .agg(F.count("*").alias("batch_rows"), frequent.alias("frequent"))
@@ -98,10 +99,9 @@ def field_percentiles(cells: DataFrame) -> DataFrame:
     for step in (*(2**bit for bit in reversed(range(_CUT_BITS))), 1):
         reached = F.element_at("cuts", passed + step) <= F.col("median_multiple")
         placed = placed.withColumn("cuts_passed", F.when(reached, passed + step).otherwise(passed))
-    greater = size - F.ceil(passed * size / parts)
-    return placed.select(
-        *BUSINESS_KEY, "median_multiple", size, percentile_from_top(greater, size).alias("percentile")
-    )
+    not_greater = F.greatest(F.ceil(passed * size / parts), F.lit(1))
+    percentile = percentile_from_top(size - not_greater, size)
+    return placed.select(*BUSINESS_KEY, "median_multiple", size, percentile.alias("percentile"))
 
 
 def _null_aware_hash(columns: Sequence[str]) -> Column:

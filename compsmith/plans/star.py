@@ -138,7 +138,7 @@ def split_by_fit(unpivoted: DataFrame) -> tuple[DataFrame, DataFrame]:
 def build_fact(staged: DataFrame, dimensions: Dimensions, load_date: date | None) -> DataFrame:
     """Resolve staged rows to surrogate keys; all years go to an industry's current version.
 
-    A row with an unknown industry or metric is dropped. An unknown bracket or year gives a null key.
+    A row with an unknown industry or metric is dropped; an unknown bracket or year gets no key.
     """
     resolved = (
         staged.join(dimensions.metric, "metric_code")

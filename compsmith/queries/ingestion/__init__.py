@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compsmith.jobs.bronze import land, validate_landing
 from compsmith.jobs.runs import Run
 from compsmith.jobs.staging import stage_cells
+from compsmith.operators.rows import use_all_cores
 from compsmith.plans import document_profiles, landing, registry
 from compsmith.plans.calendar import newest_date
 from compsmith.plans.documents import with_parse_status
@@ -64,38 +65,38 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active source's latest good load, its lag, its longest gap and its late copies."""
-    return landing.freshness(_deliveries(spark, data_dir), active_sources(spark, data_dir))
+    return landing.freshness(_to_parse(spark, data_dir), active_sources(spark, data_dir))
 
 
 def snapshot_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered copy: whether it parses, and its number of fields and industries."""
-    checked = with_parse_status(_deliveries(spark, data_dir))
+    checked = with_parse_status(_to_parse(spark, data_dir))
     return checked.drop("source_file", "landed_at", "payload")
 
 
 def snapshot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's provenance and the minimum sample size that its publisher applies."""
-    return document_profiles.publishing_metadata(_last_copies(spark, data_dir))
+    return document_profiles.publishing_metadata(_to_parse(spark, data_dir))
 
 
 def sub_vertical_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industries in each day's documents before any exclusion, and how many carry each."""
-    return document_profiles.name_census(_last_copies(spark, data_dir))
+    return document_profiles.name_census(_to_parse(spark, data_dir))
 
 
 def yearly_deal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal volume and typical deal size per year, as each day's yearly documents report them."""
-    return document_profiles.deal_activity(_last_copies(spark, data_dir))
+    return document_profiles.deal_activity(_to_parse(spark, data_dir))
 
 
 def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the documents really hold, and when each was first and last seen."""
-    return document_profiles.field_usage(_last_copies(spark, data_dir))
+    return document_profiles.field_usage(_to_parse(spark, data_dir))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, data_dir).read(DELIVERIES)
 
 
-def _last_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.last_copies(_deliveries(spark, data_dir))
+def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(_deliveries(spark, data_dir))

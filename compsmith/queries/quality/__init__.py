@@ -56,7 +56,9 @@ def bracket_domain_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each not-null, length and allowed-value constraint."""
     lake = Lake(spark, data_dir)
-    return column_violations(lake.read(STAGED_CELLS), lake.read(SOURCE_REGISTRY), lake.read(RUN_EVENTS))
+    return column_violations(
+        lake.read(STAGED_CELLS), lake.read(SOURCE_REGISTRY), lake.read(RUN_EVENTS)
+    )
 
 
 def stream_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,9 @@ def fact_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
-def fact_rebuild(spark: SparkSession, data_dir: str, load_date: date = date(2026, 3, 1)) -> DataFrame:
+def fact_rebuild(
+    spark: SparkSession, data_dir: str, load_date: date = date(2026, 3, 1)
+) -> DataFrame:
     """Replace the fact table, resolving its keys against the dimensions as they are stored."""
     lake = Lake.scratch(spark, data_dir)
     staged, _ = star.split_by_fit(star.unpivot_marts(_marts(lake)))

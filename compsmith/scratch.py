@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from compsmith.folders import hadoop_path
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``.
@@ -26,9 +30,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in scratch space and read them back.
 
     This cuts the lineage, and tells Spark the rows' true size, which it checks before it chooses
-    to broadcast them.
+    to broadcast them. The files stay, since the result may be read at any later time.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the folder that this makes is removed at the end of the block."""
+    own_folder = scratch_folder(rows.sparkSession)
+    stored = _store(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        file_system, path = hadoop_path(rows.sparkSession, own_folder)
+        file_system.delete(path, True)
+
+
+def _store(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

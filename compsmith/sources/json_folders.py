@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from compsmith.domain import BRACKET_LAYOUT, YEARLY_LAYOUT
+from compsmith.folders import glob
 from compsmith.operators.rows import literal_rows
-from compsmith.sources.folders import glob
 from compsmith.sources.tables import DELIVERIES
 
 

@@ -1,7 +1,7 @@
 """A folder of Parquet tables.
 
 A table lives in ``<root>/<name>/`` once a job has written it. A plain export named
-``<root>/<name>.parquet``, file or folder, is read as well, which is how existing data is brought in.
+``<root>/<name>.parquet``, file or folder, is read as well; that is how data is brought in.
 
 A snapshot table is replaced by writing the next ``v<number>`` subfolder. Readers take the highest
 one that has Spark's ``_SUCCESS`` marker, so a write that stops halfway is never seen, and a job can
@@ -16,9 +16,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from compsmith.folders import glob
 from compsmith.operators.rows import literal_rows
 from compsmith.scratch import scratch_folder
-from compsmith.sources.folders import glob
 from compsmith.sources.table import Storage, Table
 
 _VERSION_DIGITS = 8
@@ -73,7 +73,8 @@ class Lake:
         begun = glob(self.spark, f"{self.folder(table)}/{_VERSION_PATTERN}")
         number = int(begun[-1][-_VERSION_DIGITS:]) + 1 if begun else 1
         version = f"{self.folder(table)}/v{number:0{_VERSION_DIGITS}d}"
-        writer = table.conform(rows).write
+        rows = table.conform(rows)
+        writer = (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version)
         return self._scan(table, version)
 
@@ -104,7 +105,8 @@ class Lake:
     def listed(self, pattern: str = "*") -> set[str]:
         """The registered names that match a pattern such as ``gold_*``."""
         scope = f"IN `{self.database}`" if self.database else ""
-        return {row.tableName for row in self.spark.sql(f"SHOW TABLES {scope} LIKE '{pattern}'").collect()}
+        found = self.spark.sql(f"SHOW TABLES {scope} LIKE '{pattern}'").collect()
+        return {row.tableName for row in found}
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of a snapshot table's earlier versions, which a retention job may expire."""
@@ -136,7 +138,8 @@ class Lake:
     def _register_in_catalog(self, table: Table) -> None:
         name = f"`{self.database}`.`{table.sql_name}`"
         location = self._locate(table)[0].replace("'", r"\'")
-        partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        partition_columns = ", ".join(table.partition_by)
+        partitions = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) "

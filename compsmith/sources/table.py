@@ -22,12 +22,17 @@ class Storage(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's folder name, its columns with their SQL types, and how it is stored."""
+    """A table's folder name, its columns with their SQL types, and how it is stored.
+
+    The files of a snapshot are each ``sorted_by`` the columns that lookups use, so that Parquet's
+    statistics can do the work of an index.
+    """
 
     name: str
     columns: Mapping[str, str]
     storage: Storage = Storage.SNAPSHOT
     partition_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
     registered_as: str | None = None
 
     @property

@@ -14,7 +14,12 @@ KEY_COLUMNS = {
     "metric_type": "string",
     "source_year": "int",
 }
-MEASURE_COLUMNS = {"p25": "double", "median_multiple": "double", "p75": "double", "deal_count": "int"}
+MEASURE_COLUMNS = {
+    "p25": "double",
+    "median_multiple": "double",
+    "p75": "double",
+    "deal_count": "int",
+}
 CELL_COLUMNS = {
     "valuation_id": "bigint",
     "sub_vertical": "string",
@@ -153,6 +158,7 @@ CANONICAL_CELLS = Table(
     {**CELL_COLUMNS, "first_ingestion_date": "date"},
     registered_as="silver_valuation_multiple",
 )
+MERGE_OUTCOMES = Table("merge_outcomes", {**CANONICAL_CELLS.columns, "outcome": "string"})
 CELL_VERSIONS = Table(
     "cell_versions",
     {
@@ -271,11 +277,20 @@ DIM_INDUSTRY = Table(
         "is_current": "boolean",
         "load_date": "date",
     },
+    registered_as="DimIndustry",
+)
+DIM_BRACKET = Table(
+    "dim_ev_bracket",
+    {"ev_bracket_key": "bigint", **BRACKET_STAGING.columns},
+    registered_as="DimEVBracket",
+)
+DIM_YEAR = Table(
+    "dim_year", {"year_key": "bigint", **YEAR_STAGING.columns}, registered_as="DimYear"
 )
-DIM_BRACKET = Table("dim_ev_bracket", {"ev_bracket_key": "bigint", **BRACKET_STAGING.columns})
-DIM_YEAR = Table("dim_year", {"year_key": "bigint", **YEAR_STAGING.columns})
 DIM_METRIC = Table(
-    "dim_metric", {"metric_key": "bigint", "metric_name": "string", "metric_code": "string"}
+    "dim_metric",
+    {"metric_key": "bigint", "metric_name": "string", "metric_code": "string"},
+    registered_as="DimMetric",
 )
 FACT = Table(
     "fact_valuation",
@@ -288,6 +303,8 @@ FACT = Table(
         **_FACT_MEASURES,
         "load_date": "date",
     },
+    sorted_by=("industry_key", "ev_bracket_key", "year_key", "metric_key"),
+    registered_as="FactValuation",
 )
 
 # The pages of the executive dashboard.
@@ -345,6 +362,7 @@ RUN_AUDIT = Table(
         "error_message": "string",
         "duration_seconds": "double",
     },
+    sorted_by=("job_name", "start_time"),
 )
 QUALITY_REPORTS = Table(
     "quality_reports",

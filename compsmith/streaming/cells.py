@@ -1,14 +1,13 @@
-"""Score and merge staged cells as they arrive. A late repeat of a key invalidates its first copy."""
+"""Score and merge staged cells as they arrive. A late repeat invalidates the first copy too."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from compsmith.domain import BUSINESS_KEY
 from compsmith.functions.times import arrived_late
 from compsmith.operators.joins import null_safe_join
 from compsmith.plans import quality
-from compsmith.plans.calendar import calendar_of
+from compsmith.plans.calendar import on_dates_of
 from compsmith.plans.history import merge_newer
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
 from compsmith.sources.lake import Lake
@@ -32,7 +31,9 @@ LIVE_SCORES = Table(
 )
 
 _TALLY = {**CELL_COLUMNS, "key_count": "bigint", "null_records": "bigint", "is_valid": "boolean"}
-_SCORE_LEDGER = ledger.ledger_table("score_ledger", {**_TALLY, "late_records": "bigint"}, "ingestion_date")
+_SCORE_LEDGER = ledger.ledger_table(
+    "score_ledger", {**_TALLY, "late_records": "bigint"}, "ingestion_date"
+)
 _MERGE_LEDGER = ledger.ledger_table("merge_ledger", _TALLY)
 
 
@@ -44,10 +45,10 @@ def score_continuously(
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         earlier = ledger.earlier_entries(lake, _SCORE_LEDGER, batch_id)
-        rows = batch.withColumn("late_records", arrived_late("staged_at", "ingestion_date").cast("int"))
-        new = ledger.file_entry(lake, _SCORE_LEDGER, batch_id, quality.tally_keys(rows, policy, sums))
-        same_dates = earlier.where(F.array_contains(calendar_of(new), F.col("ingestion_date")))
-        tallies = quality.combine_tallies(new.unionByName(same_dates), sums)
+        is_late = arrived_late("staged_at", "ingestion_date").cast("int")
+        new = quality.tally_keys(batch.withColumn("late_records", is_late), policy, sums)
+        new = ledger.file_entry(lake, _SCORE_LEDGER, batch_id, new)
+        tallies = quality.combine_tallies(new.unionByName(on_dates_of(earlier, new)), sums)
         scores = quality.with_score(quality.count_tallied(tallies, sums), policy)
         ledger.publish_updates(lake, LIVE_SCORES, "ingestion_date", batch_id, scores)
 
@@ -68,13 +69,14 @@ def merge_continuously(
         earlier = ledger.earlier_entries(lake, _MERGE_LEDGER, batch_id)
         new = ledger.file_entry(lake, _MERGE_LEDGER, batch_id, quality.tally_keys(batch, policy))
         touched = new.select(*BUSINESS_KEY).distinct()
-        same_keys = null_safe_join(earlier, touched, BUSINESS_KEY, "left_semi")
-        tallies = quality.combine_tallies(new.unionByName(same_keys).repartition(*BUSINESS_KEY))
-        decided = merge_newer(
-            null_safe_join(before_stream, touched, BUSINESS_KEY, "left_semi"),
-            quality.accepted(tallies),
-        )
-        others = null_safe_join(lake.read_or_empty(CANONICAL_CELLS), touched, BUSINESS_KEY, "left_anti")
-        lake.replace(CANONICAL_CELLS, others.unionByName(decided.drop("outcome")))
+
+        def by_key(rows: DataFrame, how: str) -> DataFrame:
+            return null_safe_join(rows, touched, BUSINESS_KEY, how)
+
+        history = new.unionByName(by_key(earlier, "left_semi")).repartition(*BUSINESS_KEY)
+        valid = quality.accepted(quality.combine_tallies(history))
+        decided = merge_newer(by_key(before_stream, "left_semi"), valid).drop("outcome")
+        untouched = by_key(lake.read_or_empty(CANONICAL_CELLS), "left_anti")
+        lake.replace(CANONICAL_CELLS, untouched.unionByName(decided))
 
     return [start(staged.writeStream.foreachBatch(merge), lake, CANONICAL_CELLS, every)]

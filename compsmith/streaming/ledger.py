@@ -35,13 +35,16 @@ def file_entry(lake: Lake, ledger: Table, batch_id: int, rows: DataFrame) -> Dat
 
 
 def baseline(lake: Lake, table: Table) -> DataFrame:
-    """The table as it was before the stream first changed it, to fall back on after a revocation."""
+    """The table as it was before the stream changed it, to fall back on after a revocation."""
     frozen = Table(f"{table.name}_before_stream", table.columns)
-    return lake.read(frozen) if lake.has(frozen) else lake.replace(frozen, lake.read_or_empty(table))
+    if lake.has(frozen):
+        return lake.read(frozen)
+    return lake.replace(frozen, lake.read_or_empty(table))
 
 
 def publish_updates(lake: Lake, table: Table, key: str, batch_id: int, updates: DataFrame) -> None:
     """Overwrite or add rows of a summary table, whose ``batch_id`` tells when each last changed."""
-    upsert = Upsert([key], [name for name in table.columns if name not in (key, "batch_id")], "batch_id")
+    figures = [name for name in table.columns if name not in (key, "batch_id")]
+    upsert = Upsert(keys=[key], updated=figures, batch="batch_id")
     stamped = updates.withColumn("batch_id", F.lit(batch_id))
     lake.replace(table, upsert.apply(lake.read_or_empty(table), stamped))

@@ -30,8 +30,8 @@ def monitor_continuously(
 ) -> list[StreamingQuery]:
     """Keep an hourly table of run starts and ends, counting an event that is delivered twice once.
 
-    By default no event is too late, so the state store keeps every event id. A ``max_lateness`` such
-    as ``"30 days"`` bounds the state, at the price of ignoring events that are later than that.
+    By default no event is too late, so the state store keeps every event id. A ``max_lateness``
+    such as ``"30 days"`` bounds the state, at the price of ignoring events later than that.
     """
     if max_lateness:
         events = events.withWatermark("event_time", max_lateness)

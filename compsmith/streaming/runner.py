@@ -17,9 +17,9 @@ def read_stream(source: Lake, table: Table, max_batch_bytes: int = _MAX_BATCH_BY
 
     A backlog is worked off in micro-batches of about ``max_batch_bytes``.
     """
-    reader = source.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_batch_bytes)
     # By default Spark passes over files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes}
+    reader = source.spark.readStream.schema(table.schema).options(**options)
     return reader.parquet(posixpath.join(source.root, f"{{{table.name},{table.name}.parquet}}"))
 
 

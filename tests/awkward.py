@@ -79,7 +79,9 @@ def awkward_tables(seed):
             (4, "over_500m_ev", Decimal(5), Decimal(6), 1),
             (-1, "", None, None, 9),
         ),
-        tables.DIM_YEAR: _rows(tables.DIM_YEAR, (1, 2019), (2, 2018), (9, 2017), (4, 2021), (5, 1999)),
+        tables.DIM_YEAR: _rows(
+            tables.DIM_YEAR, (1, 2019), (2, 2018), (9, 2017), (4, 2021), (5, 1999)
+        ),
         tables.DIM_METRIC: _rows(
             tables.DIM_METRIC, (2, "EV/EBITDA", "ev_ebitda"), (1, "EV/Revenue", "ev_revenue")
         ),
@@ -120,7 +122,9 @@ def _document(draw, layout):
     def leaf():
         median = draw.choice(MEDIANS)
         fields = {"n": draw.choice((9, 10, "12", 40)), "p25": median, "p50": str(median), "p75": 30}
-        odd = {draw.choice((*fields, "mean")): draw.choice((None, "n/a", "NaN", "", True, 10.5, "1e1"))}
+        odd = {
+            draw.choice((*fields, "mean")): draw.choice((None, "n/a", "NaN", "", True, 10.5, "1e1"))
+        }
         return draw.choice((fields, fields, fields, fields | odd, {}, None))
 
     def entry():
@@ -135,14 +139,23 @@ def _document(draw, layout):
         name: {str(segment): entry() for segment in draw.sample(segments, draw.randrange(5))}
         for name in draw.sample((*NAMES, "other", "other-x"), 4)
     }
-    about = {"license": 'a "b"\té', "schema_version": "1.10", "min_cell_n": 10, "year_range": [1, 2, 3]}
+    about = {
+        "license": 'a "b"\té',
+        "schema_version": "1.10",
+        "min_cell_n": 10,
+        "year_range": [1, 2, 3],
+    }
     about = dict(draw.sample(sorted(about.items()), 2))
-    return json.dumps(about | {"data": data}, indent=draw.choice((None, 1)), ensure_ascii=draw.random() < 0.5)
+    return json.dumps(
+        about | {"data": data}, indent=draw.choice((None, 1)), ensure_ascii=draw.random() < 0.5
+    )
 
 
 def _deliveries(draw):
     def delivery(source, day, layout, payload):
-        offset = draw.choice((timedelta(hours=1), timedelta(days=1, microseconds=-1), timedelta(days=1)))
+        offset = draw.choice(
+            (timedelta(hours=1), timedelta(days=1, microseconds=-1), timedelta(days=1))
+        )
         return {
             "source_name": source,
             "source_file": layout,
@@ -155,7 +168,9 @@ def _deliveries(draw):
         delivery(f"feed {number}", march(12), "ma_multiples", payload)
         for number, payload in enumerate(ODD_PAYLOADS)
     ]
-    rows.append(delivery("unregistered", march(13), "ma_multiples", _document(draw, "ma_multiples")))
+    rows.append(
+        delivery("unregistered", march(13), "ma_multiples", _document(draw, "ma_multiples"))
+    )
     for _ in range(70):
         layout = draw.choices(("ma_multiples", "ma_multiples_by_year", "csv"), (5, 5, 1))[0]
         payload = _document(draw, layout) if draw.random() < 0.85 else draw.choice(ODD_PAYLOADS)
@@ -193,7 +208,10 @@ def _staged_cells(draw):
         {"deal_count": 9},
         {"metric_type": "ev_ebit"},
         {"source_file": "csv"},
-        *({"p25": 0.01, "median_multiple": edge, "p75": 99.0} for edge in (0.049, 0.05, 0.49, 60.0, 60.01)),
+        *(
+            {"p25": 0.01, "median_multiple": edge, "p75": 99.0}
+            for edge in (0.049, 0.05, 0.49, 60.0, 60.01)
+        ),
     )
     keys = draw.sample(list(product(NAMES, (*BRACKETS, *YEARS), METRICS)), 130)
     rows = [
@@ -217,7 +235,9 @@ def _canonical_cells(draw):
 
 
 def _staged_industries(draw):
-    rows = [(draw.choice((*NAMES, "new")), draw.choice(GROUPS), draw.choice(DAYS)) for _ in range(70)]
+    rows = [
+        (draw.choice((*NAMES, "new")), draw.choice(GROUPS), draw.choice(DAYS)) for _ in range(70)
+    ]
     return _with_repeats(draw, _rows(tables.STAGED_INDUSTRIES, *rows))
 
 
@@ -232,7 +252,9 @@ def _industry_versions(draw):
             rows.append((name, draw.choice(GROUPS[:2]), draw.choice(days), None, True))
     keys = draw.sample(range(1, 500), len(rows))
     columns = [name for name in tables.DIM_INDUSTRY.columns if name != "load_date"]
-    return [dict(zip(columns, (key, *row), strict=True)) for key, row in zip(keys, rows, strict=True)]
+    return [
+        dict(zip(columns, (key, *row), strict=True)) for key, row in zip(keys, rows, strict=True)
+    ]
 
 
 def _facts(draw, industry_keys):
@@ -264,7 +286,9 @@ def _events(draw):
     rows = [
         {
             "event_id": number,
-            "run_id": draw.choice((f"run {draw.randrange(40)}", f"run {draw.randrange(40)}", "r" * 51)),
+            "run_id": draw.choice(
+                (f"run {draw.randrange(40)}", f"run {draw.randrange(40)}", "r" * 51)
+            ),
             "job_name": draw.choice(("job", "Job", "job ", f"job {number}")),
             "event_time": _moment(draw),
             "run_status": draw.choice(("RUNNING", "RUNNING", "SUCCEEDED", "FAILED", "failed")),
@@ -293,4 +317,6 @@ def _reports(draw):
             "quality_status": "PASSED" if total and total == valid else "FAILED",
         }
 
-    return _with_repeats(draw, [report(*draw.choice(((0, 0), (8, 8), (32, 29)))) for _ in range(90)])
+    return _with_repeats(
+        draw, [report(*draw.choice(((0, 0), (8, 8), (32, 29)))) for _ in range(90)]
+    )

@@ -107,7 +107,7 @@ def stated(connection, name):
 
 
 def assert_same_rows(actual, expected):
-    """Compare a DataFrame with an Arrow table or a DataFrame, ignoring row order and float noise."""
+    """Compare a DataFrame with another or an Arrow table, ignoring row order and float noise."""
     actual = actual.toArrow()
     expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
     assert actual.column_names == expected.column_names

@@ -18,7 +18,11 @@ def redefine(connection, name, query):
 
 def stage_documents(connection):
     cells = statement("bronze_to_silver")
-    redefine(connection, "staged_cells", f"SELECT 0::BIGINT AS valuation_id, *, 0 AS staged_at FROM ({cells})")
+    redefine(
+        connection,
+        "staged_cells",
+        f"SELECT 0::BIGINT AS valuation_id, *, 0 AS staged_at FROM ({cells})",
+    )
 
 
 def replay_history(connection):
@@ -33,7 +37,9 @@ def latest_day(data_dir):
     connection = database(data_dir)
     latest = "ingestion_date = (SELECT max(ingestion_date) FROM bronze_files)"
     redefine(connection, "landed", f"SELECT * FROM ({statement('bronze_landing')}) WHERE {latest}")
-    redefine(connection, "bronze_files", "SELECT * FROM bronze_files SEMI JOIN landed USING (file_id)")
+    redefine(
+        connection, "bronze_files", "SELECT * FROM bronze_files SEMI JOIN landed USING (file_id)"
+    )
     stage_documents(connection)
     redefine(connection, "merge_counts", statement("merge_metrics"))
     redefine(connection, "valuation_cells", statement("silver_merge"))
@@ -41,14 +47,20 @@ def latest_day(data_dir):
 
 
 def test_daily_run(spark, data_dir, latest_day):
-    assert_same_rows(end_to_end.daily_valuation_run(spark, data_dir), stated(latest_day, "silver_to_gold"))
+    assert_same_rows(
+        end_to_end.daily_valuation_run(spark, data_dir), stated(latest_day, "silver_to_gold")
+    )
 
 
 def test_restart_ends_like_an_undisturbed_run(spark, tmp_path, data_dir, latest_day):
     (report,) = stated(latest_day, "data_quality_run").to_pylist()
     batch = (report["total_records"], report["invalid_records"])
-    files, full = latest_day.sql("SELECT count(*), count_if(load_type = 'FULL') FROM landed").fetchall()[0]
-    new, matched, size = latest_day.sql("SELECT rows_inserted, rows_updated, rows_output FROM merge_counts").fetchall()[0]
+    files, full = latest_day.sql(
+        "SELECT count(*), count_if(load_type = 'FULL') FROM landed"
+    ).fetchall()[0]
+    new, matched, size = latest_day.sql(
+        "SELECT rows_inserted, rows_updated, rows_output FROM merge_counts"
+    ).fetchall()[0]
     lake = Lake(spark, str(tmp_path), base=data_dir)
 
     trail = rehearse_restart(lake, report["ingestion_date"])
@@ -59,7 +71,9 @@ def test_restart_ends_like_an_undisturbed_run(spark, tmp_path, data_dir, latest_
         (3, "SUCCEEDED", full, *batch, 0, new + matched, size),
     ]
     assert [bool(row["error_message"]) for row in records(trail)] == [True, False, False]
-    assert values(lake.read(tables.QUALITY_REPORTS), "run_id") == values(trail.select("run_id").distinct(), "*")
+    assert values(lake.read(tables.QUALITY_REPORTS), "run_id") == values(
+        trail.select("run_id").distinct(), "*"
+    )
     assert_same_rows(read_marts(lake), stated(latest_day, "silver_to_gold"))
 
 

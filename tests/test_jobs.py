@@ -84,12 +84,17 @@ def test_second_day_revises_its_cells_and_keeps_the_others(spark, lake):
 
     runs = [run_daily(lake, march(1)), run_daily(lake, march(2))]
 
-    counts = [(run.files_copied, run.records_read, run.records_written, run.records_rejected) for run in runs]
+    counts = [
+        (run.files_copied, run.records_read, run.records_written, run.records_rejected)
+        for run in runs
+    ]
     assert counts == [(2, 11, 10, 1), (1, 1, 1, 0)]
     assert revised_cell(lake) == (9, march(1), march(2))
     history = lake.read(tables.MERGE_HISTORY).drop("run_id", "merged_at", "ingestion_date")
     assert values(history, "*") == [(1, 10, 0, 0, 0, 10), (2, 0, 1, 1, 9, 10)]
-    assert values(run_health(spark, lake.root), "runs", "success_rate", "records_read") == [(2, 1, 12)]
+    assert values(
+        run_health(spark, lake.root), "runs", "success_rate", "records_read"
+    ) == [(2, 1, 12)]
     assert values(lake.read(tables.BRACKET_DRIFT), "drift") == [("matched",)] + [("missing",)] * 4
 
     sizes = {
@@ -112,7 +117,9 @@ def test_day_without_deliveries_is_recorded_and_changes_no_cell(lake):
 
     reports = lake.read(tables.QUALITY_REPORTS)
     assert before <= reports.first().ingestion_date <= datetime.now(UTC).date()
-    assert values(reports, "total_records", "quality_score", "quality_status") == [(0, None, "FAILED")]
+    assert values(
+        reports, "total_records", "quality_score", "quality_status"
+    ) == [(0, None, "FAILED")]
     assert values(lake.read(tables.LANDING_REPORTS), "files_present", "status") == [(0, "FAILED")]
     assert values(lake.read(tables.BENCHMARK_MART), "median_ev_ebitda") == [(5,)]
 
@@ -131,10 +138,15 @@ def test_enforced_gate_stops_the_run_and_is_audited(lake):
 
 
 @pytest.mark.parametrize(
-    "table", [tables.CANONICAL_CELLS, tables.QUALITY_REPORTS, tables.BACKFILLED_DATES], ids=lambda t: t.name
+    "table",
+    [tables.CANONICAL_CELLS, tables.QUALITY_REPORTS, tables.BACKFILLED_DATES],
+    ids=lambda table: table.name,
 )
 def test_backfill_resumes_after_a_stop_at_any_write(lake, table):
-    export_tables(lake.base, example_tables(revision(3, march(2), 9), delivery(4, "ma_multiples", "", march(3))))
+    export_tables(
+        lake.base,
+        example_tables(revision(3, march(2), 9), delivery(4, "ma_multiples", "", march(3))),
+    )
     land(lake, Run(), lake.read(tables.DELIVERIES))
 
     with outage(table, after=1), pytest.raises(Outage):
@@ -181,7 +193,9 @@ def test_quarantine_of_a_corrected_date_is_emptied(spark, lake):
     export_tables(lake.base, {tables.STAGED_CELLS: bad})
     assert quarantine(lake, Run()).count() == 2
 
-    lake.replace(tables.STAGED_CELLS, frame(spark, tables.STAGED_CELLS, [cell(ingestion_date=march(2))]))
+    lake.replace(
+        tables.STAGED_CELLS, frame(spark, tables.STAGED_CELLS, [cell(ingestion_date=march(2))])
+    )
     assert quarantine(lake, Run()).isEmpty()
 
     assert values(lake.read(tables.QUARANTINED_CELLS), "ingestion_date") == [(march(1),)]
@@ -200,11 +214,17 @@ def test_merging_again_inserts_nothing_and_changes_nothing(awkward_lake):
 
 
 def test_gate_records_the_batches_that_it_holds_back(lake):
-    staged = [cell(), cell(sub_vertical="thin", deal_count=1), cell(sub_vertical="b", ingestion_date=march(2))]
+    staged = [
+        cell(),
+        cell(sub_vertical="thin", deal_count=1),
+        cell(sub_vertical="b", ingestion_date=march(2)),
+    ]
     export_tables(lake.base, {tables.STAGED_CELLS: staged})
 
     assert values(merge.merge_passing_batches(lake, Run()), "sub_vertical") == [("b",)]
-    assert values(lake.read(tables.HELD_BATCHES), "ingestion_date", "quality_score") == [(march(1), 50)]
+    assert values(
+        lake.read(tables.HELD_BATCHES), "ingestion_date", "quality_score"
+    ) == [(march(1), 50)]
 
 
 def test_facts_from_the_cells_equal_facts_from_the_stored_marts(awkward_lake):

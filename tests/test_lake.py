@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from compsmith.scratch import materialize, scratch_folder
+from compsmith.scratch import materialize, materialized, scratch_folder
 from compsmith.sources.json_folders import read_json_folders
 from compsmith.sources.table import Storage, Table
 from tests.support import export_tables, frame, march, values
@@ -56,7 +56,9 @@ def test_log_keeps_its_export_and_earlier_appends(spark, lake):
 
 
 def test_replacing_a_partition_keeps_the_others(spark, lake):
-    lake.replace_partitions(DATED, frame(spark, DATED, [{"day": march(n), "id": n} for n in (1, 2, 3)]))
+    lake.replace_partitions(
+        DATED, frame(spark, DATED, [{"day": march(n), "id": n} for n in (1, 2, 3)])
+    )
     lake.replace_partitions(DATED, frame(spark, DATED, [{"day": march(2), "id": 20}]))
     lake.empty_dates(DATED, [march(3)])
     assert values(lake.read(DATED), "day", "id") == [(march(1), 1), (march(2), 20)]
@@ -82,13 +84,24 @@ def test_materialized_rows_are_stored_in_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_block_removes_its_own_scratch_and_no_other(spark):
+    kept = materialize(spark.range(3))
+    with materialized(spark.range(5)) as temporary:
+        files = [Path(path.removeprefix("file://")) for path in temporary.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_needs_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    configured = SimpleNamespace(
+        sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"}
+    )
     assert scratch_folder(configured).startswith("hdfs:///shared/compsmith-")
 
 

@@ -31,7 +31,9 @@ def test_year_index_is_the_weighted_least_squares_solution(spark, data_dir):
         effects, *_ = np.linalg.lstsq(design * scale[:, None], np.log(rows.median_multiple) * scale)
         expected[metric, 2018] = 100
         expected |= {(metric, year): 100 * np.exp(effects[n]) for n, year in enumerate(years)}
-        industries |= {(metric, year): size for year, size in rows.source_year.value_counts().items()}
+        industries |= {
+            (metric, year): size for year, size in rows.source_year.value_counts().items()
+        }
 
     found = values(insights.mix_adjusted_year_index(spark, data_dir), "*")
 
@@ -73,9 +75,13 @@ def test_held_out_actuals_change_no_estimate(spark, data_dir):
     lake = Lake(spark, data_dir)
     cells, industries = lake.read(CANONICAL_CELLS), lake.read(DIM_INDUSTRY)
     is_target = held_out() & (F.col("metric_type") == "ev_ebitda")
-    altered = cells.withColumn("median_multiple", F.when(is_target, 55.0).otherwise(F.col("median_multiple")))
+    altered = cells.withColumn(
+        "median_multiple", F.when(is_target, 55.0).otherwise(F.col("median_multiple"))
+    )
 
-    before, after = (estimate_ebitda(rows, industries).drop("actual_ev_ebitda") for rows in (cells, altered))
+    before, after = (
+        estimate_ebitda(rows, industries).drop("actual_ev_ebitda") for rows in (cells, altered)
+    )
 
     assert_same_rows(after, before)
     in_range = before.where(F.col("estimated_ev_ebitda").between(0.5, 60))
@@ -105,18 +111,24 @@ def test_learned_groups_beat_the_baseline_on_held_out_names(spark, sample_dir):
 def test_held_out_labels_change_no_prediction(spark, data_dir):
     lake = Lake(spark, data_dir)
     staged, industries = lake.read(STAGED_CELLS), lake.read(DIM_INDUSTRY)
-    altered = industries.withColumn("industry_group", F.when(held_out(), "Unheard of").otherwise(F.col("industry_group")))
+    altered = industries.withColumn(
+        "industry_group", F.when(held_out(), "Unheard of").otherwise(F.col("industry_group"))
+    )
 
     before, after = predict_groups(staged, industries), predict_groups(staged, altered)
 
     assert_same_rows(after.drop("stored_group"), before.drop("stored_group"))
-    assert set(values(after, "predicted_group")) <= set(values(after.where("split = 'train'"), "stored_group"))
+    assert set(values(after, "predicted_group")) <= set(
+        values(after.where("split = 'train'"), "stored_group")
+    )
 
 
 @pytest.mark.parametrize("group", [None, "Energy"])
 def test_prediction_with_no_group_or_one_to_learn(spark, group):
     known = [{"sub_vertical": "wind", "industry_group": group, "is_current": True}] if group else []
-    predictions = predict_groups(frame(spark, STAGED_CELLS, [cell()]), frame(spark, DIM_INDUSTRY, known))
+    predictions = predict_groups(
+        frame(spark, STAGED_CELLS, [cell()]), frame(spark, DIM_INDUSTRY, known)
+    )
     assert set(values(predictions, "predicted_group")) == {(group,)}
 
 
@@ -128,7 +140,9 @@ def test_clusters_are_settled_and_tight(spark, data_dir):
     points = logs.unstack().dropna()
     assert sorted(rows.index) == sorted(points.index)
     points = points.loc[rows.index].to_numpy()
-    assert np.log(rows[["typical_ev_ebitda", "typical_ev_revenue"]].to_numpy()) == pytest.approx(points)
+    assert np.log(
+        rows[["typical_ev_ebitda", "typical_ev_revenue"]].to_numpy()
+    ) == pytest.approx(points)
 
     assert set(rows.cluster_id) == set(range(8))
     centres = np.array([points[rows.cluster_id == n].mean(axis=0) for n in range(8)])

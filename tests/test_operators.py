@@ -49,7 +49,9 @@ LOAD_COLUMNS = {"name": "string", "colour": "string", "load_date": "date"}
 
 
 def table(spark, columns, rows):
-    return spark.createDataFrame(to_arrow(columns, (dict(zip(columns, row, strict=True)) for row in rows)))
+    return spark.createDataFrame(
+        to_arrow(columns, (dict(zip(columns, row, strict=True)) for row in rows))
+    )
 
 
 def keyed_numbers(spark, rows):
@@ -163,12 +165,16 @@ def test_upsert_equals_merging_one_batch_after_another(spark, stored, batches):
         copied = len(state) - len(matched)
         for key, value in offered.items():
             state[key] = (batch, value, state[key][2] if key in matched else batch)
-        counts.append((batch, batch, len(offered) - len(matched), len(matched), changed, copied, len(state)))
+        counts.append(
+            (batch, batch, len(offered) - len(matched), len(matched), changed, copied, len(state))
+        )
 
     trace = UPSERT.trace(*upsert_inputs(spark, stored, batches))
 
     assert {key: tuple(rest) for key, *rest in values(UPSERT.merged(trace), "*")} == state
-    assert values(UPSERT.counts(trace, table(spark, {"batch": "int"}, zip(range(1, 5)))), "*") == counts
+    assert values(
+        UPSERT.counts(trace, table(spark, {"batch": "int"}, zip(range(1, 5)))), "*"
+    ) == counts
 
 
 @few_examples
@@ -194,7 +200,9 @@ def test_upsert_refuses_a_key_that_repeats_in_a_batch(spark):
 
 def test_type_1_load_overwrites_with_nulls_and_keeps_keys(spark):
     dimension = Dimension("id", "name")
-    stored = table(spark, {"id": "bigint", "name": "string", "size": "int"}, [(9, "a", 1), (4, "old", 2)])
+    stored = table(
+        spark, {"id": "bigint", "name": "string", "size": "int"}, [(9, "a", 1), (4, "old", 2)]
+    )
     staged = table(spark, {"name": "string", "size": "int"}, [("a", None), ("new", 3)])
 
     loaded = dimension.overwrite(stored, staged)
@@ -202,11 +210,17 @@ def test_type_1_load_overwrites_with_nulls_and_keeps_keys(spark):
     expected = [(4, "old", 2), (9, "a", None), (10, "new", 3)]
     assert values(loaded, "id", "name", "size") == expected
     assert values(dimension.overwrite(loaded, staged), "id", "name", "size") == expected
-    assert values(dimension.insert_missing(stored, staged), "id", "size") == [(4, 2), (9, 1), (10, 3)]
+    assert values(dimension.insert_missing(stored, staged), "id", "size") == [
+        (4, 2),
+        (9, 1),
+        (10, 3),
+    ]
 
 
 LOADS = st.lists(
-    st.tuples(st.sampled_from("abc"), st.sampled_from([None, "red", "blue"]), st.integers(1, 5).map(march)),
+    st.tuples(
+        st.sampled_from("abc"), st.sampled_from([None, "red", "blue"]), st.integers(1, 5).map(march)
+    ),
     min_size=6,
     max_size=14,
 )
@@ -216,7 +230,10 @@ LOADS = st.lists(
 @given(staged=LOADS)
 def test_type_2_load_equals_applying_one_load_after_another(spark, staged):
     long_ago = date(2025, 1, 1)
-    stored = [(3, "a", "red", long_ago, None, True, None), (8, "b", "red", long_ago, long_ago, False, None)]
+    stored = [
+        (3, "a", "red", long_ago, None, True, None),
+        (8, "b", "red", long_ago, long_ago, False, None),
+    ]
     expected = [list(row[1:6]) for row in stored]
     for day, name in sorted({(day, name) for name, _, day in staged}):
         colour, *rivals = {row[1] for row in staged if (row[2], row[0]) == (day, name)}
@@ -231,7 +248,9 @@ def test_type_2_load_equals_applying_one_load_after_another(spark, staged):
 
     assert Counter(row[1:6] for row in merged) == Counter(map(tuple, expected))
     assert [row[0] for row in merged] == [3, *range(8, 7 + len(expected))]
-    assert values(HISTORY.merge(table(spark, HISTORY_COLUMNS, merged), loads), *HISTORY_COLUMNS) == merged
+    assert values(
+        HISTORY.merge(table(spark, HISTORY_COLUMNS, merged), loads), *HISTORY_COLUMNS
+    ) == merged
 
 
 def test_second_change_on_one_day_leaves_an_empty_version(spark):

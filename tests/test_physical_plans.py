@@ -24,7 +24,10 @@ from tests.worked_example import example_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # With these, small data is planned and partitioned as large data would be.
-AS_IF_LARGE = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}
+AS_IF_LARGE = NO_BROADCAST | {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "1k",
+}
 
 SHUFFLES = {
     "snapshot_parse_check": 0,
@@ -42,7 +45,8 @@ SHUFFLES = {
 
 def plan_of(rows):
     text = io.StringIO()
-    with redirect_stdout(text), settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "999"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "999"}
+    with redirect_stdout(text), settings(rows.sparkSession, unabridged):
         rows.explain()
     return text.getvalue()
 
@@ -71,8 +75,11 @@ def test_number_of_shuffles(spark, sample_dir, name):
         "yearly_deal_activity",
     ],
 )
-def test_each_document_is_parsed_once(spark, sample_dir, name):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
+def test_each_document_is_parsed_once_and_where_it_lies(spark, sample_dir, name):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(QUERIES[name](spark, sample_dir))
+    _, below_parse = plan.split("parseJson")
+    assert "Exchange" not in below_parse.partition("FileScan")[0]
 
 
 def test_one_day_is_flattened_from_its_own_folder_without_a_shuffle(lake):

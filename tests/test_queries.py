@@ -36,7 +36,9 @@ ROWS_WITHOUT_INPUT = {
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    return export_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in awkward_tables(0)})
+    return export_tables(
+        tmp_path_factory.mktemp("empty"), {table: [] for table in awkward_tables(0)}
+    )
 
 
 @pytest.mark.parametrize("name", SORT_KEYS)
@@ -52,4 +54,6 @@ def test_empty_tables_are_no_error(spark, empty_dir, name):
 
 def test_every_query_is_documented():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in readme] == []
+    assert [
+        name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in readme
+    ] == []

@@ -37,10 +37,14 @@ def test_each_fault_is_named(spark):
     rows = [row | {"sub_vertical": str(n)} for n, (row, _) in enumerate(FAILED_RULES)]
     staged = frame(spark, STAGED_CELLS, rows)
 
-    reasons = dict(values(quality.rejected(quality.flag_cells(staged)), "sub_vertical", "failed_rules"))
+    reasons = dict(
+        values(quality.rejected(quality.flag_cells(staged)), "sub_vertical", "failed_rules")
+    )
     valid = {name for (name,) in values(quality.valid_cells(staged), "sub_vertical")}
 
-    assert [reasons.get(row["sub_vertical"]) for row in rows] == [reason for _, reason in FAILED_RULES]
+    assert [reasons.get(row["sub_vertical"]) for row in rows] == [
+        reason for _, reason in FAILED_RULES
+    ]
     assert valid == {row["sub_vertical"] for row in rows} - reasons.keys()
 
 
@@ -70,8 +74,12 @@ def test_policy_sets_the_thresholds(spark):
     ],
 )
 def test_score_sends_halves_to_even(spark, valid, total, score, status):
-    counts = literal_rows(spark, {"valid_records": "bigint", "total_records": "bigint"}, [(valid, total)])
-    assert values(quality.with_score(counts), "quality_score", "quality_status") == [(score, status)]
+    counts = literal_rows(
+        spark, {"valid_records": "bigint", "total_records": "bigint"}, [(valid, total)]
+    )
+    assert values(
+        quality.with_score(counts), "quality_score", "quality_status"
+    ) == [(score, status)]
 
 
 def test_only_plain_numbers_are_parsed(spark):
@@ -81,7 +89,9 @@ def test_only_plain_numbers_are_parsed(spark):
         "10.5": (10.5, None),
         "1e2": (100.0, None),
         "3000000000": (3e9, None),
-        **dict.fromkeys(["", "n/a", "NaN", "Infinity", "1e999", "1.5f", "0x10", "12\n", "true"], (None, None)),
+        **dict.fromkeys(
+            ["", "n/a", "NaN", "Infinity", "1e999", "1.5f", "0x10", "12\n", "true"], (None, None)
+        ),
     }
     text = F.col("text")
     parsed = literal_rows(spark, {"text": "string"}, zip(expected)).select(

@@ -111,7 +111,9 @@ def test_percentiles_are_within_a_point_and_follow_the_medians(spark, data_dir):
     for key, medians in fields.items():
         n = len(medians)
         found_medians, percentiles, sizes = map(list, zip(*placed[key], strict=True))
-        exact = [100 - (n - bisect_right(medians, median)) / max(n - 1, 1) * 100 for median in medians]
+        exact = [
+            100 - (n - bisect_right(medians, median)) / max(n - 1, 1) * 100 for median in medians
+        ]
         assert (found_medians, set(sizes)) == (medians, {n})
         assert max(abs(a - b) for a, b in zip(percentiles, exact, strict=True)) <= 1
         assert percentiles == sorted(percentiles)

@@ -110,7 +110,9 @@ def test_every_document_is_flattened_or_quarantined_once_across_restarts(lake, a
     connection = database(awkward_dir)
     assert_same_rows(lake.read(STREAMED_CELLS), stated(connection, "stream_bronze_flatten"))
     checked = stated(connection, "snapshot_parse_check").to_pylist()
-    unreadable = sorted((row["file_id"], row["parse_status"]) for row in checked if row["parse_status"] != "ok")
+    unreadable = sorted(
+        (row["file_id"], row["parse_status"]) for row in checked if row["parse_status"] != "ok"
+    )
     assert values(lake.read(UNREADABLE_DOCUMENTS), "file_id", "parse_status") == unreadable
 
 
@@ -130,7 +132,9 @@ def test_surviving_versions_keep_their_keys_and_withdrawn_keys_are_not_reused(la
     def classified(group, day):
         feed.drop({"sub_vertical": "a", "industry_group": group, "load_date": march(day)})
         feed.run(version_continuously)
-        return values(lake.read(tables.DIM_INDUSTRY), "industry_key", "industry_group", "effective_to")
+        return values(
+            lake.read(tables.DIM_INDUSTRY), "industry_key", "industry_group", "effective_to"
+        )
 
     feed = Feed(lake, tables.STAGED_INDUSTRIES)
     assert classified("Energy", 5) == [(1, "Energy", None)]

@@ -26,7 +26,9 @@ def saas(rows):
 
 def test_thin_cell_fails_the_batch_but_the_rest_is_merged(loaded):
     report = loaded.read(tables.QUALITY_REPORTS)
-    assert values(report, "total_records", "quality_score", "quality_status") == [(11, 90.91, "FAILED")]
+    assert values(report, "total_records", "quality_score", "quality_status") == [
+        (11, 90.91, "FAILED")
+    ]
     assert loaded.read(tables.CANONICAL_CELLS).count() == 10
 
 
@@ -41,8 +43,18 @@ def test_benchmark_mart_prefers_the_ebitda_deal_count(loaded):
 def test_trend_skips_gaps_and_compares_across_metrics_unless_told_not_to(loaded):
     mixed = saas(loaded.read(tables.TREND_MART))
     alike = saas(marts.valuation_trend(loaded.read(tables.CANONICAL_CELLS), same_metric=True))
-    assert values(mixed, "year", "yoy_change") == [(2018, None), (2019, 25), (2020, -80), (2022, None)]
-    assert values(alike, "year", "yoy_change") == [(2018, None), (2019, 25), (2020, None), (2022, None)]
+    assert values(mixed, "year", "yoy_change") == [
+        (2018, None),
+        (2019, 25),
+        (2020, -80),
+        (2022, None),
+    ]
+    assert values(alike, "year", "yoy_change") == [
+        (2018, None),
+        (2019, 25),
+        (2020, None),
+        (2022, None),
+    ]
 
 
 def test_ranking_shares_ties_and_leaves_a_gap(loaded):
@@ -63,7 +75,11 @@ def test_size_premium_is_relative_to_the_industry_mean(loaded):
 def test_star_is_complete_and_sound(loaded):
     fact, dimensions = read_star(loaded)
     assert fact.count() == views.reliability_summary(fact, dimensions).count() == 19
-    assert values(dimensions.industry, "industry_group") == [("Healthcare",), ("Industrial",), ("Technology",)]
+    assert values(dimensions.industry, "industry_group") == [
+        ("Healthcare",),
+        ("Industrial",),
+        ("Technology",),
+    ]
     assert values(integrity.key_violations(fact, dimensions), "violating_rows") == [(0,)] * 15
 
     cells = loaded.read(tables.CANONICAL_CELLS)
@@ -91,4 +107,6 @@ def test_views_switch_to_revenue(loaded):
     summary = saas(views.industry_summary(*star, "ev_revenue"))
     assert values(summary, "avg_median_ev_revenue") == [(6.5 / 3,)]
     assert values(saas(views.size_summary(*star, "ev_revenue")), "avg_median_ev_revenue") == [(2,)]
-    assert values(views.trend_summary(*star, "ev_revenue"), "year", "median_ev_revenue") == [(2020, 2.5)]
+    assert values(
+        views.trend_summary(*star, "ev_revenue"), "year", "median_ev_revenue"
+    ) == [(2020, 2.5)]

@@ -1,4 +1,4 @@
-"""A pair of documents small enough to follow by hand through every layer. The figures are made up."""
+"""Two documents, made up for the tests, small enough to follow by hand through every layer."""
 
 import json
 
@@ -12,7 +12,10 @@ def quartiles(n, p25, p50, p75):
 
 BY_BRACKET = {
     "saas": {
-        "under_5m_ev": {"ev_ebitda": quartiles(12, 6, 8, 10), "ev_revenue": quartiles(20, 1.5, 2, 3)},
+        "under_5m_ev": {
+            "ev_ebitda": quartiles(12, 6, 8, 10),
+            "ev_revenue": quartiles(20, 1.5, 2, 3),
+        },
         "5m_25m_ev": {"ev_ebitda": quartiles(15, 9, 12, 15)},
     },
     "dental-practice": {"under_5m_ev": {"ev_revenue": quartiles(10, 0.6, 0.8, 1.1)}},
