@@ -1,6 +1,7 @@
 """Run valuation jobs and queries on a lake of Parquet tables."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -41,6 +42,8 @@ _STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("compsmith").setLevel(logging.INFO)
     options.command(Lake(build_session(), options.lake, options.base, options.database), options)
 
 

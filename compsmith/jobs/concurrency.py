@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions side by side, so that one's tasks fill the cores that another leaves idle.
 
     Returns their results in order. If one fails, the others finish before its error is raised.

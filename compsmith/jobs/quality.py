@@ -59,11 +59,10 @@ def quarantine(
             outdated = earlier.intersect(dates_covered(staged, day)).collect()
             lake.empty_dates(table, [row.ingestion_date for row in outdated])
 
-    accepted = quality.valid_cells(staged, policy)
-    rejected = quality.rejected(quality.flag_cells(staged, policy))
+    flagged = quality.flag_cells(staged, policy)
     run_together(
         lake.spark,
-        lambda: file_under_dates(tables.ACCEPTED_CELLS, accepted),
-        lambda: file_under_dates(tables.QUARANTINED_CELLS, rejected),
+        lambda: file_under_dates(tables.ACCEPTED_CELLS, quality.accepted(flagged)),
+        lambda: file_under_dates(tables.QUARANTINED_CELLS, quality.rejected(flagged)),
     )
     return run.rows_in(lake, tables.QUARANTINED_CELLS).drop("run_id")

@@ -1,5 +1,6 @@
 """The identity of a run, and its entries in the audit log."""
 
+import logging
 import time
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from compsmith.sources.lake import Lake
 from compsmith.sources.table import Table
 from compsmith.sources.tables import RUN_EVENTS
 
+_log = logging.getLogger(__name__)
+
 
 def _new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
@@ -46,7 +49,7 @@ def audited(lake: Lake, job_name: str) -> Iterator[Run]:
     """Log the start and the end of a new run. An error is logged as FAILED and raised again."""
     run = Run()
 
-    def log(status: str, error_message: str | None = None) -> None:
+    def record(status: str, error_message: str | None = None) -> None:
         event = asdict(run) | {
             "event_id": time.time_ns(),
             "job_name": job_name,
@@ -56,11 +59,12 @@ def audited(lake: Lake, job_name: str) -> Iterator[Run]:
         }
         values = [event[column] for column in RUN_EVENTS.columns]
         lake.append(RUN_EVENTS, literal_rows(lake.spark, RUN_EVENTS.columns, [values]))
+        _log.info("%s is %s: %s", job_name, status, run)
 
-    log(RUNNING)
+    record(RUNNING)
     try:
         yield run
     except Exception as error:
-        log(FAILED, f"{type(error).__name__}: {error}")
+        record(FAILED, f"{type(error).__name__}: {error}")
         raise
-    log(SUCCEEDED)
+    record(SUCCEEDED)

@@ -35,8 +35,6 @@ def publishing_metadata(deliveries: DataFrame) -> DataFrame:
     )
     metadata = read_documents(deliveries, _METADATA).select(
         "file_id",
-        "ingestion_date",
-        "source_name",
         "source_file",
         *(f"document.{name}" for name in _TEXTS),
         minimum.alias("min_cell_n"),
@@ -77,7 +75,7 @@ def deal_activity(deliveries: DataFrame) -> DataFrame:
         .where(entry.isNotNull() & F.col("year").isNotNull())
     )
     valued_deals = F.when((deals > 0) & deal_value.isNotNull(), deals)
-    per_document = entries.groupBy("file_id", "ingestion_date", "year").agg(
+    per_document = entries.groupBy("file_id", "year").agg(
         F.count("*").alias("entries"),
         F.count_if(entry[EBITDA].isNull() & entry[REVENUE].isNull()).alias("without_multiples"),
         F.zeroifnull(F.sum(deals)).alias("total_deals"),
@@ -114,7 +112,7 @@ def field_usage(deliveries: DataFrame) -> DataFrame:
         .withColumn("entries", members(members(F.array(document["data"]))))
         .select("*", F.explode(names_by_level).alias("field_level", "names"))
         .withColumn("field_name", F.explode("names"))
-        .groupBy(*field, "file_id", "source_name", "ingestion_date")
+        .groupBy(*field, "file_id")
         .count()
         .transform(from_last_copies, deliveries)
         .groupBy(*field)

@@ -52,8 +52,9 @@ def fetch_copies(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def from_last_copies(findings: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The ``findings`` whose ``file_id`` is the last delivery of its slot."""
-    return findings.join(choose_copies(deliveries).select("file_id"), "file_id")
+    """The ``findings`` whose ``file_id`` is the last delivery of its slot, led by that slot."""
+    last = choose_copies(deliveries).select("file_id", *SLOT)
+    return last.join(findings.drop(*SLOT), "file_id")
 
 
 def manifest(landed: DataFrame) -> DataFrame:

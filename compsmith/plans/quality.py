@@ -194,14 +194,14 @@ def out_of_range(staged: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> D
 def duplicate_keys(staged: DataFrame) -> DataFrame:
     """The business keys that repeat within a batch; one ``variants`` means the copies agree."""
     return (
-        staged.groupBy(*BATCH_KEY)
+        with_key_count(staged, BATCH_KEY, "key_count")
+        .where(F.col("key_count") > 1)
+        .groupBy(*BATCH_KEY, "key_count")
         .agg(
-            F.count("*").alias("key_count"),
             F.count_distinct(F.struct(*MEASURES)).alias("variants"),
             F.min("median_multiple").alias("min_median"),
             F.max("median_multiple").alias("max_median"),
             F.min("staged_at").alias("first_staged_at"),
             F.max("staged_at").alias("last_staged_at"),
         )
-        .where(F.col("key_count") > 1)
     )

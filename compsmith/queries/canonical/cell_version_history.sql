@@ -6,7 +6,8 @@ WITH marked AS (
                OVER (PARTITION BY cell ORDER BY ingestion_date) AS starts
     FROM keyed_valid_cells
 ), numbered AS (
-    SELECT *, (sum(starts::INTEGER) OVER (PARTITION BY cell ORDER BY ingestion_date))::INTEGER AS version
+    SELECT *,
+           (sum(starts::INTEGER) OVER (PARTITION BY cell ORDER BY ingestion_date))::INTEGER AS version
     FROM marked
 )
 SELECT sub_vertical, ev_bracket, metric_type, source_year, version, p25, median_multiple, p75,

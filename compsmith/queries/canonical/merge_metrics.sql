@@ -1,7 +1,8 @@
 -- uses: merge_steps
 WITH steps AS (
     SELECT step, [p25, median_multiple, p75, deal_count] AS measures,
-           lag([p25, median_multiple, p75, deal_count]) OVER (PARTITION BY cell ORDER BY step) AS previous
+           lag([p25, median_multiple, p75, deal_count]) OVER (PARTITION BY cell ORDER BY step)
+               AS previous
     FROM merge_steps
 ), days AS (
     SELECT ingestion_date,

@@ -4,8 +4,10 @@ WITH days AS (
            (SELECT count(*) FROM active_sources) AS expected_sources,
            count(*) FILTER (counts AND payload <> '') AS files_present,
            count(*) FILTER (counts AND readable) AS readable_files,
-           count(*) FILTER (counts AND readable AND source_file = 'ma_multiples') AS bracket_documents,
-           count(*) FILTER (counts AND readable AND source_file = 'ma_multiples_by_year') AS yearly_documents
+           count(*) FILTER (counts AND readable AND source_file = 'ma_multiples')
+               AS bracket_documents,
+           count(*) FILTER (counts AND readable AND source_file = 'ma_multiples_by_year')
+               AS yearly_documents
     FROM (
         SELECT *, is_last AND source_name IN (SELECT source_name FROM active_sources) AS counts
         FROM parsed_copies

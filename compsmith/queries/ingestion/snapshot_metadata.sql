@@ -14,7 +14,8 @@ FROM (
            [
                if(regexp_full_match(text, '[+-]?\d+'), try_cast(text AS INTEGER), NULL)
                FOR text IN json_extract_string(
-                   document, ['$.min_cell_n', '$.min_n_per_cell', '$.year_range[0]', '$.year_range[#-1]']
+                   document,
+                   ['$.min_cell_n', '$.min_n_per_cell', '$.year_range[0]', '$.year_range[#-1]']
                )
            ] AS integers
     FROM parsed_copies

@@ -1,6 +1,7 @@
 -- uses: grouped_cells
 SELECT metric_type, grain,
-       ['group_segment', 'group', 'segment', 'total'][1 + grouping(industry_group, segment)] AS detail,
+       ['group_segment', 'group', 'segment', 'total'][1 + grouping(industry_group, segment)]
+           AS detail,
        industry_group, segment, count(DISTINCT sub_vertical) AS industries, count(*) AS cells,
        sum(deal_count)::BIGINT AS total_deals,
        sum(median_multiple * deal_count) / sum(deal_count) AS weighted_multiple,

@@ -1,6 +1,7 @@
 WITH centred AS (
     SELECT *, ln(median_multiple) AS y,
-           sum(deal_count * source_year::DOUBLE) OVER series / sum(deal_count) OVER series AS mean_year,
+           sum(deal_count * source_year::DOUBLE) OVER series / sum(deal_count) OVER series
+               AS mean_year,
            sum(deal_count * ln(median_multiple)) OVER series / sum(deal_count) OVER series AS mean_y
     FROM valuation_cells
     WHERE source_year IS NOT NULL

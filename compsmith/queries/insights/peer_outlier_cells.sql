@@ -1,7 +1,9 @@
 -- uses: grouped_cells
 SELECT *,
-       CASE WHEN round(median_multiple, 9) < round(peer_q1 - 1.5 * (peer_q3 - peer_q1), 9) THEN 'low'
-            WHEN round(median_multiple, 9) > round(peer_q3 + 1.5 * (peer_q3 - peer_q1), 9) THEN 'high'
+       CASE WHEN round(median_multiple, 9) < round(peer_q1 - 1.5 * (peer_q3 - peer_q1), 9)
+           THEN 'low'
+            WHEN round(median_multiple, 9) > round(peer_q3 + 1.5 * (peer_q3 - peer_q1), 9)
+                THEN 'high'
        END AS side
 FROM (
     SELECT sub_vertical, ev_bracket, metric_type, source_year, industry_group, median_multiple,

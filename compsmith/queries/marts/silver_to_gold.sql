@@ -1,4 +1,5 @@
--- uses: gold_industry_valuation, gold_valuation_trend, gold_industry_ranking, gold_ev_bracket_analysis
+-- uses: gold_industry_valuation, gold_valuation_trend
+-- uses: gold_industry_ranking, gold_ev_bracket_analysis
 SELECT mart, sub_vertical, ev_bracket, year, median_ev_ebitda, median_ev_revenue, p25_ev_ebitda,
        p75_ev_ebitda, deal_count, yoy_change, rank, percentile, valuation_premium
 FROM (

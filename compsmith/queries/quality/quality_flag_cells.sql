@@ -17,5 +17,6 @@ FROM (
                WHEN 'ev_revenue' THEN median_multiple BETWEEN 0.05 AND 25
                ELSE false END AS is_range_valid
     FROM staged_cells
-    WINDOW same_key AS (PARTITION BY ingestion_date, sub_vertical, ev_bracket, metric_type, source_year)
+    WINDOW same_key AS
+        (PARTITION BY ingestion_date, sub_vertical, ev_bracket, metric_type, source_year)
 )

@@ -6,7 +6,8 @@ WITH listed AS (
     FROM quality_flag_cells
 ), verdicts AS (
     SELECT ingestion_date, source_file, unnest(flags) AS verdict,
-           unnest(['required', 'positive', 'percentile', 'deal_count', 'unique', 'range']) AS rule_name,
+           unnest(['required', 'positive', 'percentile', 'deal_count', 'unique', 'range'])
+               AS rule_name,
            len([flag FOR flag IN flags IF flag]) AS rules_passed
     FROM listed
 )

@@ -25,7 +25,8 @@ WITH cells AS (
 SELECT page, metric_name, industry_group, benchmarks, deals, avg_multiple, weighted_multiple,
        if(page = 'dashboard_overview', names, NULL) AS industries,
        sub_vertical,
-       if(sub_vertical IS NULL, NULL, rank() OVER (peers ORDER BY round(avg_multiple, 9) DESC)) AS rank,
+       if(sub_vertical IS NULL, NULL, rank() OVER (peers ORDER BY round(avg_multiple, 9) DESC))
+           AS rank,
        year,
        if(
            lag(year) OVER by_year = year - 1,
@@ -34,7 +35,8 @@ SELECT page, metric_name, industry_group, benchmarks, deals, avg_multiple, weigh
            NULL
        ) AS yoy_change_pct,
        ev_bracket, bracket_order,
-       if(ev_bracket IS NULL, NULL, deals / nullif(sum(deals) OVER peers, 0) * 100) AS deal_share_pct
+       if(ev_bracket IS NULL, NULL, deals / nullif(sum(deals) OVER peers, 0) * 100)
+           AS deal_share_pct
 FROM figures
 WINDOW peers AS (PARTITION BY page, metric_name, industry_group),
        by_year AS (PARTITION BY page, metric_name, industry_group ORDER BY year)

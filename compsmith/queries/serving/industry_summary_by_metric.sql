@@ -1,5 +1,6 @@
 -- uses: current_facts
-SELECT metric_code, sub_vertical, industry_group, sum(median_value)::DOUBLE / count(*) AS avg_median,
+SELECT metric_code, sub_vertical, industry_group,
+       sum(median_value)::DOUBLE / count(*) AS avg_median,
        min(median_value) AS min_median, max(median_value) AS max_median,
        max_median - min_median AS valuation_spread,
        coalesce(sum(deal_count) FILTER (source_gold_table = 'gold_industry_valuation'), 0)::BIGINT

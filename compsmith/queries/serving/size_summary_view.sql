@@ -2,7 +2,8 @@
 SELECT *,
        avg(avg_median_ev_ebitda) OVER (PARTITION BY sub_vertical, industry_group)
            AS industry_cross_bracket_avg,
-       (avg_median_ev_ebitda - industry_cross_bracket_avg) / nullif(industry_cross_bracket_avg, 0) * 100
+       (avg_median_ev_ebitda - industry_cross_bracket_avg)
+           / nullif(industry_cross_bracket_avg, 0) * 100
            AS valuation_premium_pct
 FROM (
     SELECT sub_vertical, industry_group, ev_bracket, bracket_order,

@@ -16,7 +16,8 @@ SELECT sub_vertical, industry_group, effective_from,
        if(is_current, closed_on, effective_to) AS effective_to,
        is_current AND closed_on IS NULL AS is_current
 FROM dim_industry
-LEFT JOIN (SELECT sub_vertical, min(load_date) AS closed_on FROM opened GROUP BY ALL) USING (sub_vertical)
+LEFT JOIN (SELECT sub_vertical, min(load_date) AS closed_on FROM opened GROUP BY ALL)
+    USING (sub_vertical)
 UNION ALL
 SELECT sub_vertical, industry_group, load_date, lead(load_date) OVER by_load,
        lead(load_date) OVER by_load IS NULL

@@ -1,6 +1,7 @@
 -- uses: fact_staging_unpivot, dim_industry_scd2, dim_bracket_scd1
 SELECT sub_vertical, industry_group, effective_from, bracket.ev_bracket, bracket_order, year,
-       coalesce(metric_name, if(metric_code = 'ev_ebitda', 'EV/EBITDA', 'EV/Revenue')) AS metric_name,
+       coalesce(metric_name, if(metric_code = 'ev_ebitda', 'EV/EBITDA', 'EV/Revenue'))
+           AS metric_name,
        p25, median_value, p75, deal_count, source_gold_table,
        (SELECT max(load_date) FROM staged_industries) AS load_date
 FROM fact_staging_unpivot AS staged

@@ -8,7 +8,9 @@ one that has Spark's ``_SUCCESS`` marker, so a write that stops halfway is never
 read the table that it is replacing. Each table may have one writer at a time.
 """
 
+import logging
 import posixpath
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -17,13 +19,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from compsmith.folders import glob
-from compsmith.operators.rows import literal_rows
+from compsmith.operators.rows import literal_rows, stack
 from compsmith.scratch import scratch_folder
 from compsmith.sources.table import Storage, Table
 
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -47,6 +51,11 @@ class Lake:
         """The folder in which this lake writes the table."""
         return posixpath.join(self.root, table.name)
 
+    def current_version(self, table: Table) -> str | None:
+        """The subfolder with this lake's latest complete version of a snapshot table, if any."""
+        finished = self._finished_versions(self.folder(table))
+        return posixpath.basename(finished[-1]) if finished else None
+
     def has(self, table: Table) -> bool:
         """Whether the table can be read."""
         return bool(self._locate(table))
@@ -55,7 +64,7 @@ class Lake:
         """The table as it is now. Later versions and appends do not change the result."""
         paths = self._locate(table)
         if not paths:
-            raise FileNotFoundError(f"There is no table {table.name} in {self.base or self.root}.")
+            raise FileNotFoundError(f"No table {table.name} in {' or '.join(self._roots())}.")
         return self._scan(table, *paths)
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -76,12 +85,14 @@ class Lake:
         rows = table.conform(rows)
         writer = (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version)
+        _log.info("Published %s", version)
         return self._scan(table, version)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` has rows for, and leave all others alone."""
         writer = table.conform(rows).write.partitionBy(*table.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder(table), "overwrite")
+        _log.info("Replaced partitions of %s", self.folder(table))
 
     def empty_dates(self, table: Table, dates: Iterable[date]) -> None:
         """Overwrite the partitions of the given dates with no rows."""
@@ -92,7 +103,11 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log table."""
-        table.conform(rows).write.parquet(self.folder(table), "append")
+        # Under the default attempt number, committing would also publish whatever an earlier,
+        # killed append has left behind.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        table.conform(rows).write.options(**attempt).parquet(self.folder(table), "append")
+        _log.info("Appended to %s", self.folder(table))
 
     def register(self, *tables: Table) -> None:
         """Make the tables, as they are now, available to SQL by name."""
@@ -110,16 +125,20 @@ class Lake:
 
     def superseded(self, table: Table) -> list[str]:
         """The folders of a snapshot table's earlier versions, which a retention job may expire."""
-        current = self._finished_versions(self.folder(table))[-1:]
+        current = self.current_version(table) or ""
         begun = glob(self.spark, f"{self.folder(table)}/{_VERSION_PATTERN}")
-        return [version for version in begun if current and version < current[0]]
+        return [version for version in begun if posixpath.basename(version) < current]
+
+    def _roots(self) -> list[str]:
+        return [str(root) for root in (self.root, self.base) if root]
 
     def _scan(self, table: Table, *paths: str) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return rows.select(*table.columns) if table.partition_by else rows
+        rows = stack(self.spark.read.schema(table.schema).parquet(path) for path in paths)
+        # Spark moves partition columns to the end.
+        return rows.selectExpr(*table.columns)
 
     def _locate(self, table: Table) -> list[str]:
-        for root in filter(None, (self.root, self.base)):
+        for root in self._roots():
             folder = posixpath.join(root, table.name)
             if table.storage is Storage.SNAPSHOT:
                 written = self._finished_versions(folder)[-1:]

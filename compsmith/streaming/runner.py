@@ -15,12 +15,16 @@ _MAX_BATCH_BYTES = 64 * 2**30
 def read_stream(source: Lake, table: Table, max_batch_bytes: int = _MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in a table's folder or export, with the declared schema.
 
-    A backlog is worked off in micro-batches of about ``max_batch_bytes``.
+    A snapshot table that a job has published gives the files of its current version instead. A
+    backlog is worked off in micro-batches of about ``max_batch_bytes``.
     """
+    if version := source.current_version(table):
+        files = posixpath.join(source.folder(table), version)
+    else:
+        files = posixpath.join(source.root, f"{{{table.name},{table.name}.parquet}}")
     # By default Spark passes over files that are a week older than the newest one it has seen.
     options = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes}
-    reader = source.spark.readStream.schema(table.schema).options(**options)
-    return reader.parquet(posixpath.join(source.root, f"{{{table.name},{table.name}.parquet}}"))
+    return source.spark.readStream.schema(table.schema).options(**options).parquet(files)
 
 
 def start(writer: DataStreamWriter, lake: Lake, table: Table, every: str | None) -> StreamingQuery:

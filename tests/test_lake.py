@@ -55,6 +55,13 @@ def test_log_keeps_its_export_and_earlier_appends(spark, lake):
     assert values(lake.read(LOG), "id") == [(0,), (0,), (7,)]
 
 
+def test_leftovers_of_a_killed_append_are_not_published_by_the_next(spark, lake):
+    unfinished = Path(lake.folder(LOG), "_temporary", "0", "task_202603010000_0001_m_000000")
+    export_tables(unfinished, {LOG: [{"id": 7}]})
+    lake.append(LOG, spark.range(1))
+    assert values(lake.read(LOG), "id") == [(0,)]
+
+
 def test_replacing_a_partition_keeps_the_others(spark, lake):
     lake.replace_partitions(
         DATED, frame(spark, DATED, [{"day": march(n), "id": n} for n in (1, 2, 3)])

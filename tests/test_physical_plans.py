@@ -13,7 +13,7 @@ from compsmith.jobs.serving import read_star
 from compsmith.operators.joins import join_back
 from compsmith.operators.ordering import running_totals, with_previous
 from compsmith.operators.rows import repeat_rows
-from compsmith.plans.calendar import on_date
+from compsmith.plans.calendar import on_date, on_dates_of
 from compsmith.plans.documents import flatten
 from compsmith.plans.views import reliability_summary
 from compsmith.queries.catalog import QUERIES
@@ -90,6 +90,8 @@ def test_one_day_is_flattened_from_its_own_folder_without_a_shuffle(lake):
 
     assert re.search(r"PartitionFilters: \[[^]]*= 2026-03-01", plan)
     assert "Exchange" not in plan
+    same_dates = on_dates_of(lake.read(tables.LANDED_DOCUMENTS), lake.read(tables.DELIVERIES))
+    assert re.search(r"PartitionFilters: \[[^]]*array_contains", plan_of(same_dates))
 
 
 def test_validation_pushes_the_date_down_and_aggregates_before_the_shuffle(spark, sample_dir):

@@ -19,6 +19,7 @@ from tests.support import (
     cell,
     database,
     export_tables,
+    frame,
     instant,
     march,
     outage,
@@ -116,6 +117,13 @@ def test_every_document_is_flattened_or_quarantined_once_across_restarts(lake, a
     assert values(lake.read(UNREADABLE_DOCUMENTS), "file_id", "parse_status") == unreadable
 
 
+def test_snapshot_table_is_streamed_as_its_current_version(spark, lake):
+    for _ in range(2):
+        lake.replace(tables.STAGED_CELLS, frame(spark, tables.STAGED_CELLS, [cell()]))
+    finish(score_continuously(read_stream(lake, tables.STAGED_CELLS), lake))
+    assert values(lake.read(LIVE_SCORES), "total_records", "valid_records") == [(1, 1)]
+
+
 def test_late_repeat_withdraws_a_merged_cell(lake):
     export_tables(lake.base, {tables.CANONICAL_CELLS: [cell(deal_count=11)]})
     revised, new = cell(deal_count=22, ingestion_date=march(2)), cell(sub_vertical="new")
