@@ -5,7 +5,7 @@ gaps, and are the same however the input is partitioned.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +16,15 @@ from compsmith.operators.rows import stack
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension with the surrogate ``key`` and a ``natural_key`` that is never null."""
+    """A dimension with the surrogate ``key`` and a ``natural_key`` that is never null.
+
+    In a dimension that ``grows`` with the data, new rows are numbered in parallel. In one that is a
+    short list, such as the calendar years, they are numbered in the order of their natural keys.
+    """
 
     key: str
     natural_key: str
+    grows: bool = field(default=True, kw_only=True)
 
     def highest_key(self, stored: DataFrame) -> Column:
         """The highest stored key, or 0 in an empty dimension, as a scalar subquery."""
@@ -27,6 +32,9 @@ class Dimension:
 
     def with_new_keys(self, rows: DataFrame, after: Column) -> DataFrame:
         """Give distinct rows the keys that follow ``after``."""
+        if not self.grows:
+            number = F.row_number().over(Window.orderBy(self.natural_key))
+            return rows.withColumn(self.key, number + after)
         numbered = with_sequence_number(rows, rows.columns, self.key)
         return numbered.withColumn(self.key, F.col(self.key) + after)
 

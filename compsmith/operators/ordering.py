@@ -16,9 +16,11 @@ from compsmith.operators.joins import join_back, null_safe_join
 from compsmith.operators.rows import stack
 from compsmith.scratch import materialize
 
-# A slice of numbers is about 0.1 percent wide. All numbers from 0 to a million fall into 14,000
-# slices, however many rows there are.
-_SLICES_PER_LOG_UNIT = 1_024
+# Numbers are sliced on a logarithmic scale. At resolution r a slice is about one part in r wide,
+# and all numbers from 0 to a million fall into 14 * r slices, however many rows there are.
+_RANK_RESOLUTION = 2**12
+_HISTOGRAM_RESOLUTION = 2**10
+_ZOOM_RESOLUTION = 2**22
 _HASH_SLICES = 16_384
 
 
@@ -85,7 +87,8 @@ def with_rank(
     """
     valued = rows.withColumn("_value", value)
     counts = valued.groupBy(*by, "_value").agg(F.count("*").alias("_rows"))
-    placed = running_totals(counts, by, ["_value"], _number_slice("_value"), ["_rows"], descending)
+    slice_of = _value_slice(_RANK_RESOLUTION)
+    placed = running_totals(counts, by, ["_value"], slice_of, ["_rows"], descending)
     ranks = placed.select(
         *by,
         "_value",
@@ -130,12 +133,12 @@ def exact_quantiles(
 
     Quantile q is interpolated linearly at position q * (n - 1) of the sorted values. A first pass,
     which runs at once, counts the rows per slice to find the slices that hold those positions. The
-    second shuffles and sorts only the distinct values of these few slices.
+    second shuffles only the distinct values of these few slices, and orders them in finer ones.
     """
     valued = (
         rows.select(*by, value.alias("_value"))
         .where(F.col("_value").isNotNull())
-        .withColumn("_slice", _number_slice("_value"))
+        .withColumn("_slice", _value_slice(_HISTOGRAM_RESOLUTION))
     )
     count, before = F.col("count"), F.col("_before")
     positions = {name: (F.col("group_size") - 1) * share for name, share in quantiles.items()}
@@ -157,12 +160,15 @@ def exact_quantiles(
         .where(any_of(map(holds, positions.values())))
         .drop("count")
     )
-    in_slice = Window.partitionBy(*by, "_slice").orderBy("_value")
-    return (
+    candidates = (
         null_safe_join(valued, materialize(wanted_slices), [*by, "_slice"])
-        .groupBy(*wanted_slices.columns, "_value")
+        .groupBy(*by, "group_size", "_before", "_value")
         .count()
-        .withColumn("_before", before + F.sum(count).over(in_slice) - count)
+    )
+    finer = _value_slice(_ZOOM_RESOLUTION)
+    return (
+        running_totals(candidates, [*by, "_before"], ["_value"], finer, ["count"])
+        .withColumn("_before", before + F.col("count_before"))
         .groupBy(*by, "group_size")
         .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
     )
@@ -175,7 +181,7 @@ def with_sequence_number(rows: DataFrame, unique_key: Sequence[str], name: str)
     return counted.select(*rows.columns, (F.col("_one_before") + 1).alias(name))
 
 
-def _number_slice(column: str) -> Column:
-    """A slice number that never falls as the column's value rises."""
-    number = F.col(column).cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_LOG_UNIT)
+def _value_slice(resolution: int) -> Column:
+    """A slice number that never falls as ``_value`` rises."""
+    number = F.col("_value").cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution)

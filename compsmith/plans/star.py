@@ -14,9 +14,9 @@ from compsmith.plans.marts import side_by_side
 from compsmith.sources import tables
 
 INDUSTRY = VersionedDimension("industry_key", "sub_vertical", tracked=["industry_group"])
-BRACKET = Dimension("ev_bracket_key", "ev_bracket")
-YEAR = Dimension("year_key", "calendar_year")
-METRIC = Dimension("metric_key", "metric_code")
+BRACKET = Dimension("ev_bracket_key", "ev_bracket", grows=False)
+YEAR = Dimension("year_key", "calendar_year", grows=False)
+METRIC = Dimension("metric_key", "metric_code", grows=False)
 
 # The longest texts, in code points, that the serving layer stores.
 SUB_VERTICAL_LENGTH = 100

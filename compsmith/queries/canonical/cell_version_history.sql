@@ -7,7 +7,8 @@ WITH marked AS (
     FROM keyed_valid_cells
 ), numbered AS (
     SELECT *,
-           (sum(starts::INTEGER) OVER (PARTITION BY cell ORDER BY ingestion_date))::INTEGER AS version
+           (sum(starts::INTEGER) OVER (PARTITION BY cell ORDER BY ingestion_date))::INTEGER
+               AS version
     FROM marked
 )
 SELECT sub_vertical, ev_bracket, metric_type, source_year, version, p25, median_multiple, p75,

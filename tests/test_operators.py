@@ -85,6 +85,13 @@ def test_quantiles_match_numpy(spark, rows, quantile):
     assert dict(values(found, "key", "q")) == pytest.approx(expected)
 
 
+def test_quantiles_of_crowded_values_are_exact(spark):
+    crowded = np.random.default_rng(0).normal(0.2, 0.001, 20_002)
+    rows = keyed_numbers(spark, [("a", value) for value in crowded])
+    (found,) = exact_quantiles(rows, F.col("value"), [], {"q1": 0.25, "q2": 0.5}).collect()
+    assert [found.q1, found.q2] == pytest.approx(np.quantile(crowded, [0.25, 0.5]), abs=1e-15)
+
+
 def test_sequence_numbers_have_no_gaps_and_ignore_partitioning(spark):
     numberings = [
         values(with_sequence_number(spark.range(0, 30_000, 1, parts), ["id"], "n"), "n", "id")
@@ -198,8 +205,9 @@ def test_upsert_refuses_a_key_that_repeats_in_a_batch(spark):
         UPSERT.apply(table(spark, UPSERT_COLUMNS, []), source).collect()
 
 
-def test_type_1_load_overwrites_with_nulls_and_keeps_keys(spark):
-    dimension = Dimension("id", "name")
+@pytest.mark.parametrize("grows", [True, False])
+def test_type_1_load_overwrites_with_nulls_and_keeps_keys(spark, grows):
+    dimension = Dimension("id", "name", grows=grows)
     stored = table(
         spark, {"id": "bigint", "name": "string", "size": "int"}, [(9, "a", 1), (4, "old", 2)]
     )

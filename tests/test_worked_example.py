@@ -80,6 +80,10 @@ def test_star_is_complete_and_sound(loaded):
         ("Industrial",),
         ("Technology",),
     ]
+    assert values(dimensions.metric, "metric_key", "metric_name") == [
+        (1, "EV/EBITDA"),
+        (2, "EV/Revenue"),
+    ]
     assert values(integrity.key_violations(fact, dimensions), "violating_rows") == [(0,)] * 15
 
     cells = loaded.read(tables.CANONICAL_CELLS)
