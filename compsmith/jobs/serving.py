@@ -123,14 +123,16 @@ def register_star(lake: Lake) -> None:
     lake.register(
         tables.FACT, tables.DIM_INDUSTRY, tables.DIM_BRACKET, tables.DIM_YEAR, tables.DIM_METRIC
     )
-    register_views(lake)
+    fact, dimensions = read_star(lake)
+    for name in VIEWS:
+        register_view(name, fact, dimensions)
 
 
-def register_views(lake: Lake, *names: str) -> None:
-    """Make the named serving views, or all four, available to this session's SQL."""
-    fact, dimensions = read_star(lake)
-    for name in names or VIEWS:
-        VIEWS[name](fact, dimensions).createOrReplaceTempView(name)
+def register_view(name: str, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Make one of the serving views available to this session's SQL, and return it."""
+    view = VIEWS[name](fact, dimensions)
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def refresh_dashboard(lake: Lake) -> DataFrame:

@@ -11,22 +11,22 @@ from compsmith.sources.lake import Lake
 
 def industry_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the view of each industry's average, range and spread of EV/EBITDA medians."""
-    return _registered(spark, data_dir, serving.INDUSTRY_VIEW)
+    return serving.register_view(serving.INDUSTRY_VIEW, *_star(spark, data_dir))
 
 
 def size_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the view of each industry's EV/EBITDA by size, with the premium of each bracket."""
-    return _registered(spark, data_dir, serving.SIZE_VIEW)
+    return serving.register_view(serving.SIZE_VIEW, *_star(spark, data_dir))
 
 
 def trend_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the view of each industry's yearly EV/EBITDA and its year-over-year change."""
-    return _registered(spark, data_dir, serving.TREND_VIEW)
+    return serving.register_view(serving.TREND_VIEW, *_star(spark, data_dir))
 
 
 def reliability_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the view of every benchmark with its quartiles and the deals behind it."""
-    return _registered(spark, data_dir, serving.RELIABILITY_VIEW)
+    return serving.register_view(serving.RELIABILITY_VIEW, *_star(spark, data_dir))
 
 
 def industry_summary_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,3 @@ def dashboard_page_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dimensions]:
     return serving.read_star(Lake(spark, data_dir))
-
-
-def _registered(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    serving.register_views(Lake(spark, data_dir), view)
-    return spark.table(view)

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from compsmith.queries.catalog import QUERIES
 from compsmith.session import build_session
 from compsmith.sources.lake import Lake
 from tests.awkward import awkward_tables
@@ -46,3 +48,32 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def started_queries():
+    """A few threads, and the queries that have been handed to them."""
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_on(request, spark, started_queries, name):
+    """A function from a data folder to the rows of the query ``name``, as an Arrow table.
+
+    Small queries mostly wait, so the first case of a test starts those of all its selected cases.
+    """
+    pool, results = started_queries
+
+    def run(query, data_dir):
+        return QUERIES[query](spark.newSession(), data_dir).toArrow()
+
+    def result(data_dir):
+        cases = (item for item in request.session.items if item.function is request.function)
+        for query in (case.callspec.params["name"] for case in cases):
+            if (query, data_dir) not in results:
+                results[query, data_dir] = pool.submit(run, query, data_dir)
+        return results[name, data_dir].result()
+
+    return result

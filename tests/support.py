@@ -107,9 +107,10 @@ def stated(connection, name):
 
 
 def assert_same_rows(actual, expected):
-    """Compare a DataFrame with another or an Arrow table, ignoring row order and float noise."""
-    actual = actual.toArrow()
-    expected = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    """Compare DataFrames or Arrow tables, ignoring row order and floating-point noise."""
+    actual, expected = (
+        rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert [_kind(column) for column in actual] == [_kind(column) for column in expected]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"

@@ -6,7 +6,7 @@ import pytest
 
 from compsmith.queries.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import export_tables, records
+from tests.support import export_tables
 
 
 def by_rank(row):
@@ -42,14 +42,14 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", SORT_KEYS)
-def test_rows_are_delivered_in_order(spark, awkward_dir, name):
-    keys = [SORT_KEYS[name](row) for row in records(QUERIES[name](spark, awkward_dir))]
+def test_rows_are_delivered_in_order(result_on, awkward_dir, name):
+    keys = [SORT_KEYS[name](row) for row in result_on(awkward_dir).to_pylist()]
     assert keys == sorted(keys)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_are_no_error(result_on, empty_dir, name):
+    assert result_on(empty_dir).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_query_is_documented():

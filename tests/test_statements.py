@@ -24,14 +24,15 @@ STAMPS = {"data_quality_run": ["run_id", "execution_timestamp"]}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_statement(result_on, data_dir, name):
+    result = result_on(data_dir)
     expected = stated(database(data_dir), STATEMENTS[name])
     assert expected.num_rows > 0
 
     if key := GENERATED_KEYS.get(name):
-        assert result.select(key).dropna().distinct().count() == expected.num_rows
-        result = result.drop(key)
-    if stamps := STAMPS.get(name):
-        result = result.dropna(subset=stamps).drop(*stamps)
+        assert len(result[key].drop_null().unique()) == expected.num_rows
+        result = result.drop_columns(key)
+    for stamp in STAMPS.get(name, []):
+        assert result[stamp].null_count == 0
+        result = result.drop_columns(stamp)
     assert_same_rows(result, expected)
