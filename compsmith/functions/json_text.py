@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of the delivered text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: Column, data_type: str) -> Column:
@@ -23,3 +24,24 @@ def parse_json(text: Column, data_type: str) -> Column:
 
     # Passing the parsed value through a lambda lets both lookups share one parse.
     return F.transform(F.array(marked), first_element)[0]
+
+
+def parse_conforming_json(text: Column, data_type: str) -> Column:
+    """Like ``parse_json``, but faster for text that nearly always has the declared type throughout.
+
+    The text is read straight into that type, followed by a null and the mark, which must be found
+    in their places. Only if anything is amiss does ``parse_json`` decide.
+    """
+    attempt = F.from_json(
+        F.concat(F.lit('{"values":['), text, F.lit(f',null],"mark":"{_END_MARK}"}}')),
+        f"values array<{data_type}>, mark string, amiss string",
+        {**_STRICT, "columnNameOfCorruptRecord": "amiss"},
+    )
+
+    def value_or_second_try(found: Column) -> Column:
+        values = found["values"]
+        is_alone = (F.array_size(values) == 2) & F.get(values, 1).isNull()
+        flawless = is_alone & (found["mark"] == _END_MARK) & found["amiss"].isNull()
+        return F.when(flawless, values[0]).otherwise(parse_json(text, data_type))
+
+    return F.transform(F.array(attempt), value_or_second_try)[0]

@@ -15,6 +15,11 @@ def percent_change(value: Column, base: Column) -> Column:
     return F.try_divide(value - base, base) * 100
 
 
+def percentile_from_top(greater: Column, size: Column) -> Column:
+    """The standing of one that ``greater`` of ``size`` exceed: 100 first or alone, 0 last."""
+    return 100 - F.zeroifnull(F.try_divide(greater, size - 1)) * 100
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the mean of the non-null values by weight; null if they weigh nothing."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
@@ -26,7 +31,7 @@ def comparable(value: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """The integer that ``text`` spells, else null."""
+    """The integer that ``text`` spells in plain digits, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
@@ -39,6 +44,7 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def percentile_from_top(greater: Column, size: Column) -> Column:
-    """The standing of one that ``greater`` of ``size`` exceed: 100 first or alone, 0 last."""
-    return 100 - F.zeroifnull(F.try_divide(greater, size - 1)) * 100
+def parse_count(text: Column) -> Column:
+    """The whole number that ``text`` spells, however it is written, else null."""
+    number = parse_number(text)
+    return F.coalesce(parse_integer(text), F.when(number % 1 == 0, number.try_cast("int")))

@@ -108,7 +108,7 @@ def field_usage(deliveries: DataFrame) -> DataFrame:
     names_by_level = F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
     field = ("source_file", "field_level", "field_name")
     return (
-        read_documents(deliveries, _ALL_KEYS)
+        read_documents(deliveries, _ALL_KEYS, conforming=False)
         .withColumn("entries", members(members(F.array(document["data"]))))
         .select("*", F.explode(names_by_level).alias("field_level", "names"))
         .withColumn("field_name", F.explode("names"))

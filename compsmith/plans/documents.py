@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from compsmith.domain import BRACKET_LAYOUT, EBITDA, REVENUE, YEARLY_LAYOUT
 from compsmith.functions.industries import is_catch_all
-from compsmith.functions.json_text import parse_json
-from compsmith.functions.numbers import parse_integer, parse_number
+from compsmith.functions.json_text import parse_conforming_json, parse_json
+from compsmith.functions.numbers import parse_count, parse_integer, parse_number
 
 _CELL = "struct<n: string, p25: string, p50: string, p75: string>"
 _YEAR = (
@@ -24,17 +24,25 @@ YEARLY_DOCUMENT = f"struct<data: map<string, map<string, {_YEAR}>>>"
 
 # An object of which only the keys are wanted.
 KEYS = "map<string, struct<>>"
-OUTLINE = f"struct<data: {KEYS}>"
 
 
-def read_documents(documents: DataFrame, schema: str = OUTLINE) -> DataFrame:
-    """The readable documents, with their payload replaced by ``document``, parsed as ``schema``."""
-    parsed = F.array(parse_json(F.col("payload"), schema))
+def read_documents(documents: DataFrame, schema: str, conforming: bool = True) -> DataFrame:
+    """The readable documents, with their payload replaced by ``document``, parsed as ``schema``.
+
+    ``conforming`` says whether most documents fit the schema throughout; it only affects speed.
+    """
+    parse = parse_conforming_json if conforming else parse_json
+    parsed = F.array(parse(F.col("payload"), schema))
     # Spark would push a row filter below the parse and so parse twice; an explode runs it once.
     readable = F.explode(F.filter(parsed, lambda document: document["data"].isNotNull()))
     return documents.withColumn("document", readable).drop("payload")
 
 
+def industry_names() -> Column:
+    """The keys under the payload's ``data``, or null if the document is not readable."""
+    return F.map_keys(parse_conforming_json(F.col("payload"), f"struct<data: {KEYS}>")["data"])
+
+
 def with_parse_status(documents: DataFrame) -> DataFrame:
     """Add ``parse_status`` (empty, malformed, no_data or ok) and count fields and industries."""
     payload = F.col("payload")
@@ -79,7 +87,7 @@ def flatten(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             parse_number(cell["p25"]).alias("p25"),
             parse_number(cell["p50"]).alias("median_multiple"),
             parse_number(cell["p75"]).alias("p75"),
-            parse_integer(cell["n"]).alias("deal_count"),
+            parse_count(cell["n"]).alias("deal_count"),
             F.when(~by_bracket, parse_integer(segment)).alias("source_year"),
             *passed_along,
         )
@@ -93,9 +101,9 @@ def _cell_tree() -> Column:
     def cells_of_year(_: Column, entry: Column) -> Column:
         return F.create_map(F.lit(EBITDA), entry[EBITDA], F.lit(REVENUE), entry[REVENUE])
 
-    by_bracket = parse_json(payload, BRACKET_DOCUMENT)["data"]
+    by_bracket = parse_conforming_json(payload, BRACKET_DOCUMENT)["data"]
     by_year = F.transform_values(
-        parse_json(payload, YEARLY_DOCUMENT)["data"],
+        parse_conforming_json(payload, YEARLY_DOCUMENT)["data"],
         lambda _, years: F.transform_values(years, cells_of_year),
     )
     return F.when(layout == BRACKET_LAYOUT, by_bracket).when(layout == YEARLY_LAYOUT, by_year)

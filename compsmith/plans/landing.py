@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.domain import BRACKET_LAYOUT, FAILED, FULL, INCREMENTAL, PASSED, YEARLY_LAYOUT
-from compsmith.functions.json_text import parse_json
 from compsmith.functions.times import arrived_late
 from compsmith.plans.calendar import calendar_of
-from compsmith.plans.documents import OUTLINE
+from compsmith.plans.documents import industry_names
 
 SLOT = ["ingestion_date", "source_name"]
 
@@ -98,7 +97,7 @@ def landing_summary(landed: DataFrame, sources: DataFrame, dates: DataFrame) ->
         *SLOT,
         layout,
         (_size_in_bytes() > 0).alias("present"),
-        F.map_keys(parse_json(F.col("payload"), OUTLINE)["data"]).alias("names"),
+        industry_names().alias("names"),
     ).join(sources.select("source_name"), "source_name")
 
     def documents_where(condition: Column) -> Column:
@@ -135,7 +134,7 @@ def landing_summary(landed: DataFrame, sources: DataFrame, dates: DataFrame) ->
 def freshness(deliveries: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source: its dates with a readable last copy, its lag, its gaps and its late copies."""
     slots = (
-        deliveries.withColumn("readable", parse_json(F.col("payload"), OUTLINE)["data"].isNotNull())
+        deliveries.withColumn("readable", industry_names().isNotNull())
         .groupBy(SLOT)
         .agg(
             F.max_by("readable", _arrival()).alias("is_good"),

@@ -7,10 +7,11 @@ SELECT file_id, source_name, is_last, sub_vertical,
        if(isfinite(p25), p25, NULL) AS p25,
        if(isfinite(p50), p50, NULL) AS median_multiple,
        if(isfinite(p75), p75, NULL) AS p75,
-       if(regexp_full_match(n, '[+-]?\d+'), try_cast(n AS INTEGER), NULL) AS deal_count,
+       if(n = floor(n), try_cast(n AS INTEGER), NULL) AS deal_count,
        source_file, ingestion_date
 FROM (
-    SELECT entries.*, cell.key AS metric_type, cell.value ->> 'n' AS n,
+    SELECT entries.*, cell.key AS metric_type,
+           try_cast(cell.value ->> 'n' AS DOUBLE) AS n,
            try_cast(cell.value ->> 'p25' AS DOUBLE) AS p25,
            try_cast(cell.value ->> 'p50' AS DOUBLE) AS p50,
            try_cast(cell.value ->> 'p75' AS DOUBLE) AS p75

@@ -1,10 +1,9 @@
 """Flatten documents into cells as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from compsmith.plans.documents import flatten, with_parse_status
+from compsmith.plans.documents import flatten, industry_names, with_parse_status
 from compsmith.sources.lake import Lake
 from compsmith.sources.table import Storage, Table
 from compsmith.sources.tables import DELIVERIES, KEY_COLUMNS, MEASURE_COLUMNS
@@ -39,7 +38,7 @@ def flatten_continuously(
     """
     outputs = {
         STREAMED_CELLS: flatten(deliveries, carry=["file_id"]),
-        UNREADABLE_DOCUMENTS: with_parse_status(deliveries).where(F.col("parse_status") != "ok"),
+        UNREADABLE_DOCUMENTS: with_parse_status(deliveries.where(industry_names().isNull())),
     }
     queries = []
     for table, rows in outputs.items():

@@ -1,6 +1,7 @@
 """Watch the audit log live."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from compsmith.plans.monitoring import hourly_activity
@@ -9,6 +10,9 @@ from compsmith.sources.table import Table
 from compsmith.streaming.ledger import publish_updates
 from compsmith.streaming.runner import start
 
+_EVENT = ["event_id", "event_time"]
+_SALTS = 256
+
 HOURLY_ACTIVITY = Table(
     "hourly_run_activity",
     {
@@ -35,7 +39,10 @@ def monitor_continuously(
     """
     if max_lateness:
         events = events.withWatermark("event_time", max_lateness)
-    hours = hourly_activity(events.dropDuplicates(["event_id", "event_time"]))
+    # A stream drops duplicates only after its shuffle. Doing so per salt first keeps a flood of
+    # copies of one event from falling to a single task.
+    salted = events.withColumn("salt", F.spark_partition_id() % _SALTS)
+    hours = hourly_activity(salted.dropDuplicates([*_EVENT, "salt"]).dropDuplicates(_EVENT))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         publish_updates(lake, HOURLY_ACTIVITY, "hour_start", batch_id, changed)

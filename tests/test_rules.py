@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compsmith.functions.industries import keyword_group
-from compsmith.functions.numbers import parse_integer, parse_number
+from compsmith.functions.numbers import parse_count, parse_integer, parse_number
 from compsmith.operators.rows import literal_rows
 from compsmith.operators.rules import failing_rows
 from compsmith.plans import quality
@@ -83,19 +83,19 @@ def test_score_sends_halves_to_even(spark, valid, total, score, status):
 
 
 def test_only_plain_numbers_are_parsed(spark):
+    not_numbers = ["", "n/a", "NaN", "Infinity", "1e999", "1.5f", "0x10", "12\n", "true"]
     expected = {
-        "12": (12.0, 12),
-        "-3": (-3.0, -3),
-        "10.5": (10.5, None),
-        "1e2": (100.0, None),
-        "3000000000": (3e9, None),
-        **dict.fromkeys(
-            ["", "n/a", "NaN", "Infinity", "1e999", "1.5f", "0x10", "12\n", "true"], (None, None)
-        ),
+        "12": (12.0, 12, 12),
+        "-3": (-3.0, -3, -3),
+        "12.0": (12.0, None, 12),
+        "10.5": (10.5, None, None),
+        "1e2": (100.0, None, 100),
+        "3000000000": (3e9, None, None),
+        **dict.fromkeys(not_numbers, (None, None, None)),
     }
     text = F.col("text")
     parsed = literal_rows(spark, {"text": "string"}, zip(expected)).select(
-        text, parse_number(text), parse_integer(text)
+        text, parse_number(text), parse_integer(text), parse_count(text)
     )
     assert {row[0]: row[1:] for row in parsed.collect()} == expected
 
