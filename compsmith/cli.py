@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.jobs.backfill import backfill
-from compsmith.jobs.bronze import land
+from compsmith.jobs.bronze import land, read_deliveries
 from compsmith.jobs.daily import run_daily
 from compsmith.jobs.gold import publish_marts, read_marts
 from compsmith.jobs.registry import register_sources
@@ -109,7 +109,7 @@ def _today() -> date:
 
 
 def _deliveries(lake: Lake, inbox: str | None, day: date | None = None) -> DataFrame:
-    return read_json_folders(lake.spark, inbox, day) if inbox else lake.read(tables.DELIVERIES)
+    return read_json_folders(lake.spark, inbox, day) if inbox else read_deliveries(lake)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

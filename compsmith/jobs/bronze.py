@@ -8,7 +8,14 @@ from compsmith.jobs.runs import Run
 from compsmith.plans import landing
 from compsmith.plans.calendar import dates_covered, on_date, on_dates_of
 from compsmith.sources.lake import Lake
-from compsmith.sources.tables import LANDED_DOCUMENTS, LANDING_REPORTS
+from compsmith.sources.tables import DELIVERIES, LANDED_DOCUMENTS, LANDING_REPORTS
+
+
+def read_deliveries(lake: Lake) -> DataFrame:
+    """The table of deliveries or, in a lake that is fed from JSON folders, those that landed."""
+    if lake.has(LANDED_DOCUMENTS) and not lake.has(DELIVERIES):
+        return lake.read(LANDED_DOCUMENTS).select(*DELIVERIES.columns)
+    return lake.read(DELIVERIES)
 
 
 def land(

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from compsmith.domain import PASSED
-from compsmith.jobs.bronze import land, validate_landing
+from compsmith.jobs.bronze import land, read_deliveries, validate_landing
 from compsmith.jobs.concurrency import run_together
 from compsmith.jobs.gold import publish_marts
 from compsmith.jobs.merge import merge_batches
@@ -47,7 +47,7 @@ def run_daily(
     with audited(lake, JOB_NAME) as run:
         sources = active_sources(lake.read(tables.SOURCE_REGISTRY))
         if deliveries is None:
-            deliveries = lake.read(tables.DELIVERIES)
+            deliveries = read_deliveries(lake)
         run.files_copied = land(lake, run, deliveries, sources, day).count()
 
         run_together(

@@ -68,7 +68,7 @@ def flatten(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One typed row per cell of the readable documents, both layouts in one pass; works on streams.
 
     Bracket documents give every metric they hold, yearly ones only the two known metrics. Catch-all
-    industries are dropped. Everything else stays for validation to judge, with null in place of a
+    industries are dropped. Everything else stays for validation to check, with null in place of a
     measure or year that is not a number. The document columns in ``carry`` are passed along.
     """
     passed_along = ("source_file", "ingestion_date", *carry)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from compsmith.domain import BUSINESS_KEY, MEASURES
 from compsmith.jobs.backfill import backfill, first_load
-from compsmith.jobs.bronze import land
+from compsmith.jobs.bronze import land, read_deliveries
 from compsmith.jobs.daily import run_daily
 from compsmith.jobs.gold import read_marts
 from compsmith.jobs.restart_drill import rehearse_restart
 from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import INDUSTRY_VIEW
 from compsmith.sources.lake import Lake
-from compsmith.sources.tables import DELIVERIES
 
 
 def daily_valuation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the canonical table from the history of delivered documents alone."""
     lake, run = Lake.scratch(spark), Run()
-    land(lake, run, Lake(spark, data_dir).read(DELIVERIES))
+    land(lake, run, read_deliveries(Lake(spark, data_dir)))
     return backfill(lake, run).select(
         *BUSINESS_KEY, *MEASURES, "source_file", "first_ingestion_date", "ingestion_date"
     )
@@ -41,9 +40,9 @@ def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_to_industry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new lake from the documents, and list its industries, highest EV/EBITDA first."""
-    first_load(Lake.scratch(spark), Run(), Lake(spark, data_dir).read(DELIVERIES))
+    first_load(Lake.scratch(spark), Run(), read_deliveries(Lake(spark, data_dir)))
     return spark.table(INDUSTRY_VIEW).orderBy(F.desc("avg_median_ev_ebitda"), "sub_vertical")
 
 
 def _latest_delivery(lake: Lake) -> date | None:
-    return lake.read(DELIVERIES).agg(F.max("ingestion_date")).first()[0]
+    return read_deliveries(lake).agg(F.max("ingestion_date")).first()[0]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from compsmith.jobs.bronze import land, validate_landing
+from compsmith.jobs.bronze import land, read_deliveries, validate_landing
 from compsmith.jobs.runs import Run
 from compsmith.jobs.staging import stage_cells
 from compsmith.operators.rows import use_all_cores
@@ -33,21 +33,21 @@ def sources_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_landing(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Land the active sources' documents in dated folders, and list what was stored."""
     lake = Lake.scratch(spark, data_dir)
-    landed = land(lake, Run(), lake.read(DELIVERIES), active_sources(spark, data_dir), day)
+    landed = land(lake, Run(), read_deliveries(lake), active_sources(spark, data_dir), day)
     return landing.manifest(landed)
 
 
 def ingestion_validation(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Land each source's last copies, and check per date that all active sources are readable."""
     lake, run = Lake.scratch(spark, data_dir), Run()
-    land(lake, run, lake.read(DELIVERIES), day=day)
+    land(lake, run, read_deliveries(lake), day=day)
     return validate_landing(lake, run, active_sources(spark, data_dir), day)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Land each source's last copies, and flatten them into the staging and lookup tables."""
     lake = Lake.scratch(spark, data_dir)
-    land(lake, Run(), lake.read(DELIVERIES), day=day)
+    land(lake, Run(), read_deliveries(lake), day=day)
     return stage_cells(lake, day).drop("staged_at")
 
 
@@ -95,7 +95,7 @@ def snapshot_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lake(spark, data_dir).read(DELIVERIES)
+    return read_deliveries(Lake(spark, data_dir))
 
 
 def _to_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,13 @@ def test_from_json_files_to_an_answer(spark, tmp_path, capsys):
         main(["daily", lake, "--inbox", inbox, "--date", "2026-03-02"])
         main(["serve", lake])
         main(["stream", lake, "runs", lake])
+        main(["query", lake, "source_freshness"])
         main(["sql", lake, top_industry])
         main(["query", lake, "active_sources", "--output", report, "--format", "csv"])
 
     shown = capsys.readouterr().out
     assert "files_copied=1, records_read=5" in shown
+    assert "|multiples-by-year|1|2026-03-01|1|1|" in shown.replace(" ", "")
     assert "saas from 122 deals" in shown
     assert (tmp_path / "lake" / "hourly_run_activity").exists()
     (saved,) = (tmp_path / "report").glob("*.csv")
