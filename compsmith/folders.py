@@ -15,3 +15,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob pattern; none if nothing exists there."""
     file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder, and its parents if need be."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)

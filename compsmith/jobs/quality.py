@@ -12,7 +12,6 @@ from compsmith.plans.calendar import dates_covered, on_date
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
-from compsmith.sources.table import Table
 
 
 def check_quality(
@@ -49,20 +48,14 @@ def quarantine(
     Running a date again replaces that date in both tables and leaves the others alone.
     """
     staged = on_date(lake.read(tables.STAGED_CELLS), day)
-
-    def file_under_dates(table: Table, rows: DataFrame) -> None:
-        is_rerun = bool(lake.dates(table))
-        lake.replace_partitions(table, run.stamp(rows))
-        if is_rerun:
-            # A date that now has no rows for this table was not overwritten by the write above.
-            earlier = dates_covered(lake.read(table).where(F.col("run_id") != run.run_id))
-            outdated = earlier.intersect(dates_covered(staged, day)).collect()
-            lake.empty_dates(table, [row.ingestion_date for row in outdated])
-
-    flagged = quality.flag_cells(staged, policy)
+    flagged, batches = run_together(
+        lake.spark, lambda: quality.flag_cells(staged, policy), dates_covered(staged, day).collect
+    )
+    days = [batch.ingestion_date for batch in batches]
+    accepted, rejected = run.stamp(quality.accepted(flagged)), run.stamp(quality.rejected(flagged))
     run_together(
         lake.spark,
-        lambda: file_under_dates(tables.ACCEPTED_CELLS, quality.accepted(flagged)),
-        lambda: file_under_dates(tables.QUARANTINED_CELLS, quality.rejected(flagged)),
+        lambda: lake.replace_partitions(tables.ACCEPTED_CELLS, accepted, even_if_empty=days),
+        lambda: lake.replace_partitions(tables.QUARANTINED_CELLS, rejected, even_if_empty=days),
     )
     return run.rows_in(lake, tables.QUARANTINED_CELLS).drop("run_id")

@@ -1,11 +1,8 @@
 """A folder of Parquet tables.
 
 A table lives in ``<root>/<name>/`` once a job has written it. A plain export named
-``<root>/<name>.parquet``, file or folder, is read as well; that is how data is brought in.
-
-A snapshot table is replaced by writing the next ``v<number>`` subfolder. Readers take the highest
-one that has Spark's ``_SUCCESS`` marker, so a write that stops halfway is never seen, and a job can
-read the table that it is replacing. Each table may have one writer at a time.
+``<root>/<name>.parquet``, file or folder, is read as well; that is how data is brought in. Each
+table may have one writer at a time, and no write removes an earlier one's files.
 """
 
 import logging
@@ -18,13 +15,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from compsmith.folders import glob
+from compsmith.folders import glob, make_folder
 from compsmith.operators.rows import literal_rows, stack
 from compsmith.scratch import scratch_folder
 from compsmith.sources.table import Storage, Table
-
-_VERSION_DIGITS = 8
-_VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
+from compsmith.sources.versions import current_folders, next_version, superseded_folders
 
 _log = logging.getLogger(__name__)
 
@@ -51,68 +46,60 @@ class Lake:
         """The folder in which this lake writes the table."""
         return posixpath.join(self.root, table.name)
 
-    def current_version(self, table: Table) -> str | None:
-        """The subfolder with this lake's latest complete version of a snapshot table, if any."""
-        finished = self._finished_versions(self.folder(table))
-        return posixpath.basename(finished[-1]) if finished else None
+    def current(self, table: Table) -> list[str]:
+        """The folders of the snapshot, or of the partitions, that this lake has last published."""
+        return current_folders(self.spark, self.folder(table), table.partition_by)
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of replaced snapshots or partitions, which a retention job may expire."""
+        return superseded_folders(self.spark, self.folder(table), table.partition_by)
+
+    def dates(self, table: Table) -> list[date]:
+        """The dates that this lake has published of a table partitioned by date, ascending."""
+        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in self.current(table)]
 
     def has(self, table: Table) -> bool:
         """Whether the table can be read."""
         return bool(self._locate(table))
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later versions and appends do not change the result."""
+        """The table as it is now. Later writes do not change the result."""
         paths = self._locate(table)
         if not paths:
             raise FileNotFoundError(f"No table {table.name} in {' or '.join(self._roots())}.")
-        return self._scan(table, *paths)
+        return self._scan(table, paths)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
         paths = self._locate(table)
-        return self._scan(table, *paths) if paths else literal_rows(self.spark, table.columns)
-
-    def dates(self, table: Table) -> list[date]:
-        """The dates for which this lake has a folder of a table partitioned by date, ascending."""
-        folders = glob(self.spark, f"{self.folder(table)}/{table.partition_by[0]}=*")
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        return self._scan(table, paths) if paths else literal_rows(self.spark, table.columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a snapshot table, data and schema, all at once; returns the rows as stored."""
-        begun = glob(self.spark, f"{self.folder(table)}/{_VERSION_PATTERN}")
-        number = int(begun[-1][-_VERSION_DIGITS:]) + 1 if begun else 1
-        version = f"{self.folder(table)}/v{number:0{_VERSION_DIGITS}d}"
-        rows = table.conform(rows)
-        writer = (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version)
-        _log.info("Published %s", version)
-        return self._scan(table, version)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` has rows for, and leave all others alone."""
-        writer = table.conform(rows).write.partitionBy(*table.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder(table), "overwrite")
-        _log.info("Replaced partitions of %s", self.folder(table))
-
-    def empty_dates(self, table: Table, dates: Iterable[date]) -> None:
-        """Overwrite the partitions of the given dates with no rows."""
-        (column,) = table.partition_by
-        no_rows = literal_rows(self.spark, table.columns).drop(column)
-        for day in dates:
-            no_rows.write.parquet(f"{self.folder(table)}/{column}={day}", "overwrite")
+        version = next_version(self.spark, self.folder(table))
+        self._write(table, rows, version)
+        return self._scan(table, [version])
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, even_if_empty: Iterable[date] = ()
+    ) -> None:
+        """Overwrite, all at once, the partitions that have ``rows`` or are in ``even_if_empty``."""
+        version = next_version(self.spark, self.folder(table))
+        for day in even_if_empty:
+            make_folder(self.spark, f"{version}/{table.partition_by[0]}={day}")
+        self._write(table, rows, version)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a log table."""
-        # Under the default attempt number, committing would also publish whatever an earlier,
-        # killed append has left behind.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        table.conform(rows).write.options(**attempt).parquet(self.folder(table), "append")
-        _log.info("Appended to %s", self.folder(table))
+        self._write(table, rows, self.folder(table))
 
     def register(self, *tables: Table) -> None:
-        """Make the tables, as they are now, available to SQL by name."""
+        """Make the tables, as they are now, available to SQL by name.
+
+        A partitioned table has no single location, so it always becomes a temporary view.
+        """
         for table in tables:
-            if self.database:
+            if self.database and not table.partition_by:
                 self._register_in_catalog(table)
             else:
                 self.read(table).createOrReplaceTempView(table.sql_name)
@@ -123,48 +110,52 @@ class Lake:
         found = self.spark.sql(f"SHOW TABLES {scope} LIKE '{pattern}'").collect()
         return {row.tableName for row in found}
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of a snapshot table's earlier versions, which a retention job may expire."""
-        current = self.current_version(table) or ""
-        begun = glob(self.spark, f"{self.folder(table)}/{_VERSION_PATTERN}")
-        return [version for version in begun if posixpath.basename(version) < current]
-
     def _roots(self) -> list[str]:
         return [str(root) for root in (self.root, self.base) if root]
 
-    def _scan(self, table: Table, *paths: str) -> DataFrame:
-        rows = stack(self.spark.read.schema(table.schema).parquet(path) for path in paths)
-        # Spark moves partition columns to the end.
-        return rows.select(*table.columns) if table.partition_by else rows
-
     def _locate(self, table: Table) -> list[str]:
         for root in self._roots():
             folder = posixpath.join(root, table.name)
-            if table.storage is Storage.SNAPSHOT:
-                written = self._finished_versions(folder)[-1:]
+            if table.storage is Storage.LOG:
+                paths = glob(self.spark, folder) + glob(self.spark, f"{folder}.parquet")
             else:
-                written = glob(self.spark, folder)
-            if written and table.storage is not Storage.LOG:
-                return written
-            if paths := written + glob(self.spark, f"{folder}.parquet"):
+                paths = current_folders(self.spark, folder, table.partition_by)
+            if not paths and table.storage is Storage.SNAPSHOT:
+                paths = glob(self.spark, f"{folder}.parquet")
+            if paths:
                 return paths
         return []
 
-    def _finished_versions(self, folder: str) -> list[str]:
-        markers = glob(self.spark, f"{folder}/{_VERSION_PATTERN}/_SUCCESS")
-        return [posixpath.dirname(marker) for marker in markers]
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        if table.storage is Storage.PARTITIONED:
+            table_folder = paths[0].rpartition("/version=")[0]
+            rows = reader.option("basePath", table_folder).parquet(*paths)
+        else:
+            rows = stack(map(reader.parquet, paths))
+        # Spark moves partition columns to the end.
+        return rows.select(*table.columns) if table.partition_by else rows
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        rows = table.conform(rows)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            # Under the default attempt number, committing would also publish whatever an earlier,
+            # killed write has left in the folder.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+        }
+        rows.write.options(**options).partitionBy(*table.partition_by).parquet(folder, "append")
+        _log.info("Wrote %s", folder)
 
     def _register_in_catalog(self, table: Table) -> None:
         name = f"`{self.database}`.`{table.sql_name}`"
         location = self._locate(table)[0].replace("'", r"\'")
-        partition_columns = ", ".join(table.partition_by)
-        partitions = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) "
-            f"USING parquet {partitions} LOCATION '{location}'"
+            f"USING parquet LOCATION '{location}'"
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)

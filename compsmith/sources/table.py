@@ -14,7 +14,7 @@ class Storage(Enum):
     """Replaced as a whole; each write goes to a new numbered subfolder."""
 
     PARTITIONED = auto()
-    """Written partition by partition, into ``column=value`` subfolders."""
+    """Replaced partition by partition; each is a ``column=value`` folder in a numbered one."""
 
     LOG = auto()
     """Only ever appended to."""

@@ -18,13 +18,13 @@ STREAMED_CELLS = Table(
         "source_file": "string",
         "ingestion_date": "date",
     },
-    Storage.PARTITIONED,
+    Storage.LOG,
     partition_by=("ingestion_date",),
 )
 UNREADABLE_DOCUMENTS = Table(
     "unreadable_documents",
     {**DELIVERIES.columns, "parse_status": "string"},
-    Storage.PARTITIONED,
+    Storage.LOG,
     partition_by=("ingestion_date",),
 )
 

@@ -2,7 +2,7 @@
 
 No row is ever too late for these streams, so no watermark could bound a state store. Instead each
 micro-batch is aggregated and filed in a *ledger* table under its batch id, and the results that it
-touches are worked out again from the ledger. A replayed micro-batch overwrites its own entry, which
+touches are worked out again from the ledger. A replayed micro-batch replaces its own entry, which
 makes every step idempotent.
 """
 

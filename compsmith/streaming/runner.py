@@ -18,8 +18,8 @@ def read_stream(source: Lake, table: Table, max_batch_bytes: int = _MAX_BATCH_BY
     A snapshot table that a job has published gives the files of its current version instead. A
     backlog is worked off in micro-batches of about ``max_batch_bytes``.
     """
-    if version := source.current_version(table):
-        files = posixpath.join(source.folder(table), version)
+    if published := source.current(table):
+        (files,) = published
     else:
         files = posixpath.join(source.root, f"{{{table.name},{table.name}.parquet}}")
     # By default Spark passes over files that are a week older than the newest one it has seen.

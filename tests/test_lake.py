@@ -33,7 +33,7 @@ def test_table_can_be_replaced_from_itself_without_touching_the_base(lake):
 
     assert values(lake.read(SNAPSHOT), "id") == [(3,)]
     assert values(replace(lake, root=lake.base).read(SNAPSHOT), "id") == [(1,)]
-    assert [Path(folder).name for folder in lake.superseded(SNAPSHOT)] == ["v00000001"]
+    assert [Path(folder).name for folder in lake.superseded(SNAPSHOT)] == ["version=00000001"]
 
 
 def test_write_that_fails_halfway_is_never_seen(spark, lake):
@@ -66,12 +66,18 @@ def test_replacing_a_partition_keeps_the_others(spark, lake):
     lake.replace_partitions(
         DATED, frame(spark, DATED, [{"day": march(n), "id": n} for n in (1, 2, 3)])
     )
-    lake.replace_partitions(DATED, frame(spark, DATED, [{"day": march(2), "id": 20}]))
-    lake.empty_dates(DATED, [march(3)])
-    assert values(lake.read(DATED), "day", "id") == [(march(1), 1), (march(2), 20)]
+    before = lake.read(DATED)
+    revised = frame(spark, DATED, [{"day": march(2), "id": 20}])
+    broken = revised.withColumn("id", F.raise_error("disk full"))
+
+    lake.replace_partitions(DATED, revised, even_if_empty=[march(3)])
+    with pytest.raises(PySparkException, match="disk full"):
+        lake.replace_partitions(DATED, broken, even_if_empty=[march(1)])
 
-    replace(lake, database="valuation").register(DATED)
-    assert values(spark.table("valuation.dated"), "day", "id") == [(march(1), 1), (march(2), 20)]
+    assert values(lake.read(DATED), "day", "id") == [(march(1), 1), (march(2), 20)]
+    assert values(before, "id") == [(1,), (2,), (3,)]
+    replaced = [Path(folder).name for folder in lake.superseded(DATED)]
+    assert replaced == ["day=2026-03-02", "day=2026-03-03"]
 
 
 @pytest.mark.parametrize("database", [None, "valuation"])
