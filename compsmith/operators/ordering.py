@@ -181,6 +181,12 @@ def with_sequence_number(rows: DataFrame, unique_key: Sequence[str], name: str)
     return counted.select(*rows.columns, (F.col("_one_before") + 1).alias(name))
 
 
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort by ``order`` and then by all columns, splitting even identical rows between tasks."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, *marked.columns).drop("_origin")
+
+
 def _value_slice(resolution: int) -> Column:
     """A slice number that never falls as ``_value`` rises."""
     number = F.col("_value").cast("double")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from compsmith.domain import FAILED, RUN_STATUSES, RUNNING, SUCCEEDED
 from compsmith.operators.joins import join_back
-from compsmith.operators.ordering import running_totals
+from compsmith.operators.ordering import running_totals, sort_evenly
 
 _OUTCOME = ("files_copied", "records_read", "records_written", "records_rejected", "error_message")
 _MICROSECOND = timedelta(microseconds=1)
-_TIME_SLICE = timedelta(minutes=1)
+_MINUTE = timedelta(minutes=1)
 
 
 def fold_runs(events: DataFrame) -> DataFrame:
@@ -94,18 +94,36 @@ def hourly_activity(distinct_events: DataFrame) -> DataFrame:
 
 
 def report_history(reports: DataFrame, trailing: timedelta = timedelta(weeks=1)) -> DataFrame:
-    """The distinct reports, newest first, with their place in time and the ``trailing`` score.
+    """The distinct reports, newest first, with their place in time and the ``trailing`` score."""
+    distinct = reports.distinct().withColumn("instant", F.unix_micros("execution_timestamp"))
+    placed = join_back(
+        distinct, _standings(distinct, trailing), ["dataset_name", "instant"], size="reports"
+    )
+    history = placed.select(
+        "dataset_name",
+        "run_id",
+        "execution_timestamp",
+        "total_records",
+        "valid_records",
+        "quality_score",
+        "quality_status",
+        "recency",
+        "trailing_score",
+    )
+    return sort_evenly(history, F.desc("execution_timestamp"))
+
+
+def _standings(reports: DataFrame, trailing: timedelta) -> DataFrame:
+    """Per dataset and instant with reports: their number, recency and trailing score.
 
     A report's counts enter its dataset's running total at its own time, and leave just after the
     period has passed. The trailing sums are thus running totals, which need no dataset to fit into
     one task.
     """
-    distinct = reports.distinct().withColumn("instant", F.unix_micros("execution_timestamp"))
     instant, sign = F.col("instant"), F.col("sign")
     expiry = instant + (trailing // _MICROSECOND + 1)
-    weights = ["reports", "total", "valid"]
     steps = (
-        distinct.withColumn("sign", F.explode(F.lit([1, -1])))
+        reports.withColumn("sign", F.explode(F.lit([1, -1])))
         .withColumn("instant", F.when(sign > 0, instant).otherwise(expiry))
         .groupBy("dataset_name", instant)
         .agg(
@@ -118,9 +136,9 @@ def report_history(reports: DataFrame, trailing: timedelta = timedelta(weeks=1))
     def so_far(weight: str) -> Column:
         return F.col(f"{weight}_before") + F.col(weight)
 
-    time_slice = F.floor(instant / (_TIME_SLICE // _MICROSECOND))
-    standings = (
-        running_totals(steps, ["dataset_name"], ["instant"], time_slice, weights)
+    minute = F.floor(instant / (_MINUTE // _MICROSECOND))
+    return (
+        running_totals(steps, ["dataset_name"], ["instant"], minute, ["reports", "total", "valid"])
         .where(F.col("reports") > 0)
         .select(
             "dataset_name",
@@ -130,18 +148,3 @@ def report_history(reports: DataFrame, trailing: timedelta = timedelta(weeks=1))
             F.try_divide(100 * so_far("valid"), so_far("total")).alias("trailing_score"),
         )
     )
-    return (
-        join_back(distinct, standings, ["dataset_name", "instant"], size="reports")
-        .select(
-            "dataset_name",
-            "run_id",
-            "execution_timestamp",
-            "total_records",
-            "valid_records",
-            "quality_score",
-            "quality_status",
-            "recency",
-            "trailing_score",
-        )
-        .orderBy(F.desc("execution_timestamp"), "dataset_name", "run_id")
-    )

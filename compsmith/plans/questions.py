@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType
 
 from compsmith.domain import BASE_YEAR, EBITDA
 from compsmith.functions.numbers import comparable
-from compsmith.operators.ordering import exact_quantiles, with_rank
+from compsmith.operators.ordering import exact_quantiles, sort_evenly, with_rank
 from compsmith.plans.views import INDUSTRY
 from compsmith.scratch import materialize
 
@@ -23,15 +23,12 @@ def league_table(view: DataFrame, column: str, descending: bool) -> DataFrame:
     is_computed = view.schema[column].dataType == DoubleType()
     value = comparable(F.col(column)) if is_computed else F.col(column)
     ranked = with_rank(materialize(view), value, descending=descending)
-    # Sorting by the other columns too lets Spark split a large tie between tasks.
-    return ranked.select("rank", *view.columns).orderBy(F.asc_nulls_last("rank"), *view.columns)
+    return sort_evenly(ranked.select("rank", *view.columns), F.asc_nulls_last("rank"))
 
 
 def trend_since(trend_summary: DataFrame, year: int = BASE_YEAR) -> DataFrame:
     """The trend view from ``year`` on. That year is still compared with the one before it."""
-    return trend_summary.where(F.col("year") >= year).orderBy(
-        "sub_vertical", "year", *trend_summary.drop("sub_vertical", "year").columns
-    )
+    return sort_evenly(trend_summary.where(F.col("year") >= year), "sub_vertical", "year")
 
 
 def average_by_bracket(bracket_means: DataFrame, metric: str = EBITDA) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from compsmith.folders import glob
 from compsmith.sources.lake import Lake
 from compsmith.sources.table import Table
 
@@ -18,6 +19,8 @@ def read_stream(source: Lake, table: Table, max_batch_bytes: int = _MAX_BATCH_BY
     A snapshot table that a job has published gives the files of its current version instead. A
     backlog is worked off in micro-batches of about ``max_batch_bytes``.
     """
+    if not glob(source.spark, str(source.root)):
+        raise FileNotFoundError(f"No folder {source.root} to stream from.")
     if published := source.current(table):
         (files,) = published
     else:

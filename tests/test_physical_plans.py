@@ -2,6 +2,8 @@
 
 import io
 import re
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 
 import pytest
@@ -11,7 +13,7 @@ from compsmith.jobs.bronze import land
 from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import read_star
 from compsmith.operators.joins import join_back
-from compsmith.operators.ordering import running_totals, with_previous
+from compsmith.operators.ordering import running_totals, sort_evenly, with_previous
 from compsmith.operators.rows import repeat_rows
 from compsmith.plans.calendar import on_date, on_dates_of
 from compsmith.plans.documents import flatten
@@ -53,9 +55,29 @@ def plan_of(rows):
 
 def largest_share(rows):
     """The share of the rows that the fullest partition holds."""
-    every_column = F.max(F.hash(*rows.columns))
-    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), every_column).collect()
-    return max(size for _, size, _ in sizes) / sum(size for _, size, _ in sizes)
+    sizes = Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_nothing_written_or_returned_needs_python_or_a_cross_join(spark, awkward_dir, monkeypatch):
+    computed = []
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recording_writer(rows):
+        computed.append(rows)
+        return writer_of(rows)
+
+    def run(query):
+        computed.append(query(spark.newSession(), awkward_dir))
+
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run, QUERIES.values()))
+
+    assert len(computed) > 2 * len(QUERIES)
+    for rows in computed:
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan_of(rows))
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
@@ -117,6 +139,7 @@ def test_key_with_half_the_rows_stays_spread_out(spark):
             join_back(rows, rows.groupBy("key").count(), ["key"], "count", max_broadcast=100),
             running_totals(rows.withColumn("one", F.lit(1)), ["key"], ["id"], hundreds, ["one"]),
             with_previous(rows, ["key"], ["id"], hundreds, number),
+            sort_evenly(rows.select("key"), "key"),
             repeat_rows(copies, "times", "copy"),
         ):
             assert largest_share(result) < 0.25

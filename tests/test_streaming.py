@@ -117,6 +117,11 @@ def test_every_document_is_flattened_or_quarantined_once_across_restarts(lake, a
     assert values(lake.read(UNREADABLE_DOCUMENTS), "file_id", "parse_status") == unreadable
 
 
+def test_mistyped_source_is_an_error_not_a_silent_stream(lake):
+    with pytest.raises(FileNotFoundError):
+        read_stream(lake, tables.RUN_EVENTS)
+
+
 def test_snapshot_table_is_streamed_as_its_current_version(spark, lake):
     for _ in range(2):
         lake.replace(tables.STAGED_CELLS, frame(spark, tables.STAGED_CELLS, [cell()]))
