@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from compsmith.jobs.backfill import backfill
 from compsmith.jobs.bronze import land, read_deliveries
 from compsmith.jobs.daily import run_daily
-from compsmith.jobs.gold import publish_marts, read_marts
+from compsmith.jobs.gold import MARTS, publish_marts, read_marts
 from compsmith.jobs.registry import register_sources
 from compsmith.jobs.runs import audited
 from compsmith.jobs.serving import load_star, refresh_dashboard, register_star
@@ -37,6 +37,16 @@ _STREAMS = {
     "industries": (tables.STAGED_INDUSTRIES, version_continuously),
     "runs": (tables.RUN_EVENTS, monitor_continuously),
 }
+_SQL_TABLES = (
+    tables.STAGED_CELLS,
+    tables.VALIDATED_CELLS,
+    tables.CANONICAL_CELLS,
+    tables.INDUSTRIES,
+    tables.BRACKETS,
+    tables.QUALITY_REPORTS,
+    tables.MERGE_HISTORY,
+    *MARTS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -99,8 +109,10 @@ def _query(lake: Lake, options: Namespace) -> None:
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
-    """Show or save the result of Spark SQL over the star schema and its views."""
-    register_star(lake)
+    """Show or save the result of Spark SQL over the silver, gold and star tables and the views."""
+    lake.register(*filter(lake.has, _SQL_TABLES))
+    if lake.has(tables.FACT):
+        register_star(lake)
     _deliver(lake.spark.sql(options.statement), options)
 
 
@@ -127,9 +139,7 @@ def _parser() -> ArgumentParser:
         summary = inspect.getdoc(action)
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("lake", help="the lake's root folder")
-        added.add_argument("--base", help="a read-only root for tables that the lake does not have")
-        added.add_argument("--database", help="the catalog database in which to register tables")
-        added.set_defaults(command=action)
+        added.set_defaults(command=action, base=None, database=None)
         return added
 
     register = command("register", _register)
@@ -159,6 +169,9 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("statement")
 
+    for job in (register, daily, replay, serve, stream):
+        job.add_argument("--base", help="a read-only root for tables that the lake does not have")
+        job.add_argument("--database", help="the catalog database in which to register tables")
     for dated in (daily, serve):
         dated.add_argument("--date", type=date.fromisoformat, help="default: today in UTC")
     for ingesting in (daily, replay):

@@ -70,6 +70,7 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
 
     The fitted model promises neither. A missing cluster restarts at the worst-served point.
     """
+    point = F.struct("x", "y")
     for _ in range(_MAX_PASSES):
         found = (
             points.withColumn("nearest", _nearest(centres))
@@ -77,14 +78,16 @@ def _settle(points: DataFrame, centres: list[Point], clusters: int) -> list[Poin
             .agg(
                 F.struct(F.avg("x"), F.avg("y")).alias("mean"),
                 F.max(F.struct("nearest.distance", "x", "y")).alias("farthest"),
+                (F.min(point) != F.max(point)).alias("can_split"),
             )
             .collect()
         )
         found.sort()
         in_use = [centres[cluster.cluster_id] for cluster in found]
         means = [tuple(cluster.mean) for cluster in found]
-        worst = max(cluster.farthest for cluster in found)
-        if len(found) < clusters and worst.distance > 10**-_POINT_DECIMALS:
+        seeds = [cluster.farthest for cluster in found if cluster.can_split]
+        if len(found) < clusters and seeds:
+            worst = max(seeds)
             means.append((worst.x, worst.y))
         elif max(map(math.dist, in_use, means)) <= _SETTLED:
             return in_use

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType
 from compsmith.domain import BASE_YEAR, EBITDA
 from compsmith.functions.numbers import comparable
 from compsmith.operators.ordering import exact_quantiles, sort_evenly, with_rank
-from compsmith.plans.views import INDUSTRY
+from compsmith.plans.views import INDUSTRY_LABELS
 from compsmith.scratch import materialize
 
 # A median's 95 percent margin of error is about this many interquartile ranges over the square root
@@ -44,14 +44,14 @@ def average_by_bracket(bracket_means: DataFrame, metric: str = EBITDA) -> DataFr
 def size_patterns(bracket_means: DataFrame, metric: str = EBITDA) -> DataFrame:
     """Per industry with two or more brackets: whether its multiple rises with each of them."""
     mean, size = F.col("avg_median"), F.struct("bracket_order", "ev_bracket_key")
-    by_size = Window.partitionBy(*INDUSTRY).orderBy(size)
+    by_size = Window.partitionBy(*INDUSTRY_LABELS).orderBy(size)
     steps = F.count("*") - 1
     up, down = F.count_if(F.col("step") > 0), F.count_if(F.col("step") < 0)
     pattern = F.when(up == steps, "rising").when(down == steps, "falling").otherwise("mixed")
     return (
         bracket_means.where(F.col("metric_code") == metric)
         .withColumn("step", comparable(mean) - comparable(F.lag(mean).over(by_size)))
-        .groupBy(*INDUSTRY)
+        .groupBy(*INDUSTRY_LABELS)
         .agg(
             F.count("*").cast("int").alias("brackets"),
             up.cast("int").alias("steps_up"),

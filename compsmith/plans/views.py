@@ -15,7 +15,7 @@ from compsmith.operators.rows import repeat_rows
 from compsmith.plans.star import Dimensions, current_industries, once_per_cell
 from compsmith.sources.tables import BENCHMARK_MART, TREND_MART
 
-INDUSTRY = ("sub_vertical", "industry_group")
+INDUSTRY_LABELS = ("sub_vertical", "industry_group")
 
 
 def industry_summary(fact: DataFrame, dimensions: Dimensions, metric: str = EBITDA) -> DataFrame:
@@ -53,7 +53,7 @@ def bracket_means(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         _labelled_sums(fact, dimensions, ["ev_bracket_key"])
         .join(dimensions.bracket, "ev_bracket_key")
         .repartition("sub_vertical")
-        .groupBy("metric_code", *INDUSTRY, "ev_bracket_key", "ev_bracket", "bracket_order")
+        .groupBy("metric_code", *INDUSTRY_LABELS, "ev_bracket_key", "ev_bracket", "bracket_order")
         .agg(_mean_median().alias("avg_median"))
     )
 
@@ -90,7 +90,7 @@ def trend_summary(fact: DataFrame, dimensions: Dimensions, metric: str = EBITDA)
         _labelled_sums(fact, dimensions, ["year_key", "median_value"])
         .where(F.col("metric_code") == metric)
         .join(dimensions.year, "year_key")
-        .select(*INDUSTRY, year, median, "facts")
+        .select(*INDUSTRY_LABELS, year, median, "facts")
     )
     slice_of, point = F.struct(year, F.floor(median)), F.struct(year, median)
     ordered = with_previous(points, ["sub_vertical"], ["median_value"], slice_of, point)
@@ -99,7 +99,7 @@ def trend_summary(fact: DataFrame, dimensions: Dimensions, metric: str = EBITDA)
     follows_a_year_on = is_first_copy & (F.col("previous.calendar_year") == year - 1)
     change = percent_change(median.cast("double"), prior.cast("double"))
     return repeat_rows(ordered, times="facts", index="copy").select(
-        *INDUSTRY,
+        *INDUSTRY_LABELS,
         year.alias("year"),
         median.alias(f"median_{metric}"),
         F.when(is_first_copy, prior).otherwise(median).alias("prior_year_median"),
@@ -120,7 +120,7 @@ def labelled_facts(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
 def reliability_summary(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every fact that has a deal count, with its labels and quartiles."""
     return labelled_facts(fact.where(F.col("deal_count").isNotNull()), dimensions).select(
-        *INDUSTRY,
+        *INDUSTRY_LABELS,
         "ev_bracket",
         "year",
         "metric_name",
@@ -159,7 +159,7 @@ def _industry_statistics(fact: DataFrame, dimensions: Dimensions, **deals: Colum
         F.max("median_value").alias("max_median"),
         *(F.sum(count).alias(name) for name, count in deals.items()),
     )
-    return partial.groupBy("metric_code", *INDUSTRY).agg(
+    return partial.groupBy("metric_code", *INDUSTRY_LABELS).agg(
         _mean_median().alias("avg_median"),
         F.min("min_median").alias("min_median"),
         F.max("max_median").alias("max_median"),
@@ -171,7 +171,7 @@ def _industry_statistics(fact: DataFrame, dimensions: Dimensions, **deals: Colum
 def _size_premiums(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     # The fixed order makes the floating-point mean repeatable.
     brackets = (
-        Window.partitionBy("metric_code", *INDUSTRY)
+        Window.partitionBy("metric_code", *INDUSTRY_LABELS)
         .orderBy("ev_bracket")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )

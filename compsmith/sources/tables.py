@@ -1,4 +1,4 @@
-"""Every table that the library reads or writes.
+"""The input tables, and those that the batch jobs write. The streams declare their own outputs.
 
 Tables are always read with these schemas, never by inference. Columns that the jobs add for their
 own bookkeeping read as null from files that lack them.

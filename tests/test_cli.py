@@ -25,7 +25,8 @@ def test_from_json_files_to_an_answer(spark, tmp_path, capsys):
         main(["register", lake, "retired", "--off"])
         main(["backfill", lake, "--inbox", inbox, "--end", "2026-03-01"])
         main(["daily", lake, "--inbox", inbox, "--date", "2026-03-02"])
-        main(["serve", lake])
+        main(["sql", lake, "SELECT concat(count(*), ' ranked') FROM gold_industry_ranking"])
+        main(["serve", lake, "--database", "serving"])
         main(["stream", lake, "runs", lake])
         main(["query", lake, "source_freshness"])
         main(["sql", lake, top_industry])
@@ -34,6 +35,8 @@ def test_from_json_files_to_an_answer(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "files_copied=1, records_read=5" in shown
     assert "|multiples-by-year|1|2026-03-01|1|1|" in shown.replace(" ", "")
+    assert "|5 ranked" in shown
+    assert spark.table("serving.FactValuation").count() == 19
     assert "saas from 122 deals" in shown
     assert (tmp_path / "lake" / "hourly_run_activity").exists()
     (saved,) = (tmp_path / "report").glob("*.csv")
