@@ -27,11 +27,11 @@ class Upsert:
         return self.merged(self.trace(target, source))
 
     def trace(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """Every state that each key passes through, from which the result and its counts follow.
+        """What the merges do with each row, from which both the result and its counts follow.
 
         ``action`` is ``stored`` for a target row, and ``inserted``, ``changed`` or ``confirmed``
-        for a source row. ``is_final`` marks a key's last state. A key that occurs twice in a batch
-        fails the job, since either row could win.
+        for a source row. A key's last row has the merged row in ``final``. A key that occurs twice
+        in a batch fails the job, since either row could win.
         """
         incoming = F.col("_incoming")
         states = Window.partitionBy(*self.keys).orderBy(incoming, self.batch)
@@ -50,15 +50,16 @@ class Upsert:
             .otherwise("changed")
         )
         kept = {column: F.first(column).over(states) for column in self._kept(target)}
+        final = F.when(F.col("_is_final"), F.struct(*target.columns))
         return (
             _candidates(target, source)
-            .withColumns({**kept, "action": action, "is_final": is_final})
-            .drop("_incoming")
+            .withColumns({**kept, "_action": action, "_is_final": is_final})
+            .select(self.batch, F.col("_action").alias("action"), final.alias("final"))
         )
 
     def merged(self, trace: DataFrame) -> DataFrame:
         """The table that a trace ends in."""
-        return trace.where("is_final").drop("action", "is_final")
+        return trace.where(F.col("final").isNotNull()).select("final.*")
 
     def counts(self, trace: DataFrame, batches: DataFrame) -> DataFrame:
         """What each merge did: one row per batch, numbered from 1 in ``version``.

@@ -18,7 +18,7 @@ CELL_UPSERT = Upsert(keys=BUSINESS_KEY, updated=MEASURES, batch="ingestion_date"
 
 
 def merge_trace(canonical: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every state that the canonical cells pass through when ``valid`` is merged in date order."""
+    """The trace of merging ``valid`` into the canonical cells, one date after another."""
     return CELL_UPSERT.trace(_with_first_date(canonical), _with_first_date(valid))
 
 
