@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compsmith.llm.keyed import Keyed, id_of
+from compsmith.llm.keyed import Keyed, id_of, make_key
 from compsmith.llm.links import compare_in_tiles, copy_classes, digest, link_summary
 from compsmith.scratch import materialize
 
@@ -54,7 +54,7 @@ def link_similar_vectors(
     is_usable = label.isNotNull() & finite & F.exists(numbers, lambda number: number != 0)
     # Hashes skip nulls, so a key must also tell a vector from itself with a null put in.
     content = F.xxhash64("key.content", F.size("vector"))
-    rows = table.rows.withColumn("key", F.col("key").withField("content", content))
+    rows = table.rows.withColumn("key", make_key(F.col("id"), content))
     usable = rows.where(is_usable).select("key", "vector", label.alias("label"))
 
     size = F.size("vector").alias("size")

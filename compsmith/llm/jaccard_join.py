@@ -19,7 +19,7 @@ from compsmith.llm.arrays import (
     mix,
     text_function,
 )
-from compsmith.llm.keyed import Keyed, id_of
+from compsmith.llm.keyed import Keyed, id_of, make_key
 from compsmith.llm.links import HOT_KEYS, compare_in_tiles, copy_classes, digest, link_summary
 from compsmith.llm.partenum import PartEnum
 from compsmith.llm.repeats import shared_hashes
@@ -78,7 +78,7 @@ def link_similar_documents(
     expected = catalog.agg(F.sum(F.col("size") * scheme.signatures_per_element + parts)).first()[0]
 
     # Without their ids, exact copies are one holder and do not make each other candidates.
-    nameless = texts.withColumn("key", F.col("key").withField("id", F.lit(0).cast("bigint")))
+    nameless = texts.withColumn("key", make_key(F.lit(0), F.col("key.content")))
     groups = _gather(shared_hashes(nameless, signatures, expected or 0))
     members = (
         classes.join(groups, F.col("key.content") == F.col("content"))

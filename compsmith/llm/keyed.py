@@ -32,10 +32,7 @@ class Keyed:
             if name not in self._names:
                 raise ValueError(f"No column {name!r} among {self._names}.")
             self._working[self._names.index(name)] = role
-        key = F.struct(
-            F.coalesce(F.col("id").cast("bigint"), F.lit(_NO_ID)).alias("id"),
-            F.xxhash64(F.lit(0), *roles).alias("content"),
-        )
+        key = make_key(F.col("id"), F.xxhash64(F.lit(0), *roles))
         self.rows = table.toDF(*self._working).withColumn("key", key)
 
     def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
@@ -48,6 +45,11 @@ class Keyed:
         return rows.select(*carried, *(value.alias(name) for name, value in results.items()))
 
 
+def make_key(row_id: Column, content: Column) -> Column:
+    """A key of exactly ``KEY_TYPE``. A join that had to cast it would lose its partitioning."""
+    return F.struct(F.coalesce(row_id.cast("bigint"), F.lit(_NO_ID)), content).cast(KEY_TYPE)
+
+
 def id_of(key: Column) -> Column:
     """The id that a key was made from."""
     return F.nullif(key["id"], F.lit(_NO_ID))

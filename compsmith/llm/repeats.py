@@ -81,18 +81,20 @@ def shared_hashes(
 
 
 def with_shared_hashes(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """One row for each key that has any ``shared_hashes``, with all of them in ``hashes``."""
-    per_key = shared.groupBy("key").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    """One row for each key that has any ``shared_hashes``, with their low halves in ``hashes``."""
+    halves = F.transform("hashes", lambda whole: F.shiftright(F.shiftleft(whole, 32), 32))
+    gathered = F.flatten(F.collect_list(halves.cast("array<int>")))
+    per_key = shared.groupBy("key").agg(gathered.alias("hashes"))
     return texts.join(per_key, "key").dropDuplicates(["key"])
 
 
 def shared_test(listed: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A test of whether pieces, given by row and hash, are among their rows' ``listed`` hashes."""
     rows, hashes = list_items(listed)
-    codes = np.append(np.sort(rows << 32 | hashes & 0xFFFFFFFF), np.iinfo(np.int64).max)
+    codes = np.append(np.sort(rows << 32 | hashes.view(np.uint32)), np.iinfo(np.int64).max)
 
     def is_listed(piece_rows: np.ndarray, piece_hashes: np.ndarray) -> np.ndarray:
-        sought = piece_rows << 32 | piece_hashes.view(np.int64) & 0xFFFFFFFF
+        sought = piece_rows << 32 | piece_hashes.astype(np.uint32)
         return codes[np.searchsorted(codes, sought)] == sought
 
     return is_listed

@@ -33,7 +33,7 @@ from compsmith.llm.arrays import (
     over_runs,
     text_bytes,
 )
-from compsmith.llm.keyed import Keyed
+from compsmith.llm.keyed import Keyed, make_key
 from compsmith.llm.multikey import as_symbols, multikey_quicksort
 from compsmith.llm.repeats import (
     OCCURRENCES,
@@ -88,7 +88,7 @@ def drop_repeated_passages(
     ).first()
     if ids == count:
         # Unique ids name their rows alone, and a constant takes no room in the shuffles.
-        rows = rows.withColumn("key", F.col("key").withField("content", F.lit(0).cast("bigint")))
+        rows = rows.withColumn("key", make_key(F.col("id"), F.lit(0)))
 
     segments = (size or 0) * 2 / (shape.reach + 2)
     buckets = min(shard_count(rows.sparkSession, segments, bucket_size), _MAX_BUCKETS)
