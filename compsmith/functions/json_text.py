@@ -1,47 +1,102 @@
-"""Strict parsing of JSON text into a declared type."""
+"""Strict parsing of JSON text, of any size, into a declared type whose leaves are text."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _END_MARK = "end of the delivered text"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+}
+
+# Read as text, the string "{}" looks like the object {}, and the number 1.10 turns into 1.1. So
+# values are tagged first: a string "s" becomes "|s" and a number n becomes "n|". Keys stay as is.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_VALUE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*:))'
+_TAGGED_VALUE = rf'("{_CHARACTERS}"\s*+:)|(")\|({_CHARACTERS}")|"({_NUMBER})\|"'
 
 
 def parse_json(text: Column, data_type: str) -> Column:
-    """Parse ``text`` as ``data_type``; null unless it is exactly one well-formed JSON value.
+    """Parse ``text`` as a struct or map; null unless it is exactly one well-formed JSON object.
 
     Syntax is strict but content is forgiven: a nested value of the wrong type becomes null and
-    leaves its neighbours intact.
-
-    Spark stops reading after the first value and ignores what follows. To notice such a tail, the
-    text is parsed as the first element of an array whose second element must be a known mark.
+    leaves its neighbours intact, since each level is read by itself. Numbers keep their spelling.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def first_element(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", data_type))
-
-    # Passing the parsed value through a lambda lets both lookups share one parse.
-    return F.transform(F.array(marked), first_element)[0]
+    declared = DataType.fromDDL(data_type)
+    tagged = F.regexp_replace(text, _NEXT_VALUE, '$1"$3|$2"')
+    return _once(_read_whole(tagged, _one_level(declared)), lambda top: _members(top, declared))
 
 
 def parse_conforming_json(text: Column, data_type: str) -> Column:
     """Like ``parse_json``, but faster for text that nearly always has the declared type throughout.
 
-    The text is read straight into that type, followed by a null and the mark, which must be found
-    in their places. Only if anything is amiss does ``parse_json`` decide.
+    The text is read straight into that type, and only if anything is amiss does ``parse_json``
+    decide. Numbers keep their value but not always their spelling.
     """
+    return F.coalesce(_read_whole(text, DataType.fromDDL(data_type)), parse_json(text, data_type))
+
+
+def _read_whole(text: Column, data_type: DataType) -> Column:
+    """The text as ``data_type``, or null if anything in it or after it does not fit.
+
+    Spark stops reading after the first value and ignores what follows. To notice such a tail, the
+    text is followed by a null and a mark, which must be found in their places.
+    """
+    envelope = StructType().add("values", ArrayType(data_type)).add("mark", "string")
     attempt = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit(f',null],"mark":"{_END_MARK}"}}')),
-        f"values array<{data_type}>, mark string, amiss string",
+        envelope.add("amiss", "string"),
         {**_STRICT, "columnNameOfCorruptRecord": "amiss"},
     )
 
-    def value_or_second_try(found: Column) -> Column:
+    def only_value(found: Column) -> Column:
         values = found["values"]
         is_alone = (F.array_size(values) == 2) & F.get(values, 1).isNull()
-        flawless = is_alone & (found["mark"] == _END_MARK) & found["amiss"].isNull()
-        return F.when(flawless, values[0]).otherwise(parse_json(text, data_type))
+        return F.when(is_alone & (found["mark"] == _END_MARK) & found["amiss"].isNull(), values[0])
+
+    return _once(attempt, only_value)
+
+
+def _read(tagged: Column, data_type: DataType) -> Column:
+    """The tagged text of one value as ``data_type``, or null if it is another kind of value."""
+    if isinstance(data_type, StringType):
+        return (
+            F.when(tagged.startswith("|"), F.substr(tagged, F.lit(2)))
+            .when(tagged.endswith("|"), F.rtrim(tagged, F.lit("|")))
+            .otherwise(F.regexp_replace(tagged, _TAGGED_VALUE, "$1$2$3$4"))
+        )
+    is_of_kind = tagged.startswith("[" if isinstance(data_type, ArrayType) else "{")
+    if data_type == StructType():
+        return F.when(is_of_kind, F.struct())
+    level = F.from_json(tagged, _one_level(data_type), _STRICT)
+    return F.when(is_of_kind, _once(level, lambda members: _members(members, data_type)))
+
+
+def _one_level(data_type: DataType) -> DataType:
+    """The same container with text for members."""
+    if isinstance(data_type, MapType):
+        return MapType(StringType(), StringType())
+    if isinstance(data_type, ArrayType):
+        return ArrayType(StringType())
+    return StructType([StructField(field.name, StringType()) for field in data_type])
+
+
+def _members(level: Column, data_type: DataType) -> Column:
+    """Turn a value of ``_one_level(data_type)`` into one of ``data_type``."""
+    if isinstance(data_type, MapType):
+        return F.transform_values(level, lambda _, value: _read(value, data_type.valueType))
+    if isinstance(data_type, ArrayType):
+        return F.transform(level, lambda value: _read(value, data_type.elementType))
+    fields = (_read(level[field.name], field.dataType).alias(field.name) for field in data_type)
+    return F.when(level.isNotNull(), F.struct(*fields))
+
 
-    return F.transform(F.array(attempt), value_or_second_try)[0]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

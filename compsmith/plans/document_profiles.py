@@ -16,7 +16,7 @@ from compsmith.plans.landing import from_last_copies
 # The top-level text fields of the two layouts.
 _TEXTS = ("generated_at", "schema_version", "license", "methodology", "source_window", "source")
 _METADATA = (
-    f"struct<data: {KEYS}, min_cell_n: string, min_n_per_cell: string, year_range: array<string>, "
+    "struct<data: struct<>, min_cell_n: string, min_n_per_cell: string, year_range: array<string>, "
     f"{', '.join(f'{name}: string' for name in _TEXTS)}>"
 )
 _NAMES_AND_ENTRIES = f"struct<data: map<string, {KEYS}>>"
@@ -33,7 +33,7 @@ def publishing_metadata(deliveries: DataFrame) -> DataFrame:
     minimum = F.coalesce(
         parse_integer(document["min_cell_n"]), parse_integer(document["min_n_per_cell"])
     )
-    metadata = read_documents(deliveries, _METADATA).select(
+    metadata = read_documents(deliveries, _METADATA, conforming=False).select(
         "file_id",
         "source_file",
         *(f"document.{name}" for name in _TEXTS),

@@ -29,7 +29,8 @@ KEYS = "map<string, struct<>>"
 def read_documents(documents: DataFrame, schema: str, conforming: bool = True) -> DataFrame:
     """The readable documents, with their payload replaced by ``document``, parsed as ``schema``.
 
-    ``conforming`` says whether most documents fit the schema throughout; it only affects speed.
+    ``conforming`` takes a short cut for documents that fit the schema throughout. Turn it off if
+    few do, or if unquoted numbers must keep their spelling.
     """
     parse = parse_conforming_json if conforming else parse_json
     parsed = F.array(parse(F.col("payload"), schema))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compsmith.functions.json_text import parse_conforming_json, parse_json
-from tests.support import to_arrow
+from compsmith.plans.documents import flatten, with_parse_status
+from tests.support import to_arrow, values
 
 TYPE = "struct<data: map<string, struct<n: string>>>"
 # Made up for the test.
@@ -20,6 +21,7 @@ def corruptions():
         head, tail = DOCUMENT[:place], DOCUMENT[place:]
         yield from (head, tail, head + tail[1:])
         yield from (head + insertion + tail for insertion in INSERTIONS)
+    yield from ('{"data": {1: null}}', '{"data": {}, "x": 01}', '{"data": {}, "x": -}')
     for value in MISTYPED:
         yield from (value, DOCUMENT.replace("null", value), f'{{"data": {value}}}')
 
@@ -42,3 +44,18 @@ def test_syntax_is_strict_and_content_is_forgiven(spark, parse):
     found = spark.createDataFrame(texts).select("text", parse(F.col("text"), TYPE)["data"])
 
     assert [(text, data) for text, data in found.collect() if data != expected_data(text)] == []
+
+
+@pytest.mark.parametrize("mebibytes", [0, 130])
+def test_a_document_of_any_size_is_read_around_a_mistyped_value(spark, mebibytes):
+    data = '"data": {"saas": {"under_5m_ev": {"ev_revenue": "n/a", "ev_ebitda": {"n": 12}}}}'
+    padding = F.repeat(F.lit('"' + "x" * 1021 + '",'), F.col("id").cast("int") + mebibytes * 1024)
+    documents = spark.range(0, 1, numPartitions=1).select(
+        F.concat(F.lit('{"notes": ['), padding, F.lit(f"0], {data}}}")).alias("payload"),
+        F.lit("ma_multiples").alias("source_file"),
+        F.current_date().alias("ingestion_date"),
+    )
+
+    checked = with_parse_status(documents)
+    assert values(checked, "parse_status", "top_level_fields", "sub_verticals") == [("ok", 2, 1)]
+    assert values(flatten(documents), "metric_type", "deal_count") == [("ev_ebitda", 12)]
