@@ -2,18 +2,19 @@
 
 Each log median is modelled as an industry effect plus a year effect, weighted by deals. Subtracting
 each industry's own weighted mean removes the industry effects, however many there are, and leaves
-one linear equation per year. Spark sums those equations in one pass; they are then solved exactly.
+one linear equation per year, which ties it to the years that it shares an industry with. Spark sums
+those ties in a plan of fixed width. Only the sums are collected, and solved as a sparse system.
 """
 
-from collections.abc import Sequence
-from itertools import groupby
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.domain import BASE_YEAR
-from compsmith.scratch import materialize
+
+_INDUSTRY = ["metric_type", "sub_vertical"]
+_TOLERANCE = 1e-14
 
 
 def year_index(cells: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
@@ -21,55 +22,73 @@ def year_index(cells: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
 
     The index is null for a year that no chain of shared industries links to ``base_year``.
     """
-    yearly = cells.withColumnRenamed("source_year", "year").where(F.col("year").isNotNull())
-    years = sorted(row.year for row in yearly.select("year").distinct().collect())
-    equations = materialize(_year_equations(yearly, years))
-
-    index = F.lit(None).cast("double")
-    for metric, rows in groupby(sorted(equations.collect()), key=lambda row: row.metric_type):
-        if effects := _solve(list(rows), years, base_year):
-            by_year = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            of_metric = F.exp(F.try_element_at(by_year, "year")) * 100
-            index = F.when(F.col("metric_type") == metric, of_metric).otherwise(index)
-    return equations.select("metric_type", "year", "industries", index.alias("year_index"))
+    ties = year_ties(cells).toArrow()
+    ties = ties.sort_by([(name, "ascending") for name in ("metric_type", "year", "other_year")])
+    years, other_years = ties["year"].to_numpy(), ties["other_year"].to_numpy()
+    metrics = np.unique(ties["metric_type"].to_numpy(), return_inverse=True)[1] << 32
+    is_own = years == other_years
+    unknowns = (metrics + years)[is_own]
+    first, second = (np.searchsorted(unknowns, metrics + end) for end in (years, other_years))
 
+    strengths, pulls = ties["strength"].to_numpy() * ~is_own, ties["pull"].to_numpy()
+    effects = _solve(first, second, strengths, pulls, is_base=years[is_own] == base_year)
+    index = pa.array(np.exp(effects) * 100, mask=np.isnan(effects))
+    result = ties.filter(is_own).select(["metric_type", "year", "industries"])
+    return cells.sparkSession.createDataFrame(result.append_column("year_index", index))
 
-def _year_equations(yearly: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Per metric and year: how strongly it ``links`` to each year, and its ``deviation``."""
-    weight, value = F.col("deal_count"), F.log("median_multiple")
-    industry = Window.partitionBy("metric_type", "sub_vertical")
 
-    def industry_mean(quantity: Column) -> Column:
-        return F.sum(weight * quantity).over(industry) / F.sum(weight).over(industry)
+def year_ties(cells: DataFrame) -> DataFrame:
+    """Per metric and pair of years that share an industry, a year with itself included: their tie.
 
-    shares = (industry_mean((F.col("year") == year).cast("double")) for year in years)
-    links = (F.sum(weight * F.col("shares")[place]) for place in range(len(years)))
+    ``strength`` is its weight, and ``pull`` that weight times the mean difference of log medians.
+    """
+    yearly = cells.where(F.col("source_year").isNotNull()).select(
+        *_INDUSTRY,
+        F.col("source_year").alias("year"),
+        F.col("deal_count").cast("double").alias("weight"),
+        F.log("median_multiple").alias("value"),
+    )
+    others = yearly.toDF(*_INDUSTRY, "other_year", "other_weight", "other_value")
+    totals = yearly.groupBy(_INDUSTRY).agg(F.sum("weight").alias("total"))
+    strength = F.col("weight") * F.col("other_weight") / F.col("total")
     return (
-        yearly.withColumns({"centred": value - industry_mean(value), "shares": F.array(*shares)})
-        .groupBy("metric_type", "year")
+        yearly.join(totals, _INDUSTRY)
+        .join(others, _INDUSTRY)
+        .where(F.col("year") <= F.col("other_year"))
+        .groupBy("metric_type", "year", "other_year")
         .agg(
             F.count("*").alias("industries"),
-            F.sum(weight * F.col("centred")).alias("deviation"),
-            F.array(*links).cast("array<double>").alias("links"),
+            F.sum(strength).alias("strength"),
+            F.sum(strength * (F.col("value") - F.col("other_value"))).alias("pull"),
         )
     )
 
 
-def _solve(equations: Sequence[Row], years: Sequence[int], base_year: int) -> dict[int, float]:
-    """One metric's effect for every year that is linked to the base year, whose effect is 0."""
-    if all(equation.year != base_year for equation in equations):
-        return {}
-    links, deviations = np.zeros((len(years), len(years))), np.zeros(len(years))
-    for equation in equations:
-        place = years.index(equation.year)
-        links[place], deviations[place] = equation.links, equation.deviation
+def _solve(
+    first: np.ndarray,
+    second: np.ndarray,
+    strengths: np.ndarray,
+    pulls: np.ndarray,
+    is_base: np.ndarray,
+) -> np.ndarray:
+    """The effects that balance the ties, by conjugate gradients; NaN where no base is reached."""
+    count = len(is_base)
+    linked = is_base.copy()
+    while (crossing := linked[first] != linked[second]).any():
+        linked[first[crossing]] = linked[second[crossing]] = True
+    free = linked & ~is_base
+
+    def net(flows: np.ndarray) -> np.ndarray:
+        return (np.bincount(first, flows, count) - np.bincount(second, flows, count)) * free
 
-    is_base = linked = np.array(years) == base_year
-    for _ in years:
-        linked = linked | links[linked].any(axis=0)
-    unknown = np.flatnonzero(linked & ~is_base)
-    system = np.diag(links.sum(axis=1)) - links
-    effects = np.linalg.solve(system[np.ix_(unknown, unknown)], deviations[unknown])
-    return {base_year: 0.0} | {
-        years[place]: float(effect) for place, effect in zip(unknown, effects, strict=True)
-    }
+    scales = np.bincount(first, strengths, count) + np.bincount(second, strengths, count) + ~free
+    effects, residual = np.zeros(count), net(pulls)
+    direction = residual / scales
+    error = initial_error = residual @ direction
+    while error > initial_error * _TOLERANCE**2:
+        response = net(strengths * (direction[first] - direction[second]))
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        error, previous_error = residual @ (residual / scales), error
+        direction = residual / scales + error / previous_error * direction
+    return np.where(linked, effects, np.nan)
