@@ -9,15 +9,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compsmith.jobs.backfill import backfill
+from compsmith.jobs.backfill import backfill, repair
 from compsmith.jobs.bronze import land, read_deliveries
 from compsmith.jobs.daily import run_daily
 from compsmith.jobs.gold import MARTS, publish_marts, read_marts
+from compsmith.jobs.history import canonical_states
 from compsmith.jobs.registry import register_sources
 from compsmith.jobs.runs import audited
-from compsmith.jobs.serving import load_star, refresh_dashboard, register_star
+from compsmith.jobs.serving import load_star, publish_audit, refresh_dashboard, register_star
 from compsmith.plans.calendar import between_dates
 from compsmith.plans.lookups import industry_table
+from compsmith.plans.monitoring import fold_runs
+from compsmith.plans.quality import current_reports
 from compsmith.plans.registry import active_sources
 from compsmith.queries.catalog import QUERIES
 from compsmith.session import build_session
@@ -45,6 +48,12 @@ _SQL_TABLES = (
     tables.BRACKETS,
     tables.QUALITY_REPORTS,
     tables.MERGE_HISTORY,
+    tables.CELL_HISTORY,
+    tables.RESTATEMENTS,
+    tables.LANDING_REPORTS,
+    tables.FILE_REPORTS,
+    tables.INDUSTRY_REJECTS,
+    tables.RUN_EVENTS,
     *MARTS,
 )
 
@@ -85,8 +94,23 @@ def _backfill(lake: Lake, options: Namespace) -> None:
         publish_marts(lake)
 
 
+def _repair(lake: Lake, options: Namespace) -> None:
+    """Land late documents, reopen their dates, and show or save the cells that are restated."""
+    with audited(lake, "repair") as run:
+        deliveries = between_dates(_deliveries(lake, options.inbox), options.start, options.end)
+        land(lake, run, deliveries, active_sources(lake.read(tables.SOURCE_REGISTRY)))
+        restated = repair(lake, run)
+        publish_marts(lake)
+    _deliver(restated, options)
+
+
+def _as_of(lake: Lake, options: Namespace) -> None:
+    """Show or save the canonical table as it stood on a date, or after every merged date."""
+    _deliver(canonical_states(lake, options.date), options)
+
+
 def _serve(lake: Lake, options: Namespace) -> None:
-    """Load the star schema from the marts, and refresh the dashboard's datasets."""
+    """Load the star schema from the marts, and refresh the dashboard and the audit table."""
     with audited(lake, "serving_load"):
         if lake.has(tables.STAGED_INDUSTRIES):
             industries = lake.read(tables.STAGED_INDUSTRIES)
@@ -95,6 +119,7 @@ def _serve(lake: Lake, options: Namespace) -> None:
             industries = by_keyword.withColumn("load_date", F.lit(options.date or _today()))
         load_star(lake, read_marts(lake), industries)
         refresh_dashboard(lake)
+    publish_audit(lake)
 
 
 def _stream(lake: Lake, options: Namespace) -> None:
@@ -105,12 +130,19 @@ def _stream(lake: Lake, options: Namespace) -> None:
 
 def _query(lake: Lake, options: Namespace) -> None:
     """Show or save the result of a ready-made query; the lake is not changed."""
-    _deliver(QUERIES[options.name](lake.spark, lake.root), options)
+    query, dated = QUERIES[options.name], {"day": options.date} if options.date else {}
+    if dated and "day" not in inspect.signature(query).parameters:
+        raise SystemExit(f"The query {options.name} takes no date.")
+    _deliver(query(lake.spark, lake.root, **dated), options)
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
-    """Show or save the result of Spark SQL over the silver, gold and star tables and the views."""
+    """Show or save the result of Spark SQL over the lake's tables, views and audit."""
     lake.register(*filter(lake.has, _SQL_TABLES))
+    audit = fold_runs(lake.read_or_empty(tables.RUN_EVENTS))
+    audit.createOrReplaceTempView(tables.RUN_AUDIT.sql_name)
+    reports = current_reports(lake.read_or_empty(tables.QUALITY_REPORTS))
+    reports.createOrReplaceTempView("current_quality_reports")
     if lake.has(tables.FACT):
         register_star(lake)
     _deliver(lake.spark.sql(options.statement), options)
@@ -121,7 +153,10 @@ def _today() -> date:
 
 
 def _deliveries(lake: Lake, inbox: str | None, day: date | None = None) -> DataFrame:
-    return read_json_folders(lake.spark, inbox, day) if inbox else read_deliveries(lake)
+    if not inbox:
+        return read_deliveries(lake)
+    sources = active_sources(lake.read(tables.SOURCE_REGISTRY))
+    return read_json_folders(sources, inbox, day and [day])
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -146,16 +181,18 @@ def _parser() -> ArgumentParser:
     register.add_argument("sources", nargs="+", help="source names")
     register.add_argument("--incremental", action="store_true", help="copy once a day at most")
     register.add_argument("--off", action="store_true", help="stop ingesting these sources")
+    register.add_argument("--url", help="its last part names the file; default: <source>.json")
+    register.add_argument("--target-path", help="the folder in the inbox; default: feeds")
 
     daily = command("daily", _daily)
     daily.add_argument("--enforce-quality", action="store_true", help="do not merge a FAILED batch")
 
     replay = command("backfill", _backfill)
-    replay.add_argument("--start", type=date.fromisoformat, default=date.min)
-    replay.add_argument("--end", type=date.fromisoformat, default=date.max)
     replay.add_argument("--dates-per-step", type=int, default=31)
     replay.add_argument("--redo", action="store_true", help="also merge dates that are done")
 
+    mend = command("repair", _repair)
+    past = command("as-of", _as_of)
     serve = command("serve", _serve)
 
     stream = command("stream", _stream)
@@ -169,14 +206,19 @@ def _parser() -> ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("statement")
 
-    for job in (register, daily, replay, serve, stream):
+    for job in (register, daily, replay, mend, past, serve, stream):
         job.add_argument("--base", help="a read-only root for tables that the lake does not have")
         job.add_argument("--database", help="the catalog database in which to register tables")
     for dated in (daily, serve):
         dated.add_argument("--date", type=date.fromisoformat, help="default: today in UTC")
-    for ingesting in (daily, replay):
+    for dated in (past, query):
+        dated.add_argument("--date", type=date.fromisoformat, help="the ingestion or as-of date")
+    for ranged in (replay, mend):
+        ranged.add_argument("--start", type=date.fromisoformat, default=date.min)
+        ranged.add_argument("--end", type=date.fromisoformat, default=date.max)
+    for ingesting in (daily, replay, mend):
         ingesting.add_argument("--inbox", help="read deliveries from dated folders of JSON files")
-    for reporting in (query, sql):
+    for reporting in (mend, past, query, sql):
         reporting.add_argument("--rows", type=int, default=20, help="how many rows to show")
         reporting.add_argument("--output", help="save all rows to this new folder instead")
         reporting.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")

@@ -17,6 +17,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a Hadoop glob pattern."""
+    file_system, path = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark reports it: absolute, and with its file system's scheme."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Make a folder, and its parents if need be."""
     file_system, path = hadoop_path(spark, location)

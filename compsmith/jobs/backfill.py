@@ -1,5 +1,6 @@
-"""Building the tables from the history of landed documents."""
+"""Building the tables from the history of landed documents, and repairing them after late ones."""
 
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
@@ -7,28 +8,34 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from compsmith.domain import BUSINESS_KEY
 from compsmith.jobs.bronze import land
 from compsmith.jobs.concurrency import run_together
 from compsmith.jobs.gold import publish_marts
 from compsmith.jobs.quality import as_reports
 from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import load_star
+from compsmith.operators.joins import null_safe_join
 from compsmith.operators.rows import literal_rows, with_row_id
 from compsmith.plans import quality
-from compsmith.plans.calendar import dates_covered, newest_date
+from compsmith.plans.calendar import between_dates, dates_covered, newest_date
 from compsmith.plans.documents import flatten
-from compsmith.plans.history import merge_newer
+from compsmith.plans.history import merge_newer, restatements
 from compsmith.plans.lookups import industry_table
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
 from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import (
-    BACKFILLED_DATES,
+    BACKFILLED_FILES,
     CANONICAL_CELLS,
+    CELL_HISTORY,
     LANDED_DOCUMENTS,
     QUALITY_REPORTS,
+    RESTATEMENTS,
 )
 
+_REPORT_STAMPS = ("run_id", "execution_timestamp")
+
 
 def backfill(
     lake: Lake,
@@ -40,22 +47,48 @@ def backfill(
     redo: bool = False,
     policy: QualityPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Merge the landed dates from ``start`` to ``end`` that are not done yet; returns the table.
+    """Merge the landed dates from ``start`` to ``end`` that are not done; returns the table.
+
+    A date is done while the files that it was merged from are the ones that have landed. A late
+    document thus reopens its date, and the result is always that of an undisturbed replay. With
+    ``redo`` every date is reopened, as is needed after a change of ``policy``.
 
-    Each step rewrites the canonical table once for ``dates_per_step`` dates and then records them
-    as done. Larger steps are cheaper; smaller ones lose less work to a stop. A step that is
-    repeated changes nothing, and older dates never overwrite newer cells. With ``redo``, dates that
-    are done are merged again, to take in documents that have landed since.
+    Each step rewrites the canonical table once for ``dates_per_step`` dates. Larger steps are
+    cheaper; smaller ones lose less work to a stop. Older dates never overwrite newer cells.
     """
-    pending = [day for day in lake.dates(LANDED_DOCUMENTS) if start <= day <= end]
-    if not redo:
-        done = {day for (day,) in dates_covered(lake.read_or_empty(BACKFILLED_DATES)).collect()}
-        pending = [day for day in pending if day not in done]
-    for days in batched(pending, dates_per_step):
-        _replay(lake, run, days, policy)
+    pending = lake.dates(LANDED_DOCUMENTS) if redo else open_dates(lake, start, end)
+    for days in batched((day for day in pending if start <= day <= end), dates_per_step):
+        lake.replace(CANONICAL_CELLS, _replay(lake, run, days, policy))
+        _close(lake, run, days)
     return lake.read_or_empty(CANONICAL_CELLS)
 
 
+def repair(lake: Lake, run: Run, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Merge all ``open_dates`` in one step; stores and returns the cells that this restates.
+
+    The list is filed under the snapshot that it corrects, before that snapshot is replaced. A
+    repair that is stopped and run again therefore neither loses it nor files it twice.
+    """
+    if days := open_dates(lake):
+        old, new = lake.read_or_empty(CANONICAL_CELLS), _replay(lake, run, days, policy)
+        snapshot = "".join(map(posixpath.basename, lake.current(CANONICAL_CELLS)))
+        number = F.lit(int(snapshot.removeprefix("version=") or 0))
+        listed = run.stamp(restatements(old, new)).withColumn("restated_version", number)
+        lake.replace_partitions(RESTATEMENTS, listed)
+        lake.replace(CANONICAL_CELLS, new)
+        _close(lake, run, days)
+    return run.rows_in(lake, RESTATEMENTS).drop("run_id", "restated_version")
+
+
+def open_dates(lake: Lake, start: date = date.min, end: date = date.max) -> list[date]:
+    """The dates with a landed document that no backfill has covered. No payload is read."""
+    if not lake.dates(BACKFILLED_FILES):
+        return [day for day in lake.dates(LANDED_DOCUMENTS) if start <= day <= end]
+    landed = between_dates(lake.read(LANDED_DOCUMENTS), start, end)
+    new = landed.join(lake.read(BACKFILLED_FILES), ["ingestion_date", "file_id"], "left_anti")
+    return sorted(day for (day,) in dates_covered(new).collect())
+
+
 def first_load(lake: Lake, run: Run, deliveries: DataFrame) -> None:
     """Set up a new lake from deliveries alone: every layer up to the star and its views.
 
@@ -69,19 +102,49 @@ def first_load(lake: Lake, run: Run, deliveries: DataFrame) -> None:
     load_star(lake, publish_marts(lake), industries)
 
 
-def _replay(lake: Lake, run: Run, days: Sequence[date], policy: QualityPolicy) -> None:
-    documents = lake.read(LANDED_DOCUMENTS).where(F.col("ingestion_date").isin(*days))
-    cells = with_row_id(flatten(documents), "valuation_id")
-    canonical = lake.read_or_empty(CANONICAL_CELLS)
-    dates = literal_rows(lake.spark, {"ingestion_date": "date"}, [(day,) for day in days])
-    unreported = dates.join(lake.read_or_empty(QUALITY_REPORTS), "ingestion_date", "left_anti")
-
+def _replay(lake: Lake, run: Run, days: Sequence[date], policy: QualityPolicy) -> DataFrame:
+    """Store the days' valid cells and reports, and return what the canonical table must become."""
+    on_days = F.col("ingestion_date").isin(*days)
+    reopened = sorted(set(days) & set(lake.dates(CELL_HISTORY)))
+    cells = with_row_id(flatten(lake.read(LANDED_DOCUMENTS).where(on_days)), "valuation_id")
     with materialized(quality.tally_keys(cells, policy)) as tallies:
-        valid = quality.accepted(tallies)
-        counts = unreported.join(quality.count_tallied(tallies), "ingestion_date", "left")
+        accepted = run.stamp(quality.accepted(tallies))
         run_together(
             lake.spark,
-            lambda: lake.replace(CANONICAL_CELLS, merge_newer(canonical, valid)),
-            lambda: lake.append(QUALITY_REPORTS, as_reports(run, counts, policy)),
+            lambda: lake.replace_partitions(CELL_HISTORY, accepted, even_if_empty=days),
+            lambda: _report(lake, run, days, quality.count_tallied(tallies), policy),
         )
-    lake.append(BACKFILLED_DATES, run.stamp(dates))
+
+    canonical, history = lake.read_or_empty(CANONICAL_CELLS), lake.read(CELL_HISTORY)
+    if not reopened:
+        return merge_newer(canonical, history.where(on_days))
+
+    # A key whose first or last row may have been withdrawn is built again from all its history.
+    in_doubt = F.arrays_overlap(F.array("ingestion_date", "first_ingestion_date"), F.lit(reopened))
+    doubtful = canonical.where(in_doubt).select(*BUSINESS_KEY)
+
+    def of_doubtful_keys(rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, doubtful, BUSINESS_KEY, "left_semi")
+
+    certain = canonical.where(~in_doubt.eqNullSafe(True))
+    return merge_newer(
+        certain.unionByName(of_doubtful_keys(lake.inherited(CANONICAL_CELLS))),
+        history.where(on_days).unionByName(of_doubtful_keys(history.where(~on_days))),
+    )
+
+
+def _report(
+    lake: Lake, run: Run, days: Sequence[date], counts: DataFrame, policy: QualityPolicy
+) -> None:
+    """Supersede each day's current quality report, unless it already says the same."""
+    dates = literal_rows(lake.spark, {"ingestion_date": "date"}, zip(days))
+    reports = as_reports(run, dates.join(counts, "ingestion_date", "left"), policy)
+    findings = [name for name in QUALITY_REPORTS.columns if name not in _REPORT_STAMPS]
+    current = quality.current_reports(lake.read_or_empty(QUALITY_REPORTS)).select(findings)
+    lake.append(QUALITY_REPORTS, null_safe_join(reports, current, findings, "left_anti"))
+
+
+def _close(lake: Lake, run: Run, days: Sequence[date]) -> None:
+    """Record the days as done, with the files that they covered."""
+    covered = lake.read(LANDED_DOCUMENTS).where(F.col("ingestion_date").isin(*days))
+    lake.replace_partitions(BACKFILLED_FILES, run.stamp(covered))

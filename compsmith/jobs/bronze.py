@@ -1,12 +1,15 @@
 """Bronze layer: land delivered documents unchanged in dated folders, and check what has landed."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from compsmith.jobs.runs import Run
 from compsmith.plans import landing
 from compsmith.plans.calendar import dates_covered, on_date, on_dates_of
+from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import DELIVERIES, LANDED_DOCUMENTS, LANDING_REPORTS
 
@@ -28,14 +31,25 @@ def land(
     """Land one document per source and date, for ``day`` or for all dates; returns those copied.
 
     FULL sources are copied on every run, INCREMENTAL ones only until they have landed. Without
-    ``sources``, whatever was delivered lands as FULL. Other dates are never touched.
+    ``sources``, whatever was delivered lands as FULL. Other dates are never touched, and of a
+    date only the parts that hold a superseded copy are written again.
     """
     deliveries = on_date(deliveries, day)
     landed = on_dates_of(lake.read_or_empty(LANDED_DOCUMENTS), deliveries)
-    chosen = landing.skip_landed(landing.choose_copies(deliveries, sources), landed)
-    copied = run.stamp(landing.fetch_copies(deliveries, chosen)).fillna({"payload": ""})
-    kept = landed.join(chosen, landing.SLOT, "left_anti")
-    lake.replace_partitions(LANDED_DOCUMENTS, copied.unionByName(kept))
+    due = landing.skip_landed(landing.choose_copies(deliveries, sources), landed)
+    new_part = F.concat("load_type", F.lit(f"-{uuid.uuid4().hex}"))
+    with materialized(due) as chosen:
+        rows = run.stamp(landing.fetch_copies(deliveries, chosen)).fillna({"payload": ""})
+        rows, outdated = rows.withColumn("part", new_part), []
+        if lake.has(LANDED_DOCUMENTS):
+            superseded = landed.join(chosen, landing.SLOT, "left_semi")
+            outdated = superseded.select(*LANDED_DOCUMENTS.partition_by).distinct().collect()
+            place = F.concat_ws("/", *LANDED_DOCUMENTS.partition_by)
+            in_outdated = landed.where(place.isin([f"{on}/{part}" for on, part in outdated]))
+            # Documents that only the base has landed move into this lake along with their dates.
+            others = in_outdated if lake.current(LANDED_DOCUMENTS) else landed
+            rows = rows.unionByName(others.join(chosen, landing.SLOT, "left_anti"))
+        lake.replace_partitions(LANDED_DOCUMENTS, rows, even_if_empty=outdated)
     return on_date(run.rows_in(lake, LANDED_DOCUMENTS), day)
 
 

@@ -9,6 +9,7 @@ from compsmith.domain import PASSED
 from compsmith.jobs.bronze import land, read_deliveries, validate_landing
 from compsmith.jobs.concurrency import run_together
 from compsmith.jobs.gold import publish_marts
+from compsmith.jobs.history import record_batch
 from compsmith.jobs.merge import merge_batches
 from compsmith.jobs.quality import check_quality
 from compsmith.jobs.runs import Run, audited
@@ -38,6 +39,7 @@ def run_daily(
 
     ``day`` defaults to today in UTC, and ``deliveries`` to the lake's table of them. The lake's
     root is the output root. Any day can be run again, also after a failure, and duplicates nothing.
+    Staging holds the latest run's batch alone; every day's valid cells stay in the dated history.
 
     Missing or unreadable documents are recorded and do not stop the run; nor does a FAILED quality
     score unless ``enforce_quality`` is set. ``before_merge`` is a last check of the caller's own,
@@ -64,7 +66,12 @@ def run_daily(
         if before_merge:
             before_merge(run)
 
-        merge_batches(lake, run, accepted(lake.read(tables.VALIDATED_CELLS)), reports)
+        valid = accepted(lake.read(tables.VALIDATED_CELLS))
+        run_together(
+            lake.spark,
+            lambda: merge_batches(lake, run, valid, reports),
+            lambda: record_batch(lake, run, day, valid),
+        )
         run.records_written = report.valid_records
         publish_marts(lake)
     return run

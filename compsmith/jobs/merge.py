@@ -20,11 +20,14 @@ from compsmith.sources.tables import (
     CANONICAL_CELLS,
     HELD_BATCHES,
     MERGE_HISTORY,
-    MERGE_OUTCOMES,
     QUALITY_REPORTS,
     STAGED_CELLS,
 )
 
+# What a merge did to each cell is stored with the cell, so that the table is written only once.
+_TRACED_CELLS = CANONICAL_CELLS.extended(steps="array<struct<ingestion_date:date, action:string>>")
+_JUDGED_CELLS = CANONICAL_CELLS.extended(outcome="string")
+
 
 def record_merges(lake: Lake, run: Run, trace: DataFrame, dates: DataFrame) -> DataFrame:
     """Append and return one row of counts per merged date. Versions go on from the last one."""
@@ -39,11 +42,10 @@ def merge_batches(lake: Lake, run: Run, valid: DataFrame, dates: DataFrame) -> D
 
     A match always overwrites, even a newer cell. Merging the same batches again changes nothing.
     """
-    with materialized(merge_trace(lake.read_or_empty(CANONICAL_CELLS), valid)) as trace:
-        merged = lake.replace(CANONICAL_CELLS, CELL_UPSERT.merged(trace))
-        record_merges(lake, run, trace, dates)
+    trace = lake.replace(_TRACED_CELLS, merge_trace(lake.read_or_empty(CANONICAL_CELLS), valid))
+    record_merges(lake, run, trace, dates)
     lake.register(CANONICAL_CELLS)
-    return merged
+    return CELL_UPSERT.merged(trace)
 
 
 def merge_passing_batches(
@@ -60,7 +62,6 @@ def merge_passing_batches(
 
 def merge_late_batches(lake: Lake, valid: DataFrame) -> DataFrame:
     """Merge cells of any dates without overwriting newer ones; stores and returns the outcomes."""
-    outcomes = lake.replace(MERGE_OUTCOMES, merge_newer(lake.read_or_empty(CANONICAL_CELLS), valid))
-    lake.replace(CANONICAL_CELLS, outcomes)
+    outcomes = lake.replace(_JUDGED_CELLS, merge_newer(lake.read_or_empty(CANONICAL_CELLS), valid))
     lake.register(CANONICAL_CELLS)
     return outcomes

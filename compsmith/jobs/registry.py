@@ -9,7 +9,7 @@ from compsmith.domain import BRACKET_LAYOUT, FULL, INCREMENTAL, YEARLY_LAYOUT
 from compsmith.operators.dimensions import Dimension
 from compsmith.operators.rows import literal_rows
 from compsmith.sources.lake import Lake
-from compsmith.sources.tables import LANDED_DOCUMENTS, SOURCE_REGISTRY
+from compsmith.sources.tables import SOURCE_REGISTRY
 
 _REGISTRY = Dimension("metadata_id", "source_name")
 
@@ -20,10 +20,14 @@ def register_sources(
     *,
     incremental: bool = False,
     active: bool = True,
+    url: str | None = None,
+    target_path: str | None = None,
 ) -> DataFrame:
     """Add the named sources, or change their settings; by default one source for each layout.
 
-    A new source's address is its file name in the dated folders. Returns the whole registry.
+    A source's file is named like the end of its ``url`` and lies in dated folders under its
+    ``target_path``. Unless told otherwise, a new source has ``<name>.json`` under ``feeds``.
+    Returns the whole registry.
     """
     names = sorted(set(names))
     settings = {
@@ -31,10 +35,12 @@ def register_sources(
         "is_active": F.lit(active),
         "modified_date": F.current_timestamp(),
     }
+    place = {"source_url": url, "target_path": target_path}
+    settings |= {name: F.lit(value) for name, value in place.items() if value is not None}
     staged = literal_rows(lake.spark, {"source_name": "string"}, zip(names)).withColumns(
         {
             "source_url": F.concat("source_name", F.lit(".json")),
-            "target_path": F.lit(LANDED_DOCUMENTS.name),
+            "target_path": F.lit("feeds"),
             "file_type": F.lit("JSON"),
             "created_date": F.current_timestamp(),
             **settings,

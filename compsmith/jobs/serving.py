@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from compsmith.jobs.concurrency import run_together
 from compsmith.operators.rows import stack
-from compsmith.plans import dashboard, lookups, star, views
+from compsmith.plans import catalog_views, dashboard, lookups, star, views
+from compsmith.plans.monitoring import fold_runs
 from compsmith.plans.star import Dimensions
 from compsmith.scratch import materialized
 from compsmith.sources import tables
@@ -28,6 +29,13 @@ VIEWS = {
     TREND_VIEW: views.trend_summary,
     RELIABILITY_VIEW: views.reliability_summary,
 }
+_CATALOG_VIEWS = {
+    INDUSTRY_VIEW: catalog_views.INDUSTRY_SUMMARY,
+    SIZE_VIEW: catalog_views.SIZE_SUMMARY,
+    TREND_VIEW: catalog_views.TREND_SUMMARY,
+    RELIABILITY_VIEW: catalog_views.RELIABILITY_SUMMARY,
+}
+LATE_LOAD = "load_date:overtaken"
 PAGES = {
     tables.OVERVIEW_PAGE: dashboard.overview,
     tables.INDUSTRY_PAGE: dashboard.industry_benchmarking,
@@ -51,16 +59,23 @@ def read_star(lake: Lake) -> tuple[DataFrame, Dimensions]:
     return lake.read(tables.FACT), read_dimensions(lake)
 
 
-def load_industries(lake: Lake, staged: DataFrame) -> DataFrame:
-    """Type 2 load of dated industry lists. A name with two groups in one load is set aside."""
+def load_industries(lake: Lake, staged: DataFrame, *set_aside: DataFrame) -> DataFrame:
+    """Type 2 load of dated industry lists.
+
+    A name with two groups in one load goes to the conflicts. A row that a later load has overtaken
+    goes to the rejects, as do the rows that the caller has ``set_aside`` with a ``reject_reason``.
+    """
     agreed, conflicts = star.split_industry_lists(staged)
-    loads, _ = run_together(
+    loads = lake.replace(tables.INDUSTRY_STAGING, agreed)
+    stored = lake.read_or_empty(tables.DIM_INDUSTRY)
+    late = star.INDUSTRY.late_loads(stored, loads).withColumn("reject_reason", F.lit(LATE_LOAD))
+    dimension, *_ = run_together(
         lake.spark,
-        lambda: lake.replace(tables.INDUSTRY_STAGING, agreed),
+        lambda: lake.replace(tables.DIM_INDUSTRY, star.INDUSTRY.merge(stored, loads)),
         lambda: lake.replace(tables.INDUSTRY_CONFLICTS, conflicts),
+        lambda: lake.replace(tables.INDUSTRY_REJECTS, stack([late, *set_aside])),
     )
-    stored = lake.read_or_empty(tables.DIM_INDUSTRY)
-    return lake.replace(tables.DIM_INDUSTRY, star.INDUSTRY.merge(stored, loads))
+    return dimension
 
 
 def load_brackets(lake: Lake) -> DataFrame:
@@ -104,12 +119,14 @@ def load_star(lake: Lake, marts: DataFrame, industries: DataFrame) -> None:
     """Load all four dimensions, rebuild the fact from the stacked marts and register the views.
 
     ``industries`` are dated industry lists; the latest ``load_date`` is also that of the fact.
+    Rows too long for the serving layer are set aside. ``marts`` is read several times, so store it.
     """
+    fitting, overlong = star.split_industries_by_fit(industries)
     staged, load_date, *_ = run_together(
         lake.spark,
         lambda: stage_facts(lake, marts),
         lambda: industries.agg(F.max("load_date")).first()[0],
-        lambda: load_industries(lake, industries),
+        lambda: load_industries(lake, fitting, overlong),
         lambda: load_brackets(lake),
         lambda: load_years(lake, star.years_used(marts)),
         lambda: load_metrics(lake),
@@ -119,13 +136,25 @@ def load_star(lake: Lake, marts: DataFrame, industries: DataFrame) -> None:
 
 
 def register_star(lake: Lake) -> None:
-    """Make the fact, the dimensions and the serving views available to SQL by name."""
+    """Make the fact, the dimensions and the serving views available to SQL by name.
+
+    In a lake with a database, all of them outlive this session.
+    """
     lake.register(
         tables.FACT, tables.DIM_INDUSTRY, tables.DIM_BRACKET, tables.DIM_YEAR, tables.DIM_METRIC
     )
     fact, dimensions = read_star(lake)
     for name in VIEWS:
         register_view(name, fact, dimensions)
+        if lake.database:
+            lake.publish_view(name, _CATALOG_VIEWS[name].format(database=f"`{lake.database}`"))
+
+
+def publish_audit(lake: Lake) -> DataFrame:
+    """Fold the run events into the audit table, and register it by name."""
+    audit = lake.replace(tables.RUN_AUDIT, fold_runs(lake.read_or_empty(tables.RUN_EVENTS)))
+    lake.register(tables.RUN_AUDIT)
+    return audit
 
 
 def register_view(name: str, fact: DataFrame, dimensions: Dimensions) -> DataFrame:

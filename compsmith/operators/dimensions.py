@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from compsmith.functions.predicates import all_of
 from compsmith.operators.ordering import with_sequence_number
 from compsmith.operators.rows import stack
 
@@ -81,8 +82,8 @@ class VersionedDimension(Dimension):
         """Every version after applying conflict-free loads in date order; new ones have no key yet.
 
         All loads are applied in one shuffle, in which a member has at most one row per load. Loads
-        older than the one that opened a member's current version are ignored, so a job that is
-        restarted with the same loads changes nothing.
+        older than the one that opened a member's current version are not applied, so a job that is
+        restarted with the same loads changes nothing; ``late_loads`` finds those that were new.
         """
         is_stored, load_date = F.col(self.key).isNotNull(), F.col("load_date")
         values = F.struct(*self.tracked)
@@ -104,6 +105,22 @@ class VersionedDimension(Dimension):
         )
         return stored.where(~F.col("is_current")).unionByName(versions)
 
+    def late_loads(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+        """The loads that come too late to be applied, and that the versions do not bear out."""
+        versions = stored.select(self.natural_key, F.struct(*stored.columns).alias("version"))
+        version, load_date = F.col("version"), F.col("load_date")
+        overtaken = version["is_current"] & (load_date < version["load_date"])
+        ended = (version["effective_to"] <= load_date).eqNullSafe(True)
+        agrees = all_of(version[name].eqNullSafe(F.col(name)) for name in self.tracked)
+        borne_out = agrees & (version["effective_from"] <= load_date) & ~ended
+        return (
+            loads.join(versions, self.natural_key)
+            .groupBy(*loads.columns)
+            .agg((F.bool_or(overtaken) & ~F.bool_or(borne_out)).alias("_late"))
+            .where("_late")
+            .drop("_late")
+        )
+
     def fill_keys(self, versions: DataFrame, after: Column) -> DataFrame:
         """Give the versions that have no key the keys that follow ``after``."""
         has_key = F.col(self.key).isNotNull()

@@ -27,11 +27,11 @@ class Upsert:
         return self.merged(self.trace(target, source))
 
     def trace(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """What the merges do with each row, from which both the result and its counts follow.
+        """The merged table with each key's ``steps``, from which the merges' counts follow.
 
-        ``action`` is ``stored`` for a target row, and ``inserted``, ``changed`` or ``confirmed``
-        for a source row. A key's last row has the merged row in ``final``. A key that occurs twice
-        in a batch fails the job, since either row could win.
+        A step has the batch and the ``action``: ``stored`` for a target row, and ``inserted``,
+        ``changed`` or ``confirmed`` for a source row. A key that occurs twice in a batch fails the
+        job, since either row could win.
         """
         incoming = F.col("_incoming")
         states = Window.partitionBy(*self.keys).orderBy(incoming, self.batch)
@@ -50,16 +50,19 @@ class Upsert:
             .otherwise("changed")
         )
         kept = {column: F.first(column).over(states) for column in self._kept(target)}
-        final = F.when(F.col("_is_final"), F.struct(*target.columns))
+        whole_key = states.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        steps = F.collect_list(F.struct(self.batch, F.col("_action").alias("action")))
         return (
             _candidates(target, source)
             .withColumns({**kept, "_action": action, "_is_final": is_final})
-            .select(self.batch, F.col("_action").alias("action"), final.alias("final"))
+            .withColumn("steps", steps.over(whole_key))
+            .where("_is_final")
+            .select(*target.columns, "steps")
         )
 
     def merged(self, trace: DataFrame) -> DataFrame:
         """The table that a trace ends in."""
-        return trace.where(F.col("final").isNotNull()).select("final.*")
+        return trace.drop("steps")
 
     def counts(self, trace: DataFrame, batches: DataFrame) -> DataFrame:
         """What each merge did: one row per batch, numbered from 1 in ``version``.
@@ -68,7 +71,7 @@ class Upsert:
         """
         action = F.col("action")
         merged_in = F.when(action != "stored", F.col(self.batch))
-        actions = trace.select(merged_in.alias(self.batch), action)
+        actions = trace.select(F.inline("steps")).select(merged_in.alias(self.batch), action)
         per_batch = (
             stack([actions, batches.select(self.batch)])
             .groupBy(self.batch)

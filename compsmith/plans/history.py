@@ -40,6 +40,63 @@ def as_of(valid: DataFrame, day: date) -> DataFrame:
     )
 
 
+def states(opening: DataFrame, valid: DataFrame, days: Column) -> DataFrame:
+    """The table on each of the ``days``, had ``valid`` been merged into ``opening`` date by date.
+
+    ``change_type`` says whether the ``as_of_date`` itself added a cell, revised it or left it
+    unchanged.
+    """
+    merged_on, day, measures = F.col("merged_on"), F.col("as_of_date"), F.struct(*MEASURES)
+    in_order = Window.partitionBy(*BUSINESS_KEY).orderBy(merged_on.asc_nulls_first())
+    cell = (*BUSINESS_KEY, *MEASURES, "ingestion_date")
+    merged = valid.select(*cell, F.col("ingestion_date").alias("merged_on"))
+    change_type = (
+        F.when(~merged_on.eqNullSafe(day) | measures.eqNullSafe(F.col("previous")), "unchanged")
+        .when(F.col("previous").isNull(), "added")
+        .otherwise("revised")
+    )
+    return (
+        stack([opening.select(*cell), merged])
+        .withColumn("previous", F.lag(measures).over(in_order))
+        .withColumn("replaced_on", F.lead(merged_on).over(in_order))
+        .withColumn("as_of_date", F.explode(days))
+        .where(~((day < merged_on) | (day >= F.col("replaced_on"))).eqNullSafe(True))
+        .select(day, *cell, change_type.alias("change_type"))
+    )
+
+
+def restatements(old_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """The keys added, withdrawn, revised or merely redated between two canonical tables."""
+    old, new = F.col("old"), F.col("new")
+
+    def side(cells: DataFrame, name: str) -> DataFrame:
+        state = F.struct(F.struct(*MEASURES).alias("measures"), "ingestion_date")
+        return cells.select(F.struct(*BUSINESS_KEY).alias("key"), state.alias(name))
+
+    change_type = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "withdrawn")
+        .when(old["measures"] != new["measures"], "revised")
+        .otherwise("redated")
+    )
+    shown = {
+        "median": "measures.median_multiple",
+        "deal_count": "measures.deal_count",
+        "ingestion_date": "ingestion_date",
+    }
+    both_sides = (
+        F.col(f"{age}.{field}").alias(f"{age}_{name}")
+        for name, field in shown.items()
+        for age in ("old", "new")
+    )
+    return (
+        side(old_cells, "old")
+        .join(side(new_cells, "new"), "key", "full")
+        .where(~old.eqNullSafe(new))
+        .select("key.*", change_type.alias("change_type"), *both_sides)
+    )
+
+
 def versions(valid: DataFrame) -> DataFrame:
     """One row per run of equal measures, valid from its first batch until the next run begins.
 

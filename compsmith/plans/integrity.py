@@ -127,12 +127,14 @@ def reconcile(cells: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Data
     """Per business key: the canonical median beside the served one, and whether they agree."""
     served = (
         star.once_per_cell(fact)
+        .groupBy("industry_key", "ev_bracket_key", "year_key", "metric_key")
+        .agg(F.max("median_value").alias("median_value"), F.count("*").alias("facts"))
         .join(dimensions.industry.select("industry_key", "sub_vertical"), "industry_key")
         .join(dimensions.metric, "metric_key")
         .join(dimensions.bracket, "ev_bracket_key", "left")
         .join(dimensions.year, "year_key", "left")
         .withColumnsRenamed({"metric_code": "metric_type", "calendar_year": "source_year"})
-        .select(*BUSINESS_KEY, "median_value", "valuation_key")
+        .select(*BUSINESS_KEY, "median_value", "facts")
     )
     cell_median = F.col("cell_median")
     status = (
@@ -147,7 +149,7 @@ def reconcile(cells: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Data
         .agg(
             F.max("median_multiple").alias("cell_median"),
             F.max("median_value").alias("fact_median"),
-            F.count("valuation_key").alias("fact_rows"),
+            F.zeroifnull(F.sum("facts")).alias("fact_rows"),
         )
         .withColumn("status", status)
     )

@@ -46,8 +46,12 @@ def skip_landed(chosen: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def fetch_copies(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The chosen copies with their payloads. A hash join spares the payloads from being sorted."""
-    return deliveries.join(chosen.drop(*SLOT).hint("shuffle_hash"), "file_id")
+    """The chosen copies with their payloads.
+
+    Store ``chosen`` first: Spark then knows its size, and moves payloads only if it is too large
+    to broadcast.
+    """
+    return deliveries.join(chosen.drop(*SLOT), "file_id")
 
 
 def from_last_copies(findings: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """The four business marts: benchmark, size premium, trend and ranking.
 
 They are built from canonical cells, which are unique per business key. An industry therefore has at
-most two cells per bracket and year, so a single shuffle by industry, which cannot be skewed, serves
-both a pivot and the window after it. A year can hold any share of the cells, so rankings go through
-the distributed rank operator.
+most two cells per bracket and year, however many deals lie behind them, so a single shuffle by
+industry serves both a pivot and the window after it; only a feed that invents millions of brackets
+or years could skew it. A year can hold any share of the cells, so rankings go through the
+distributed rank operator.
 """
 
 from collections.abc import Mapping

@@ -73,9 +73,8 @@ def job_health(runs: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def hourly_activity(distinct_events: DataFrame) -> DataFrame:
-    """Per UTC hour: the events of each status and the records of ended runs; works on streams."""
+    """Per UTC hour: the events of each status and the records of ended runs."""
     status = F.col("run_status")
-    succeeded, failed = F.count_if(status == SUCCEEDED), F.count_if(status == FAILED)
 
     def at_run_end(column: str) -> Column:
         count = F.when(status.isin(SUCCEEDED, FAILED), F.col(column))
@@ -83,16 +82,20 @@ def hourly_activity(distinct_events: DataFrame) -> DataFrame:
 
     hours = distinct_events.groupBy(F.window("event_time", "1 hour")).agg(
         F.count_if(status == RUNNING).alias("started"),
-        succeeded.alias("succeeded"),
-        failed.alias("failed"),
+        F.count_if(status == SUCCEEDED).alias("succeeded"),
+        F.count_if(status == FAILED).alias("failed"),
         F.count_if(~status.isin(*RUN_STATUSES)).alias("other_events"),
         at_run_end("records_read"),
         at_run_end("records_rejected"),
-        F.try_divide(failed, succeeded + failed).alias("failure_rate"),
     )
     return hours.select(F.col("window.start").alias("hour_start"), "*").drop("window")
 
 
+def failure_rate() -> Column:
+    """The share of failures among the ended runs of an ``hourly_activity`` row."""
+    return F.try_divide("failed", F.col("succeeded") + F.col("failed"))
+
+
 def report_history(reports: DataFrame, trailing: timedelta = timedelta(weeks=1)) -> DataFrame:
     """The distinct reports, newest first, with their place in time and the ``trailing`` score."""
     distinct = reports.distinct().withColumn("instant", F.unix_micros("execution_timestamp"))

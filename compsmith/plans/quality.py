@@ -174,6 +174,13 @@ def with_score(counts: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> Dat
     )
 
 
+def current_reports(reports: DataFrame) -> DataFrame:
+    """Each ingestion date's latest quality report, which supersedes its earlier ones."""
+    latest = F.max_by(F.struct(*reports.columns), "execution_timestamp").alias("latest")
+    dated = reports.where(F.col("ingestion_date").isNotNull())
+    return dated.groupBy("ingestion_date").agg(latest).select("latest.*")
+
+
 def out_of_range(staged: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """The rows whose median fails the range rule, to tell wrong units from too narrow bounds.
 
@@ -193,15 +200,17 @@ def out_of_range(staged: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> D
 
 def duplicate_keys(staged: DataFrame) -> DataFrame:
     """The business keys that repeat within a batch; one ``variants`` means the copies agree."""
-    return (
-        with_key_count(staged, BATCH_KEY, "key_count")
-        .where(F.col("key_count") > 1)
-        .groupBy(*BATCH_KEY, "key_count")
-        .agg(
-            F.count_distinct(F.struct(*MEASURES)).alias("variants"),
-            F.min("median_multiple").alias("min_median"),
-            F.max("median_multiple").alias("max_median"),
-            F.min("staged_at").alias("first_staged_at"),
-            F.max("staged_at").alias("last_staged_at"),
-        )
+    variants = staged.groupBy(*BATCH_KEY, *MEASURES).agg(
+        F.count("*").alias("copies"),
+        F.min("staged_at").alias("first_staged_at"),
+        F.max("staged_at").alias("last_staged_at"),
+    )
+    keys = variants.groupBy(*BATCH_KEY).agg(
+        F.sum("copies").alias("key_count"),
+        F.count("*").alias("variants"),
+        F.min("median_multiple").alias("min_median"),
+        F.max("median_multiple").alias("max_median"),
+        F.min("first_staged_at").alias("first_staged_at"),
+        F.max("last_staged_at").alias("last_staged_at"),
     )
+    return keys.where(F.col("key_count") > 1)

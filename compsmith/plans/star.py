@@ -20,6 +20,7 @@ METRIC = Dimension("metric_key", "metric_code", grows=False)
 
 # The longest texts, in code points, that the serving layer stores.
 SUB_VERTICAL_LENGTH = 100
+GROUP_LENGTH = 50
 BRACKET_LENGTH = 50
 METRIC_LENGTH = 20
 
@@ -44,6 +45,14 @@ def current_industries(dim_industry: DataFrame, *also: str) -> DataFrame:
     return dim_industry.where("is_current").select(*columns)
 
 
+def split_industries_by_fit(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged industry rows that fit the serving layer, and the rest with the reason."""
+    limits = {"sub_vertical": SUB_VERTICAL_LENGTH, "industry_group": GROUP_LENGTH}
+    reason = describe_violations([max_length(name, limit) for name, limit in limits.items()])
+    fits = reason == ""
+    return staged.where(fits), staged.where(~fits).withColumn("reject_reason", reason)
+
+
 def split_industry_lists(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per name and load: its one group, or in the second frame the first and last of several."""
     agreed, conflicts = INDUSTRY.split_conflicts(staged)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from compsmith.domain import EBITDA
 from compsmith.jobs import merge
+from compsmith.jobs.history import read_batches
 from compsmith.jobs.runs import Run
 from compsmith.plans import history
-from compsmith.plans.calendar import calendar_of, dates_covered, newest_date
+from compsmith.plans.calendar import dates_covered, newest_date
 from compsmith.plans.marts import ranking_shift, select_cells
 from compsmith.plans.quality import tally_keys, valid_cells
 from compsmith.scratch import materialize
@@ -63,20 +64,20 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_as_of(spark: SparkSession, data_dir: str, day: date = date(2026, 3, 5)) -> DataFrame:
-    """The benchmarks as the staged batches had them on an earlier ingestion date."""
-    return history.as_of(valid_cells(Lake(spark, data_dir).read(STAGED_CELLS)), day)
+    """The benchmarks as the batches had them on an earlier ingestion date."""
+    valid, _ = read_batches(Lake(spark, data_dir))
+    return history.as_of(valid, day)
 
 
 def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each benchmark's versions with their validity dates, to look up any past state."""
-    lake = Lake.scratch(spark, data_dir)
-    return lake.replace(CELL_VERSIONS, history.versions(valid_cells(lake.read(STAGED_CELLS))))
+    valid, _ = read_batches(Lake(spark, data_dir))
+    return Lake.scratch(spark).replace(CELL_VERSIONS, history.versions(valid))
 
 
 def batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was added, removed and revised from each batch to the next."""
-    staged = Lake(spark, data_dir).read(STAGED_CELLS)
-    return history.changes(valid_cells(staged), calendar_of(staged))
+    return history.changes(*read_batches(Lake(spark, data_dir)))
 
 
 def stale_cells(spark: SparkSession, data_dir: str) -> DataFrame:

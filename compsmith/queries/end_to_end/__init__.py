@@ -1,18 +1,20 @@
 """Queries that carry delivered documents through several layers."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from compsmith.domain import BUSINESS_KEY, MEASURES
-from compsmith.jobs.backfill import backfill, first_load
+from compsmith.jobs.backfill import backfill, first_load, repair
 from compsmith.jobs.bronze import land, read_deliveries
 from compsmith.jobs.daily import run_daily
 from compsmith.jobs.gold import read_marts
+from compsmith.jobs.history import canonical_states
 from compsmith.jobs.restart_drill import rehearse_restart
 from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import INDUSTRY_VIEW
+from compsmith.plans.calendar import dates_covered
 from compsmith.sources.lake import Lake
 
 
@@ -29,6 +31,29 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_restart(lake, _latest_delivery(lake))
 
 
+def daily_runs_time_travel(
+    spark: SparkSession, data_dir: str, day: date | None = None
+) -> DataFrame:
+    """Run the daily job for every delivered date, then show the table as each run left it."""
+    lake = Lake.scratch(spark, data_dir)
+    for (run_date,) in sorted(dates_covered(read_deliveries(lake)).collect()):
+        run_daily(lake, run_date, deliveries=read_deliveries(Lake(spark, data_dir)))
+    return canonical_states(lake, day)
+
+
+def late_document_repair(
+    spark: SparkSession, data_dir: str, cut_off: timedelta = timedelta(hours=3)
+) -> DataFrame:
+    """Load the copies that came by each day's UTC cut-off, and list what the later ones restate."""
+    lake, deliveries = Lake.scratch(spark), read_deliveries(Lake(spark, data_dir))
+    midnight = F.unix_date("ingestion_date").cast("bigint") * 86_400
+    on_time = F.col("landed_at") <= F.timestamp_seconds(midnight + int(cut_off.total_seconds()))
+    land(lake, Run(), deliveries.where(on_time))
+    backfill(lake, Run())
+    land(lake, Run(), deliveries.where(~on_time))
+    return repair(lake, Run())
+
+
 def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the canonical table from the history of delivered documents alone."""
     lake, run = Lake.scratch(spark), Run()

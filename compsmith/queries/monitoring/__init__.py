@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from compsmith.jobs.serving import publish_audit
 from compsmith.plans import monitoring
 from compsmith.sources.lake import Lake
-from compsmith.sources.tables import QUALITY_REPORTS, RUN_AUDIT, RUN_EVENTS
+from compsmith.sources.tables import QUALITY_REPORTS, RUN_EVENTS
 from compsmith.streaming.run_monitor import HOURLY_ACTIVITY, monitor_continuously
 from compsmith.streaming.runner import finish, read_stream
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the start and end events into the audit table, one row per run."""
-    lake = Lake.scratch(spark, data_dir)
-    return lake.replace(RUN_AUDIT, monitoring.fold_runs(lake.read(RUN_EVENTS)))
+    return publish_audit(Lake.scratch(spark, data_dir))
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Queries that load and audit the star schema."""
 
+import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from compsmith.domain import METRIC_NAMES
 from compsmith.jobs import serving
 from compsmith.operators.dimensions import Dimension
 from compsmith.plans import integrity, star
+from compsmith.plans.profiles import profile_objects
 from compsmith.plans.views import labelled_facts
+from compsmith.scratch import materialize, materialized
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
 from compsmith.streaming.industries import version_continuously
@@ -18,7 +23,7 @@ from compsmith.streaming.runner import finish, read_stream
 def serving_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four dimensions, rebuild the fact, and return it labelled through its keys."""
     lake = Lake.scratch(spark, data_dir)
-    serving.load_star(lake, _marts(lake), lake.read(tables.STAGED_INDUSTRIES))
+    _load_star(lake)
     return labelled_facts(*serving.read_star(lake)).select(
         "sub_vertical",
         "industry_group",
@@ -36,6 +41,28 @@ def serving_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serving_catalog_publish(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """Publish the views and the audit table, and profile them from another session, reload and all.
+
+    The catalog ``database`` is by default a new one.
+    """
+    database = database or f"serving_{uuid.uuid4().hex}"
+    lake, reader = replace(Lake.scratch(spark, data_dir), database=database), spark.newSession()
+
+    def profile(phase: str) -> DataFrame:
+        found = profile_objects(reader, database, [*serving.VIEWS, tables.RUN_AUDIT.sql_name])
+        stored = materialize(found.select(F.lit(phase).alias("phase"), "*"))
+        return spark.read.schema(stored.schema).parquet(*stored.inputFiles())
+
+    serving.register_star(lake)
+    serving.publish_audit(lake)
+    before = profile("before")
+    _load_star(lake)
+    return before.unionByName(profile("after"))
+
+
 def dim_bracket_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 load of the size brackets: overwrite bounds and order, insert new ones, keep keys."""
     lake = Lake.scratch(spark, data_dir)
@@ -49,7 +76,8 @@ def dim_year_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the years that the marts use."""
     lake = Lake.scratch(spark, data_dir)
     is_new = _is_new(star.YEAR, lake.read_or_empty(tables.DIM_YEAR))
-    years = star.years_used(lake.read(tables.CANONICAL_CELLS), "source_year")
+    cells = lake.read(tables.CANONICAL_CELLS).where(F.col("metric_type").isin(*METRIC_NAMES))
+    years = star.years_used(cells, "source_year")
     return serving.load_years(lake, years).select("calendar_year", "year_key", is_new)
 
 
@@ -75,7 +103,8 @@ def stream_industry_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_staging_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot the marts into typed fact staging, setting aside the rows that do not fit."""
     lake = Lake.scratch(spark, data_dir)
-    return serving.stage_facts(lake, _marts(lake))
+    with materialized(_marts(lake)) as marts:
+        return serving.stage_facts(lake, marts)
 
 
 def fact_staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +139,11 @@ def silver_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile(lake.read(tables.CANONICAL_CELLS), *serving.read_star(lake))
 
 
+def _load_star(lake: Lake) -> None:
+    with materialized(_marts(lake)) as marts:
+        serving.load_star(lake, marts, lake.read(tables.STAGED_INDUSTRIES))
+
+
 def _marts(lake: Lake) -> DataFrame:
     return star.mart_measures(lake.read(tables.CANONICAL_CELLS))
 

@@ -1,38 +1,84 @@
-"""Raw JSON documents that publishers drop into dated folders."""
+"""Raw JSON documents that publishers drop into dated folders, where the registry says."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.domain import BRACKET_LAYOUT, YEARLY_LAYOUT
-from compsmith.folders import glob
+from compsmith.folders import matches_any, qualified
+from compsmith.operators.joins import with_key_count
 from compsmith.operators.rows import literal_rows
+from compsmith.scratch import materialize
 from compsmith.sources.tables import DELIVERIES
 
 
-def read_json_folders(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """Read ``<root>/ingestion_date=YYYY-MM-DD/<source_name>.json`` as deliveries, one per file.
+def file_places(sources: DataFrame) -> DataFrame:
+    """Per source: its ``target_path``, its ``file_name``, and whether they make a ``bad_path``.
 
-    Only the folder of ``day`` is listed if one is given. A source whose name ends in ``by_year`` or
-    ``by-year`` has the yearly layout, any other the bracket layout. The text is not parsed here.
-    Spark does not list empty files, so they count as not delivered, as does an absent folder.
+    The name is the last part of the source's URL. A path is bad if another source has it too, or if
+    it has a part that is missing, empty, ``.`` or ``..`` and so could lead out of the root folder.
     """
-    folders = f"{root.rstrip('/')}/ingestion_date={day or '*'}"
-    if not glob(spark, folders):
+    address = F.regexp_extract("source_url", r"\A[^?#]*", 0)
+    places = sources.select(
+        "source_name", "target_path", F.substring_index(address, "/", -1).alias("file_name")
+    )
+    parts = F.concat("target_path", F.lit("/"), "file_name")
+    is_bad = parts.isNull() | parts.rlike(r"(\A|/)\.{0,2}(/|\z)") | (F.col("claims") > 1)
+    counted = with_key_count(places, ["target_path", "file_name"], "claims")
+    return counted.withColumn("bad_path", is_bad).drop("claims")
+
+
+def file_path() -> Column:
+    """Where a row of ``file_places`` has its file for ``ingestion_date``, from the root folder."""
+    day = F.col("ingestion_date").cast("string")
+    return F.concat("target_path", F.lit("/ingestion_date="), day, F.lit("/"), "file_name")
+
+
+def read_json_folders(
+    sources: DataFrame,
+    root: str,
+    days: Sequence[date] | None = None,
+    layouts: DataFrame | None = None,
+) -> DataFrame:
+    """Read ``<root>/<target_path>/ingestion_date=YYYY-MM-DD/<file_name>`` as deliveries.
+
+    Only the folders of ``days`` are listed, if given. ``layouts`` has the ``source_file`` of each
+    ``source_name``, per ``ingestion_date`` if it has that column. Without it, a source whose name
+    ends in ``by_year`` or ``by-year`` has the yearly layout and any other the bracket layout.
+
+    The text is not parsed here. Sources with a bad path give nothing. Spark does not list files
+    that are empty or whose names begin with ``_`` or ``.``, so those count as not delivered.
+    """
+    spark = sources.sparkSession
+    root = qualified(spark, root)
+    places = materialize(file_places(sources).where(~F.col("bad_path")))
+    depths = places.select(F.size(F.split("target_path", "/"))).distinct().collect()
+    dates = "*" if days is None else f"{{{','.join(map(str, days))}}}"
+    patterns = [f"{root}{'/*' * depth}/ingestion_date={dates}" for (depth,) in depths]
+    if not (patterns := [pattern for pattern in patterns if matches_any(spark, pattern)]):
         return literal_rows(spark, DELIVERIES.columns)
 
-    reader = spark.read.format("binaryFile").options(basePath=root, pathGlobFilter="*.json")
-    source_name = F.regexp_extract("path", r"([^/]*)\.json\z", 1)
-    layout = F.when(source_name.rlike(r"by[-_]year\z"), YEARLY_LAYOUT).otherwise(BRACKET_LAYOUT)
-    return DELIVERIES.conform(
-        reader.load(folders).withColumns(
-            {
-                "file_id": F.xxhash64("path", "modificationTime"),
-                "source_name": source_name,
-                "source_file": layout,
-                "landed_at": F.col("modificationTime"),
-                "payload": F.col("content"),
-            }
-        )
+    relative = F.substr("path", F.lit(len(root) + 2))
+    target_path, day, file_name = (
+        F.regexp_extract(relative, r"(?s)\A(.*)/ingestion_date=([0-9-]{10})/([^/]*)\z", part)
+        for part in (1, 2, 3)
+    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+    found = files.select(
+        target_path.alias("target_path"),
+        file_name.alias("file_name"),
+        day.try_cast("date").alias("ingestion_date"),
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").alias("payload"),
     )
+    found = found.dropna(subset="ingestion_date").join(places, ["target_path", "file_name"])
+    if layouts is None:
+        by_year = F.col("source_name").rlike(r"by[-_]year\z")
+        layout = F.when(by_year, YEARLY_LAYOUT).otherwise(BRACKET_LAYOUT)
+        return DELIVERIES.conform(found.withColumn("source_file", layout))
+    keys = [name for name in ("source_name", "ingestion_date") if name in layouts.columns]
+    layouts = materialize(layouts.select(*keys, "source_file"))
+    return DELIVERIES.conform(found.join(layouts, keys, "left"))

@@ -8,7 +8,7 @@ table may have one writer at a time, and no write removes an earlier one's files
 import logging
 import posixpath
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -28,7 +28,8 @@ _log = logging.getLogger(__name__)
 class Lake:
     """Reads and writes declared tables under ``root``.
 
-    A table that is not there yet is read from ``base``, a second root that is never written to.
+    A table that is not there yet is read from ``base``, a second root that is never written to. A
+    log is read from both, so that appending to it hides nothing.
     Tables are registered in the catalog's ``database``, or without one as temporary views.
     """
 
@@ -56,7 +57,8 @@ class Lake:
 
     def dates(self, table: Table) -> list[date]:
         """The dates that this lake has published of a table partitioned by date, ascending."""
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in self.current(table)]
+        names = (folder.split("/")[-len(table.partition_by)] for folder in self.current(table))
+        return sorted({date.fromisoformat(name.partition("=")[2]) for name in names})
 
     def has(self, table: Table) -> bool:
         """Whether the table can be read."""
@@ -74,6 +76,13 @@ class Lake:
         paths = self._locate(table)
         return self._scan(table, paths) if paths else literal_rows(self.spark, table.columns)
 
+    def inherited(self, table: Table) -> DataFrame:
+        """A snapshot table as it was before this lake first wrote it; empty if there was none."""
+        paths = glob(self.spark, f"{self.folder(table)}.parquet")
+        if paths or not self.base:
+            return self._scan(table, paths) if paths else literal_rows(self.spark, table.columns)
+        return Lake(self.spark, self.base).read_or_empty(table)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a snapshot table, data and schema, all at once; returns the rows as stored."""
         version = next_version(self.spark, self.folder(table))
@@ -81,12 +90,17 @@ class Lake:
         return self._scan(table, [version])
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, even_if_empty: Iterable[date] = ()
+        self, table: Table, rows: DataFrame, even_if_empty: Iterable[date | Sequence] = ()
     ) -> None:
-        """Overwrite, all at once, the partitions that have ``rows`` or are in ``even_if_empty``."""
+        """Overwrite, all at once, the partitions that have ``rows`` or are in ``even_if_empty``.
+
+        Those are named by their date, or by their values if there are several partition columns.
+        """
         version = next_version(self.spark, self.folder(table))
-        for day in even_if_empty:
-            make_folder(self.spark, f"{version}/{table.partition_by[0]}={day}")
+        for partition in even_if_empty:
+            values = [partition] if isinstance(partition, date) else partition
+            names = (f"{column}={value}" for column, value in zip(table.partition_by, values))
+            make_folder(self.spark, posixpath.join(version, *names))
         self._write(table, rows, version)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -104,6 +118,12 @@ class Lake:
             else:
                 self.read(table).createOrReplaceTempView(table.sql_name)
 
+    def publish_view(self, name: str, query: str) -> None:
+        """Create or replace a view in ``database``, where every session of the catalog finds it."""
+        home = posixpath.join(self.root, "catalog").replace("'", r"\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{home}'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {query}")
+
     def listed(self, pattern: str = "*") -> set[str]:
         """The registered names that match a pattern such as ``gold_*``."""
         scope = f"IN `{self.database}`" if self.database else ""
@@ -111,15 +131,15 @@ class Lake:
         return {row.tableName for row in found}
 
     def _roots(self) -> list[str]:
-        return [str(root) for root in (self.root, self.base) if root]
+        return list(dict.fromkeys(str(root) for root in (self.root, self.base) if root))
 
     def _locate(self, table: Table) -> list[str]:
-        for root in self._roots():
-            folder = posixpath.join(root, table.name)
-            if table.storage is Storage.LOG:
-                paths = glob(self.spark, folder) + glob(self.spark, f"{folder}.parquet")
-            else:
-                paths = current_folders(self.spark, folder, table.partition_by)
+        folders = [posixpath.join(root, table.name) for root in self._roots()]
+        if table.storage is Storage.LOG:
+            places = (f"{folder}{ending}" for folder in folders for ending in ("", ".parquet"))
+            return [path for place in places for path in glob(self.spark, place)]
+        for folder in folders:
+            paths = current_folders(self.spark, folder, table.partition_by)
             if not paths and table.storage is Storage.SNAPSHOT:
                 paths = glob(self.spark, f"{folder}.parquet")
             if paths:
@@ -150,12 +170,14 @@ class Lake:
         _log.info("Wrote %s", folder)
 
     def _register_in_catalog(self, table: Table) -> None:
-        name = f"`{self.database}`.`{table.sql_name}`"
-        location = self._locate(table)[0].replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) "
-            f"USING parquet LOCATION '{location}'"
-        )
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(name)
+        """Register a view of the files, since other sessions would cache a table's old location."""
+
+        def select(path: str) -> str:
+            stored = self.spark.read.parquet(path).columns
+            columns = (
+                f"CAST({f'`{name}`' if name in stored else 'NULL'} AS {kind}) AS `{name}`"
+                for name, kind in table.columns.items()
+            )
+            return f"SELECT {', '.join(columns)} FROM parquet.`{path.replace('`', '``')}`"
+
+        self.publish_view(table.sql_name, " UNION ALL ".join(map(select, self._locate(table))))

@@ -1,8 +1,9 @@
 """The declaration of a stored table."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -45,6 +46,10 @@ class Table:
         """The columns as a DDL string."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    def extended(self, **columns: str) -> Self:
+        """The same table with a job's own bookkeeping columns, which other readers never load."""
+        return replace(self, columns={**self.columns, **columns})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in order and cast to their types."""
         return rows.selectExpr(

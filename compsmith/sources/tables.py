@@ -59,6 +59,7 @@ DELIVERIES = Table(
     },
     Storage.LOG,
 )
+# A ``part`` is what one landing stored of one load type, so a rerun can leave other parts alone.
 LANDED_DOCUMENTS = Table(
     "landed_documents",
     {
@@ -66,9 +67,24 @@ LANDED_DOCUMENTS = Table(
         "load_type": "string",
         "deliveries_skipped": "bigint",
         "run_id": "string",
+        "part": "string",
     },
     Storage.PARTITIONED,
-    partition_by=("ingestion_date",),
+    partition_by=("ingestion_date", "part"),
+)
+FILE_REPORTS = Table(
+    "file_reports",
+    {
+        "run_id": "string",
+        "ingestion_date": "date",
+        "source_name": "string",
+        "file_path": "string",
+        "status": "string",
+        "size_bytes": "bigint",
+        "cells": "bigint",
+        "total_deals": "bigint",
+    },
+    Storage.LOG,
 )
 LANDING_REPORTS = Table(
     "landing_reports",
@@ -158,7 +174,26 @@ CANONICAL_CELLS = Table(
     {**CELL_COLUMNS, "first_ingestion_date": "date"},
     registered_as="silver_valuation_multiple",
 )
-MERGE_OUTCOMES = Table("merge_outcomes", {**CANONICAL_CELLS.columns, "outcome": "string"})
+CELL_HISTORY = Table(
+    "cell_history", ACCEPTED_CELLS.columns, Storage.PARTITIONED, partition_by=("ingestion_date",)
+)
+RESTATEMENTS = Table(
+    "restatements",
+    {
+        **KEY_COLUMNS,
+        "change_type": "string",
+        "old_median": "double",
+        "new_median": "double",
+        "old_deal_count": "int",
+        "new_deal_count": "int",
+        "old_ingestion_date": "date",
+        "new_ingestion_date": "date",
+        "run_id": "string",
+        "restated_version": "int",
+    },
+    Storage.PARTITIONED,
+    partition_by=("restated_version",),
+)
 CELL_VERSIONS = Table(
     "cell_versions",
     {
@@ -234,6 +269,9 @@ STAGED_INDUSTRIES = Table(
     Storage.LOG,
 )
 INDUSTRY_STAGING = Table("stg_dim_industry", STAGED_INDUSTRIES.columns)
+INDUSTRY_REJECTS = Table(
+    "industry_rejects", {**STAGED_INDUSTRIES.columns, "reject_reason": "string"}
+)
 INDUSTRY_CONFLICTS = Table(
     "industry_conflicts",
     {"sub_vertical": "string", "load_date": "date", "one_group": "string", "other_group": "string"},
@@ -363,6 +401,7 @@ RUN_AUDIT = Table(
         "duration_seconds": "double",
     },
     sorted_by=("job_name", "start_time"),
+    registered_as="pipeline_audit",
 )
 QUALITY_REPORTS = Table(
     "quality_reports",
@@ -398,8 +437,11 @@ MERGE_HISTORY = Table(
     },
     Storage.LOG,
 )
-BACKFILLED_DATES = Table(
-    "backfilled_dates", {"ingestion_date": "date", "run_id": "string"}, Storage.LOG
+BACKFILLED_FILES = Table(
+    "backfilled_files",
+    {"ingestion_date": "date", "source_name": "string", "file_id": "bigint", "run_id": "string"},
+    Storage.PARTITIONED,
+    partition_by=("ingestion_date",),
 )
 MODEL_SCORES = Table(
     "model_scores",

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from compsmith.folders import glob
+from compsmith.folders import glob, matches_any
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
@@ -22,7 +22,10 @@ def next_version(spark: SparkSession, folder: str) -> str:
 
 def current_folders(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:
     """The newest complete folder of each partition, or of the whole table if it has none."""
-    return [history[-1] for history in _histories(spark, folder, partition_by)]
+    if partition_by:
+        return [history[-1] for history in _histories(spark, folder, partition_by)]
+    newest_first = reversed(glob(spark, f"{folder}/version=*"))
+    return next(([path] for path in newest_first if matches_any(spark, f"{path}/_SUCCESS")), [])
 
 
 def superseded_folders(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:

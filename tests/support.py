@@ -141,10 +141,10 @@ def outage(table, after=0):
     writes = count()
 
     def failing(write):
-        def guarded(lake, target, rows):
+        def guarded(lake, target, rows, **options):
             if target.name == table.name and next(writes) >= after:
                 raise Outage(f"Cannot write {table.name}.")
-            return write(lake, target, rows)
+            return write(lake, target, rows, **options)
 
         return guarded
 

@@ -11,7 +11,7 @@ from tests.worked_example import BY_BRACKET, BY_YEAR, document
 def test_from_json_files_to_an_answer(spark, tmp_path, capsys):
     lake, inbox, report = (str(tmp_path / name) for name in ("lake", "inbox", "report"))
     for day, name, data in ((1, "multiples-by-year", BY_YEAR), (2, "multiples", BY_BRACKET)):
-        folder = tmp_path / "inbox" / f"ingestion_date=2026-03-0{day}"
+        folder = tmp_path / "inbox" / "feeds" / f"ingestion_date=2026-03-0{day}"
         folder.mkdir(parents=True)
         (folder / f"{name}.json").write_text(document(data))
     top_industry = (
@@ -21,7 +21,8 @@ def test_from_json_files_to_an_answer(spark, tmp_path, capsys):
 
     zone = "spark.sql.session.timeZone"
     with settings(spark, {zone: SETTINGS[zone]}):
-        main(["register", lake, "multiples", "multiples-by-year", "retired"])
+        main(["register", lake, "multiples-by-year", "retired"])
+        main(["register", lake, "ma_multiples", "--url", "https://feeds.invalid/multiples.json"])
         main(["register", lake, "retired", "--off"])
         main(["backfill", lake, "--inbox", inbox, "--end", "2026-03-01"])
         main(["daily", lake, "--inbox", inbox, "--date", "2026-03-02"])
@@ -30,15 +31,21 @@ def test_from_json_files_to_an_answer(spark, tmp_path, capsys):
         main(["stream", lake, "runs", lake])
         main(["query", lake, "source_freshness"])
         main(["sql", lake, top_industry])
+        main(["sql", lake, "SELECT concat(count(*), ' audited') FROM pipeline_audit"])
+        main(["query", lake, "cells_as_of", "--date", "2026-03-01", "--output", f"{report}-past"])
+        main(["as-of", lake, "--output", f"{report}-states"])
+        main(["repair", lake, "--inbox", inbox, "--output", f"{report}-restated"])
         main(["query", lake, "active_sources", "--output", report, "--format", "csv"])
 
     shown = capsys.readouterr().out
     assert "files_copied=1, records_read=5" in shown
     assert "|multiples-by-year|1|2026-03-01|1|1|" in shown.replace(" ", "")
-    assert "|5 ranked" in shown
+    assert "|5 ranked" in shown and "|3 audited" in shown
+    sizes = {"past": 6, "states": 6 + 10, "restated": 0}
+    assert {name: spark.read.parquet(f"{report}-{name}").count() for name in sizes} == sizes
     assert spark.table("serving.FactValuation").count() == 19
     assert "saas from 122 deals" in shown
     assert (tmp_path / "lake" / "hourly_run_activity").exists()
     (saved,) = (tmp_path / "report").glob("*.csv")
     names = {row["source_name"] for row in csv.DictReader(saved.read_text().splitlines())}
-    assert names == {"multiples", "multiples-by-year"}
+    assert names == {"ma_multiples", "multiples-by-year"}

@@ -66,6 +66,18 @@ def test_landing_again_copies_full_sources_and_keeps_everything_else(spark, lake
     assert lake.dates(tables.LANDED_DOCUMENTS) == [march(1), march(2)]
 
 
+def test_landing_again_writes_no_incremental_payload(spark, lake):
+    export_tables(lake.base, example_tables())
+    deliveries = lake.read(tables.DELIVERIES)
+    for _ in range(2):
+        land(lake, Run(), deliveries, active_sources(lake.read(tables.SOURCE_REGISTRY)))
+    ever_written = spark.read.parquet(lake.folder(tables.LANDED_DOCUMENTS))
+    assert values(ever_written, "file_id") == [(1,), (1,), (2,)]
+
+    land(lake, Run(), deliveries)
+    assert values(lake.read(tables.LANDED_DOCUMENTS), "load_type") == [("FULL",), ("FULL",)]
+
+
 def test_landing_passes_only_when_every_source_is_readable(lake):
     export_tables(lake.base, example_tables(revision(3, march(2), 9)))
     sources = active_sources(lake.read(tables.SOURCE_REGISTRY))
@@ -139,7 +151,7 @@ def test_enforced_gate_stops_the_run_and_is_audited(lake):
 
 @pytest.mark.parametrize(
     "table",
-    [tables.CANONICAL_CELLS, tables.QUALITY_REPORTS, tables.BACKFILLED_DATES],
+    [tables.CANONICAL_CELLS, tables.QUALITY_REPORTS, tables.BACKFILLED_FILES],
     ids=lambda table: table.name,
 )
 def test_backfill_resumes_after_a_stop_at_any_write(lake, table):
@@ -151,7 +163,7 @@ def test_backfill_resumes_after_a_stop_at_any_write(lake, table):
 
     with outage(table, after=1), pytest.raises(Outage):
         backfill(lake, Run(), dates_per_step=1)
-    assert values(lake.read(tables.BACKFILLED_DATES), "ingestion_date") == [(march(1),)]
+    assert lake.dates(tables.BACKFILLED_FILES) == [march(1)]
     cells = backfill(lake, Run())
 
     assert cells.count() == 10
@@ -161,7 +173,7 @@ def test_backfill_resumes_after_a_stop_at_any_write(lake, table):
         (march(2), 1),
         (march(3), 0),
     ]
-    assert lake.read(tables.BACKFILLED_DATES).count() == 3
+    assert values(lake.read(tables.BACKFILLED_FILES), "file_id") == [(1,), (2,), (3,), (4,)]
 
 
 def test_backfilling_an_older_range_keeps_the_newer_values(lake):
@@ -173,11 +185,11 @@ def test_backfilling_an_older_range_keeps_the_newer_values(lake):
     assert revised_cell(lake) == (9, march(1), march(2))
 
 
-def test_backfill_takes_in_a_late_document_only_when_redone(spark, lake):
-    for file_id, median, redo, expected in ((1, 7, False, 7), (2, 9, False, 7), (2, 9, True, 9)):
+def test_backfill_takes_in_a_late_document(spark, lake):
+    for file_id, median, redo in ((1, 7, False), (2, 9, False), (2, 9, True)):
         land(lake, Run(), frame(spark, tables.DELIVERIES, [revision(file_id, march(1), median)]))
         backfill(lake, Run(), redo=redo)
-        assert revised_cell(lake) == (expected, march(1), march(1))
+        assert revised_cell(lake) == (median, march(1), march(1))
 
 
 def test_quality_history_keeps_earlier_runs(lake):
@@ -267,3 +279,35 @@ def test_star_load_restarts_without_duplicates(spark, awkward_lake):
     assert spark.table(serving.RELIABILITY_VIEW).count() == awkward_lake.read(tables.FACT).count()
     conflicts = awkward_lake.read(tables.INDUSTRY_CONFLICTS)
     assert conflicts.count() == conflicts.where("one_group <> other_group").count() > 0
+
+
+def industry_lists(spark, *rows):
+    columns = tables.STAGED_INDUSTRIES.columns
+    return frame(spark, tables.STAGED_INDUSTRIES, (dict(zip(columns, row)) for row in rows))
+
+
+def test_a_late_industry_list_is_recorded_and_a_repeated_one_is_not(spark, lake):
+    on_time = [("a", "Energy", march(3)), ("a", "Consumer", march(5))]
+    first = serving.load_industries(lake, industry_lists(spark, *on_time))
+    late = ("a", "Other", march(2))
+
+    second = serving.load_industries(lake, industry_lists(spark, *on_time, late))
+
+    assert_same_rows(second, first)
+    assert values(lake.read(tables.INDUSTRY_REJECTS), "*") == [(*late, serving.LATE_LOAD)]
+
+
+def test_overlong_industry_rows_are_set_aside_and_open_no_version(spark, lake):
+    fitting = ("saas", "g" * 50, march(1))
+    overlong = [("saas", "g" * 51, march(2)), ("x" * 101, "Energy", march(1))]
+    marts = mart_measures(frame(spark, tables.CANONICAL_CELLS, [cell()]))
+
+    serving.load_star(lake, marts, industry_lists(spark, fitting, *overlong))
+
+    versions = lake.read(tables.DIM_INDUSTRY)
+    assert values(versions, "sub_vertical", "industry_group", "effective_from") == [fitting]
+    assert values(lake.read(tables.INDUSTRY_REJECTS), "reject_reason") == [
+        ("industry_group:max_length",),
+        ("sub_vertical:max_length",),
+    ]
+    assert values(lake.read(tables.FACT), "load_date") == [(march(2),)] * 2

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from compsmith.scratch import materialize, materialized, scratch_folder
-from compsmith.sources.json_folders import read_json_folders
 from compsmith.sources.table import Storage, Table
 from tests.support import export_tables, frame, march, values
 
@@ -55,6 +54,15 @@ def test_log_keeps_its_export_and_earlier_appends(spark, lake):
     assert values(lake.read(LOG), "id") == [(0,), (0,), (7,)]
 
 
+@pytest.mark.parametrize("database", [None, "journals"])
+def test_appending_to_a_log_keeps_the_rows_of_the_base_in_view(spark, lake, database):
+    lake = replace(lake, database=database)
+    export_tables(lake.base, {LOG: [{"id": 7}]})
+    lake.append(LOG, spark.range(1))
+    lake.register(LOG)
+    assert values(spark.table(".".join(filter(None, [database, "journal"]))), "id") == [(0,), (7,)]
+
+
 def test_leftovers_of_a_killed_append_are_not_published_by_the_next(spark, lake):
     unfinished = Path(lake.folder(LOG), "_temporary", "0", "task_202603010000_0001_m_000000")
     export_tables(unfinished, {LOG: [{"id": 7}]})
@@ -116,27 +124,3 @@ def test_cluster_needs_a_shared_folder(master):
         sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"}
     )
     assert scratch_folder(configured).startswith("hdfs:///shared/compsmith-")
-
-
-def test_json_folders_are_read_unchanged_by_date(spark, tmp_path):
-    texts = {
-        "ingestion_date=2026-03-01/multiples.json": '{\r\n "data": {"café": {}}\n}\n',
-        "ingestion_date=2026-03-01/multiples-by-year.json": '{"data": {',
-        "ingestion_date=2026-03-01/empty.json": "",
-        "ingestion_date=2026-03-01/notes.txt": "not a document",
-        "ingestion_date=2026-03-02/east coast.json": "{}",
-    }
-    for name, text in texts.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(text.encode())
-
-    first_day = read_json_folders(spark, str(tmp_path), march(1))
-
-    assert values(first_day, "source_name", "source_file", "payload") == [
-        ("multiples", "ma_multiples", '{\r\n "data": {"café": {}}\n}\n'),
-        ("multiples-by-year", "ma_multiples_by_year", '{"data": {'),
-    ]
-    everything = read_json_folders(spark, str(tmp_path))
-    assert values(everything, "ingestion_date", "source_name")[-1] == (march(2), "east coast")
-    assert read_json_folders(spark, str(tmp_path), march(3)).isEmpty()
-    assert read_json_folders(spark, str(tmp_path / "absent")).isEmpty()

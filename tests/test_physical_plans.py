@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from compsmith.jobs.bronze import land
 from compsmith.jobs.runs import Run
 from compsmith.jobs.serving import read_star
+from compsmith.models.year_index import year_index
 from compsmith.operators.joins import join_back
 from compsmith.operators.ordering import running_totals, sort_evenly, with_previous
 from compsmith.operators.rows import repeat_rows
@@ -21,7 +22,7 @@ from compsmith.plans.views import reliability_summary
 from compsmith.queries.catalog import QUERIES
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
-from tests.support import export_tables, march, settings
+from tests.support import export_tables, frame, march, settings, values, yearly_cell
 from tests.worked_example import example_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -59,19 +60,25 @@ def largest_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-def test_nothing_written_or_returned_needs_python_or_a_cross_join(spark, awkward_dir, monkeypatch):
-    computed = []
+@pytest.fixture
+def computed(spark, monkeypatch):
+    """A list that collects every DataFrame that is written."""
+    written = []
     frame_type = type(spark.range(0))
     writer_of = frame_type.write.fget
 
     def recording_writer(rows):
-        computed.append(rows)
+        written.append(rows)
         return writer_of(rows)
 
+    monkeypatch.setattr(frame_type, "write", property(recording_writer))
+    return written
+
+
+def test_nothing_written_or_returned_needs_python_or_a_cross_join(spark, awkward_dir, computed):
     def run(query):
         computed.append(query(spark.newSession(), awkward_dir))
 
-    monkeypatch.setattr(frame_type, "write", property(recording_writer))
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(run, QUERIES.values()))
 
@@ -100,10 +107,38 @@ def test_number_of_shuffles(spark, sample_dir, name):
 def test_each_document_is_parsed_once_and_where_it_lies(spark, sample_dir, name):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(QUERIES[name](spark, sample_dir))
-    _, below_parse = plan.split("parseJson")
+    _, below_parse = plan.split("regexp_replace(payload")
     assert "Exchange" not in below_parse.partition("FileScan")[0]
 
 
+def test_landing_shuffles_no_payload(spark, sample_dir, computed):
+    QUERIES["bronze_landing"](spark, sample_dir)
+    (plan,) = (plan for plan in map(plan_of, computed) if "payload" in plan)
+    assert " Exchange" not in plan
+    assert "payload" not in plan.partition("BroadcastExchange")[2]
+
+
+@pytest.mark.parametrize("name", ["silver_merge", "merge_newer_only"])
+def test_a_merge_writes_the_cells_once(spark, sample_dir, computed, name):
+    QUERIES[name](spark, sample_dir)
+    assert sum("median_multiple" in rows.schema.simpleString() for rows in computed) == 1
+
+
+def test_the_star_load_pivots_the_cells_once(spark, sample_dir, computed):
+    QUERIES["serving_star_load"](spark, sample_dir)
+    assert sum("valuation_cells" in plan_of(rows) for rows in computed) == 1
+
+
+def test_the_year_index_follows_a_chain_of_a_thousand_years(spark):
+    cells = [
+        yearly_cell(2018 + number + step, 10 * 1.001**step, sub_vertical=str(number))
+        for number in range(1000)
+        for step in (0, 1)
+    ]
+    index = values(year_index(frame(spark, tables.CANONICAL_CELLS, cells)), "year_index")
+    assert [value for (value,) in index] == pytest.approx([100 * 1.001**n for n in range(1001)])
+
+
 def test_one_day_is_flattened_from_its_own_folder_without_a_shuffle(lake):
     export_tables(lake.base, example_tables())
     land(lake, Run(), lake.read(tables.DELIVERIES))

@@ -30,6 +30,7 @@ ROWS_WITHOUT_INPUT = {
     "column_constraint_check": 14,
     "daily_run_restart": 3,
     "dim_bracket_scd1": 5,
+    "serving_catalog_publish": 80,
     "star_integrity_check": 15,
 }
 
