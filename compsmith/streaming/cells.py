@@ -1,19 +1,28 @@
-"""Score and merge staged cells as they arrive. A late repeat invalidates the first copy too."""
+"""Score and merge staged cells as they arrive. A late repeat invalidates the first copy too.
+
+Cells may carry a ``revision``, as those of a staging table that jobs publish do. A date's highest
+revision replaces its lower ones, so running the daily job again does not turn every cell into a
+repeat. Each revision of a date is one slice of the ledger.
+"""
+
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from compsmith.domain import BUSINESS_KEY
+from compsmith.domain import BATCH_KEY, BUSINESS_KEY
 from compsmith.functions.times import arrived_late
 from compsmith.operators.joins import null_safe_join
 from compsmith.plans import quality
-from compsmith.plans.calendar import on_dates_of
 from compsmith.plans.history import merge_newer
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
+from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.table import Table
 from compsmith.sources.tables import CANONICAL_CELLS, CELL_COLUMNS
-from compsmith.streaming import ledger
+from compsmith.streaming.ledger import Ledger, baseline, slices_of, with_differences
 from compsmith.streaming.runner import start
 
 LIVE_SCORES = Table(
@@ -30,27 +39,32 @@ LIVE_SCORES = Table(
     },
 )
 
-_TALLY = {**CELL_COLUMNS, "key_count": "bigint", "null_records": "bigint", "is_valid": "boolean"}
-_SCORE_LEDGER = ledger.ledger_table(
-    "score_ledger", {**_TALLY, "late_records": "bigint"}, "ingestion_date"
-)
-_MERGE_LEDGER = ledger.ledger_table("merge_ledger", _TALLY)
+_SUMS = ["late_records"]
+_TALLY = {
+    **CELL_COLUMNS,
+    **dict.fromkeys(("key_count", "null_records", *_SUMS), "bigint"),
+    "is_valid": "boolean",
+}
+_SCORE_LEDGER = Ledger("score_ledger", _TALLY, BATCH_KEY)
+_MERGE_LEDGER = Ledger("merge_ledger", _TALLY, BATCH_KEY)
 
 
 def score_continuously(
     staged: DataFrame, lake: Lake, every: str | None = None, policy: QualityPolicy = DEFAULT_POLICY
 ) -> list[StreamingQuery]:
-    """Keep a quality score per ingestion date. A micro-batch rescores only the dates it touches."""
-    sums = ["late_records"]
+    """Keep a quality score per ingestion date, from what each micro-batch does to its own keys."""
+    counted = [name for name in LIVE_SCORES.columns if name.endswith("_records")]
+
+    def counts(tallies: DataFrame, sign: int) -> DataFrame:
+        signed = ((F.col(name) * sign).alias(name) for name in counted)
+        return quality.count_tallied(tallies, _SUMS).select("ingestion_date", *signed)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        earlier = ledger.earlier_entries(lake, _SCORE_LEDGER, batch_id)
-        is_late = arrived_late("staged_at", "ingestion_date").cast("int")
-        new = quality.tally_keys(batch.withColumn("late_records", is_late), policy, sums)
-        new = ledger.file_entry(lake, _SCORE_LEDGER, batch_id, new)
-        tallies = quality.combine_tallies(new.unionByName(on_dates_of(earlier, new)), sums)
-        scores = quality.with_score(quality.count_tallied(tallies, sums), policy)
-        ledger.publish_updates(lake, LIVE_SCORES, "ingestion_date", batch_id, scores)
+        with _tallied(_SCORE_LEDGER, lake, batch, batch_id, policy) as (before, after):
+            added = counts(after, 1).unionByName(counts(before, -1))
+            stored = lake.read_or_empty(LIVE_SCORES)
+            totals = with_differences(stored, "ingestion_date", batch_id, added)
+            lake.replace(LIVE_SCORES, quality.with_score(totals, policy))
 
     return [start(staged.writeStream.foreachBatch(rescore), lake, LIVE_SCORES, every)]
 
@@ -60,23 +74,73 @@ def merge_continuously(
 ) -> list[StreamingQuery]:
     """Keep the canonical table current; each key's latest valid date wins, whenever it arrives.
 
-    A micro-batch decides only the keys it touches. If it withdraws a key's winning row, the key
-    falls back to its next best row, or leaves the table.
+    A micro-batch merges its valid rows into the table. Other dates of the ledger are opened only
+    for keys whose first or winning row it withdraws: they fall back on their remaining rows, or
+    leave the table.
     """
-    before_stream = ledger.baseline(lake, CANONICAL_CELLS)
+    before_stream = baseline(lake, CANONICAL_CELLS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = ledger.earlier_entries(lake, _MERGE_LEDGER, batch_id)
-        new = ledger.file_entry(lake, _MERGE_LEDGER, batch_id, quality.tally_keys(batch, policy))
-        touched = new.select(*BUSINESS_KEY).distinct()
+        with _tallied(_MERGE_LEDGER, lake, batch, batch_id, policy) as (before, after):
+            target, valid = lake.read_or_empty(CANONICAL_CELLS), quality.accepted(after)
+            with materialized(_undermined_keys(target, before, valid)) as keys:
+                if not keys.isEmpty():
+                    entries = _MERGE_LEDGER.entries(lake, batch_id + 1, ["*"])
+                    current = {name: entries[name] for name in _highest_revisions(entries)}
+                    history = _MERGE_LEDGER.read(lake, current, keys)
+                    valid = valid.unionByName(quality.accepted(history))
+                    target = null_safe_join(target, keys, BUSINESS_KEY, "left_anti").unionByName(
+                        null_safe_join(before_stream, keys, BUSINESS_KEY, "left_semi")
+                    )
+                lake.replace(CANONICAL_CELLS, _merge_offered(target, valid))
 
-        def by_key(rows: DataFrame, how: str) -> DataFrame:
-            return null_safe_join(rows, touched, BUSINESS_KEY, how)
+    return [start(staged.writeStream.foreachBatch(merge), lake, CANONICAL_CELLS, every)]
 
-        history = new.unionByName(by_key(earlier, "left_semi")).repartition(*BUSINESS_KEY)
-        valid = quality.accepted(quality.combine_tallies(history))
-        decided = merge_newer(by_key(before_stream, "left_semi"), valid).drop("outcome")
-        untouched = by_key(lake.read_or_empty(CANONICAL_CELLS), "left_anti")
-        lake.replace(CANONICAL_CELLS, untouched.unionByName(decided))
 
-    return [start(staged.writeStream.foreachBatch(merge), lake, CANONICAL_CELLS, every)]
+@contextmanager
+def _tallied(
+    ledger: Ledger, lake: Lake, batch: DataFrame, batch_id: int, policy: QualityPolicy
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """File a micro-batch, and give the tallies of the keys that it affects, before and after."""
+    revision = F.col("revision") if "revision" in batch.columns else F.lit(0)
+    day = F.col("ingestion_date").cast("string")
+    batch = batch.withColumn("slice", F.format_string("%s_%08d", day, revision))
+    arriving = slices_of(batch)
+    entries = ledger.entries(lake, batch_id, {f"{_day_of(name)}_*" for name in arriving})
+    current = _highest_revisions([*entries, *arriving])
+    continued = {name: entries[name] for name in current & entries.keys()}
+    replaced = {name: entries[name] for name in _highest_revisions(entries) - current}
+
+    is_late = arrived_late("staged_at", "ingestion_date").cast("int")
+    cells = batch.where(F.col("slice").isin(*current)).withColumn("late_records", is_late)
+    slice_of = F.map_from_arrays(F.lit([*map(_day_of, current), ""]), F.lit([*current, ""]))[day]
+    with materialized(quality.tally_keys(cells, policy, _SUMS)) as new:
+        before = ledger.read(lake, continued, new.select(*BATCH_KEY)).drop("slice")
+        after = quality.combine_tallies(before.unionByName(new), _SUMS) if continued else new
+        ledger.file(lake, continued, batch_id, after.withColumn("slice", slice_of))
+        yield before.unionByName(ledger.read(lake, replaced).drop("slice")), after
+
+
+def _undermined_keys(target: DataFrame, before: DataFrame, valid: DataFrame) -> DataFrame:
+    """The keys whose stored cell rests on a row that was valid ``before`` and is no longer."""
+    were_valid = quality.accepted(before).select(*BATCH_KEY)
+    withdrawn = null_safe_join(were_valid, valid.select(*BATCH_KEY), BATCH_KEY, "left_anti")
+    rests_on = F.explode(F.array("first_ingestion_date", "ingestion_date")).alias("ingestion_date")
+    supports = target.select(*BUSINESS_KEY, rests_on)
+    return null_safe_join(supports, withdrawn, BATCH_KEY, "left_semi").select(*BUSINESS_KEY)
+
+
+def _merge_offered(target: DataFrame, valid: DataFrame) -> DataFrame:
+    """``merge_newer``, but while the offered keys are few, the other cells are not shuffled."""
+    offered = valid.select(*BUSINESS_KEY)
+    merged = merge_newer(null_safe_join(target, offered, BUSINESS_KEY, "left_semi"), valid)
+    untouched = null_safe_join(target, offered, BUSINESS_KEY, "left_anti")
+    return untouched.unionByName(merged.drop("outcome"))
+
+
+def _day_of(slice_name: str) -> str:
+    return slice_name.partition("_")[0]
+
+
+def _highest_revisions(slices: Iterable[str]) -> set[str]:
+    return set({_day_of(name): name for name in sorted(slices)}.values())

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from compsmith.operators.rows import stack
 from compsmith.plans.star import INDUSTRY
+from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
+from compsmith.sources.table import Table
 from compsmith.sources.tables import DIM_INDUSTRY, STAGED_INDUSTRIES
-from compsmith.streaming import ledger
+from compsmith.streaming.ledger import Ledger, baseline, slices_of
 from compsmith.streaming.runner import start
 
 _VERSION = list(STAGED_INDUSTRIES.columns)
-_CLASSIFICATIONS = ledger.ledger_table("classification_ledger", STAGED_INDUSTRIES.columns)
-_ISSUED_KEYS = ledger.ledger_table(
-    "industry_key_ledger", {**STAGED_INDUSTRIES.columns, "industry_key": "bigint"}
-)
+_CLASSIFICATIONS = Ledger("classification_ledger", STAGED_INDUSTRIES.columns, _VERSION)
+_HIGHEST_KEY = Table("highest_industry_key", {"industry_key": "bigint"})
 
 
 def version_continuously(
@@ -22,30 +23,40 @@ def version_continuously(
 ) -> list[StreamingQuery]:
     """Keep the dimension as if all classifications so far had been loaded in date order.
 
-    A micro-batch replays the history of the names it touches, since a late row can move, add or
-    withdraw a version. A version that survives keeps its key, and no key is ever issued twice.
+    A late row can move, add or withdraw a version, so a micro-batch replays the names that it
+    touches from its own first load date on. Earlier dates of the ledger are not read: the versions
+    that they opened stand for them. A version that survives keeps its key, and no key is ever
+    issued twice.
     """
-    before_stream = ledger.baseline(lake, DIM_INDUSTRY)
-
-    def issue_keys(versions: DataFrame, batch_id: int) -> DataFrame:
-        issued = ledger.earlier_entries(lake, _ISSUED_KEYS, batch_id)
-        keyless = versions.where(F.col("industry_key").isNull()).select(_VERSION)
-        highest = F.greatest(INDUSTRY.highest_key(before_stream), INDUSTRY.highest_key(issued))
-        new = INDUSTRY.with_new_keys(keyless.join(issued, _VERSION, "left_anti"), highest)
-        issued = issued.unionByName(ledger.file_entry(lake, _ISSUED_KEYS, batch_id, new))
-        return (
-            versions.join(issued.withColumnRenamed("industry_key", "issued_key"), _VERSION, "left")
-            .withColumn("industry_key", F.coalesce("industry_key", "issued_key"))
-            .drop("issued_key")
+    before_stream = baseline(lake, DIM_INDUSTRY)
+    from_stream = F.col("industry_key") > INDUSTRY.highest_key(before_stream)
+
+    def replay(new: DataFrame, days: list[str], batch_id: int) -> None:
+        since = (day for day in _CLASSIFICATIONS.slices(lake) if day >= days[0])
+        entries = _CLASSIFICATIONS.entries(lake, batch_id, since)
+        _CLASSIFICATIONS.file(lake, entries, batch_id, new)
+        names, stored = new.select("sub_vertical"), lake.read_or_empty(DIM_INDUSTRY)
+        marks = stack([lake.read_or_empty(_HIGHEST_KEY), stored.select("industry_key")])
+        highest = lake.replace(_HIGHEST_KEY, marks.agg(F.max("industry_key").alias("industry_key")))
+
+        opened = stored.where(from_stream).join(names, "sub_vertical", "left_semi")
+        settled = opened.where(F.col("load_date") < days[0]).select(_VERSION)
+        recent = new.unionByName(_CLASSIFICATIONS.read(lake, entries, names))
+        loads = settled.unionByName(INDUSTRY.split_conflicts(recent)[0])
+        versions = (
+            INDUSTRY.apply_loads(before_stream.join(names, "sub_vertical", "left_semi"), loads)
+            .join(opened.select(*_VERSION, F.col("industry_key").alias("issued")), _VERSION, "left")
+            .withColumn("industry_key", F.coalesce("industry_key", "issued"))
+            .drop("issued")
         )
+        keyed = INDUSTRY.fill_keys(versions, INDUSTRY.highest_key(highest))
+        others = stored.join(names, "sub_vertical", "left_anti")
+        lake.replace(DIM_INDUSTRY, others.unionByName(keyed))
 
-    def replay(batch: DataFrame, batch_id: int) -> None:
-        earlier = ledger.earlier_entries(lake, _CLASSIFICATIONS, batch_id)
-        new = ledger.file_entry(lake, _CLASSIFICATIONS, batch_id, batch.distinct())
-        history = new.unionByName(earlier.join(new, "sub_vertical", "left_semi"))
-        loads, _ = INDUSTRY.split_conflicts(history)
-        versions = INDUSTRY.apply_loads(before_stream.join(new, "sub_vertical", "left_semi"), loads)
-        others = lake.read_or_empty(DIM_INDUSTRY).join(new, "sub_vertical", "left_anti")
-        lake.replace(DIM_INDUSTRY, others.unionByName(issue_keys(versions, batch_id)))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        sliced = batch.distinct().withColumn("slice", F.col("load_date").cast("string"))
+        with materialized(sliced) as new:
+            if days := slices_of(new):
+                replay(new, days, batch_id)
 
-    return [start(classifications.writeStream.foreachBatch(replay), lake, DIM_INDUSTRY, every)]
+    return [start(classifications.writeStream.foreachBatch(load), lake, DIM_INDUSTRY, every)]

@@ -1,37 +1,96 @@
 """State for streams in which a late row can revoke an earlier result.
 
-No row is ever too late for these streams, so no watermark could bound a state store. Instead each
-micro-batch is aggregated and filed in a *ledger* table under its batch id, and the results that it
-touches are worked out again from the ledger. A replayed micro-batch replaces its own entry, which
-makes every step idempotent.
+No row is ever too late for these streams, so no watermark could bound a state store. Instead the
+state lies in a *ledger* table, cut into *slices* such as dates. A micro-batch lists and reads only
+the slices that it touches, and appends the new state of the keys that it changes. A key's latest
+entry counts, so a replayed micro-batch, which appends the same rows again, changes nothing.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compsmith.operators.upsert import Upsert
+from compsmith.folders import glob
+from compsmith.operators.joins import null_safe_join
+from compsmith.operators.rows import literal_rows, stack
 from compsmith.sources.lake import Lake
 from compsmith.sources.table import Storage, Table
 
+_ENTRY = re.compile(r"/slice=([^/]+)/whole=(true|false)/batch_id=([0-9]+)\Z")
 
-def ledger_table(name: str, columns: Mapping[str, str], *partition_by: str) -> Table:
-    """Declare a ledger, partitioned by the given columns and then by micro-batch."""
-    return Table(
-        name, {**columns, "batch_id": "bigint"}, Storage.PARTITIONED, (*partition_by, "batch_id")
-    )
 
+@dataclass(frozen=True)
+class Ledger:
+    """The state of one stream: a row of ``columns`` for each value of ``keys``.
 
-def earlier_entries(lake: Lake, ledger: Table, batch_id: int) -> DataFrame:
-    """What the micro-batches before this one have filed."""
-    return lake.read_or_empty(ledger).where(F.col("batch_id") < batch_id).drop("batch_id")
+    Once a slice has ``max_entries`` entries to read, the next one restates it whole.
+    """
 
+    name: str
+    columns: Mapping[str, str]
+    keys: Sequence[str]
+    max_entries: int = 16
 
-def file_entry(lake: Lake, ledger: Table, batch_id: int, rows: DataFrame) -> DataFrame:
-    """File a micro-batch's rows and return them as stored."""
-    lake.replace_partitions(ledger, rows.withColumn("batch_id", F.lit(batch_id)))
-    return lake.read_or_empty(ledger).where(F.col("batch_id") == batch_id).drop("batch_id")
+    @property
+    def table(self) -> Table:
+        """The table that holds the entries."""
+        place = {"slice": "string", "whole": "boolean", "batch_id": "bigint"}
+        return Table(self.name, {**self.columns, **place}, Storage.LOG, tuple(place))
+
+    def entries(self, lake: Lake, before: int, slices: Iterable[str]) -> dict[str, list[str]]:
+        """Per slice, the folders that hold its state as the micro-batches ``before`` one left it.
+
+        ``slices`` are names or glob patterns.
+        """
+        folder = lake.folder(self.table)
+        paths = (path for name in slices for path in glob(lake.spark, f"{folder}/slice={name}/*/*"))
+        found: dict[str, list[str]] = {}
+        for entry in sorted(map(_ENTRY.search, paths), key=lambda entry: int(entry[3])):
+            name, whole, batch_id = entry.groups()
+            if int(batch_id) < before:
+                earlier = [] if whole == "true" else found.get(name, [])
+                found[name] = [*earlier, entry.string]
+        return found
+
+    def slices(self, lake: Lake) -> list[str]:
+        """The names of all slices, in order."""
+        folders = glob(lake.spark, f"{lake.folder(self.table)}/slice=*")
+        return [folder.rpartition("=")[2] for folder in folders]
+
+    def read(
+        self, lake: Lake, entries: Mapping[str, list[str]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The state in the entries, with its ``slice``; only that ``matching`` some key columns."""
+        folders = [folder for own in entries.values() for folder in own]
+        if not folders:
+            return literal_rows(lake.spark, {**self.columns, "slice": "string"})
+        reader = lake.spark.read.schema(self.table.schema)
+        rows = reader.option("basePath", lake.folder(self.table)).parquet(*folders)
+        if matching is not None:
+            rows = null_safe_join(rows, matching, matching.columns, "left_semi")
+        others = [name for name in (*self.columns, "slice") if name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "batch_id").alias("last"))
+        return latest.select(*self.keys, "last.*")
+
+    def file(
+        self, lake: Lake, entries: Mapping[str, list[str]], batch_id: int, changed: DataFrame
+    ) -> None:
+        """Append the ``changed`` keys' new state, with its ``slice``, to those slices' entries."""
+        crowded = {name: own for name, own in entries.items() if len(own) >= self.max_entries}
+        if crowded:
+            keys = changed.select(*self.keys)
+            unchanged = null_safe_join(self.read(lake, crowded), keys, self.keys, "left_anti")
+            changed = stack([changed, unchanged])
+        place = {"whole": F.col("slice").isin(*crowded), "batch_id": F.lit(batch_id)}
+        lake.append(self.table, changed.withColumns(place))
+
+
+def slices_of(rows: DataFrame) -> list[str]:
+    """The distinct values of ``slice``. They are dates, so the calendar bounds their number."""
+    return sorted(name for (name,) in rows.select("slice").distinct().collect())
 
 
 def baseline(lake: Lake, table: Table) -> DataFrame:
@@ -42,9 +101,9 @@ def baseline(lake: Lake, table: Table) -> DataFrame:
     return lake.replace(frozen, lake.read_or_empty(table))
 
 
-def publish_updates(lake: Lake, table: Table, key: str, batch_id: int, updates: DataFrame) -> None:
-    """Overwrite or add rows of a summary table, whose ``batch_id`` tells when each last changed."""
-    figures = [name for name in table.columns if name not in (key, "batch_id")]
-    upsert = Upsert(keys=[key], updated=figures, batch="batch_id")
-    stamped = updates.withColumn("batch_id", F.lit(batch_id))
-    lake.replace(table, upsert.apply(lake.read_or_empty(table), stamped))
+def with_differences(totals: DataFrame, key: str, batch_id: int, added: DataFrame) -> DataFrame:
+    """Add a micro-batch's differences to stored totals, unless their ``batch_id`` shows it was."""
+    applied = totals.where(F.col("batch_id") >= batch_id)
+    pending = added.join(applied, key, "left_anti").withColumn("batch_id", F.lit(batch_id))
+    sums = (F.sum(name).alias(name) for name in added.columns if name != key)
+    return stack([totals, pending]).groupBy(key).agg(*sums, F.max("batch_id").alias("batch_id"))

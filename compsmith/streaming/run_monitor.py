@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from compsmith.plans.monitoring import hourly_activity
+from compsmith.plans.monitoring import failure_rate, hourly_activity
+from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.table import Table
-from compsmith.streaming.ledger import publish_updates
+from compsmith.streaming.ledger import Ledger, slices_of, with_differences
 from compsmith.streaming.runner import start
 
-_EVENT = ["event_id", "event_time"]
-_SALTS = 256
-
 HOURLY_ACTIVITY = Table(
     "hourly_run_activity",
     {
@@ -28,24 +26,28 @@ HOURLY_ACTIVITY = Table(
     },
 )
 
+_SEEN_EVENTS = Ledger("seen_event_ledger", {"event_id": "bigint"}, ["event_id"])
+_COUNTED = ("event_id", "event_time", "run_status", "records_read", "records_rejected")
+
 
 def monitor_continuously(
-    events: DataFrame, lake: Lake, every: str | None = None, max_lateness: str | None = None
+    events: DataFrame, lake: Lake, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep an hourly table of run starts and ends, counting an event that is delivered twice once.
 
-    By default no event is too late, so the state store keeps every event id. A ``max_lateness``
-    such as ``"30 days"`` bounds the state, at the price of ignoring events later than that.
+    No event is too late. Copies collapse before the micro-batch's shuffle, and since they share
+    their time, only the ids seen on the events' own days are looked up.
     """
-    if max_lateness:
-        events = events.withWatermark("event_time", max_lateness)
-    # A stream drops duplicates only after its shuffle. Doing so per salt first keeps a flood of
-    # copies of one event from falling to a single task.
-    salted = events.withColumn("salt", F.spark_partition_id() % _SALTS)
-    hours = hourly_activity(salted.dropDuplicates([*_EVENT, "salt"]).dropDuplicates(_EVENT))
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        publish_updates(lake, HOURLY_ACTIVITY, "hour_start", batch_id, changed)
-
-    writer = hours.writeStream.outputMode("update").foreachBatch(publish)
-    return [start(writer, lake, HOURLY_ACTIVITY, every)]
+    utc_day = F.floor(F.unix_seconds("event_time") / 86_400).cast("string")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch.select(*_COUNTED, utc_day.alias("slice")).distinct()) as arrived:
+            entries = _SEEN_EVENTS.entries(lake, batch_id, slices_of(arrived))
+            seen = _SEEN_EVENTS.read(lake, entries, arrived.select("event_id"))
+            new = arrived.join(seen, "event_id", "left_anti")
+            _SEEN_EVENTS.file(lake, entries, batch_id, new)
+            stored = lake.read_or_empty(HOURLY_ACTIVITY)
+            totals = with_differences(stored, "hour_start", batch_id, hourly_activity(new))
+            lake.replace(HOURLY_ACTIVITY, totals.withColumn("failure_rate", failure_rate()))
+
+    return [start(events.writeStream.foreachBatch(count), lake, HOURLY_ACTIVITY, every)]

@@ -4,11 +4,12 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from compsmith.folders import glob
 from compsmith.sources.lake import Lake
-from compsmith.sources.table import Table
+from compsmith.sources.table import Storage, Table
 
 _MAX_BATCH_BYTES = 64 * 2**30
 
@@ -16,18 +17,21 @@ _MAX_BATCH_BYTES = 64 * 2**30
 def read_stream(source: Lake, table: Table, max_batch_bytes: int = _MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in a table's folder or export, with the declared schema.
 
-    A snapshot table that a job has published gives the files of its current version instead. A
-    backlog is worked off in micro-batches of about ``max_batch_bytes``.
+    A snapshot table gives the files of every version that jobs publish, with the version's number
+    in ``revision``; files outside a version have revision 0. A backlog is worked off in
+    micro-batches of about ``max_batch_bytes``.
     """
     if not glob(source.spark, str(source.root)):
         raise FileNotFoundError(f"No folder {source.root} to stream from.")
-    if published := source.current(table):
-        (files,) = published
-    else:
-        files = posixpath.join(source.root, f"{{{table.name},{table.name}.parquet}}")
+    files = posixpath.join(source.root, f"{{{table.name},{table.name}.parquet}}")
     # By default Spark passes over files that are a week older than the newest one it has seen.
     options = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes}
-    return source.spark.readStream.schema(table.schema).options(**options).parquet(files)
+    reader = source.spark.readStream.schema(table.schema).options(**options)
+    if table.storage is not Storage.SNAPSHOT:
+        return reader.parquet(files)
+    version = F.regexp_extract("_metadata.file_path", r"/version=([0-9]+)/[^/]*\z", 1)
+    revision = F.zeroifnull(version.try_cast("bigint"))
+    return reader.parquet(files, recursiveFileLookup=True).withColumn("revision", revision)
 
 
 def start(writer: DataStreamWriter, lake: Lake, table: Table, every: str | None) -> StreamingQuery:

@@ -12,6 +12,7 @@ from compsmith.sources.lake import Lake
 from compsmith.streaming.cells import LIVE_SCORES, merge_continuously, score_continuously
 from compsmith.streaming.documents import STREAMED_CELLS, UNREADABLE_DOCUMENTS, flatten_continuously
 from compsmith.streaming.industries import version_continuously
+from compsmith.streaming.ledger import Ledger
 from compsmith.streaming.run_monitor import HOURLY_ACTIVITY, monitor_continuously
 from compsmith.streaming.runner import finish, read_stream
 from tests.support import (
@@ -156,10 +157,54 @@ def test_surviving_versions_keep_their_keys_and_withdrawn_keys_are_not_reused(la
     assert classified("Financial", 9) == [(1, "Energy", march(9)), (3, "Financial", None)]
 
 
-@pytest.mark.parametrize(("max_lateness", "hours"), [(None, 2), ("2 days", 1)])
-def test_no_event_is_too_late_unless_a_limit_is_set(lake, max_lateness, hours):
+def test_no_event_is_too_late_and_none_counts_twice(lake):
     feed = Feed(lake, tables.RUN_EVENTS)
-    for day in (20, 1):
+    for day in (20, 1, 20):
         feed.drop({"event_id": day, "event_time": instant(march(day)), "run_status": "RUNNING"})
-        feed.run(monitor_continuously, max_lateness=max_lateness)
-    assert values(lake.read(HOURLY_ACTIVITY), "started") == [(1,)] * hours
+        feed.run(monitor_continuously)
+    assert values(lake.read(HOURLY_ACTIVITY), "started") == [(1,), (1,)]
+
+
+def test_streams_follow_staging_through_days_reruns_and_restarts(spark, lake, tmp_path):
+    source = Lake(spark, str(tmp_path / "source"))
+    first, second = ({"ingestion_date": march(day), "deal_count": 10 * day} for day in (1, 2))
+    stagings = (
+        [cell(sub_vertical=name, **first) for name in "ab"],
+        [cell(sub_vertical=name, **second) for name in "abcdd"],
+        [cell(sub_vertical=name, **second) for name in "ad"],
+    )
+    for cells in stagings:
+        source.replace(tables.STAGED_CELLS, frame(spark, tables.STAGED_CELLS, cells))
+        staged = read_stream(source, tables.STAGED_CELLS)
+        finish(score_continuously(staged, lake) + merge_continuously(staged, lake))
+
+    assert values(lake.read(LIVE_SCORES), "total_records", "valid_records") == [(2, 2), (2, 2)]
+    assert values(lake.read(tables.CANONICAL_CELLS), "sub_vertical", "deal_count") == [
+        ("a", 20),
+        ("b", 10),
+        ("d", 20),
+    ]
+
+
+def test_without_withdrawals_a_micro_batch_opens_only_its_own_date(lake):
+    feed = Feed(lake, tables.STAGED_CELLS)
+    feed.drop(cell(), cell(sub_vertical="b", ingestion_date=march(2))).run(merge_continuously)
+    # Deliberately corrupted for the test: reading the first date's entries would now fail.
+    (entry,) = Path(lake.root, "merge_ledger").glob("slice=2026-03-01*/*/*/*.parquet")
+    entry.write_text("not Parquet")
+
+    feed.drop(cell(deal_count=22, ingestion_date=march(2))).run(merge_continuously)
+
+    assert values(lake.read(tables.CANONICAL_CELLS), "deal_count") == [(10,), (22,)]
+
+
+def test_a_crowded_slice_is_restated_whole(spark, lake):
+    ledger = Ledger("counters", {"id": "bigint", "value": "bigint"}, ["id"], max_entries=3)
+    for batch_id in range(5):
+        changed = spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value")
+        entries = ledger.entries(lake, batch_id, ["only"])
+        ledger.file(lake, entries, batch_id, changed.selectExpr("*", "'only' AS slice"))
+
+    entries = ledger.entries(lake, 5, ["only"])
+    assert len(entries["only"]) == 2
+    assert values(ledger.read(lake, entries), "id", "value") == [(n, min(n, 4)) for n in range(6)]
