@@ -68,7 +68,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _register(lake: Lake, options: Namespace) -> None:
     """Add sources to the registry, or change their settings."""
-    register_sources(lake, options.sources, incremental=options.incremental, active=not options.off)
+    register_sources(
+        lake,
+        options.sources,
+        incremental=options.incremental,
+        active=not options.off,
+        url=options.url,
+        target_path=options.target_path,
+    )
 
 
 def _daily(lake: Lake, options: Namespace) -> None:
