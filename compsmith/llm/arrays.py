@@ -102,6 +102,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(np.diff(totals, prepend=np.uint64(0)) + lengths.view(np.uint64))
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    data, offsets = text_bytes(texts)
+    return hash_ranges(data, offsets[:-1], offsets[1:])
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut the rows into consecutive slices of ``max_bytes`` of text, plus at most one text."""
     starts = text_bytes(texts)[1][:-1]

@@ -6,9 +6,10 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from compsmith.llm.arrays import changes, chunked
+from compsmith.llm.arrays import changes, chunked, hash_texts, text_function
 from compsmith.llm.shards import BLOCKS, pack, per_shard
 
 MAX_FILTER_BYTES = 2**26
@@ -96,6 +97,21 @@ def broadcast_filter(
     return texts.sparkSession.sparkContext.broadcast(whole)
 
 
+def may_be_among(keyed: DataFrame) -> Column:
+    """True in every row whose ``key`` is in the stored table ``keyed``, and in a few others.
+
+    Filtering by this spares a join the texts that could not match.
+    """
+    name = F.col("key").cast("string")
+    size = min(filter_bytes(keyed.count(), 2), MAX_FILTER_BYTES)
+    known = broadcast_filter(keyed.select(name.alias("text")), hash_texts, size, "once")
+
+    def are_known(names: pa.Array) -> pa.Array:
+        return pa.array(known.value.holds(hash_texts(names)))
+
+    return text_function(are_known, "boolean")(name)
+
+
 def _bits_of(hashes: np.ndarray) -> np.ndarray:
     bits = np.zeros(len(hashes), np.uint64)
     for number in range(_BITS_PER_HASH):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from compsmith.llm.arrays import chunked, mix, text_function
-from compsmith.llm.bloom import MAX_FILTER_BYTES, broadcast_filter, filter_bytes
+from compsmith.llm.bloom import MAX_FILTER_BYTES, broadcast_filter, filter_bytes, may_be_among
 from compsmith.llm.keyed import KEY_TYPE, Keyed, id_of
 from compsmith.llm.words import Words, plain_words
 from compsmith.scratch import materialize
@@ -80,8 +80,12 @@ def flag_contamination(
         (F.size("words") == F.size("item_words"))
         & (F.size(same) >= F.least(F.size("words"), F.lit(window - substitutions)))
     )
+    overlaps = materialize(_merged_overlaps(verified))
+    suspected = may_be_among(overlaps)
+    # Nearly all documents are clean, and go round the join without being shuffled.
+    joined = table.rows.where(suspected).join(overlaps, "key", "left")
     return table.restore(
-        table.rows.join(materialize(_merged_overlaps(verified)), "key", "left"),
+        joined.unionByName(table.rows.where(~suspected), allowMissingColumns=True),
         contaminated=F.col("overlaps").isNotNull(),
         overlaps=F.coalesce("overlaps", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),
