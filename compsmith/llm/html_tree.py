@@ -34,7 +34,10 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe".split()
 )
+# Words that make a class a remark about the element, as in "has-comments" or "tag-social".
+_REMARK_WORDS = frozenset("category has no tag with without".split())
 
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -106,7 +109,8 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1][2]:
-            text = html.unescape(text)
+            if "&" in text:
+                text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self._pieces.append(text)
             if self._only_links and not self._open["a"]:
                 self._only_links = not any(map(str.isalnum, text))
@@ -158,7 +162,7 @@ class _Reader:
         self.nodes.append(node)
         if hinted:
             self._doubtful.append(node)
-        # Whatever wraps the title or the main content is layout, such as class="has-sidebar".
+        # Whatever wraps the title or the main content is layout, such as class="sidebar-left".
         while tag in ("h1", "main") and self._doubtful:
             self._doubtful.pop().hinted = False
         return node
@@ -169,7 +173,8 @@ def _marks(attributes: str) -> set[str]:
     marks = set()
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role"):
-            marks.update(re.findall("[a-z]+", value))
+            names = (re.findall("[a-z]+", part) for part in value.split())
+            marks.update(*filter(_REMARK_WORDS.isdisjoint, names))
         elif name == "hidden":
             marks.add("[hidden]")
     return marks

@@ -20,7 +20,9 @@ PAGES = "page_id bigint, url string, html string"
         ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>see <a>it</a>', ["see it"]),
         ("<div>out</div><article><header><h1>t</h1></header><p><a>x</a></article>", ["t", "x"]),
         ('<article>x</article><section id="comments"><article>c</article></section>', ["x"]),
-        ('<form><div class="has-sidebar"><h1>t</h1>x<div class="sidebar">s</div>', ["t", "x"]),
+        ('<form><div class="sidebar-left"><h1>t</h1>x<div class="sidebar">s</div>', ["t", "x"]),
+        ('<article class="post has-comments">x<div class="no-print ad">a', ["x"]),
+        pytest.param("&#" + "9" * 5000, ["\N{REPLACEMENT CHARACTER}"], id="endless reference"),
         ("<p hidden>h</p></div></b><p>x</p><script>never closed", ["x"]),
         pytest.param("<div>" * 50_000 + "x" + "</p>" * 50_000, ["x"], id="deep"),
         pytest.param("x" + '<a href="' * 50_001, ["x"], id="unclosed"),
