@@ -51,6 +51,22 @@ def links_and_components(ids, are_linked):
     return counts, [min((ids[row] for row in rows), key=rank) for rows in members]
 
 
+def removed_by_brute_force(rows, length):
+    """Per row, by listing every string of ``length`` bytes: its id, removed spans and the rest."""
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    first = {}
+    for doc_id, data in sorted(encoded, key=lambda row: rank(row[0])):
+        for at in range(len(data) - length + 1):
+            first.setdefault(data[at : at + length], rank(doc_id))
+    for doc_id, data in encoded:
+        goes = bytearray(len(data))
+        for at in range(len(data) - length + 1):
+            if first[data[at : at + length]] < rank(doc_id):
+                goes[at : at + length] = b"x" * length
+        kept = bytes(byte for byte, gone in zip(data, goes) if not gone)
+        yield doc_id, [run.span() for run in re.finditer(b"x+", goes)], kept
+
+
 def unordered(rows):
     """Rows in a form that compares as a multiset."""
     return sorted(map(tuple, rows), key=repr)

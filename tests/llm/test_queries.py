@@ -4,15 +4,19 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
+from hashlib import sha256
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from compsmith.llm import queries
+from compsmith.llm import queries, statements
 from compsmith.scratch import materialize
-from tests.llm.support import prose, unordered
+from tests.llm.support import prose, removed_by_brute_force, unordered, words_of
+from tests.support import assert_same_rows, database
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "a footer that two documents share"
@@ -22,6 +26,41 @@ def stored(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+@pytest.mark.parametrize("name", ["embedding_duplicates", "jaccard_components", "repeated_lines"])
+def test_query_matches_its_statement(spark, sample_dir, name):
+    expected = database(sample_dir).sql(getattr(statements, name.upper())).to_arrow_table()
+    assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
+
+
+def test_repeated_passages_match_brute_force(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.001"))
+    rows = [(row["doc_id"], row["text"]) for row in stored(data_dir, "documents")]
+    expected = [
+        (doc_id, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
+        for (_, text), (doc_id, spans, kept) in zip(rows, removed_by_brute_force(rows, 50))
+    ]
+    assert unordered(queries.repeated_passages(spark, data_dir).collect()) == unordered(expected)
+
+
+def test_just_the_documents_that_quote_an_item_overlap(spark, sample_dir):
+    items = [" ".join(words_of(item["text"])) for item in stored(sample_dir, "benchmark")]
+    documents = stored(sample_dir, "documents")
+    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in documents}
+    found = queries.benchmark_overlaps(spark, sample_dir).where("contaminated").collect()
+    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
+    assert {row.doc_id for row in found} == quoting != set()
+    assert all(row.n_overlap_words >= 13 and row.item_ids for row in found)
+
+
+def test_the_source_mix_spends_the_corpus_size_by_weight(spark, sample_dir):
+    rows, taken = queries.source_mix(spark, sample_dir).collect(), Counter()
+    for row in rows:
+        taken[row.source] += row.taken
+    assert all(abs(taken[row.source] - row.target) <= 0.5 for row in rows)
+    assert taken.total() == pytest.approx(sum(row.size for row in rows), abs=len(taken))
+    assert taken["src1"] / taken["src10"] == pytest.approx(2, abs=0.01)
+
+
 @pytest.mark.parametrize(
     "query, label, folds, fold, least_accuracy",
     [

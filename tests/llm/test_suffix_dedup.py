@@ -1,25 +1,9 @@
 import random
-import re
 
 import pytest
 
 from compsmith.llm.suffix_dedup import drop_repeated_passages
-from tests.llm.support import edited, prose, rank, unordered
-
-
-def brute_force(rows, length):
-    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    first = {}
-    for doc_id, data in sorted(encoded, key=lambda row: rank(row[0])):
-        for at in range(len(data) - length + 1):
-            first.setdefault(data[at : at + length], rank(doc_id))
-    for doc_id, data in encoded:
-        goes = bytearray(len(data))
-        for at in range(len(data) - length + 1):
-            if first[data[at : at + length]] < rank(doc_id):
-                goes[at : at + length] = b"x" * length
-        kept = bytes(byte for byte, gone in zip(data, goes) if not gone)
-        yield doc_id, [run.span() for run in re.finditer(b"x+", goes)], kept
+from tests.llm.support import edited, prose, removed_by_brute_force, unordered
 
 
 def outcome(documents, **options):
@@ -51,7 +35,8 @@ def test_matches_brute_force_on_odd_rows(frame, bucket_size):
     rows += [(810, "ab" * 400), (811, "ba" * 90), (812, "\0" * 70), (813, "x" + "\0" * 300)]
     rows += [(None, originals[0]), (None, "n" * 60), (None, "n" * 60), rows[4], (1, prose(rng, 30))]
     rng.shuffle(rows)
-    assert outcome(frame(rows), bucket_size=bucket_size) == unordered(brute_force(rows, 50))
+    found = outcome(frame(rows), bucket_size=bucket_size)
+    assert found == unordered(removed_by_brute_force(rows, 50))
 
 
 @pytest.mark.parametrize("min_bytes", [1, 7, 19])
@@ -59,7 +44,7 @@ def test_other_lengths_on_a_two_letter_alphabet(frame, min_bytes):
     rng = random.Random(min_bytes)
     rows = [(n, "".join(rng.choices("ab", k=rng.randint(0, 300)))) for n in range(120)]
     found = outcome(frame(rows), min_bytes=min_bytes, bucket_size=500)
-    assert found == unordered(brute_force(rows, min_bytes))
+    assert found == unordered(removed_by_brute_force(rows, min_bytes))
 
 
 def test_a_run_of_one_byte_longer_than_a_bucket(frame):
