@@ -113,7 +113,7 @@ def test_each_document_is_parsed_once_and_where_it_lies(spark, sample_dir, name)
 
 def test_landing_shuffles_no_payload(spark, sample_dir, computed):
     QUERIES["bronze_landing"](spark, sample_dir)
-    (plan,) = (plan for plan in map(plan_of, computed) if "payload" in plan)
+    (plan,) = (plan_of(rows) for rows in computed if "payload" in rows.columns)
     assert " Exchange" not in plan
     assert "payload" not in plan.partition("BroadcastExchange")[2]
 
