@@ -19,6 +19,7 @@ from compsmith.llm.arrays import (
     mix,
     text_function,
 )
+from compsmith.llm.bloom import may_be_among
 from compsmith.llm.keyed import Keyed, id_of, make_key
 from compsmith.llm.links import HOT_KEYS, compare_in_tiles, copy_classes, digest, link_summary
 from compsmith.llm.partenum import PartEnum
@@ -80,14 +81,14 @@ def link_similar_documents(
     # Without their ids, exact copies are one holder and do not make each other candidates.
     nameless = texts.withColumn("key", make_key(F.lit(0), F.col("key.content")))
     groups = _gather(shared_hashes(nameless, signatures, expected or 0))
-    members = (
+    members = materialize(
         classes.join(groups, F.col("key.content") == F.col("content"))
         .select("key", "copies", "size", "groups", F.posexplode("groups").alias("place", "group"))
         .withColumn("earlier_groups", F.slice("groups", 1, F.col("place")))
         .drop("groups", "place")
     )
     share = F.greatest(F.lit(1 / block_size), F.col("size") / _SHINGLES_PER_BLOCK)
-    links = compare_in_tiles(materialize(members), texts, compare, share)
+    links = compare_in_tiles(members, texts.where(may_be_among(members)), compare, share)
 
     first_of_key = F.row_number().over(Window.partitionBy("key").orderBy("key")) == 1
     return table.restore(
