@@ -9,19 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from compsmith.llm.arrays import chunked, distinct_per_row, expand, hash_ranges, mix, text_bytes
 from compsmith.llm.bloom import MAX_FILTER_BYTES, SeenFilters, broadcast_filter, filter_bytes
-from compsmith.llm.keyed import Keyed
-from compsmith.llm.repeats import (
-    OCCURRENCES,
-    later_places,
-    shared_hashes,
-    shared_test,
-    with_shared_hashes,
-)
+from compsmith.llm.keyed import KEY_TYPE, Keyed
+from compsmith.llm.repeats import shared_hashes, shared_test, with_shared_hashes
 from compsmith.llm.words import WHITE_SPACE
 from compsmith.scratch import materialize
 
@@ -56,8 +50,8 @@ def drop_repeated_lines(
     expected = table.rows.agg(F.sum(F.size(lines))).first()[0] or 0
     suspects = _suspects(table.rows.select("key", "text"), min_length, expected, max_filter_bytes)
 
-    marked = table.rows.join(materialize(later_places(suspects)), "key", "left").withColumns(
-        {"lines": lines, "dropped": F.coalesce(F.col("places").cast("array<int>"), F.array())}
+    marked = table.rows.join(materialize(_later_lines(suspects)), "key", "left").withColumns(
+        {"lines": lines, "dropped": F.coalesce("dropped", F.array())}
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
@@ -70,7 +64,7 @@ def drop_repeated_lines(
 
 
 def _suspects(texts: DataFrame, min_length: int, expected: int, max_filter_bytes: int) -> DataFrame:
-    """The ``OCCURRENCES`` of the lines that the twice-seen filter holds."""
+    """The ``key``, ``number`` and compared ``line`` of each line in the twice-seen filter."""
 
     def hashed_lines(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         rows, _, _, hashes = _long_lines(chunk, min_length)
@@ -91,9 +85,9 @@ def _suspects(texts: DataFrame, min_length: int, expected: int, max_filter_bytes
             else:
                 suspected = shared_test(batch["hashes"])(rows, hashes)
             keys = batch["key"].take(rows[suspected])
-            yield _occurrences(keys, numbers[suspected], lines.filter(suspected))
+            yield _settle_locally(keys, numbers[suspected], lines.filter(suspected))
 
-    return texts.mapInArrow(find, OCCURRENCES)
+    return texts.mapInArrow(find, f"key {KEY_TYPE}, number int, line string")
 
 
 def _long_lines(
@@ -118,11 +112,25 @@ def _seen_twice(blocks: list[np.ndarray]) -> np.ndarray:
     return filters.twice.holds(np.concatenate(hashes))
 
 
-def _occurrences(keys: pa.StructArray, numbers: np.ndarray, lines: pa.Array) -> pa.RecordBatch:
-    """The lines as ``OCCURRENCES``, settling those that a smaller id among them holds."""
+def _settle_locally(keys: pa.StructArray, numbers: np.ndarray, lines: pa.Array) -> pa.RecordBatch:
+    """The suspects as rows; ``line`` is null where a smaller id among them already holds it."""
     ids, codes = keys.field("id").to_numpy(), lines.dictionary_encode().indices.to_numpy()
     first_ids = np.full(len(lines), np.iinfo(np.int64).max)
     np.minimum.at(first_ids, codes, ids)
-    pieces = pc.if_else(ids == first_ids[codes], lines.cast(pa.binary()), None)
-    places = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32), numbers)
-    return pa.record_batch({"key": keys, "places": places, "piece": pieces})
+    unsettled = pc.if_else(ids == first_ids[codes], lines, None)
+    return pa.record_batch({"key": keys, "number": numbers.astype(np.int32), "line": unsettled})
+
+
+def _later_lines(suspects: DataFrame) -> DataFrame:
+    """Per ``key``, the numbers of its lines that a smaller id holds as well.
+
+    Only each chunk's first holders are compared by content, however common a line is.
+    """
+    settled = F.col("line").isNull()
+    rivals = Window.partitionBy("line", F.when(settled, F.col("key")))
+    return (
+        suspects.withColumn("first_id", F.min("key.id").over(rivals))
+        .where(settled | (F.col("key.id") > F.col("first_id")))
+        .groupBy("key")
+        .agg(F.collect_set("number").alias("dropped"))
+    )

@@ -1,27 +1,20 @@
-"""Finding the pieces of text that several documents hold, and which holder comes first."""
+"""Finding the pieces of text that several documents hold, from their hashes alone."""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compsmith.llm.arrays import (
-    changes,
-    chunked,
-    chunks,
-    distinct_per_row,
-    list_items,
-    mix,
-    over_runs,
-)
+from compsmith.llm.arrays import changes, chunked, chunks, distinct_per_row, list_items, over_runs
 from compsmith.llm.keyed import KEY_TYPE
 from compsmith.llm.shards import (
     BLOCKS,
     KEY_FIELDS,
     lists_by_owner,
     owned_records,
+    owner_shards,
     pack,
     per_shard,
     shard_count,
@@ -30,8 +23,6 @@ from compsmith.llm.shards import (
 Hasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 """From texts to their pieces: the row of each piece, ascending, and its 64-bit hash."""
 
-OCCURRENCES = f"key {KEY_TYPE}, places array<bigint>, piece binary"
-
 _HASHES_PER_SHARD = 2**20
 _TEXT_PER_BLOCK = 2**23
 _SIGHTING = np.dtype([*KEY_FIELDS, ("home", "u4"), ("fingerprint", "u4"), ("certain", "?")])
@@ -54,7 +45,7 @@ def shared_hashes(
     expected: float,
     is_shared: Callable[[list[np.ndarray]], np.ndarray] = held_by_several,
 ) -> DataFrame:
-    """Rows of ``key`` and ``hashes``: all hashes that two keys share, and a few that they don't.
+    """Per ``key``, its ``hashes`` that another key has too, and a few that none has.
 
     Each of about ``expected`` hashes is shortened to the number of its home shard and a 32-bit
     fingerprint, and is judged there by ``is_shared``. Of one chunk of texts only two sightings of a
@@ -66,25 +57,29 @@ def shared_hashes(
         for batch in chunked(batches, _TEXT_PER_BLOCK):
             sightings = _sightings(batch, hasher, shards)
             certain, destinations = sightings["certain"], sightings["home"].copy()
-            destinations[certain] = mix((sightings["id"] ^ sightings["content"])[certain]) % shards
+            destinations[certain] = owner_shards(sightings[certain], shards)
             yield pack(sightings, destinations)
 
-    def judge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def sift(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         blocks = list(parts)
         shared = is_shared(blocks)
         sightings = np.concatenate(blocks)
         found = sightings[shared | sightings["certain"]]
-        yield pa.record_batch(list(lists_by_owner(found, _short_hashes(found))), ["key", "hashes"])
+        yield pack(found, owner_shards(found, shards))
+
+    def gather(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        found = np.concatenate(list(parts))
+        yield lists_by_owner(found, _short_hashes(found), "hashes")
 
     blocks = texts.select("key", "text").mapInArrow(send, BLOCKS)
-    return per_shard(blocks, shards, _SIGHTING, judge, f"key {KEY_TYPE}, hashes array<bigint>")
+    sifted = per_shard(blocks, shards, _SIGHTING, sift, BLOCKS)
+    return per_shard(sifted, shards, _SIGHTING, gather, f"key {KEY_TYPE}, hashes array<bigint>")
 
 
 def with_shared_hashes(texts: DataFrame, shared: DataFrame) -> DataFrame:
     """One row for each key that has any ``shared_hashes``, with their low halves in ``hashes``."""
     halves = F.transform("hashes", lambda whole: F.shiftright(F.shiftleft(whole, 32), 32))
-    gathered = F.flatten(F.collect_list(halves.cast("array<int>")))
-    per_key = shared.groupBy("key").agg(gathered.alias("hashes"))
+    per_key = shared.withColumn("hashes", halves.cast("array<int>"))
     return texts.join(per_key, "key").dropDuplicates(["key"])
 
 
@@ -100,23 +95,6 @@ def shared_test(listed: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarr
     return is_listed
 
 
-def later_places(occurrences: DataFrame) -> DataFrame:
-    """Per ``key``, the ``places`` of all its pieces that a smaller id holds as well.
-
-    ``occurrences`` has the columns of ``OCCURRENCES``. A task that has already met a piece under a
-    smaller id leaves ``piece`` null. Only each task's first holders are thus compared by content,
-    however common the piece is.
-    """
-    settled = F.col("piece").isNull()
-    rivals = Window.partitionBy("piece", F.when(settled, F.col("key")))
-    return (
-        occurrences.withColumn("first_id", F.min("key.id").over(rivals))
-        .where(settled | (F.col("key.id") > F.col("first_id")))
-        .groupBy("key")
-        .agg(F.flatten(F.collect_set("places")).alias("places"))
-    )
-
-
 def _sightings(batch: pa.RecordBatch, hasher: Hasher, shards: int) -> np.ndarray:
     """One record for each distinct key and hash in the batch."""
     keys = owned_records(batch["key"], np.arange(len(batch)), np.dtype(KEY_FIELDS))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from compsmith.llm.arrays import changes
+from compsmith.llm.arrays import changes, mix
 
 BLOCKS = "shard int, block binary"
 KEY_FIELDS = [("id", "i8"), ("content", "i8")]
@@ -36,18 +36,19 @@ def owned_records(keys: pa.StructArray, rows: np.ndarray, layout: np.dtype) -> n
     return records
 
 
-def keys_of(records: np.ndarray) -> pa.StructArray:
-    """The keys of the rows that own these records."""
-    names = [name for name, _ in KEY_FIELDS]
-    return pa.StructArray.from_arrays([records[name].copy() for name in names], names)
+def owner_shards(records: np.ndarray, shards: int) -> np.ndarray:
+    """A shard for each record that depends on its key alone."""
+    return mix(records["id"] ^ records["content"]) % shards
 
 
-def lists_by_owner(records: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The distinct keys of the records, and for each the list of its records' ``values``."""
+def lists_by_owner(records: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
+    """One row per ``key`` of the records, with its records' ``values`` in the list ``name``."""
     order = np.lexsort((records["content"], records["id"]))
     firsts = np.flatnonzero(changes(records["id"][order], records["content"][order]))
     offsets = np.append(firsts, len(order)).astype(np.int32)
-    return keys_of(records[order[firsts]]), pa.ListArray.from_arrays(offsets, values[order])
+    fields = [field for field, _ in KEY_FIELDS]
+    keys = pa.StructArray.from_arrays([records[field][order[firsts]] for field in fields], fields)
+    return pa.record_batch({"key": keys, name: pa.ListArray.from_arrays(offsets, values[order])})
 
 
 def pack(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:

@@ -1,9 +1,6 @@
 """Removing the passages that an earlier document already holds, by sorting suffixes.
 
-Only the first bytes of a suffix, its *window*, decide whether it repeats. Shuffling every window
-would cost 50 times the corpus, so neighbouring suffixes travel together. A window's *anchor* is its
-substring of about half the length with the smallest hash: equal windows have equal anchors. The
-consecutive suffixes with one anchor form a *segment*.
+Suffixes travel in *segments* that share an *anchor*; see ``segments``.
 
 1. Segments whose anchor no other document holds cannot repeat, and stay where they are.
 2. Sampled splitters range-partition the others by the suffix that begins at the anchor. Ties are
@@ -14,7 +11,6 @@ consecutive suffixes with one anchor form a *segment*.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,40 +18,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from compsmith.llm.arrays import (
-    LOW_BYTES,
-    ODD_MULTIPLIER,
-    changes,
-    chunked,
-    eight_bytes,
-    expand,
-    mix,
-    over_runs,
-    text_bytes,
-)
-from compsmith.llm.keyed import Keyed, make_key
+from compsmith.llm.arrays import changes, chunked, expand, mix, over_runs
+from compsmith.llm.keyed import KEY_TYPE, Keyed, make_key
 from compsmith.llm.multikey import as_symbols, multikey_quicksort
-from compsmith.llm.repeats import (
-    OCCURRENCES,
-    later_places,
-    shared_hashes,
-    shared_test,
-    with_shared_hashes,
-)
-from compsmith.llm.shards import (
-    BLOCKS,
-    KEY_FIELDS,
-    keys_of,
-    lists_by_owner,
-    owned_records,
-    pack,
-    per_shard,
-    shard_count,
-)
+from compsmith.llm.repeats import shared_hashes, shared_test, with_shared_hashes
+from compsmith.llm.segments import SegmentShape
+from compsmith.llm.shards import BLOCKS, lists_by_owner, owner_shards, pack, per_shard, shard_count
 
 _MAX_BUCKETS = 2**20
 _SAMPLES_PER_BUCKET = 64
-_WINDOWS_PER_STRETCH = 2**16
 _TEXT_PER_BLOCK = 2**22
 _SEGMENTS_PER_SORT = 2**14
 
@@ -81,7 +52,7 @@ def drop_repeated_passages(
     """
     if not 1 <= min_bytes <= 500:
         raise ValueError("min_bytes must be from 1 to 500.")
-    table, shape = Keyed(documents, id_column, text=text_column), _Shape(min_bytes)
+    table, shape = Keyed(documents, id_column, text=text_column), SegmentShape(min_bytes)
     rows = table.rows
     count, ids, size = rows.agg(
         F.count("*"), F.count_distinct("key.id"), F.sum(F.octet_length("text"))
@@ -94,170 +65,15 @@ def drop_repeated_passages(
     buckets = min(shard_count(rows.sparkSession, segments, bucket_size), _MAX_BUCKETS)
     splitters = _splitters(rows, shape, buckets, count, segments)
     suspects = with_shared_hashes(rows, shared_hashes(rows, shape.hashed_anchors, segments))
-    blocks = _partitioned(suspects, shape, splitters)
-    found = per_shard(blocks, len(splitters) + 1, shape.layout, shape.sort_bucket, OCCURRENCES)
+    spans = _repeated_spans(_partitioned(suspects, shape, splitters), len(splitters) + 1, shape)
 
     cut = F.arrow_udf(_cut, "spans array<struct<start: bigint, end: bigint>>, kept binary")
-    marked = rows.join(later_places(found), "key", "left").withColumn("cut", cut("text", "places"))
+    marked = rows.join(spans, "key", "left").withColumn("cut", cut("text", "spans"))
     return table.restore(marked, removed_spans=F.col("cut.spans"), kept_bytes=F.col("cut.kept"))
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """The segments in a stretch of bytes; positions count from the start of ``data``."""
-
-    data: np.ndarray
-    rows: np.ndarray
-    text_starts: np.ndarray
-    hashes: np.ndarray
-    anchors: np.ndarray
-    first_windows: np.ndarray
-    last_windows: np.ndarray
-
-
-class _Shape:
-    """The segments of windows of one length.
-
-    A segment's ``context`` holds the bytes from ``reach`` before its anchor on. Its windows start
-    at the offsets ``first`` to ``last`` of the context, and the bytes outside them are zero.
-    """
-
-    def __init__(self, window: int) -> None:
-        self.window = window
-        self.anchor = max(1, window // 2 - 1)
-        self.reach = window - self.anchor
-        self.layout = np.dtype(
-            [
-                *KEY_FIELDS,
-                ("origin", "i4"),
-                ("first", "u1"),
-                ("last", "u1"),
-                ("context", "u1", (self.reach + window,)),
-            ]
-        )
-
-    def stretches(self, texts: pa.Array) -> Iterator[_Stretch]:
-        """The segments of the texts, in stretches of bounded size even within one long text."""
-        data, offsets = text_bytes(texts)
-        for start in range(0, len(data) - self.window + 1, _WINDOWS_PER_STRETCH):
-            stretch = data[start : start + _WINDOWS_PER_STRETCH + self.window - 1]
-            hashes, anchors = self._anchors(stretch)
-            bounds = offsets - start
-            # Segments also end with a text's last whole window, and begin with the next text.
-            breaks = np.concatenate((bounds, bounds - self.window + 1))
-            begins = changes(anchors)
-            begins[breaks[(breaks >= 0) & (breaks < len(anchors))]] = True
-            firsts = np.flatnonzero(begins)
-            lasts = np.append(firsts[1:], len(anchors)) - 1
-            rows = np.searchsorted(bounds, firsts, "right") - 1
-            whole = lasts + self.window <= bounds[rows + 1]
-            rows, firsts, lasts = rows[whole], firsts[whole], lasts[whole]
-            chosen = anchors[firsts]
-            yield _Stretch(stretch, rows, bounds[rows], mix(hashes[chosen]), chosen, firsts, lasts)
-
-    def hashed_anchors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the anchor's hash of every segment."""
-        rows, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for stretch in self.stretches(texts):
-            rows.append(stretch.rows)
-            hashes.append(stretch.hashes)
-        return np.concatenate(rows), np.concatenate(hashes)
-
-    def records(self, keys: pa.StructArray, stretch: _Stretch, chosen: np.ndarray) -> np.ndarray:
-        """The ``chosen`` segments of a stretch as records."""
-        segments = owned_records(keys, stretch.rows[chosen], self.layout)
-        origins = stretch.anchors[chosen] - self.reach
-        first = stretch.first_windows[chosen] - origins
-        last = stretch.last_windows[chosen] - origins
-        columns = np.arange(self.reach + self.window)
-        contexts = sliding_window_view(np.pad(stretch.data, self.reach), len(columns))
-        used = (columns >= first[:, None]) & (columns < last[:, None] + self.window)
-        segments["context"] = contexts[stretch.anchors[chosen]] * used
-        segments["origin"] = origins - stretch.text_starts[chosen]
-        segments["first"], segments["last"] = first, last
-        return segments
-
-    def ranks(self, segments: np.ndarray) -> np.ndarray:
-        """The strings by which segments are partitioned: the anchor, then a hash of the place."""
-        place = mix(mix(segments["id"] ^ segments["content"]).view(np.int64) + segments["origin"])
-        ranks = np.hstack((self._anchor_bytes(segments), place.view(np.uint8).reshape(-1, 8)))
-        return ranks.view(f"S{self.anchor + 8}").ravel()
-
-    def sort_bucket(self, blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """The ``OCCURRENCES`` of a bucket's repeated suffixes, and of those open at its edges."""
-        segments = np.concatenate(list(blocks))
-        anchors = as_symbols(self._anchor_bytes(segments))
-        before, _, after = np.hsplit(segments["context"], [self.reach, self.window])
-        rest = as_symbols(np.column_stack((after, before, segments["first"], segments["last"])))
-        order, shared = multikey_quicksort(np.hstack((anchors, rest)))
-
-        ids = segments["id"][order]
-        later = ids > over_runs(np.minimum, ids, shared < anchors.shape[1] + rest.shape[1])
-        copies = segments[np.sort(order[later])]
-        yield self._settled(copies, copies["first"], copies["last"])
-
-        runs, ids = np.cumsum(shared < anchors.shape[1])[~later], ids[~later]
-        begins = changes(runs)
-        contested = over_runs(np.minimum, ids, begins) < over_runs(np.maximum, ids, begins)
-        is_open = contested | (runs == runs[0]) | (runs == runs[-1])
-        remaining, runs = order[~later][is_open], runs[is_open]
-        for start in range(0, len(runs), _SEGMENTS_PER_SORT):
-            part = slice(start, start + _SEGMENTS_PER_SORT)
-            yield from self._sort_suffixes(segments[remaining[part]], runs[part])
-
-    def _sort_suffixes(self, segments: np.ndarray, runs: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Compare every suffix of the segments; ``runs`` numbers their anchors in order."""
-        owners, places = expand(segments["last"].astype(np.int64) - segments["first"] + 1)
-        places += segments["first"][owners]
-        windows = sliding_window_view(segments["context"], self.window, axis=1)[owners, places]
-        symbols = as_symbols(windows)
-        order, shared = multikey_quicksort(symbols)
-        ids = segments["id"][owners[order]]
-        later = np.empty(len(order), bool)
-        later[order] = ids > over_runs(np.minimum, ids, shared < symbols.shape[1])
-
-        # The windows of one segment overlap, so its repeated ones cover a single span.
-        firsts = np.flatnonzero(changes(owners[later]))
-        lasts = np.maximum.reduceat(places[later], firsts)
-        yield self._settled(segments[owners[later][firsts]], places[later][firsts], lasts)
-
-        at_edge = ~later & np.isin(runs, (runs[0], runs[-1]))[owners]
-        holders = segments[owners[at_edge]]
-        spans = self._spans(holders, places[at_edge], places[at_edge])
-        lists = pa.ListArray.from_arrays(np.arange(len(spans) + 1, dtype=np.int32), spans)
-        pieces = pa.array(map(bytes, windows[at_edge]), pa.binary())
-        yield pa.record_batch({"key": keys_of(holders), "places": lists, "piece": pieces})
-
-    def _settled(self, segments: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-        keys, lists = lists_by_owner(segments, self._spans(segments, first, last))
-        pieces = pa.nulls(len(keys), pa.binary())
-        return pa.record_batch({"key": keys, "places": lists, "piece": pieces})
-
-    def _spans(self, segments: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The bytes that windows cover: the start in the high 32 bits, the length in the low."""
-        lengths = last.astype(np.int64) - first + self.window
-        return (segments["origin"].astype(np.int64) + first) << 32 | lengths
-
-    def _anchor_bytes(self, segments: np.ndarray) -> np.ndarray:
-        return segments["context"][:, self.reach : self.window]
-
-    def _anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the anchor-long string at each position, and each window's anchor."""
-        count = len(data) - self.anchor + 1
-        pieces = eight_bytes(data) & LOW_BYTES[min(8, self.anchor)]
-        hashes = np.zeros(count, np.uint64)
-        for offset in (*range(0, self.anchor - 8, 8), max(0, self.anchor - 8)):
-            hashes ^= hashes >> 32
-            hashes += pieces[offset : offset + count]
-            hashes *= ODD_MULTIPLIER
-        least, covered = hashes >> 32 << 32 | np.arange(count, dtype=np.uint64), 1
-        while step := min(covered, self.reach + 1 - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return hashes, (least & 0xFFFFFFFF).view(np.int64)
-
-
 def _splitters(
-    rows: DataFrame, shape: _Shape, buckets: int, documents: int, segments: float
+    rows: DataFrame, shape: SegmentShape, buckets: int, documents: int, segments: float
 ) -> np.ndarray:
     """Evenly spaced ranks from a sorted sample of the segments, one for each bucket or so."""
     wanted = buckets * _SAMPLES_PER_BUCKET
@@ -280,7 +96,7 @@ def _splitters(
     return np.unique(np.array([bytes(row.rank) for row in spaced], f"S{shape.anchor + 8}"))[1:]
 
 
-def _partitioned(suspects: DataFrame, shape: _Shape, splitters: np.ndarray) -> DataFrame:
+def _partitioned(suspects: DataFrame, shape: SegmentShape, splitters: np.ndarray) -> DataFrame:
     """The segments whose anchor is shared, as ``BLOCKS`` addressed to their buckets."""
     bounds = suspects.sparkSession.sparkContext.broadcast(splitters)
 
@@ -303,10 +119,88 @@ def _partitioned(suspects: DataFrame, shape: _Shape, splitters: np.ndarray) -> D
     return suspects.mapInArrow(send, BLOCKS)
 
 
-def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
+def _repeated_spans(blocks: DataFrame, buckets: int, shape: SegmentShape) -> DataFrame:
+    """Per ``key``, the ``spans`` to remove: the start in the high 32 bits, the length in the low.
+
+    A bucket sends each finding that it has settled towards its document, and each open one to
+    where the equal suffixes of other buckets go.
+    """
+
+    def within_bucket(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        findings = np.concatenate(list(_sort_bucket(np.concatenate(list(parts)), shape)))
+        destinations, is_open = owner_shards(findings, buckets), findings["open"]
+        by_content = mix(as_symbols(findings["window"][is_open])).sum(axis=1)
+        destinations[is_open] = by_content % buckets
+        yield pack(findings, destinations)
+
+    def across_boundaries(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        findings = np.concatenate(list(parts))
+        repeated, at_edges = ~findings["open"], findings[findings["open"]]
+        repeated[findings["open"]] = _have_earlier_equal(at_edges["window"], at_edges["id"])
+        spans = findings["start"].astype(np.int64) << 32 | findings["length"]
+        yield lists_by_owner(findings[repeated], spans[repeated], "spans")
+
+    sent = per_shard(blocks, buckets, shape.layout, within_bucket, BLOCKS)
+    schema = f"key {KEY_TYPE}, spans array<bigint>"
+    found = per_shard(sent, buckets, shape.finding_layout, across_boundaries, schema)
+    return found.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def _sort_bucket(segments: np.ndarray, shape: SegmentShape) -> Iterator[np.ndarray]:
+    """The findings of a bucket: its repeated suffixes, and those left open at its edges."""
+    anchors = as_symbols(shape.anchor_bytes(segments))
+    before, _, after = np.hsplit(segments["context"], [shape.reach, shape.window])
+    rest = as_symbols(np.column_stack((after, before, segments["first"], segments["last"])))
+    order, shared = multikey_quicksort(np.hstack((anchors, rest)))
+
+    ids = segments["id"][order]
+    later = ids > over_runs(np.minimum, ids, shared < anchors.shape[1] + rest.shape[1])
+    copies = segments[np.sort(order[later])]
+    yield shape.findings(copies, copies["first"], copies["last"])
+
+    runs, ids = np.cumsum(shared < anchors.shape[1])[~later], ids[~later]
+    begins = changes(runs)
+    contested = over_runs(np.minimum, ids, begins) < over_runs(np.maximum, ids, begins)
+    undecided = contested | (runs == runs[0]) | (runs == runs[-1])
+    remaining, runs = order[~later][undecided], runs[undecided]
+    for start in range(0, len(runs), _SEGMENTS_PER_SORT):
+        part = slice(start, start + _SEGMENTS_PER_SORT)
+        yield from _sort_suffixes(segments[remaining[part]], runs[part], shape)
+
+
+def _sort_suffixes(
+    segments: np.ndarray, runs: np.ndarray, shape: SegmentShape
+) -> Iterator[np.ndarray]:
+    """Compare every suffix of the segments; ``runs`` numbers their anchors in order."""
+    owners, places = expand(segments["last"].astype(np.int64) - segments["first"] + 1)
+    places += segments["first"][owners]
+    windows = sliding_window_view(segments["context"], shape.window, axis=1)[owners, places]
+    later = _have_earlier_equal(windows, segments["id"][owners])
+
+    # The windows of one segment overlap, so its repeated ones cover a single span.
+    firsts = np.flatnonzero(changes(owners[later]))
+    lasts = np.maximum.reduceat(places[later], firsts)
+    yield shape.findings(segments[owners[later][firsts]], places[later][firsts], lasts)
+
+    at_edge = ~later & np.isin(runs, (runs[0], runs[-1]))[owners]
+    left_open = shape.findings(segments[owners[at_edge]], places[at_edge], places[at_edge])
+    left_open["open"], left_open["window"] = True, windows[at_edge]
+    yield left_open
+
+
+def _have_earlier_equal(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Sort the windows, and tell for each whether an equal one has a smaller id."""
+    symbols = as_symbols(windows)
+    order, shared = multikey_quicksort(symbols)
+    later = np.empty(len(order), bool)
+    later[order] = ids[order] > over_runs(np.minimum, ids[order], shared < symbols.shape[1])
+    return later
+
+
+def _cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     """Merge each text's overlapping or touching spans, and take them out of its bytes."""
     merged, kept = [], []
-    for text, spans in zip(texts.cast(pa.binary()).fill_null(b""), places):
+    for text, spans in zip(texts.cast(pa.binary()).fill_null(b""), span_lists):
         data, starts, ends = text.as_py(), [], []
         if spans.is_valid:
             starts, lengths = np.divmod(np.sort(spans.values.to_numpy()), 2**32)
