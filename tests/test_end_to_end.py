@@ -71,8 +71,9 @@ def test_restart_ends_like_an_undisturbed_run(spark, tmp_path, data_dir, latest_
         (3, "SUCCEEDED", full, *batch, 0, new + matched, size),
     ]
     assert [bool(row["error_message"]) for row in records(trail)] == [True, False, False]
+    earlier_runs = Lake(spark, data_dir).read(tables.QUALITY_REPORTS).select("run_id")
     assert values(lake.read(tables.QUALITY_REPORTS), "run_id") == values(
-        trail.select("run_id").distinct(), "*"
+        earlier_runs.union(trail.select("run_id").distinct()), "*"
     )
     assert_same_rows(read_marts(lake), stated(latest_day, "silver_to_gold"))
 
