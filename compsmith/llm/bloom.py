@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compsmith.llm.arrays import changes, chunked, hash_texts, text_function
 from compsmith.llm.shards import BLOCKS, pack, per_shard
+from compsmith.llm.shipping import broadcast_with_code
 
 MAX_FILTER_BYTES = 2**26
 
@@ -94,7 +95,7 @@ def broadcast_filter(
     merged_shards = per_shard(blocks, len(by_shard), _CELL, merge, "shard bigint, cells binary")
     for number, content in merged_shards.collect():
         by_shard[number] = np.frombuffer(content, np.uint64)
-    return texts.sparkSession.sparkContext.broadcast(whole)
+    return broadcast_with_code(texts.sparkSession, whole)
 
 
 def may_be_among(keyed: DataFrame) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from compsmith.llm.arrays import chunks, offsets_of, strings_between, text_bytes, text_function
 from compsmith.llm.keyed import Keyed
+from compsmith.llm.shipping import broadcast_with_code
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -135,7 +136,7 @@ def count_tokens(
     Repeated rows get equal counts. See ``keyed`` for null ids, empty tables and clashing names.
     """
     table = Keyed(documents, id_column, text=text_column)
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_with_code(documents.sparkSession, vocabulary)
 
     def counts(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.count(texts))

@@ -26,6 +26,7 @@ from compsmith.llm.arrays import (
 from compsmith.llm.bloom import BloomFilter, filter_bytes
 from compsmith.llm.keyed import Keyed
 from compsmith.llm.shards import task_count
+from compsmith.llm.shipping import broadcast_with_code
 from compsmith.llm.words import plain_words
 from compsmith.scratch import materialized
 
@@ -138,7 +139,7 @@ def score_toxicity(
     Null and empty texts get the score of the bias, and repeated rows equal scores. See ``keyed``
     for null ids, empty tables and clashing names.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model, _Lookup(model.features)))
+    shared = broadcast_with_code(documents.sparkSession, (model, _Lookup(model.features)))
 
     def scores(texts: pa.Array) -> pa.Array:
         fitted, lookup = shared.value
