@@ -1,6 +1,7 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
 
-Features are the hashed words, word pairs and skip-grams that a text holds. Each has its own
+Features are the hashed words, word pairs and skip-grams that a text holds. Words also count by
+their stems, so that an insult is known in forms that no labelled text has. Each feature has its own
 learning rate, and the L1 term keeps nearly all weights at exactly zero, so the model is a short
 list that every task can hold.
 """
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.llm.arrays import (
+    LOW_BYTES,
     ODD_MULTIPLIER,
     changes,
     chunks,
     distinct_per_row,
+    eight_bytes,
     mix,
     sigmoid,
     text_function,
@@ -31,6 +34,8 @@ from compsmith.llm.words import plain_words
 from compsmith.scratch import materialized
 
 _MAX_SKIPPED_WORDS = 2
+# Cutting words at fixed lengths stems them without knowing their language.
+_STEM_BYTES = (4, 6, 8)
 _BIAS = 0
 
 
@@ -152,9 +157,13 @@ def score_toxicity(
 
 
 def hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows and hashes of the words, then of the word pairs at each distance."""
+    """The rows and hashes of the words, of their stems, and of the word pairs at each distance."""
     words = plain_words(texts)
     yield words.rows, words.hashes
+    beginnings = eight_bytes(words.data)[words.starts]
+    for size in _STEM_BYTES:
+        long_enough = words.ends - words.starts >= size
+        yield words.rows[long_enough], mix(beginnings[long_enough] & LOW_BYTES[size])
     for distance in range(1, _MAX_SKIPPED_WORDS + 2):
         firsts = words.openings(distance + 1)
         pairs = words.hashes[firsts] * ODD_MULTIPLIER + words.hashes[firsts + distance]

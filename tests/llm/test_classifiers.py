@@ -67,6 +67,16 @@ def test_toxicity_is_learned_from_words_and_skip_grams(frame, shard_bytes):
     assert len(model.features) < 300
 
 
+def test_a_rude_word_is_known_in_forms_that_no_labelled_text_has(frame):
+    rng = random.Random(14)
+    # Made up for the test: a rude and a harmless stem, with another ending in every text.
+    forms = (f"{'blorgle' if n % 4 == 0 else 'blossom'}{n:04}" for n in range(800))
+    rows = [(n, f"{prose(rng, 15)} {form} {prose(rng, 15)}") for n, form in enumerate(forms)]
+    model = fit_toxicity(frame(rows), frame([(n, int(n % 4 == 0)) for n in range(600)], LABELS))
+    scores = score_toxicity(frame(rows[600:]), model).select("doc_id", "score").collect()
+    assert {n for n, score in scores if score >= 0.3} == set(range(600, 800, 4))
+
+
 def test_the_toxicity_model_is_bounded_and_independent_of_partitioning(frame):
     rng = random.Random(13)
     documents = frame([(n, rude_text(rng) if n % 2 else polite_text(rng)) for n in range(300)])
