@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compsmith.llm.keyed import Keyed, id_of, make_key
-from compsmith.llm.links import compare_in_tiles, copy_classes, digest, link_summary
+from compsmith.llm.links import Links, compare_in_tiles, copy_classes, digest, link_summary
 from compsmith.scratch import materialize
 
 _MAX_ROTATED_DIMENSIONS = 4096
+_NUMBERS_PER_BLOCK = 2**22
 _STRIP_ROWS = 64
 # Far above the rounding error of the rotation, so that no true link is given up.
 _SLACK = 1e-9
@@ -29,7 +30,7 @@ def link_similar_vectors(
     *,
     threshold: float = 0.93,
     label_column: str | None = None,
-    block_size: int = 1024,
+    block_size: int = 4096,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -38,7 +39,8 @@ def link_similar_vectors(
     Adds ``n_links`` (other rows linked directly), ``component_id`` (the smallest id reachable by
     links, the row's own included) and ``kept`` (the row has that id). With a ``label_column``,
     only rows with equal labels are compared. A task holds two blocks of about ``block_size``
-    distinct vectors, however large a label is.
+    distinct vectors, or fewer if they are very long, however large a label is. Each vector is
+    shuffled once per block of its label, so larger blocks move less.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
     null or non-finite number. Vectors of different lengths never link. Repeated rows link with
@@ -64,12 +66,13 @@ def link_similar_vectors(
     dimensions = classes.agg(F.mode("size")).first()[0] or 0
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(usable, dimensions))
 
-    def compare(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def compare(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Links:
         matrix = _as_matrix(tile["vector"])
         return similar_pairs(matrix[left], matrix[right], axes.value, threshold)
 
-    members = classes.select("key", "copies", "digest.group")
-    links = compare_in_tiles(members, usable.drop("label"), compare, F.lit(1 / block_size))
+    members = classes.select("key", "copies", "size", "digest.group")
+    share = F.greatest(F.lit(1 / block_size), F.col("size") / _NUMBERS_PER_BLOCK)
+    links = compare_in_tiles(members, usable.drop("label"), compare, share)
     component_id = id_of(F.coalesce("component", "key"))
     return table.restore(
         rows.join(link_summary(catalog, classes, links), "key", "left"),
@@ -105,17 +108,15 @@ def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return np.linalg.eigh(matrix).eigenvectors[:, ::-1].copy()
 
 
-def similar_pairs(
-    left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
-) -> np.ndarray:
-    """Which rows of ``left`` and ``right`` have a cosine of at least ``threshold``.
+def similar_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float) -> Links:
+    """The rows of ``left`` and ``right`` that have a cosine of at least ``threshold``.
 
+    They come for a few left rows at a time, so memory stays linear even if every pair links.
     Vectors that ``axes`` does not fit keep their own order of dimensions, which only prunes later.
     """
     staged = partial(_in_stages, axes=axes, step=max(16, left.shape[1] // 8))
     stages = list(zip(staged(left), staged(right)))
     left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
-    linked = np.zeros((len(left), len(right)), bool)
     for start in range(0, len(left), _STRIP_ROWS):
         rows, columns = np.arange(len(left))[start : start + _STRIP_ROWS], np.arange(len(right))
         so_far = np.zeros((len(rows), len(columns)))
@@ -129,8 +130,8 @@ def similar_pairs(
             so_far = so_far[np.ix_(live_rows, live_columns)]
         else:
             norms = np.outer(left_norms[rows], right_norms[columns])
-            linked[np.ix_(rows, columns)] = left[rows] @ right[columns].T / norms >= threshold
-    return linked
+            left_ends, right_ends = np.nonzero(left[rows] @ right[columns].T / norms >= threshold)
+            yield rows[left_ends], columns[right_ends]
 
 
 def _in_stages(

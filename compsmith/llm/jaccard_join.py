@@ -21,7 +21,14 @@ from compsmith.llm.arrays import (
 )
 from compsmith.llm.bloom import may_be_among
 from compsmith.llm.keyed import Keyed, id_of, make_key
-from compsmith.llm.links import HOT_KEYS, compare_in_tiles, copy_classes, digest, link_summary
+from compsmith.llm.links import (
+    HOT_KEYS,
+    Links,
+    compare_in_tiles,
+    copy_classes,
+    digest,
+    link_summary,
+)
 from compsmith.llm.partenum import PartEnum
 from compsmith.llm.repeats import shared_hashes
 from compsmith.llm.words import split_words
@@ -65,12 +72,13 @@ def link_similar_documents(
     def signatures(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return scheme.signatures(*shingles(chunk, shingle_words))
 
-    def compare(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def compare(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> Links:
         rows, hashes = shingles(tile["text"], shingle_words)
         sizes = np.bincount(rows, minlength=len(tile))
         common = _intersections(rows, hashes, len(tile), left, right)
         met_before = _intersections(*list_items(tile["earlier_groups"]), len(tile), left, right)
-        return scheme.are_similar(common, sizes[left, None] + sizes[right]) & (met_before == 0)
+        similar = scheme.are_similar(common, sizes[left, None] + sizes[right])
+        yield np.nonzero(similar & (met_before == 0))
 
     size = text_function(set_sizes, "bigint")("text").alias("size")
     measured = materialize(texts.select("key", digest("text").alias("digest"), size))

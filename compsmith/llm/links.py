@@ -5,7 +5,7 @@ into blocks of bounded weight, and each pair of blocks, a *tile*, is compared in
 returns one row per class: its number of links there, and the smallest class that it reaches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,11 @@ from compsmith.llm.shards import task_count
 from compsmith.operators.joins import join_back
 from compsmith.scratch import materialize
 
-Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
-"""From a tile and two lists of its rows to a boolean matrix of the pairs that link."""
+Links = Iterator[tuple[np.ndarray, np.ndarray]]
+"""Linked pairs, a portion at a time, as their places in a left and in a right list."""
+
+Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Links]
+"""From a tile and two lists of its rows to the pairs that link, each given once."""
 
 HOT_KEYS = 10_000
 """Joins broadcast at most this many keys; a key with a larger share of the rows is salted."""
@@ -116,25 +119,22 @@ def _tile_links(tile: pa.RecordBatch, compare: Comparison) -> pa.Table:
     blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    linked = compare(tile, left, right)
-    left_ends, right_ends = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    first, second = left[left_ends], right[right_ends]
 
-    counts = np.zeros(len(tile), np.int64)
-    np.add.at(counts, first, copies[second])
-    np.add.at(counts, second, copies[first])
+    counts, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left_ends, right_ends in compare(tile, left, right):
+        counted = left_ends < right_ends if low == high else slice(None)
+        first, second = left[left_ends[counted]], right[right_ends[counted]]
+        np.add.at(counts, first, copies[second])
+        np.add.at(counts, second, copies[first])
+        _connect(roots, first, second)
     keys = pa.StructArray.from_arrays(tile["key"].flatten(), ["id", "content"])
-    roots = keys.take(_least_reached(len(tile), first, second))
-    return pa.table({"key": keys, "n_links": counts, "root": roots}).filter(counts > 0)
+    return pa.table({"key": keys, "n_links": counts, "root": keys.take(roots)}).filter(counts > 0)
 
 
-def _least_reached(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least node that the edges connect it with."""
-    roots = np.arange(count)
-    while len(first):
+def _connect(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Add edges to ``roots``, which holds for each node the least one that it reaches."""
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while not np.array_equal(further := roots[roots], roots):
-            roots = further
-        apart = roots[first] != roots[second]
-        first, second = roots[first[apart]], roots[second[apart]]
-    return roots
+            roots[:] = further

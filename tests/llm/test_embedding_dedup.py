@@ -45,6 +45,15 @@ def test_matches_brute_force_on_odd_rows(frame, block_size):
     assert unordered(found) == unordered(brute_force(rows, 0.93))
 
 
+def test_a_chain_is_one_component_though_its_links_are_found_in_many_portions(frame):
+    ids = np.random.default_rng(7).permutation(500).tolist()
+    rows = [(n, [math.cos(at / 100), math.sin(at / 100)], 1) for at, n in enumerate(ids)]
+    result = link_similar_vectors(frame(rows, VECTORS), threshold=math.cos(0.015))
+    found = result.select("vec_id", "n_links", "component_id").collect()
+    ends = (ids[0], ids[-1])
+    assert unordered(found) == unordered((n, 1 if n in ends else 2, 0) for n in ids)
+
+
 def test_the_threshold_is_inclusive_and_labels_are_optional(frame):
     rows = [(1, [1.0, 0.0], 1), (2, [3.0, 4.0], 2), (3, [3.0, -4.001], 1)]
     result = link_similar_vectors(frame(rows, VECTORS), threshold=0.6)
