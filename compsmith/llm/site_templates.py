@@ -15,6 +15,7 @@ from xxhash import xxh3_64_digest
 from compsmith.llm.html_tree import Node, parse
 from compsmith.llm.keyed import Keyed
 from compsmith.operators.joins import join_back
+from compsmith.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _HOT_HOSTS = 1000
@@ -51,9 +52,14 @@ def extract_main_text(
     rows = table.rows.withColumn("host", F.when(host != "", host).otherwise(own_host))
 
     schema = "host string, content binary, subtrees array<struct<digest: bigint, inner: boolean>>"
-    distinct = rows.select("host", "html").mapInArrow(_subtrees, schema)
-    distinct = distinct.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
-    totals = distinct.groupBy("host").agg(F.count("subtrees").alias("total"))
+    # The hashes are stored, so that the three counts below share one reading of the pages.
+    distinct = materialize(
+        rows.select("host", "html")
+        .mapInArrow(_subtrees, schema)
+        .groupBy("host", "content")
+        .agg(F.min("subtrees").alias("subtrees"), F.count("*").alias("copies"))
+    )
+    totals = distinct.groupBy("host").agg(F.count("*").alias("total"))
     inner, count = F.col("inner"), F.col("count")
     recurring = (
         distinct.select("host", F.inline("subtrees"))
@@ -68,7 +74,7 @@ def extract_main_text(
         .where(count >= share * F.col("total"))
         .groupBy("host")
         .agg(F.collect_list("digest").alias("template"))
-        .join(rows.groupBy("host").count(), "host")
+        .join(distinct.groupBy("host").agg(F.sum("copies").alias("count")), "host")
     )
 
     extract = F.arrow_udf(_extract, "text string, n_template_blocks bigint")
