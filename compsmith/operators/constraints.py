@@ -1,11 +1,13 @@
 """Audits of the constraints that a database would enforce and files do not."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from compsmith.scratch import materialize
+
 
 class ColumnCheck(NamedTuple):
     """A constraint on one column; ``broken`` is true in the rows that violate it."""
@@ -67,6 +69,19 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return key_counts(rows, *keys).where(F.col("rows") > 1)
 
 
-def orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that ``parent`` lacks, each with its number of ``rows``."""
-    return key_counts(rows.where(F.col(key).isNotNull()), key).join(parent, key, "left_anti")
+def reference_counts(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """Per foreign key, its non-null values with their numbers of ``rows``, all from a single scan.
+
+    The keys must be of one type. The scan runs at once, and the counts are kept in scratch space.
+    """
+    references = rows.unpivot([], list(keys), "column", "value").where(F.col("value").isNotNull())
+    counts = materialize(key_counts(references, "column", "value"))
+    return {
+        key: counts.where(F.col("column") == key).select(F.col("value").alias(key), "rows")
+        for key in keys
+    }
+
+
+def orphan_keys(references: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
+    """Of the ``reference_counts`` of one key, those whose value ``parent`` lacks."""
+    return references[key].join(parent, key, "left_anti")

@@ -7,10 +7,10 @@ from compsmith.domain import BUSINESS_KEY, FULL, INCREMENTAL, RUN_STATUSES
 from compsmith.operators.constraints import (
     allowed_values,
     count_violations,
-    key_counts,
     max_length,
     not_null,
     orphan_keys,
+    reference_counts,
     repeated_keys,
 )
 from compsmith.operators.rows import literal_rows, stack
@@ -19,6 +19,7 @@ from compsmith.plans.star import Dimensions
 from compsmith.sources import tables
 
 _CHECK_COLUMNS = {"table_name": "string", "column_name": "string", "check_type": "string"}
+_FOREIGN_KEYS = ("industry_key", "ev_bracket_key", "year_key", "metric_key")
 
 
 def column_violations(staged: DataFrame, registry: DataFrame, events: DataFrame) -> DataFrame:
@@ -58,9 +59,10 @@ def key_violations(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per primary, unique and foreign key of the star: the rows and the values that break it."""
     fact_name, industry_name = tables.FACT.name, tables.DIM_INDUSTRY.name
     closed = dimensions.industry.where(~F.col("is_current"))
+    references = reference_counts(fact, _FOREIGN_KEYS)
     offenders = {
         (fact_name, "valuation_key", "unique"): repeated_keys(fact, "valuation_key"),
-        (fact_name, "industry_key", "current_version"): key_counts(fact, "industry_key").join(
+        (fact_name, "industry_key", "current_version"): references["industry_key"].join(
             closed, "industry_key", "left_semi"
         ),
         (industry_name, "sub_vertical", "one_current"): repeated_keys(
@@ -73,7 +75,7 @@ def key_violations(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         (tables.DIM_YEAR, dimensions.year, ["year_key", "calendar_year"]),
         (tables.DIM_METRIC, dimensions.metric, ["metric_key", "metric_name", "metric_code"]),
     ):
-        offenders[fact_name, key, "foreign_key"] = orphan_keys(fact, rows, key)
+        offenders[fact_name, key, "foreign_key"] = orphan_keys(references, rows, key)
         for column in (key, *alternate_keys):
             offenders[table.name, column, "unique"] = repeated_keys(rows, column)
 
@@ -127,7 +129,7 @@ def reconcile(cells: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Data
     """Per business key: the canonical median beside the served one, and whether they agree."""
     served = (
         star.once_per_cell(fact)
-        .groupBy("industry_key", "ev_bracket_key", "year_key", "metric_key")
+        .groupBy(*_FOREIGN_KEYS)
         .agg(F.max("median_value").alias("median_value"), F.count("*").alias("facts"))
         .join(dimensions.industry.select("industry_key", "sub_vertical"), "industry_key")
         .join(dimensions.metric, "metric_key")

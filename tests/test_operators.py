@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from compsmith.operators.constraints import orphan_keys, repeated_keys
+from compsmith.operators.constraints import orphan_keys, reference_counts, repeated_keys
 from compsmith.operators.dimensions import Dimension, VersionedDimension
 from compsmith.operators.joins import MAX_BROADCAST_KEYS, join_back, with_key_count
 from compsmith.operators.ordering import (
@@ -272,7 +272,7 @@ def test_key_audits_count_the_offending_rows(spark):
     rows = table(spark, {"key": "int"}, zip([1, 1, 2, 3, 3, 3, None]))
     parent = table(spark, {"key": "int"}, zip([1, None]))
     assert values(repeated_keys(rows, "key"), "key", "rows") == [(1, 2), (3, 3)]
-    assert records(orphan_keys(rows, parent, "key").orderBy("key")) == [
+    assert records(orphan_keys(reference_counts(rows, ["key"]), parent, "key").orderBy("key")) == [
         {"key": 2, "rows": 1},
         {"key": 3, "rows": 3},
     ]

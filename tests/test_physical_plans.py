@@ -129,6 +129,13 @@ def test_the_star_load_pivots_the_cells_once(spark, sample_dir, computed):
     assert sum("valuation_cells" in plan_of(rows) for rows in computed) == 1
 
 
+def test_the_key_audit_reads_the_fact_once_for_all_foreign_keys(spark, sample_dir, computed):
+    report = QUERIES["star_integrity_check"](spark, sample_dir)
+    (references,) = computed
+    for rows in (references, report):
+        assert plan_of(rows).count("fact_valuation.parquet") == 1
+
+
 def test_the_year_index_follows_a_chain_of_a_thousand_years(spark):
     cells = [
         yearly_cell(2018 + number + step, 10 * 1.001**step, sub_vertical=str(number))
