@@ -1,31 +1,35 @@
 """Extracting the main text of web pages by removing their sites' templates.
 
 Every element subtree is hashed, Spark counts the hashes per host, and the subtrees that recur on
-many of a host's pages are deleted. Counting cannot see what changes from page to page, such as
+several of a host's pages are deleted. Counting cannot see what changes from page to page, such as
 reader comments, so the markup then decides about the rest.
 """
 
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from compsmith.llm.html_tree import Node, parse
-from compsmith.llm.keyed import Keyed
+from compsmith.llm.keyed import KEY_TYPE, Keyed
 from compsmith.operators.joins import join_back
-from compsmith.scratch import materialize
+from compsmith.scratch import materialize, materialized
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _HOT_HOSTS = 1000
+_HASHED_PAGES = (
+    f"key {KEY_TYPE}, host string, content binary, "
+    "subtrees array<struct<digest: bigint, inner: boolean>>"
+)
 
 
 def extract_main_text(
     pages: DataFrame,
     *,
     min_pages: int = 3,
-    min_share: float = 0.5,
     article_min_pages: int = 5,
     article_min_share: float = 0.9,
     id_column: str = "page_id",
@@ -34,12 +38,14 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's main ``text``, and ``n_template_blocks``, the blocks lost to its template.
 
-    A subtree belongs to a host's template if it stands on ``min_pages`` and on ``min_share`` of the
-    host's pages; copies of one text count as one page. Articles quote each other, so inside an
-    ``article`` or ``main`` element the stricter ``article_`` limits hold. Of the rest, navigation,
-    headers, footers, sidebars, notices, adverts, forms, scripts and comments go, and if the page
-    marks an article, all outside it. Character references are decoded, white space in a block
-    becomes one space, and blocks are joined by an empty line.
+    A subtree belongs to a host's template if it stands on ``min_pages`` of its pages, however many
+    others the host has; copies of one text count as one page. Articles quote each other, so
+    inside an ``article`` or ``main`` element it must stand on ``article_min_pages`` and on
+    ``article_min_share`` of the pages. Outside those, prose that recurs goes like any other block.
+
+    Of the rest, navigation, headers, footers, sidebars, notices, adverts, forms, scripts and
+    comments go, and if the page marks an article, all outside it. Character references are decoded,
+    white space in a block becomes one space, and blocks are joined by an empty line.
 
     Null or empty HTML gives an empty text. Pages of any length or depth, and with any tags missing,
     are read whole. A page whose URL is null or names no host has no template. Repeated rows get
@@ -51,35 +57,20 @@ def extract_main_text(
     own_host = F.concat(F.lit("/"), F.col("key.content").cast("string"))
     rows = table.rows.withColumn("host", F.when(host != "", host).otherwise(own_host))
 
-    schema = "host string, content binary, subtrees array<struct<digest: bigint, inner: boolean>>"
-    # The hashes are stored, so that the three counts below share one reading of the pages.
-    distinct = materialize(
-        rows.select("host", "html")
-        .mapInArrow(_subtrees, schema)
-        .groupBy("host", "content")
-        .agg(F.min("subtrees").alias("subtrees"), F.count("*").alias("copies"))
-    )
-    totals = distinct.groupBy("host").agg(F.count("*").alias("total"))
-    inner, count = F.col("inner"), F.col("count")
-    recurring = (
-        distinct.select("host", F.inline("subtrees"))
-        .groupBy("host", "digest", "inner")
-        .count()
-        .where(count >= F.when(inner, article_min_pages).otherwise(min_pages))
-    )
-    share = F.when(inner, article_min_share).otherwise(min_share)
-    # A host's template has at most 1 / min_share times the subtrees of its average page.
-    templates = (
-        join_back(recurring, totals, ["host"], "total", _HOT_HOSTS)
-        .where(count >= share * F.col("total"))
-        .groupBy("host")
-        .agg(F.collect_list("digest").alias("template"))
-        .join(distinct.groupBy("host").agg(F.sum("copies").alias("count")), "host")
-    )
+    # The hashes are stored, so that counting and matching share one reading of the pages.
+    hashes = rows.select("key", "host", "html").mapInArrow(_subtrees, _HASHED_PAGES)
+    with materialized(hashes) as hashed:
+        templates = materialize(
+            _page_templates(hashed, min_pages, article_min_pages, article_min_share)
+        )
 
+    # Pages cross the join compressed, as Spark's own shuffle codec saves little on prose.
+    compress = F.arrow_udf(_compress, "binary")
     extract = F.arrow_udf(_extract, "text string, n_template_blocks bigint")
-    extracted = join_back(rows, templates, ["host"], "count", _HOT_HOSTS).withColumn(
-        "main", extract("html", "template")
+    extracted = (
+        table.rows.withColumn("compressed", compress("html"))
+        .join(templates, "key", "left")
+        .withColumn("main", extract("compressed", "template"))
     )
     return table.restore(
         extracted, text=F.col("main.text"), n_template_blocks=F.col("main.n_template_blocks")
@@ -101,8 +92,33 @@ def main_text(nodes: list[Node], template: Collection[int] = ()) -> tuple[str, i
     return "\n\n".join(block.text for block in blocks), sum(bool(node.text) for node in in_template)
 
 
+def _page_templates(
+    hashed: DataFrame, min_pages: int, article_min_pages: int, article_min_share: float
+) -> DataFrame:
+    """Per page ``key``: those of its own subtrees that belong to its host's ``template``."""
+    subtrees = hashed.select("key", "host", "content", F.inline("subtrees"))
+    totals = hashed.groupBy("host").agg(F.count_distinct("content").alias("total"))
+    inner, count = F.col("inner"), F.col("count")
+    recurring = (
+        subtrees.groupBy("host", "digest", "inner")
+        .agg(F.count_distinct("content").alias("count"), F.count("*").alias("holders"))
+        .where(count >= F.when(inner, article_min_pages).otherwise(min_pages))
+    )
+    templates = (
+        join_back(recurring, totals, ["host"], "total", _HOT_HOSTS)
+        .where(~inner | (count >= article_min_share * F.col("total")))
+        .select("host", "digest", "holders")
+    )
+    return (
+        join_back(subtrees, templates, ["host", "digest"], "holders")
+        .where(F.col("holders").isNotNull())
+        .groupBy("key")
+        .agg(F.collect_set("digest").alias("template"))
+    )
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page: its host, a hash of its text, and its distinct subtrees."""
+    """Per page: its key and host, a hash of its text, and its distinct subtrees."""
     subtree_type = pa.list_(pa.struct({"digest": pa.int64(), "inner": pa.bool_()}))
     for batch in batches:
         contents, subtrees = [], []
@@ -110,13 +126,21 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes = parse(page.as_py() or "")
             contents.append(xxh3_64_digest(main_text(nodes)[0].encode()))
             subtrees.append(sorted({node.digest: node.in_main for node in nodes}.items()))
-        columns = [batch["host"], pa.array(contents, pa.binary()), pa.array(subtrees, subtree_type)]
-        yield pa.record_batch(columns, ["host", "content", "subtrees"])
+        columns = [pa.array(contents, pa.binary()), pa.array(subtrees, subtree_type)]
+        yield pa.record_batch(
+            [batch["key"], batch["host"], *columns], ["key", "host", "content", "subtrees"]
+        )
+
+
+def _compress(pages: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array((compress((page.as_py() or "").encode()) for page in pages), pa.binary())
 
 
-def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
+def _extract(compressed: pa.Array, templates: pa.Array) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
     results = (
-        main_text(parse(page.as_py() or ""), set(template.as_py() or ()))
-        for page, template in zip(pages, templates)
+        main_text(parse(decompress(page.as_py()).decode()), set(template.as_py() or ()))
+        for page, template in zip(compressed, templates)
     )
     return pa.array(results, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))

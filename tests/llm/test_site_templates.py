@@ -63,3 +63,23 @@ def test_odd_rows(frame):
     expected.append((8, "\n\n".join(["word"] * 100_000)))
     result = extract_main_text(frame(rows, PAGES)).select("page_id", "text")
     assert unordered(result.collect()) == unordered(expected)
+
+
+def test_every_layout_and_rotating_block_of_a_host_is_removed_whatever_its_share(frame):
+    def page(number):
+        menu = f"<div><div>Section {number % 4}</div><div>More of {number % 4}</div></div>"
+        quote = "<p>quoted twice" if number < 2 else ""
+        return f"{menu}<div><p>story {number}{quote}</div><div>Offer {number % 20}</div>"
+
+    rows = [(n, f"http://one.test/{n}", page(n)) for n in range(60)]
+    rows += [rows[0], (5, "http://two.test", page(5))]
+    expected = [(n, f"story {n}" + "\n\nquoted twice" * (n < 2), 3) for n in (0, *range(60))]
+    expected.append((5, "Section 1\n\nMore of 1\n\nstory 5\n\nOffer 5", 0))
+    result = extract_main_text(frame(rows, PAGES)).select("page_id", "text", "n_template_blocks")
+    assert unordered(result.collect()) == unordered(expected)
+
+
+def test_a_subtree_counts_on_whichever_copy_of_a_text_it_stands(frame):
+    pages = (f"<div>Offer {n % 2}</div><article>story {n // 2}</article>" for n in range(6))
+    rows = [(n, "http://one.test", page) for n, page in enumerate(pages)]
+    assert {row.n_template_blocks for row in extract_main_text(frame(rows, PAGES)).collect()} == {1}
