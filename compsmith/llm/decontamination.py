@@ -19,7 +19,7 @@ from compsmith.llm.arrays import chunked, mix, text_function
 from compsmith.llm.bloom import MAX_FILTER_BYTES, broadcast_filter, filter_bytes, may_be_among
 from compsmith.llm.keyed import KEY_TYPE, Keyed, id_of
 from compsmith.llm.words import Words, plain_words
-from compsmith.scratch import materialize
+from compsmith.scratch import materialize, materialized
 
 # A nearly empty filter lets through about one in a million of the other seeds.
 _FILTER_BYTES_PER_SEED = 64
@@ -44,7 +44,7 @@ def flag_contamination(
     must occur whole, with one substitution fewer allowed for each word that it lacks. Items under
     ``min_item_words`` cannot be told from chance and mark nothing. Adds ``contaminated``,
     ``overlaps`` (merged ranges of words, ``start`` from 0 and exclusive ``end``) and ``item_ids``
-    (for each benchmark window found, the smallest item that holds it).
+    (every item that holds any of the benchmark windows found).
 
     Null and empty texts, on either side, overlap with nothing, and an empty benchmark marks
     nothing. Texts of any length are read whole. Repeated rows get equal results. See ``keyed`` for
@@ -67,11 +67,17 @@ def flag_contamination(
 
     size = min(filter_bytes(seed_count, _FILTER_BYTES_PER_SEED), MAX_FILTER_BYTES)
     known = broadcast_filter(items, all_seeds, size, "once")
-    tested = (
+    # A window that many items share is compared once, under the name of its first ``origin``.
+    item_windows = materialize(
         _windows(items, allowed, known, whole_under=window)
-        .groupBy("seed", F.col("words").alias("item_words"))
-        .agg(F.min("key").alias("item"))
+        .groupBy(F.col("words").alias("item_words"))
+        .agg(
+            F.min(F.struct("key", "start")).alias("origin"),
+            F.collect_set("seed").alias("seeds"),
+            F.collect_set(id_of(F.col("key"))).alias("items"),
+        )
     )
+    tested = item_windows.select(F.explode("seeds").alias("seed"), "item_words", "origin")
     same = F.filter(F.zip_with("words", "item_words", lambda a, b: a == b), lambda equal: equal)
     hits = _windows(table.rows.select("key", "text"), allowed, known).join(
         materialize(tested), "seed"
@@ -80,7 +86,10 @@ def flag_contamination(
         (F.size("words") == F.size("item_words"))
         & (F.size(same) >= F.least(F.size("words"), F.lit(window - substitutions)))
     )
-    overlaps = materialize(_merged_overlaps(verified))
+    end = (F.col("start") + F.size("words")).alias("end")
+    with materialized(verified.select("key", "start", end, "origin").distinct()) as found:
+        quoted = _quoted_items(found, item_windows)
+        overlaps = materialize(_merged_overlaps(found).join(quoted, "key", "left"))
     suspected = may_be_among(overlaps)
     # Nearly all documents are clean, and go round the join without being shuffled.
     joined = table.rows.where(suspected).join(overlaps, "key", "left")
@@ -152,24 +161,32 @@ def _windows(
     return texts.mapInArrow(find, _WINDOWS)
 
 
-def _merged_overlaps(verified: DataFrame) -> DataFrame:
-    """Per document, its verified windows merged into ranges, and their items."""
-    end = (F.col("start") + F.size("words")).alias("end")
-    in_order = Window.partitionBy("key").orderBy("start", "end", "item")
+def _merged_overlaps(found: DataFrame) -> DataFrame:
+    """Per document, its verified windows merged into ranges."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))
     return (
-        verified.select("key", "start", end, "item")
+        found.select("key", "start", "end")
         .distinct()
         .withColumn("opening", opening)
         .withColumn("opening", F.max("opening").over(in_order))
         .groupBy("key", F.col("opening").alias("start"))
-        .agg(F.max("end").alias("end"), F.collect_set(id_of(F.col("item"))).alias("items"))
+        .agg(F.max("end").alias("end"))
         .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("overlaps"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("overlaps"))
+    )
+
+
+def _quoted_items(found: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per document, all the items that hold any of its verified windows."""
+    return (
+        found.select("key", "origin")
+        .distinct()
+        .join(item_windows.select("origin", "items"), "origin")
+        .select("key", F.explode("items").alias("item"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
     )
 
 

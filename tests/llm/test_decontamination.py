@@ -55,7 +55,19 @@ def test_case_and_punctuation_do_not_hide_a_passage_at_the_end_of_a_long_text(fr
     text = prose(random.Random(8), 100_000) + "\n" + item.upper().replace(",", " -")
     items = frame([(4, item), (9, item)], ITEMS)
     (row,) = flag_contamination(frame([(1, text)]), items).collect()
-    assert (row.overlaps, row.item_ids) == ([(100_000, 100_014)], [4])
+    assert (row.overlaps, row.item_ids) == ([(100_000, 100_014)], [4, 9])
+
+
+def test_every_item_that_holds_a_found_window_is_named(frame):
+    rng = random.Random(9)
+    words, short, unnamed = invented_words(rng, 30), prose(rng, 9), prose(rng, 13)
+    whole, start, middle = (" ".join(part) for part in (words, words[:13], words[10:25]))
+    items = [(1, whole), (2, middle), (3, whole), (4, short), (5, short), (None, unnamed)]
+    reworded = " ".join([*words[10:16], "other", *words[17:25]])
+    rows = list(enumerate([whole, start, reworded, short, unnamed]))
+    result = flag_contamination(frame(rows), frame(items, ITEMS)).where("contaminated")
+    named = dict(result.select("doc_id", "item_ids").collect())
+    assert named == {0: [1, 2, 3], 1: [1, 3], 2: [1, 2, 3], 3: [4, 5], 4: []}
 
 
 def test_an_empty_benchmark_marks_nothing(frame):
