@@ -7,11 +7,12 @@ list that every task can hold.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from compsmith.llm.arrays import (
     LOW_BYTES,
     ODD_MULTIPLIER,
     changes,
+    chunked,
     chunks,
     distinct_per_row,
     eight_bytes,
@@ -28,7 +30,7 @@ from compsmith.llm.arrays import (
 )
 from compsmith.llm.bloom import BloomFilter, filter_bytes
 from compsmith.llm.keyed import Keyed
-from compsmith.llm.shards import task_count
+from compsmith.llm.shards import BLOCKS, pack, per_shard
 from compsmith.llm.shipping import broadcast_with_code
 from compsmith.llm.words import plain_words
 from compsmith.scratch import materialized
@@ -37,6 +39,10 @@ _MAX_SKIPPED_WORDS = 2
 # Cutting words at fixed lengths stems them without knowing their language.
 _STEM_BYTES = (4, 6, 8)
 _BIAS = 0
+# Whether a feature occurs more than once, and how many texts of each class hold it.
+_TALLY = np.dtype([("feature", "u8"), ("again", "?"), ("clean", "u4"), ("toxic", "u4")])
+# Tallies are shuffled byte by byte, since sorted hashes and small counts share their high bytes.
+_TALLY_BYTES = np.dtype([(f"byte{number}", "u1") for number in range(_TALLY.itemsize)])
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,9 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 5
 
-    def fit(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
         """The weights for examples that each list distinct features, which have these values."""
         pull, squares = np.zeros((2, len(values)))
         random = np.random.default_rng(0)
@@ -61,7 +69,9 @@ class Ftrl:
                 gradient = (sigmoid(weights @ value) - labels[number]) * value
                 squares[held] = after = before + gradient**2
                 pull[held] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
-        return self._weights(pull, squares)
+        fitted, strong = np.zeros(len(values)), np.abs(pull) > self.l1
+        fitted[strong] = self._weights(pull[strong], squares[strong])
+        return fitted
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
@@ -91,9 +101,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ids have a label, 1 for toxic and 0 for clean.
 
-    At most ``max_examples`` labelled ids, chosen by hash, are used and broadcast. Their texts are
-    dealt by hash into shards of about ``shard_bytes``, each shard is learned in its own task, and
-    the weights are averaged. The model keeps the ``max_weights`` largest, which bounds its size.
+    At most ``max_examples`` labelled ids, chosen by hash, are used and broadcast. Features are
+    counted over all their texts, ``shard_bytes`` at a time, which has no effect on the model. One
+    task then learns from all the examples, so that a rare word's evidence adds up; its time and
+    memory follow the labelled text. The model keeps the ``max_weights`` largest weights.
 
     Null and empty texts are examples without features, and texts of any length are read whole.
     Null ids and null labels are ignored, and an id labelled both ways counts as toxic. Without any
@@ -108,25 +119,34 @@ def fit_toxicity(
     )
     labelled = Keyed(documents, id_column, text=text_column).rows.join(F.broadcast(sample), "id")
 
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by("draw")
-        return _fit(ordered["text"].combine_chunks(), ordered["label"].to_numpy(), learner)
-
     draw = F.xxhash64("key").alias("draw")
     with materialized(labelled.select(draw, "text", "label")) as examples:
         count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        shards = math.ceil((size or 1) / shard_bytes)
+        vocabulary, holders = map(
+            documents.sparkSession.sparkContext.broadcast,
+            _recurring_features(examples, math.ceil((size or 1) / shard_bytes), shard_bytes),
+        )
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = _all_features(vocabulary.value)
+            for batch in chunked(batches):
+                yield batch.drop_columns("text").append_column("held", _held(batch["text"], known))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if arrived := list(batches):
+                yield _fit(pa.Table.from_batches(arrived), vocabulary.value, holders.value, learner)
+
         weights = (
-            examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-            .repartitionById(min(shards, task_count(documents.sparkSession)), "shard")
-            .groupBy("shard")
-            .applyInArrow(fit_shard, "feature bigint, votes double")
-            .groupBy("feature")
-            .agg(F.round(F.sum("votes") / max(count, 1), 9).alias("weight"))
+            examples.mapInArrow(encode, "draw bigint, label boolean, held binary")
+            .repartition(1)
+            .mapInArrow(learn, "feature bigint, weight double")
+            .withColumn("weight", F.round("weight", 9))
             .orderBy(F.col("feature") != _BIAS, F.abs("weight").desc(), "feature")
             .limit(max_weights + 1)
             .toArrow()
         )
+        vocabulary.destroy()
+        holders.destroy()
     features, values = weights["feature"].to_numpy().view(np.uint64), weights["weight"].to_numpy()
     order = np.argsort(features)[1:]
     return ToxicityModel(features[order], values[order], float(values[0]) if count else -math.inf)
@@ -188,32 +208,121 @@ class _Lookup:
         return distinct_per_row(rows[likely[found]], places[found])
 
 
-def _fit(texts: pa.Array, labels: np.ndarray, learner: Ftrl) -> pa.Table:
-    """One shard's non-zero weights and its bias, each times the number of its examples."""
-    features = _recurring_features(texts)
-    lookup, examples = _Lookup(features), []
-    holders = np.zeros((2, len(features)))
-    for part in chunks(texts):
-        rows, places = lookup.find(texts[part])
-        np.add.at(holders, (labels[part][rows].astype(int), places), 1)
-        cuts = np.searchsorted(rows, np.arange(1, part.stop - part.start))
-        examples += (np.append(held, len(features)) for held in np.split(places, cuts))
-
-    # A feature's value is the size of its log-count ratio (Wang and Manning, 2012), so that the
-    # many words which all texts hold do not drown the few that tell.
-    shares = (holders.sum(axis=1, keepdims=True) + 1) / (holders.sum() + 2)
-    clean, toxic = np.log(holders / shares + 2)
-    values = np.append(np.abs(toxic - clean), 1.0)
-    weights = learner.fit(examples, labels, values) * values
-    names = np.append(features.view(np.int64), _BIAS)
-    fitted = pa.table({"feature": names, "votes": weights * len(texts)})
-    return fitted.filter((weights != 0) | (names == _BIAS))
-
-
-def _recurring_features(texts: pa.Array) -> np.ndarray:
-    """The sorted features that occur more than once; a single sighting teaches nothing."""
-    parts = (hashes for part in chunks(texts) for _, hashes in hashed_features(texts[part]))
-    hashes = np.concatenate(list(parts))
-    hashes.sort()
-    again = hashes[~changes(hashes)]
-    return again[changes(again)]
+class _Examples(Sequence):
+    """The results of ``_held`` in the given order, unpacked one at a time."""
+
+    def __init__(self, held: pa.ChunkedArray, order: np.ndarray) -> None:
+        self._held = [held[number] for number in order]
+
+    def __len__(self) -> int:
+        return len(self._held)
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        return _from_gaps(self._held[number].as_py(), 4).view(np.int64)
+
+
+def _held(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
+    """Per text, packed: its features' places in the vocabulary, then the place of the bias."""
+    features, _, rows, held = _features_of(texts)
+    places = np.searchsorted(vocabulary, features)
+    known = places < len(vocabulary)
+    known[known] = vocabulary[places[known]] == features[known]
+    rows, held = rows[known[held]], held[known[held]]
+    by_text = np.split(places[held], np.searchsorted(rows, np.arange(1, len(texts))))
+    return pa.array([_to_gaps(np.append(own, len(vocabulary)), 4) for own in by_text])
+
+
+def _fit(
+    examples: pa.Table, vocabulary: list[bytes], holders: list[bytes], learner: Ftrl
+) -> pa.RecordBatch:
+    """The non-zero weights and the bias, learned from all the encoded examples."""
+    order = np.argsort(examples["draw"].to_numpy())
+    values = _feature_values(holders)
+    labels = examples["label"].to_numpy()[order]
+    weights = learner.fit(_Examples(examples["held"], order), labels, values)
+    kept = np.append(np.flatnonzero(weights[:-1]), -1)
+    names = np.append(_all_features(vocabulary)[kept[:-1]].view(np.int64), _BIAS)
+    return pa.record_batch({"feature": names, "weight": weights[kept] * values[kept]})
+
+
+def _feature_values(blocks: list[bytes]) -> np.ndarray:
+    """The size of each feature's log-count ratio (Wang and Manning, 2012), and 1 for the bias.
+
+    This keeps the many words which all texts hold from drowning the few that tell.
+    """
+    ranges = [np.frombuffer(zstandard.decompress(block), "u4").reshape(-1, 2) for block in blocks]
+    totals = sum((holders.sum(axis=0) for holders in ranges), np.zeros(2))
+    shares = (totals + 1) / (totals.sum() + 2)
+    logs = (np.log(holders / shares + 2).T for holders in ranges)
+    return np.concatenate([*(np.abs(toxic - clean) for clean, toxic in logs), [1.0]])
+
+
+def _recurring_features(
+    examples: DataFrame, shards: int, shard_bytes: int
+) -> tuple[list[bytes], list[bytes]]:
+    """The features that occur more than once in all examples; a single sighting teaches nothing.
+
+    They come sorted, in packed ranges, and with each range its numbers of clean and toxic holders.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches, shard_bytes):
+            tally = _summed(_tally(batch[part]) for part in chunks(batch["text"]))
+            yield pack(tally.view(_TALLY_BYTES), (tally["feature"] >> 32) * shards >> 32)
+
+    def merge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        tally = _summed(part.view(_TALLY) for part in parts)
+        tally = tally[tally["again"]]
+        if len(tally):
+            holders = np.column_stack((tally["clean"], tally["toxic"])).tobytes()
+            columns = [[_to_gaps(tally["feature"], 8)], [zstandard.compress(holders)]]
+            yield pa.record_batch(columns, ["features", "holders"])
+
+    blocks = examples.select("text", "label").mapInArrow(count, BLOCKS)
+    merged = per_shard(blocks, shards, _TALLY_BYTES, merge, "features binary, holders binary").rdd
+    ranges = sorted(merged.collect(), key=lambda row: _from_gaps(row.features, 8)[0])
+    # The tallies are larger than the texts, so their shuffle is released before the next one.
+    merged.cleanShuffleDependencies(blocking=True)
+    return [row.features for row in ranges], [row.holders for row in ranges]
+
+
+def _all_features(vocabulary: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *(_from_gaps(part, 8) for part in vocabulary)])
+
+
+def _to_gaps(ascending: np.ndarray, width: int) -> bytes:
+    """Compress numbers of ``width`` bytes as their gaps, whose high bytes are mostly zero."""
+    gaps = np.diff(ascending, prepend=ascending.dtype.type(0)).astype(f"<u{width}")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, width).T.tobytes(), 1)
+
+
+def _from_gaps(packed: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"<u{width}").cumsum(dtype=np.uint64)
+
+
+def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' sorted features, how often each occurs, and the distinct (row, place) pairs."""
+    rows, hashes = map(np.concatenate, zip(*hashed_features(texts)))
+    features, places, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    order = np.argsort(rows, kind="stable")
+    return features, times, *distinct_per_row(rows[order], places[order])
+
+
+def _tally(examples: pa.RecordBatch) -> np.ndarray:
+    features, times, rows, places = _features_of(examples["text"])
+    is_toxic = examples["label"].to_numpy(zero_copy_only=False)[rows]
+    holders = (np.bincount(places[side], minlength=len(features)) for side in (~is_toxic, is_toxic))
+    return np.rec.fromarrays([features, times > 1, *holders], _TALLY)
+
+
+def _summed(tallies: Iterator[np.ndarray]) -> np.ndarray:
+    """One record per feature of the tallies, in order."""
+    records = np.concatenate(list(tallies))
+    order = np.argsort(records["feature"], kind="stable")
+    firsts = np.flatnonzero(changes(records["feature"][order]))
+    sums = records.take(order[firsts])
+    sums["again"] |= np.diff(firsts, append=len(order)) > 1
+    for name in ("clean", "toxic"):
+        sums[name] = np.add.reduceat(records[name][order], firsts)
+    return sums

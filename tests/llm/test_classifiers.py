@@ -77,6 +77,28 @@ def test_a_rude_word_is_known_in_forms_that_no_labelled_text_has(frame):
     assert {n for n, score in scores if score >= 0.3} == set(range(600, 800, 4))
 
 
+def test_a_rare_rude_word_is_learned_however_thinly_it_is_spread_over_shards(frame):
+    rng = random.Random(15)
+    # Made up for the test: ten rude words, each in 24 texts, so less than once per small shard.
+    rude = [f"{letter}zorg" for letter in "abcdefghij"]
+    rows = [(n, f"{prose(rng, 10)} {rude[n % 10] if n < 240 else ''}") for n in range(1200)]
+    labels = frame([(n, int(n < 240)) for n in range(1200)], LABELS)
+    whole, spread = (fit_toxicity(frame(rows), labels, shard_bytes=size) for size in (10**7, 2000))
+
+    unseen = [(n, f"{prose(rng, 10)} {word}") for n, word in enumerate(rude + [""] * 10)]
+    scores = score_toxicity(frame(unseen), spread).select("doc_id", "score").collect()
+    assert {n for n, score in scores if score >= 0.3} == set(range(10))
+    assert list(spread.features) == list(whole.features)
+    assert (spread.bias, list(spread.weights)) == (whole.bias, list(whole.weights))
+
+
+@pytest.mark.parametrize("text", [None, "", "once"])
+def test_without_a_recurring_feature_only_the_bias_is_learned(frame, text):
+    documents = frame([(n, None if n else text) for n in range(20)])
+    model = fit_toxicity(documents, frame([(n, 0) for n in range(20)], LABELS))
+    assert len(model.features) == 0 and model.bias < 0
+
+
 def test_the_toxicity_model_is_bounded_and_independent_of_partitioning(frame):
     rng = random.Random(13)
     documents = frame([(n, rude_text(rng) if n % 2 else polite_text(rng)) for n in range(300)])
