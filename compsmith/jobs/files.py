@@ -12,7 +12,7 @@ from compsmith.plans.documents import flatten, industry_names
 from compsmith.plans.landing import SLOT
 from compsmith.plans.registry import active_sources
 from compsmith.scratch import materialized
-from compsmith.sources.json_folders import file_path, file_places, read_json_folders
+from compsmith.sources.json_folders import file_path, file_places, on_each_day, read_json_folders
 from compsmith.sources.lake import Lake
 from compsmith.sources.tables import FILE_REPORTS, STAGED_CELLS
 
@@ -34,8 +34,7 @@ def ingest_files(
     for where the files lie and for ``layouts``.
     """
     sources = active_sources(registry)
-    every_day = F.explode(F.lit(sorted(set(days))).cast("array<date>"))
-    expected = file_places(sources).withColumn("ingestion_date", every_day)
+    expected = on_each_day(file_places(sources), days)
     status = (
         F.when(F.col("bad_path"), "bad_path")
         .when(F.col("size_bytes") == 0, "missing")

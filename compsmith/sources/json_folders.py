@@ -1,8 +1,13 @@
 """Raw JSON documents that publishers drop into dated folders, where the registry says."""
 
-from collections.abc import Sequence
+import errno
+import math
+from collections.abc import Iterator, Sequence
 from datetime import date
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,10 @@ from compsmith.operators.rows import literal_rows
 from compsmith.scratch import materialize
 from compsmith.sources.tables import DELIVERIES
 
+_FILES_PER_TASK = 10_000
+_BATCH_BYTES = 2**23
+_FILE = {"path": "string", "modificationTime": "timestamp", "content": "binary"}
+
 
 def file_places(sources: DataFrame) -> DataFrame:
     """Per source: its ``target_path``, its ``file_name``, and whether they make a ``bad_path``.
@@ -36,6 +45,12 @@ def file_path() -> Column:
     return F.concat("target_path", F.lit("/ingestion_date="), day, F.lit("/"), "file_name")
 
 
+def on_each_day(places: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Every row once for each of the days, which is its ``ingestion_date``."""
+    every_day = F.explode(F.lit(sorted(set(days))).cast("array<date>"))
+    return places.withColumn("ingestion_date", every_day)
+
+
 def read_json_folders(
     sources: DataFrame,
     root: str,
@@ -44,21 +59,99 @@ def read_json_folders(
 ) -> DataFrame:
     """Read ``<root>/<target_path>/ingestion_date=YYYY-MM-DD/<file_name>`` as deliveries.
 
-    Only the folders of ``days`` are listed, if given. ``layouts`` has the ``source_file`` of each
-    ``source_name``, per ``ingestion_date`` if it has that column. Without it, a source whose name
-    ends in ``by_year`` or ``by-year`` has the yearly layout and any other the bracket layout.
+    ``layouts`` has the ``source_file`` of each ``source_name``, per ``ingestion_date`` if it has
+    that column. Without it, a source whose name ends in ``by_year`` or ``by-year`` has the yearly
+    layout and any other the bracket layout. The text is not parsed here. Sources with a bad path
+    give nothing, and empty files count as not delivered.
 
-    The text is not parsed here. Sources with a bad path give nothing. Spark does not list files
-    that are empty or whose names begin with ``_`` or ``.``, so those count as not delivered.
+    With ``days`` every path is known, so tasks open the files and no folder is listed. Without
+    them, or if Arrow cannot reach ``root``, Spark lists the folders. That is far slower for many
+    files, and passes over names that begin with ``_`` or ``.``.
     """
-    spark = sources.sparkSession
-    root = qualified(spark, root)
+    root = qualified(sources.sparkSession, root)
     places = materialize(file_places(sources).where(~F.col("bad_path")))
+    if days and _is_arrow_folder(root):
+        cores = sources.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(places.count() * len(days) / _FILES_PER_TASK))
+        expected = _with_layout(on_each_day(places, days), layouts)
+        files = _opened(expected.repartition(tasks, "source_name", "ingestion_date"), root)
+    else:
+        files = _with_layout(_listed(places, root, days), layouts)
+    delivery = {
+        "file_id": F.xxhash64("path", "modificationTime"),
+        "landed_at": F.col("modificationTime"),
+        "payload": F.col("content"),
+    }
+    return DELIVERIES.conform(files.withColumns(delivery))
+
+
+def _with_layout(slots: DataFrame, layouts: DataFrame | None) -> DataFrame:
+    if layouts is None:
+        by_year = F.col("source_name").rlike(r"by[-_]year\z")
+        layout = F.when(by_year, YEARLY_LAYOUT).otherwise(BRACKET_LAYOUT)
+        return slots.withColumn("source_file", layout)
+    keys = [name for name in ("source_name", "ingestion_date") if name in layouts.columns]
+    return slots.join(materialize(layouts.select(*keys, "source_file")), keys, "left")
+
+
+def _as_uri(location: str) -> str:
+    return quote(location, safe="/:@")
+
+
+def _is_arrow_folder(location: str) -> bool:
+    try:
+        file_system, folder = fs.FileSystem.from_uri(_as_uri(location))
+        return file_system.get_file_info(folder).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _opened(expected: DataFrame, root: str) -> DataFrame:
+    """The dated places that have a file, with the columns of ``_FILE``; tasks open each path."""
+    uri = _as_uri(root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = fs.FileSystem.from_uri(uri)
+
+        def fetch(path: str) -> tuple[int | None, bytes | None]:
+            try:
+                if "\0" not in path and (info := file_system.get_file_info(path)).is_file:
+                    with file_system.open_input_file(path) as file:
+                        return info.mtime_ns // 10**6, file.read()
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+            return None, None
+
+        for batch in batches:
+            times, contents, size = [], [], 0
+            for end, relative in enumerate(batch["relative"].to_pylist(), 1):
+                modified, content = fetch(f"{folder}/{relative}")
+                times.append(modified)
+                contents.append(content)
+                size += len(content or b"")
+                if size >= _BATCH_BYTES or end == len(batch):
+                    rows = batch[end - len(times) : end]
+                    rows = rows.append_column("modified", pa.array(times, pa.int64()))
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    times, contents, size = [], [], 0
+
+    slot = ["source_name", "source_file", "ingestion_date"]
+    wanted = expected.select(*slot, file_path().alias("relative"))
+    columns = [*map(" ".join, wanted.dtypes), "modified bigint", "content binary"]
+    files = wanted.mapInArrow(read, ", ".join(columns)).where(F.length("content") > 0)
+    path = F.concat(F.lit(f"{root}/"), "relative")
+    return files.select(*slot, path, F.timestamp_millis("modified"), "content").toDF(*slot, *_FILE)
+
+
+def _listed(places: DataFrame, root: str, days: Sequence[date] | None) -> DataFrame:
+    """The places' files with their dates and the columns of ``_FILE``, as Spark lists them."""
+    spark = places.sparkSession
     depths = places.select(F.size(F.split("target_path", "/"))).distinct().collect()
     dates = "*" if days is None else f"{{{','.join(map(str, days))}}}"
     patterns = [f"{root}{'/*' * depth}/ingestion_date={dates}" for (depth,) in depths]
     if not (patterns := [pattern for pattern in patterns if matches_any(spark, pattern)]):
-        return literal_rows(spark, DELIVERIES.columns)
+        return literal_rows(spark, {"source_name": "string", "ingestion_date": "date", **_FILE})
 
     relative = F.substr("path", F.lit(len(root) + 2))
     target_path, day, file_name = (
@@ -70,15 +163,6 @@ def read_json_folders(
         target_path.alias("target_path"),
         file_name.alias("file_name"),
         day.try_cast("date").alias("ingestion_date"),
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("payload"),
+        *_FILE,
     )
-    found = found.dropna(subset="ingestion_date").join(places, ["target_path", "file_name"])
-    if layouts is None:
-        by_year = F.col("source_name").rlike(r"by[-_]year\z")
-        layout = F.when(by_year, YEARLY_LAYOUT).otherwise(BRACKET_LAYOUT)
-        return DELIVERIES.conform(found.withColumn("source_file", layout))
-    keys = [name for name in ("source_name", "ingestion_date") if name in layouts.columns]
-    layouts = materialize(layouts.select(*keys, "source_file"))
-    return DELIVERIES.conform(found.join(layouts, keys, "left"))
+    return found.dropna(subset="ingestion_date").join(places, ["target_path", "file_name"])

@@ -82,3 +82,42 @@ def test_every_expected_file_is_reported_and_none_stops_the_job(spark, lake, tmp
     ]
     assert values(report, "source_name", "file_path")[0] == ("a", f"in/{FIRST_DAY}/a.json")
     assert lake.read(tables.STAGED_CELLS).count() == 11
+
+
+def test_many_small_files_do_not_take_a_task_each(spark, tmp_path):
+    places = {str(number): (f"feeds/{number}", "a.json") for number in range(400)}
+    texts = {f"{folder}/{FIRST_DAY}/{name}": "{}" for folder, name in places.values()}
+    root, sources = put_files(tmp_path, texts), active_sources(registry(spark, places))
+    context = spark.sparkContext
+
+    context.setLocalProperty("spark.jobGroup.id", "many files")
+    found = values(read_json_folders(sources, root, [march(1)]), "source_name")
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many files"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert found == sorted((name,) for name in places)
+    assert max(stage.numTasks for stage in stages if stage) <= max(8, context.defaultParallelism)
+
+
+def test_opened_and_listed_files_are_the_same_deliveries(spark, tmp_path):
+    texts = {f"in/{FIRST_DAY}/{name}": name * size for name, size in zip("abc", (2**23, 5, 0))}
+    root = put_files(tmp_path / "100% inbox", texts | {f"in/{FIRST_DAY}/folder/a": "{}"})
+    names = ("a", "b", "c", "folder", "absent", "long" * 100, "nul\0")
+    places = {name: ("in", name) for name in names} | {"below": (f"in/{FIRST_DAY}/b", "a")}
+    sources = active_sources(registry(spark, places))
+
+    opened, listed = (
+        values(read_json_folders(sources, root, days), *tables.DELIVERIES.columns)
+        for days in ([march(1), march(1), march(2)], None)
+    )
+
+    assert len(opened) == 2 and opened == listed
+
+
+def test_a_file_is_found_whatever_its_name_begins_with(spark, tmp_path):
+    names = [".a.json", "_b.json"]
+    root = put_files(tmp_path, {f"in/{FIRST_DAY}/{name}": "{}" for name in names})
+    sources = active_sources(registry(spark, {name: ("in", name) for name in names}))
+    assert values(read_json_folders(sources, root, [march(1)]), "source_name") == list(zip(names))
