@@ -107,7 +107,7 @@ def _replay(lake: Lake, run: Run, days: Sequence[date], policy: QualityPolicy) -
     on_days = F.col("ingestion_date").isin(*days)
     reopened = sorted(set(days) & set(lake.dates(CELL_HISTORY)))
     cells = with_row_id(flatten(lake.read(LANDED_DOCUMENTS).where(on_days)), "valuation_id")
-    with materialized(quality.tally_keys(cells, policy)) as tallies:
+    with materialized(cells) as parsed, materialized(quality.tally_keys(parsed, policy)) as tallies:
         accepted = run.stamp(quality.accepted(tallies))
         run_together(
             lake.spark,

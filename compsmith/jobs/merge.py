@@ -37,12 +37,16 @@ def record_merges(lake: Lake, run: Run, trace: DataFrame, dates: DataFrame) -> D
     return run.rows_in(lake, MERGE_HISTORY).drop("run_id", "merged_at")
 
 
-def merge_batches(lake: Lake, run: Run, valid: DataFrame, dates: DataFrame) -> DataFrame:
+def merge_batches(
+    lake: Lake, run: Run, valid: DataFrame, dates: DataFrame, at_most: int | None = None
+) -> DataFrame:
     """Merge the valid cells of the batches in ``dates``, oldest first; returns the new table.
 
     A match always overwrites, even a newer cell. Merging the same batches again changes nothing.
+    See ``merge_trace`` for ``at_most``.
     """
-    trace = lake.replace(_TRACED_CELLS, merge_trace(lake.read_or_empty(CANONICAL_CELLS), valid))
+    canonical = lake.read_or_empty(CANONICAL_CELLS)
+    trace = lake.replace(_TRACED_CELLS, merge_trace(canonical, valid, at_most))
     record_merges(lake, run, trace, dates)
     lake.register(CANONICAL_CELLS)
     return CELL_UPSERT.merged(trace)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from compsmith.operators.rows import stack
+from compsmith.operators.spreading import spread_by
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,13 @@ class Upsert:
         """The target after merging the batches in order; a match always overwrites."""
         return self.merged(self.trace(target, source))
 
-    def trace(self, target: DataFrame, source: DataFrame) -> DataFrame:
+    def trace(self, target: DataFrame, source: DataFrame, count: int = 0) -> DataFrame:
         """The merged table with each key's ``steps``, from which the merges' counts follow.
 
         A step has the batch and the ``action``: ``stored`` for a target row, and ``inserted``,
         ``changed`` or ``confirmed`` for a source row. A key that occurs twice in a batch fails the
-        job, since either row could win.
+        job, since either row could win. ``count``, about how many rows both tables have together,
+        sizes the shuffle.
         """
         incoming = F.col("_incoming")
         states = Window.partitionBy(*self.keys).orderBy(incoming, self.batch)
@@ -53,7 +55,7 @@ class Upsert:
         whole_key = states.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         steps = F.collect_list(F.struct(self.batch, F.col("_action").alias("action")))
         return (
-            _candidates(target, source)
+            spread_by(_candidates(target, source), self.keys, count)
             .withColumns({**kept, "_action": action, "_is_final": is_final})
             .withColumn("steps", steps.over(whole_key))
             .where("_is_final")

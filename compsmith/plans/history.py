@@ -17,9 +17,13 @@ from compsmith.operators.upsert import Upsert
 CELL_UPSERT = Upsert(keys=BUSINESS_KEY, updated=MEASURES, batch="ingestion_date")
 
 
-def merge_trace(canonical: DataFrame, valid: DataFrame) -> DataFrame:
-    """The trace of merging ``valid`` into the canonical cells, one date after another."""
-    return CELL_UPSERT.trace(_with_first_date(canonical), _with_first_date(valid))
+def merge_trace(canonical: DataFrame, valid: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The trace of merging ``valid`` into the canonical cells, one date after another.
+
+    The rows are counted to size the shuffle; a known bound on ``valid``, ``at_most``, spares that.
+    """
+    count = canonical.count() + (valid.count() if at_most is None else at_most)
+    return CELL_UPSERT.trace(_with_first_date(canonical), _with_first_date(valid), count)
 
 
 def merge_newer(canonical: DataFrame, valid: DataFrame) -> DataFrame:

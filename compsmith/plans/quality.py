@@ -34,6 +34,7 @@ from compsmith.functions.predicates import (
 )
 from compsmith.operators.joins import with_key_count
 from compsmith.operators.rules import apply_rules, failed_rules, failing_rows, rule_outcomes
+from compsmith.operators.spreading import combine_by_key
 from compsmith.sources.tables import CELL_COLUMNS
 
 # Each rule's name in reports, and its flag column.
@@ -105,7 +106,7 @@ def tally_keys(
 
     ``key_count`` counts its rows and ``null_records`` those that lack a required column.
     ``is_valid`` says that it has just one row, which passes every rule; only then do the cell
-    columns mean anything.
+    columns mean anything. The rows are counted at once, to size the shuffle.
     """
     rules = policy.row_rules()
     single_rows = staged.withColumns(
@@ -115,7 +116,7 @@ def tally_keys(
             "is_valid": all_of(rules.values()),
         }
     )
-    return combine_tallies(single_rows, sums)
+    return combine_by_key(single_rows, BATCH_KEY, lambda rows: combine_tallies(rows, sums))
 
 
 def combine_tallies(tallies: DataFrame, sums: Sequence[str] = ()) -> DataFrame:

@@ -32,15 +32,15 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every batch's valid rows in date order, and return the canonical table."""
     lake = Lake.scratch(spark, data_dir)
     staged = lake.read(STAGED_CELLS)
-    merged = merge.merge_batches(lake, Run(), valid_cells(staged), dates_covered(staged))
-    return merged.select(*CELL_COLUMNS)
+    valid, dates = valid_cells(staged), dates_covered(staged)
+    return merge.merge_batches(lake, Run(), valid, dates, staged.count()).select(*CELL_COLUMNS)
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record how many rows each batch's upsert inserts, updates, changes and copies."""
     lake = Lake.scratch(spark, data_dir)
-    staged = lake.read(STAGED_CELLS)
-    trace = history.merge_trace(lake.read_or_empty(CANONICAL_CELLS), valid_cells(staged))
+    staged, canonical = lake.read(STAGED_CELLS), lake.read_or_empty(CANONICAL_CELLS)
+    trace = history.merge_trace(canonical, valid_cells(staged), staged.count())
     return merge.record_merges(lake, Run(), trace, dates_covered(staged))
 
 
@@ -91,6 +91,7 @@ def ranking_shift_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How merging the pending batches would move each industry in the yearly EV/EBITDA ranking."""
     lake = Lake(spark, data_dir)
     before = select_cells(lake.read(CANONICAL_CELLS), "source_year", EBITDA)
-    pending = valid_cells(select_cells(lake.read(STAGED_CELLS), "source_year", EBITDA))
-    after = history.CELL_UPSERT.merged(history.merge_trace(before, pending))
+    pending = select_cells(lake.read(STAGED_CELLS), "source_year", EBITDA)
+    trace = history.merge_trace(before, valid_cells(pending), pending.count())
+    after = history.CELL_UPSERT.merged(trace)
     return ranking_shift(before, materialize(after))
