@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from compsmith.domain import BATCH_KEY, BUSINESS_KEY
 from compsmith.functions.times import arrived_late
 from compsmith.operators.joins import null_safe_join
+from compsmith.operators.spreading import spread_by
 from compsmith.plans import quality
 from compsmith.plans.history import merge_newer
 from compsmith.plans.quality import DEFAULT_POLICY, QualityPolicy
@@ -22,7 +23,7 @@ from compsmith.scratch import materialized
 from compsmith.sources.lake import Lake
 from compsmith.sources.table import Table
 from compsmith.sources.tables import CANONICAL_CELLS, CELL_COLUMNS
-from compsmith.streaming.ledger import Ledger, baseline, slices_of, with_differences
+from compsmith.streaming.ledger import Ledger, baseline, with_differences
 from compsmith.streaming.runner import start
 
 LIVE_SCORES = Table(
@@ -102,22 +103,32 @@ def _tallied(
     ledger: Ledger, lake: Lake, batch: DataFrame, batch_id: int, policy: QualityPolicy
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """File a micro-batch, and give the tallies of the keys that it affects, before and after."""
-    revision = F.col("revision") if "revision" in batch.columns else F.lit(0)
+    if "revision" not in batch.columns:
+        batch = batch.withColumn("revision", F.lit(0))
     day = F.col("ingestion_date").cast("string")
-    batch = batch.withColumn("slice", F.format_string("%s_%08d", day, revision))
-    arriving = slices_of(batch)
+    # Formatting costs more than tallying, so slices are named once each and not row by row.
+    slice_name = F.format_string("%s_%08d", day, "revision")
+    version = F.concat_ws("_", day, "revision")
+    versions = batch.select("ingestion_date", "revision").distinct()
+    arriving = dict(versions.select(slice_name, version).collect())
     entries = ledger.entries(lake, batch_id, {f"{_day_of(name)}_*" for name in arriving})
     current = _highest_revisions([*entries, *arriving])
     continued = {name: entries[name] for name in current & entries.keys()}
     replaced = {name: entries[name] for name in _highest_revisions(entries) - current}
 
+    if outdated := [arriving[name] for name in arriving.keys() - current]:
+        batch = batch.where(~version.isin(outdated))
     is_late = arrived_late("staged_at", "ingestion_date").cast("int")
-    cells = batch.where(F.col("slice").isin(*current)).withColumn("late_records", is_late)
+    cells = batch.withColumn("late_records", is_late)
     slice_of = F.map_from_arrays(F.lit([*map(_day_of, current), ""]), F.lit([*current, ""]))[day]
     with materialized(quality.tally_keys(cells, policy, _SUMS)) as new:
         before = ledger.read(lake, continued, new.select(*BATCH_KEY)).drop("slice")
-        after = quality.combine_tallies(before.unionByName(new), _SUMS) if continued else new
-        ledger.file(lake, continued, batch_id, after.withColumn("slice", slice_of))
+        count = new.count()
+        both = spread_by(before.unionByName(new), BATCH_KEY, count)
+        after = quality.combine_tallies(both, _SUMS) if continued else new
+        # Each task that writes to the ledger sorts all its rows by slice.
+        changed = spread_by(after, BATCH_KEY, count).withColumn("slice", slice_of)
+        ledger.file(lake, continued, batch_id, changed)
         yield before.unionByName(ledger.read(lake, replaced).drop("slice")), after
 
 

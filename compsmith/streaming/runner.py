@@ -30,7 +30,8 @@ def read_stream(source: Lake, table: Table, max_batch_bytes: int = _MAX_BATCH_BY
     if table.storage is not Storage.SNAPSHOT:
         return reader.parquet(files)
     version = F.regexp_extract("_metadata.file_path", r"/version=([0-9]+)/[^/]*\z", 1)
-    revision = F.zeroifnull(version.try_cast("bigint"))
+    # The leading zero spares the rows outside a version a failing cast, which is very slow.
+    revision = F.zeroifnull(F.concat(F.lit("0"), version).try_cast("bigint"))
     return reader.parquet(files, recursiveFileLookup=True).withColumn("revision", revision)
 
 

@@ -7,6 +7,9 @@ from compsmith.jobs.merge import merge_passing_batches
 from compsmith.jobs.runs import Run
 from compsmith.operators import spreading
 from compsmith.sources import tables
+from compsmith.sources.lake import Lake
+from compsmith.streaming.cells import LIVE_SCORES, score_continuously
+from compsmith.streaming.runner import finish, read_stream
 from tests.support import cell, frame, march, settings, values
 
 ROWS_PER_TASK = 400
@@ -41,3 +44,19 @@ def test_no_task_of_a_gated_merge_gets_much_more_than_its_share(lake):
 
     assert values(merged, "valuation_id", "ingestion_date") == [(1, march(2))] * 1000
     assert 2 * fullest(merged, F.input_file_name()) < 1.25 * ROWS_PER_TASK
+
+
+def test_no_task_of_the_score_stream_files_much_more_than_its_share(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    source, target = Lake(session, lake.base), Lake(session, lake.root)
+
+    for cells in (CELLS, CELLS[:1200]):
+        stage(lake, cells)
+        finish(score_continuously(read_stream(source, tables.STAGED_CELLS), target))
+
+    scores = values(lake.read(LIVE_SCORES), "total_records", "valid_records", "duplicate_records")
+    assert scores == [(1600, 400, 1200)] * 2
+    ledger = spark.read.parquet(f"{lake.root}/score_ledger")
+    assert 2 * fullest(ledger, F.input_file_name()) < 1.25 * ROWS_PER_TASK
