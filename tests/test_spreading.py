@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from compsmith.jobs.merge import merge_passing_batches
 from compsmith.jobs.runs import Run
 from compsmith.operators import spreading
+from compsmith.plans import quality
 from compsmith.sources import tables
 from compsmith.sources.lake import Lake
 from compsmith.streaming.cells import LIVE_SCORES, score_continuously
@@ -60,3 +61,25 @@ def test_no_task_of_the_score_stream_files_much_more_than_its_share(spark, lake)
     assert scores == [(1600, 400, 1200)] * 2
     ledger = spark.read.parquet(f"{lake.root}/score_ledger")
     assert 2 * fullest(ledger, F.input_file_name()) < 1.25 * ROWS_PER_TASK
+
+
+def test_valid_cells_are_spread_and_a_flooded_key_is_not_shuffled_row_by_row(spark, monkeypatch):
+    flood = [cell(sub_vertical="flood")] * 3000 + [cell(sub_vertical=None)] * 1000
+    staged = frame(spark, tables.STAGED_CELLS, CELLS + CELLS[:2] + flood)
+    spread_by, shuffled = spreading.spread_by, []
+
+    def recording(rows, keys, count):
+        shuffled.append(rows.count())
+        return spread_by(rows, keys, count)
+
+    monkeypatch.setattr(spreading, "spread_by", recording)
+    valid, counts = quality.valid_cells(staged), quality.count_tallied(quality.tally_keys(staged))
+
+    expected = frame(spark, tables.STAGED_CELLS, CELLS[2:])
+    assert values(valid, *valid.columns) == values(expected, *valid.columns)
+    assert fullest(valid, F.spark_partition_id()) < ROWS_PER_TASK
+    assert shuffled == [len(CELLS) + 4] * 2
+    assert values(counts, "total_records", "duplicate_records", "null_records") == [
+        (1001, 2, 0),
+        (5001, 4002, 1000),
+    ]
