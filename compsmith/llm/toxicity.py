@@ -7,8 +7,11 @@ list that every task can hold.
 """
 
 import math
+import tempfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from compsmith.llm import vocabulary
 from compsmith.llm.arrays import (
     LOW_BYTES,
     ODD_MULTIPLIER,
@@ -38,11 +42,13 @@ from compsmith.scratch import materialized
 _MAX_SKIPPED_WORDS = 2
 # Cutting words at fixed lengths stems them without knowing their language.
 _STEM_BYTES = (4, 6, 8)
-_BIAS = 0
+_PIECES_PER_SHARD = 16
 # Whether a feature occurs more than once, and how many texts of each class hold it.
 _TALLY = np.dtype([("feature", "u8"), ("again", "?"), ("clean", "u4"), ("toxic", "u4")])
 # Tallies are shuffled byte by byte, since sorted hashes and small counts share their high bytes.
 _TALLY_BYTES = np.dtype([(f"byte{number}", "u1") for number in range(_TALLY.itemsize)])
+_RANGE = {"piece": "bigint", "heads": "binary", "tails": "binary", "holders": "binary"}
+_EXAMPLE = np.dtype([("draw", "i8"), ("label", "?"), ("start", "i8"), ("length", "i8")])
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class Ftrl:
     epochs: int = 5
 
     def fit(
-        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: "np.ndarray | _Ratios"
     ) -> np.ndarray:
         """The weights for examples that each list distinct features, which have these values."""
         pull, squares = np.zeros((2, len(values)))
@@ -69,8 +75,11 @@ class Ftrl:
                 gradient = (sigmoid(weights @ value) - labels[number]) * value
                 squares[held] = after = before + gradient**2
                 pull[held] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
-        fitted, strong = np.zeros(len(values)), np.abs(pull) > self.l1
-        fitted[strong] = self._weights(pull[strong], squares[strong])
+        strong = np.append(np.flatnonzero(pull > self.l1), np.flatnonzero(pull < -self.l1))
+        weights = self._weights(pull[strong], squares[strong])
+        del pull, squares
+        fitted = np.zeros(len(values))
+        fitted[strong] = weights
         return fitted
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -103,8 +112,9 @@ def fit_toxicity(
 
     At most ``max_examples`` labelled ids, chosen by hash, are used and broadcast. Features are
     counted over all their texts, ``shard_bytes`` at a time, which has no effect on the model. One
-    task then learns from all the examples, so that a rare word's evidence adds up; its time and
-    memory follow the labelled text. The model keeps the ``max_weights`` largest weights.
+    task then learns from all the examples, so that a rare word's evidence adds up. It keeps them
+    in a temporary file, and needs about 20 bytes of memory for each feature that recurs. The model
+    keeps the ``max_weights`` largest weights.
 
     Null and empty texts are examples without features, and texts of any length are read whole.
     Null ids and null labels are ignored, and an id labelled both ways counts as toxic. Without any
@@ -122,34 +132,39 @@ def fit_toxicity(
     draw = F.xxhash64("key").alias("draw")
     with materialized(labelled.select(draw, "text", "label")) as examples:
         count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        vocabulary, holders = map(
-            documents.sparkSession.sparkContext.broadcast,
-            _recurring_features(examples, math.ceil((size or 1) / shard_bytes), shard_bytes),
-        )
+        shards = math.ceil((size or 1) / shard_bytes)
+        recurring, holder_blocks = _recurring_features(examples, shards, shard_bytes)
+        context = documents.sparkSession.sparkContext
+        known, holders = context.broadcast(recurring), context.broadcast(holder_blocks)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = _all_features(vocabulary.value)
             for batch in chunked(batches):
-                yield batch.drop_columns("text").append_column("held", _held(batch["text"], known))
+                held = _held(batch["text"], known.value)
+                yield batch.drop_columns("text").append_column("held", held)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if arrived := list(batches):
-                yield _fit(pa.Table.from_batches(arrived), vocabulary.value, holders.value, learner)
+            with tempfile.TemporaryFile() as file:
+                yield _fit(_Examples(batches, file), _Ratios(holders.value), learner)
 
+        # The bias comes first. Equal weights go by their features' hashes as signed numbers.
+        place = F.col("place")
+        is_feature = place != vocabulary.size(recurring)
+        (first_negative,), _ = vocabulary.find(recurring, np.array([2**63], np.uint64))
         weights = (
             examples.mapInArrow(encode, "draw bigint, label boolean, held binary")
             .repartition(1)
-            .mapInArrow(learn, "feature bigint, weight double")
+            .mapInArrow(learn, "place bigint, weight double")
             .withColumn("weight", F.round("weight", 9))
-            .orderBy(F.col("feature") != _BIAS, F.abs("weight").desc(), "feature")
+            .orderBy(is_feature, F.abs("weight").desc(), place < int(first_negative), place)
             .limit(max_weights + 1)
             .toArrow()
         )
-        vocabulary.destroy()
+        known.destroy()
         holders.destroy()
-    features, values = weights["feature"].to_numpy().view(np.uint64), weights["weight"].to_numpy()
-    order = np.argsort(features)[1:]
-    return ToxicityModel(features[order], values[order], float(values[0]) if count else -math.inf)
+    features = vocabulary.hashes_at(recurring, weights["place"].to_numpy()[1:])
+    values, order = weights["weight"].to_numpy(), np.argsort(features)
+    bias = float(values[0]) if count else -math.inf
+    return ToxicityModel(features[order], values[1:][order], bias)
 
 
 def score_toxicity(
@@ -209,96 +224,117 @@ class _Lookup:
 
 
 class _Examples(Sequence):
-    """The results of ``_held`` in the given order, unpacked one at a time."""
+    """The results of ``_held`` in the order of their draws, read one at a time from ``file``."""
 
-    def __init__(self, held: pa.ChunkedArray, order: np.ndarray) -> None:
-        self._held = [held[number] for number in order]
+    def __init__(self, batches: Iterator[pa.RecordBatch], file: BinaryIO) -> None:
+        entries = (
+            (draw.as_py(), label.as_py(), file.tell(), file.write(held.as_py()))
+            for batch in batches
+            for draw, label, held in zip(batch["draw"], batch["label"], batch["held"])
+        )
+        index = np.fromiter(entries, _EXAMPLE)
+        self._file, self._index = file, index[np.argsort(index["draw"])]
+        self.labels = self._index["label"]
 
     def __len__(self) -> int:
-        return len(self._held)
+        return len(self._index)
 
     def __getitem__(self, number: int) -> np.ndarray:
-        return _from_gaps(self._held[number].as_py(), 4).view(np.int64)
+        *_, start, length = self._index.item(number)
+        self._file.seek(start)
+        return _from_gaps(self._file.read(length))
+
+
+class _Ratios:
+    """The size of each feature's log-count ratio (Wang and Manning, 2012), and 1 for the bias.
+
+    This keeps the many words which all texts hold from drowning the few that tell. Most features
+    have the same few counts, so each keeps only the number of its pair of counts.
+    """
+
+    def __init__(self, blocks: list[bytes]) -> None:
+        def ranges() -> Iterator[np.ndarray]:
+            return (np.frombuffer(zstandard.decompress(block), "u8") for block in blocks)
+
+        def by_class(pairs: np.ndarray) -> np.ndarray:
+            return pairs.view("u4").reshape(-1, 2)
+
+        totals = sum((by_class(pairs).sum(axis=0) for pairs in ranges()), np.zeros(2))
+        shares = (totals + 1) / (totals.sum() + 2)
+        distinct = np.unique(np.concatenate([np.empty(0, "u8"), *map(np.unique, ranges())]))
+        clean, toxic = np.log(by_class(distinct) / shares + 2).T
+        self._values = np.append(np.abs(toxic - clean), 1.0)
+
+        count, start = sum(map(len, ranges())), 0
+        self._numbers = np.full(count + 1, len(distinct), np.min_scalar_type(len(distinct)))
+        for pairs in ranges():
+            self._numbers[start : start + len(pairs)] = np.searchsorted(distinct, pairs)
+            start += len(pairs)
+
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return self._values.take(self._numbers[places])
 
 
-def _held(texts: pa.Array, vocabulary: np.ndarray) -> pa.Array:
+def _held(texts: pa.Array, recurring: vocabulary.Vocabulary) -> pa.Array:
     """Per text, packed: its features' places in the vocabulary, then the place of the bias."""
     features, _, rows, held = _features_of(texts)
-    places = np.searchsorted(vocabulary, features)
-    known = places < len(vocabulary)
-    known[known] = vocabulary[places[known]] == features[known]
+    places, known = vocabulary.find(recurring, features)
     rows, held = rows[known[held]], held[known[held]]
     by_text = np.split(places[held], np.searchsorted(rows, np.arange(1, len(texts))))
-    return pa.array([_to_gaps(np.append(own, len(vocabulary)), 4) for own in by_text])
+    return pa.array([_to_gaps(np.append(own, vocabulary.size(recurring))) for own in by_text])
 
 
-def _fit(
-    examples: pa.Table, vocabulary: list[bytes], holders: list[bytes], learner: Ftrl
-) -> pa.RecordBatch:
-    """The non-zero weights and the bias, learned from all the encoded examples."""
-    order = np.argsort(examples["draw"].to_numpy())
-    values = _feature_values(holders)
-    labels = examples["label"].to_numpy()[order]
-    weights = learner.fit(_Examples(examples["held"], order), labels, values)
-    kept = np.append(np.flatnonzero(weights[:-1]), -1)
-    names = np.append(_all_features(vocabulary)[kept[:-1]].view(np.int64), _BIAS)
-    return pa.record_batch({"feature": names, "weight": weights[kept] * values[kept]})
-
-
-def _feature_values(blocks: list[bytes]) -> np.ndarray:
-    """The size of each feature's log-count ratio (Wang and Manning, 2012), and 1 for the bias.
-
-    This keeps the many words which all texts hold from drowning the few that tell.
-    """
-    ranges = [np.frombuffer(zstandard.decompress(block), "u4").reshape(-1, 2) for block in blocks]
-    totals = sum((holders.sum(axis=0) for holders in ranges), np.zeros(2))
-    shares = (totals + 1) / (totals.sum() + 2)
-    logs = (np.log(holders / shares + 2).T for holders in ranges)
-    return np.concatenate([*(np.abs(toxic - clean) for clean, toxic in logs), [1.0]])
+def _fit(examples: _Examples, values: _Ratios, learner: Ftrl) -> pa.RecordBatch:
+    """The non-zero weights and the bias by their places, learned from all the encoded examples."""
+    weights = learner.fit(examples, examples.labels, values)
+    kept = np.append(np.flatnonzero(weights[:-1]), len(weights) - 1)
+    return pa.record_batch({"place": kept, "weight": weights[kept] * values[kept]})
 
 
 def _recurring_features(
     examples: DataFrame, shards: int, shard_bytes: int
-) -> tuple[list[bytes], list[bytes]]:
+) -> tuple[vocabulary.Vocabulary, list[bytes]]:
     """The features that occur more than once in all examples; a single sighting teaches nothing.
 
-    They come sorted, in packed ranges, and with each range its numbers of clean and toxic holders.
+    With them come their numbers of clean and toxic holders, in the same order and in packed ranges.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches, shard_bytes):
-            tally = _summed(_tally(batch[part]) for part in chunks(batch["text"]))
-            yield pack(tally.view(_TALLY_BYTES), (tally["feature"] >> 32) * shards >> 32)
+            parts = (_tally(batch[part]) for part in chunks(batch["text"]))
+            for tally in _summed_in_pieces(parts, 1):
+                yield pack(tally.view(_TALLY_BYTES), _range_numbers(tally, shards))
 
     def merge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tally = _summed(part.view(_TALLY) for part in parts)
-        tally = tally[tally["again"]]
-        if len(tally):
-            holders = np.column_stack((tally["clean"], tally["toxic"])).tobytes()
-            columns = [[_to_gaps(tally["feature"], 8)], [zstandard.compress(holders)]]
-            yield pa.record_batch(columns, ["features", "holders"])
+        for tally in _summed_in_pieces((part.view(_TALLY) for part in parts), shards):
+            if len(tally := tally[tally["again"]]):
+                holders = np.column_stack((tally["clean"], tally["toxic"])).tobytes()
+                piece = int(_range_numbers(tally[:1], shards * _PIECES_PER_SHARD)[0])
+                row = (piece, *vocabulary.packed(tally["feature"]), zstandard.compress(holders))
+                yield pa.record_batch([[value] for value in row], list(_RANGE))
 
     blocks = examples.select("text", "label").mapInArrow(count, BLOCKS)
-    merged = per_shard(blocks, shards, _TALLY_BYTES, merge, "features binary, holders binary").rdd
-    ranges = sorted(merged.collect(), key=lambda row: _from_gaps(row.features, 8)[0])
+    schema = ", ".join(map(" ".join, _RANGE.items()))
+    merged = per_shard(blocks, shards, _TALLY_BYTES, merge, schema).rdd
+    ranges = sorted(merged.collect(), key=lambda row: row.piece)
     # The tallies are larger than the texts, so their shuffle is released before the next one.
     merged.cleanShuffleDependencies(blocking=True)
-    return [row.features for row in ranges], [row.holders for row in ranges]
-
-
-def _all_features(vocabulary: list[bytes]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *(_from_gaps(part, 8) for part in vocabulary)])
+    recurring = vocabulary.joined([(row.heads, row.tails) for row in ranges])
+    return recurring, [row.holders for row in ranges]
 
 
-def _to_gaps(ascending: np.ndarray, width: int) -> bytes:
-    """Compress numbers of ``width`` bytes as their gaps, whose high bytes are mostly zero."""
-    gaps = np.diff(ascending, prepend=ascending.dtype.type(0)).astype(f"<u{width}")
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, width).T.tobytes(), 1)
+def _to_gaps(ascending: np.ndarray) -> bytes:
+    """Compress numbers of four bytes as their gaps, whose high bytes are mostly zero."""
+    gaps = np.diff(ascending, prepend=0).astype("<u4")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _from_gaps(packed: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(width, -1)
-    return np.stack(planes, axis=1).view(f"<u{width}").cumsum(dtype=np.uint64)
+def _from_gaps(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<u4").cumsum(dtype=np.int64)
 
 
 def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -316,9 +352,25 @@ def _tally(examples: pa.RecordBatch) -> np.ndarray:
     return np.rec.fromarrays([features, times > 1, *holders], _TALLY)
 
 
-def _summed(tallies: Iterator[np.ndarray]) -> np.ndarray:
+def _range_numbers(tally: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of so many equal ranges of all hashes each feature falls in."""
+    return (tally["feature"] >> 32) * ranges >> 32
+
+
+def _summed_in_pieces(tallies: Iterator[np.ndarray], shards: int) -> Iterator[np.ndarray]:
+    """``_summed`` for sorted tallies of one of ``shards`` ranges, copying a piece at a time."""
+
+    def pieces(tally: np.ndarray) -> list[np.ndarray]:
+        numbers = _range_numbers(tally, shards * _PIECES_PER_SHARD) % _PIECES_PER_SHARD
+        cuts = np.searchsorted(numbers, np.arange(_PIECES_PER_SHARD + 1, dtype=np.uint64))
+        return [tally[start:end] for start, end in pairwise(cuts)]
+
+    return (_summed(parts) for parts in zip(*map(pieces, tallies)) if any(map(len, parts)))
+
+
+def _summed(tallies: Sequence[np.ndarray]) -> np.ndarray:
     """One record per feature of the tallies, in order."""
-    records = np.concatenate(list(tallies))
+    records = np.concatenate(tallies)
     order = np.argsort(records["feature"], kind="stable")
     firsts = np.flatnonzero(changes(records["feature"][order]))
     sums = records.take(order[firsts])

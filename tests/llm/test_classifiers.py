@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -122,3 +123,38 @@ def test_one_step_of_ftrl_by_hand():
     weights = learner.fit([np.array([0, 1])], np.array([1]), np.array([4.0, 1.0, 9.0]))
     # The gradients are -2 and -0.5, and only the first exceeds the L1 term.
     assert list(weights) == [(2 - 0.75) / ((1 + 2) / 0.5 + 1), 0, 0]
+
+
+def test_ftrl_needs_little_memory_beyond_its_two_sums_per_feature():
+    values = np.ones(10**6)
+    tracemalloc.start()
+    Ftrl().fit([np.array([0, 1])], np.array([1]), values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * len(values)
+
+
+def test_no_task_that_fits_toxicity_holds_several_copies_of_its_features(spark, frame, monkeypatch):
+    rng = random.Random(16)
+    # Made up for the test: texts of random numbers, each twice, so that all features recur.
+    texts = [" ".join(f"{rng.getrandbits(24):x}" for _ in range(500)) for _ in range(800)]
+    documents = frame(list(enumerate(texts * 2))).coalesce(1)
+    frame_type, peaks = type(documents), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def measured(rows, work, schema):
+        peaks.append(peak := spark.sparkContext.accumulator(0))
+
+        def traced(batches):
+            tracemalloc.start()
+            yield from work(batches)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_in_arrow(rows.coalesce(1), traced, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", measured)
+    fit_toxicity(documents, frame([(n, n % 2) for n in range(1600)], LABELS))
+    megabytes = [peak.value / 1e6 for peak in peaks]
+    assert 0 < min(megabytes) and max(megabytes) < 120, megabytes
+    assert megabytes[-1] < 50, megabytes
