@@ -2,6 +2,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from compsmith.llm.quality import fit_quality, score_quality
@@ -146,6 +147,8 @@ def test_no_task_that_fits_toxicity_holds_several_copies_of_its_features(spark,
         peaks.append(peak := spark.sparkContext.accumulator(0))
 
         def traced(batches):
+            # A new worker imports pandas with its first array, which is not the work's memory.
+            pa.array([0])
             tracemalloc.start()
             yield from work(batches)
             peak.add(tracemalloc.get_traced_memory()[1])
