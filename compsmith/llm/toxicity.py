@@ -9,6 +9,7 @@ list that every task can hold.
 import math
 import tempfile
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import BinaryIO
@@ -16,7 +17,7 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from compsmith.llm import vocabulary
@@ -43,6 +44,8 @@ _MAX_SKIPPED_WORDS = 2
 # Cutting words at fixed lengths stems them without knowing their language.
 _STEM_BYTES = (4, 6, 8)
 _PIECES_PER_SHARD = 16
+# The tallies are larger than the texts, so each pass over the texts shuffles only a part of them.
+_COUNTING_PASSES = 2
 # Whether a feature occurs more than once, and how many texts of each class hold it.
 _TALLY = np.dtype([("feature", "u8"), ("again", "?"), ("clean", "u4"), ("toxic", "u4")])
 # Tallies are shuffled byte by byte, since sorted hashes and small counts share their high bytes.
@@ -113,8 +116,9 @@ def fit_toxicity(
     At most ``max_examples`` labelled ids, chosen by hash, are used and broadcast. Features are
     counted over all their texts, ``shard_bytes`` at a time, which has no effect on the model. One
     task then learns from all the examples, so that a rare word's evidence adds up. It keeps them
-    in a temporary file, and needs about 20 bytes of memory for each feature that recurs. The model
-    keeps the ``max_weights`` largest weights.
+    in a temporary file, and needs about 20 bytes of memory for each feature that recurs. The stored
+    texts and the broadcast vocabulary are released before it starts. The model keeps the
+    ``max_weights`` largest weights.
 
     Null and empty texts are examples without features, and texts of any length are read whole.
     Null ids and null labels are ignored, and an id labelled both ways counts as toxic. Without any
@@ -130,17 +134,13 @@ def fit_toxicity(
     labelled = Keyed(documents, id_column, text=text_column).rows.join(F.broadcast(sample), "id")
 
     draw = F.xxhash64("key").alias("draw")
-    with materialized(labelled.select(draw, "text", "label")) as examples:
-        count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        shards = math.ceil((size or 1) / shard_bytes)
-        recurring, holder_blocks = _recurring_features(examples, shards, shard_bytes)
-        context = documents.sparkSession.sparkContext
-        known, holders = context.broadcast(recurring), context.broadcast(holder_blocks)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunked(batches):
-                held = _held(batch["text"], known.value)
-                yield batch.drop_columns("text").append_column("held", held)
+    with ExitStack() as until_learned:
+        with materialized(labelled.select(draw, "text", "label")) as examples:
+            count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+            shards = math.ceil((size or 1) / shard_bytes)
+            recurring, holder_blocks = _recurring_features(examples, shards, shard_bytes)
+            encoded = until_learned.enter_context(_encoded(examples, recurring))
+        holders = documents.sparkSession.sparkContext.broadcast(holder_blocks)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with tempfile.TemporaryFile() as file:
@@ -151,15 +151,13 @@ def fit_toxicity(
         is_feature = place != vocabulary.size(recurring)
         (first_negative,), _ = vocabulary.find(recurring, np.array([2**63], np.uint64))
         weights = (
-            examples.mapInArrow(encode, "draw bigint, label boolean, held binary")
-            .repartition(1)
+            encoded.coalesce(1)
             .mapInArrow(learn, "place bigint, weight double")
             .withColumn("weight", F.round("weight", 9))
             .orderBy(is_feature, F.abs("weight").desc(), place < int(first_negative), place)
             .limit(max_weights + 1)
             .toArrow()
         )
-        known.destroy()
         holders.destroy()
     features = vocabulary.hashes_at(recurring, weights["place"].to_numpy()[1:])
     values, order = weights["weight"].to_numpy(), np.argsort(features)
@@ -215,7 +213,7 @@ class _Lookup:
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's row and the place of a feature that it holds."""
-        rows, hashes = map(np.concatenate, zip(*hashed_features(texts)))
+        rows, hashes = _sightings(texts)
         likely = np.flatnonzero(self._likely.holds(hashes))
         likely = likely[np.argsort(rows[likely], kind="stable")]
         places = np.searchsorted(self._features[:-1], hashes[likely])
@@ -278,9 +276,25 @@ class _Ratios:
         return self._values.take(self._numbers[places])
 
 
+@contextmanager
+def _encoded(examples: DataFrame, recurring: vocabulary.Vocabulary) -> Iterator[DataFrame]:
+    """The examples with ``_held`` for their texts, stored so that they need neither input again."""
+    known = examples.sparkSession.sparkContext.broadcast(recurring)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            held = _held(batch["text"], known.value)
+            yield batch.drop_columns("text").append_column("held", held)
+
+    rows = examples.mapInArrow(encode, "draw bigint, label boolean, held binary")
+    with materialized(rows) as stored:
+        known.destroy(blocking=True)
+        yield stored
+
+
 def _held(texts: pa.Array, recurring: vocabulary.Vocabulary) -> pa.Array:
     """Per text, packed: its features' places in the vocabulary, then the place of the bias."""
-    features, _, rows, held = _features_of(texts)
+    features, _, rows, held = _features_of(*_sightings(texts))
     places, known = vocabulary.find(recurring, features)
     rows, held = rows[known[held]], held[known[held]]
     by_text = np.split(places[held], np.searchsorted(rows, np.arange(1, len(texts))))
@@ -301,29 +315,40 @@ def _recurring_features(
 
     With them come their numbers of clean and toxic holders, in the same order and in packed ranges.
     """
+    ranges, step = [], math.ceil(shards / _COUNTING_PASSES)
+    for first in range(0, shards, step):
+        wanted = range(first, min(first + step, shards))
+        ranges += _recurring_ranges(examples, wanted, shards, shard_bytes)
+    recurring = vocabulary.joined([(row.heads, row.tails) for row in ranges])
+    return recurring, [row.holders for row in ranges]
+
+
+def _recurring_ranges(
+    examples: DataFrame, wanted: range, shards: int, shard_bytes: int
+) -> list[Row]:
+    """The recurring features of the ``wanted`` shards, as ordered rows of ``_RANGE``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches, shard_bytes):
-            parts = (_tally(batch[part]) for part in chunks(batch["text"]))
+            parts = (_tally(batch[part], wanted, shards) for part in chunks(batch["text"]))
             for tally in _summed_in_pieces(parts, 1):
-                yield pack(tally.view(_TALLY_BYTES), _range_numbers(tally, shards))
+                yield pack(tally.view(_TALLY_BYTES), _range_numbers(tally["feature"], shards))
 
     def merge(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for tally in _summed_in_pieces((part.view(_TALLY) for part in parts), shards):
             if len(tally := tally[tally["again"]]):
                 holders = np.column_stack((tally["clean"], tally["toxic"])).tobytes()
-                piece = int(_range_numbers(tally[:1], shards * _PIECES_PER_SHARD)[0])
+                piece = int(_range_numbers(tally["feature"][:1], shards * _PIECES_PER_SHARD)[0])
                 row = (piece, *vocabulary.packed(tally["feature"]), zstandard.compress(holders))
                 yield pa.record_batch([[value] for value in row], list(_RANGE))
 
     blocks = examples.select("text", "label").mapInArrow(count, BLOCKS)
     schema = ", ".join(map(" ".join, _RANGE.items()))
-    merged = per_shard(blocks, shards, _TALLY_BYTES, merge, schema).rdd
+    merged = per_shard(blocks, len(wanted), _TALLY_BYTES, merge, schema).rdd
     ranges = sorted(merged.collect(), key=lambda row: row.piece)
-    # The tallies are larger than the texts, so their shuffle is released before the next one.
+    # Left to itself, the shuffle would stay on disk until the next garbage collection.
     merged.cleanShuffleDependencies(blocking=True)
-    recurring = vocabulary.joined([(row.heads, row.tails) for row in ranges])
-    return recurring, [row.holders for row in ranges]
+    return ranges
 
 
 def _to_gaps(ascending: np.ndarray) -> bytes:
@@ -337,31 +362,41 @@ def _from_gaps(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<u4").cumsum(dtype=np.int64)
 
 
-def _features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' sorted features, how often each occurs, and the distinct (row, place) pairs."""
+def _sightings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and hashes of all ``hashed_features``, end to end."""
     rows, hashes = map(np.concatenate, zip(*hashed_features(texts)))
+    return rows, hashes
+
+
+def _features_of(
+    rows: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted features, how often each occurs, and the distinct (row, place) pairs."""
     features, places, times = np.unique(hashes, return_inverse=True, return_counts=True)
     order = np.argsort(rows, kind="stable")
     return features, times, *distinct_per_row(rows[order], places[order])
 
 
-def _tally(examples: pa.RecordBatch) -> np.ndarray:
-    features, times, rows, places = _features_of(examples["text"])
+def _tally(examples: pa.RecordBatch, wanted: range, shards: int) -> np.ndarray:
+    rows, hashes = _sightings(examples["text"])
+    numbers = _range_numbers(hashes, shards)
+    own = np.flatnonzero((numbers >= wanted.start) & (numbers < wanted.stop))
+    features, times, rows, places = _features_of(rows[own], hashes[own])
     is_toxic = examples["label"].to_numpy(zero_copy_only=False)[rows]
     holders = (np.bincount(places[side], minlength=len(features)) for side in (~is_toxic, is_toxic))
     return np.rec.fromarrays([features, times > 1, *holders], _TALLY)
 
 
-def _range_numbers(tally: np.ndarray, ranges: int) -> np.ndarray:
+def _range_numbers(features: np.ndarray, ranges: int) -> np.ndarray:
     """Which of so many equal ranges of all hashes each feature falls in."""
-    return (tally["feature"] >> 32) * ranges >> 32
+    return (features >> 32) * ranges >> 32
 
 
 def _summed_in_pieces(tallies: Iterator[np.ndarray], shards: int) -> Iterator[np.ndarray]:
     """``_summed`` for sorted tallies of one of ``shards`` ranges, copying a piece at a time."""
 
     def pieces(tally: np.ndarray) -> list[np.ndarray]:
-        numbers = _range_numbers(tally, shards * _PIECES_PER_SHARD) % _PIECES_PER_SHARD
+        numbers = _range_numbers(tally["feature"], shards * _PIECES_PER_SHARD) % _PIECES_PER_SHARD
         cuts = np.searchsorted(numbers, np.arange(_PIECES_PER_SHARD + 1, dtype=np.uint64))
         return [tally[start:end] for start, end in pairwise(cuts)]
 

@@ -1,10 +1,14 @@
 import random
 import tracemalloc
+import uuid
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from compsmith import scratch
+from compsmith.llm import toxicity
 from compsmith.llm.quality import fit_quality, score_quality
 from compsmith.llm.toxicity import Ftrl, fit_toxicity, score_toxicity
 from tests.llm.support import invented_words, prose
@@ -161,3 +165,47 @@ def test_no_task_that_fits_toxicity_holds_several_copies_of_its_features(spark,
     megabytes = [peak.value / 1e6 for peak in peaks]
     assert 0 < min(megabytes) and max(megabytes) < 120, megabytes
     assert megabytes[-1] < 50, megabytes
+
+
+def test_feature_counts_are_shuffled_in_parts_that_give_the_same_model(frame, monkeypatch):
+    rng = random.Random(17)
+    documents = frame([(n, rude_text(rng) if n % 2 else polite_text(rng)) for n in range(400)])
+    labels = frame([(n, n % 2) for n in range(400)], LABELS)
+    whole = fit_toxicity(documents, labels)
+    per_shard, shuffled = toxicity.per_shard, []
+
+    def recording(blocks, *others):
+        shuffled.append(blocks.agg(F.sum(F.length("block"))).first()[0])
+        return per_shard(blocks, *others)
+
+    monkeypatch.setattr(toxicity, "per_shard", recording)
+    in_parts = fit_toxicity(documents, labels, shard_bytes=10_000)
+
+    assert max(shuffled) < 0.6 * sum(shuffled)
+    assert list(in_parts.features) == list(whole.features) != []
+    assert (in_parts.bias, list(in_parts.weights)) == (whole.bias, list(whole.weights))
+
+
+def test_a_counting_pass_may_find_no_feature(frame):
+    # Made up for the test: the only feature is a rude word of one letter.
+    documents = frame([(n, "z" if n % 2 else "") for n in range(80)])
+    labels = frame([(n, n % 2) for n in range(80)], LABELS)
+    (weight,) = fit_toxicity(documents, labels, shard_bytes=10).weights
+    assert weight > 0
+
+
+def test_the_stored_texts_are_gone_when_toxicity_is_learned(spark, frame, monkeypatch, tmp_path):
+    documents = frame([(n, "some words") for n in range(20)])
+    frame_type, stored = type(documents), []
+    to_arrow = frame_type.toArrow
+
+    def recording(weights):
+        stored.extend(spark.read.parquet(str(folder)).columns for folder in tmp_path.iterdir())
+        return to_arrow(weights)
+
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _: str(tmp_path / uuid.uuid4().hex))
+    monkeypatch.setattr(frame_type, "toArrow", recording)
+    fit_toxicity(documents, frame([(n, n % 2) for n in range(20)], LABELS))
+
+    assert stored == [["draw", "label", "held"]]
+    assert not any(tmp_path.iterdir())
